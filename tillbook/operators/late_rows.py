@@ -1,0 +1,41 @@
+"""Finding the part of card histories that newly arrived rows can affect.
+
+A check against the previous row can change only from a card's earliest new row onward. That
+stretch is the card's *tail*; everything before it, and every other card, is left alone.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import lookup
+
+
+def tail_starts(arrivals: DataFrame) -> DataFrame:
+    """For each card among `arrivals`, the time from which its history must be checked again.
+
+    Undated rows sort last, so they are in every tail, and a null start means only them.
+    """
+    with_card = arrivals.where("card_id IS NOT NULL")
+    return with_card.groupBy("card_id").agg(F.min("transaction_date").alias("tail_start"))
+
+
+def with_tail_flag(rows: DataFrame, starts: DataFrame, how: str = "left") -> DataFrame:
+    """Add `in_tail`. With `how` 'inner', rows of cards that have no tail drop out."""
+    joined = lookup(rows, starts.withColumn("_has_tail", F.lit(True)), "card_id", how)
+    in_tail = "_has_tail AND (transaction_date IS NULL OR transaction_date >= tail_start)"
+    return joined.selectExpr(*rows.columns, f"({in_tail}) IS TRUE AS in_tail")
+
+
+def tails_with_lead_in(history: DataFrame, starts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The card and `order` columns of each tail's rows, and of the one row just before it."""
+    flagged = with_tail_flag(history.select("card_id", *order), starts, "inner")
+    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    lead_ins = (
+        flagged.where("NOT in_tail")
+        .groupBy("card_id")
+        .agg(F.expr(f"max(struct({nulls_last})) AS _last"))
+        .select("card_id", *(f"_last.{name}" for name in order))
+    )
+    return flagged.where("in_tail").drop("in_tail").unionByName(lead_ins)
