@@ -7,3 +7,16 @@ scratch space. To keep the outcome, call the job in `tillbook.plans` or `tillboo
 Days and times default to those in `defaults`. Beside each module, `<module>_sql` states the same
 results in DuckDB SQL, which the tests compare the queries with.
 """
+
+QUERY_MODULES = (
+    "loading",
+    "settlement",
+    "documents",
+    "formats",
+    "fraud",
+    "inquiries",
+    "controls",
+    "operations",
+    "streams",
+    "estimates",
+)
