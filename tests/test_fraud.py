@@ -104,13 +104,14 @@ def test_rings_span_long_paths_and_keep_cards_apart_from_terminals(spark):
     assert {ring[1:] for ring in result} == {("c000", 150, 150), ("x", 1, 1), ("y", 1, 1)}
 
 
-def test_chains_that_often_meet_at_one_balance(spark, as_if_huge):
+@pytest.mark.parametrize("junctions_per_leg", [1_000_000, 1_500])
+def test_chains_that_often_meet_at_one_balance(spark, as_if_huge, junctions_per_leg):
     random, rows, balance = Random(0), [], {}
     for number in range(25_000):
-        card = random.choice(["hot", f"card {random.randrange(400)}"])
+        card = random.choice(["hot", "hot", "warm", f"card {random.randrange(400)}"])
         opening = balance.get(card, 0) if random.random() < 0.85 else random.randrange(-1, 9)
         balance[card] = random.choice([opening, random.randrange(-1, 9)])
         time = datetime(2024, 1, 1) + timedelta(seconds=number // 3)
         rows.append((number, None, None, card, time, opening, None, balance[card]))
     ledger = frame(spark, LEDGER, rows + rows[:500])
-    assert bag(cloned_card_chains(ledger)) == brute_force_chains(ledger)
+    assert bag(cloned_card_chains(ledger, junctions_per_leg)) == brute_force_chains(ledger)

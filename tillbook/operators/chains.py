@@ -6,11 +6,15 @@ again. Two copies of a card in use at once make the history *switch* between cha
 
 Which chain a row joins depends on earlier choices, so the choices of one card are made in order.
 Most rows leave no choice, though. Those are settled by sliced windows and joins, and only the
-remaining *junctions* are streamed through the sequential step, one Arrow batch at a time.
+remaining *junctions* are walked. A card with too many even of those is walked in a relay: each
+leg is a task of bounded size, which gets from a table just the chains that it could pick up.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +22,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import with_previous
+from tillbook.operators.ordered import with_previous, with_row_numbers
 from tillbook.sources.scratch import materialise
 
 _ORDER = ["transaction_date", "transaction_nr", "opening", "closing"]
 
-Batches = Iterator[pa.RecordBatch]
+# The kinds of entry that a walk reads. It writes the first two: the chains left at some balance,
+# and the chain in use with the card's tallies so far.
+_RESTING, _IN_USE, _JUNCTION = range(3)
+_STATE = ["card_id", "kind", "left_at", "chain", "chains", "switches"]
 
 
-def cloned_card_chains(ledger: DataFrame) -> DataFrame:
+def cloned_card_chains(ledger: DataFrame, junctions_per_leg: int = 1_000_000) -> DataFrame:
     """The cards that switch between chains, with their numbers of rows, chains and switches."""
     rows = ledger.select(
         "card_id",
@@ -42,17 +49,22 @@ def cloned_card_chains(ledger: DataFrame) -> DataFrame:
         "previous_opening = previous_closing AS follows_free_row",
     )
     steps = materialise(steps, "card-steps")
+    junctions = materialise(_junctions(steps), "junctions")
+
+    lengths = junctions.groupBy("card_id").agg(F.count("*").alias("length"))
+    longest = lengths.agg(F.max("length")).head()[0] or 0
+    if longest <= junctions_per_leg:
+        tallies = _walk(junctions)
+    else:
+        long_cards = lengths.where(F.col("length") > junctions_per_leg).select("card_id")
+        long_cards = materialise(long_cards, "long-cards")
+        short = lookup(junctions, long_cards, "card_id", "left_anti")
+        long = materialise(lookup(junctions, long_cards, "card_id", "left_semi"), "junctions")
+        tallies = _walk(short).unionByName(_relay(long, longest, junctions_per_leg))
 
-    walked = (
-        _junctions(steps)
-        .repartition("card_id")
-        .sortWithinPartitions("card_id", *_ORDER)
-        .select("card_id", "left_at", "opening")
-        .mapInArrow(_junction_walker(), "card_id string, new_chains bigint, switches bigint")
-    )
     sizes = steps.groupBy("card_id").agg(F.count("*").alias("row_count"))
-    return sizes.join(walked, "card_id").selectExpr(
-        "card_id", "row_count", "1 + new_chains AS chains", "switches"
+    return sizes.join(tallies.where("switches > 0"), "card_id").select(
+        "card_id", "row_count", "chains", "switches"
     )
 
 
@@ -67,35 +79,73 @@ def _junctions(steps: DataFrame) -> DataFrame:
     resting_places = breaks.select("card_id", "left_at").distinct()
     following = steps.where("opening = left_at AND NOT follows_free_row")
     contested = lookup(following, resting_places, ["card_id", "left_at"], "left_semi")
-    return breaks.unionByName(contested)
-
-
-def _junction_walker() -> Callable[[Batches], Batches]:
-    """The sequential step, as a closure so that executors need not have this package."""
-
-    def walk(batches: Batches) -> Batches:
-        card, resting, current, new_chains, switches = None, {}, 0, 0, 0
-        for batch in batches:
-            finished = []
-            for next_card, left_at, opening in zip(*(c.to_pylist() for c in batch.columns)):
-                if next_card != card:
-                    finished.append((card, new_chains, switches))
-                    card, resting, current, new_chains, switches = next_card, {}, 0, 0, 0
-                # Chains are numbered as they start, so each heap yields its oldest chain first.
-                heappush(resting.setdefault(left_at, []), current)
+    return breaks.unionByName(contested).drop("follows_free_row")
+
+
+def _relay(junctions: DataFrame, longest: int, per_leg: int) -> DataFrame:
+    """Walk long histories `per_leg` junctions at a time, and return their final tallies."""
+    numbered = materialise(with_row_numbers(junctions, _ORDER, "step", ["card_id"]), "junctions")
+    legs = (
+        numbered.where(F.col("step").between(done + 1, done + per_leg)).drop("step")
+        for done in range(0, longest, per_leg)
+    )
+    state = materialise(_walk(next(legs), hands_over=True), "chains")
+    for leg in legs:
+        # A leg that opens n times at a balance can reach only the n oldest chains resting there.
+        demand = leg.groupBy("card_id", F.col("opening").alias("left_at")).count()
+        ranked = with_row_numbers(state, ["chain"], "age", ["card_id", "kind", "left_at"])
+        offered = lookup(ranked, demand, ["card_id", "left_at"], sample_from=state)
+        is_needed = F.expr(f"(kind = {_IN_USE} OR age <= count) IS TRUE")
+        walked = _walk(leg, offered.where(is_needed).select(*_STATE), hands_over=True)
+        state = materialise(walked.union(offered.where(~is_needed).select(*_STATE)), "chains")
+    return state.where(F.col("kind") == _IN_USE)
+
+
+def _walk(junctions: DataFrame, state: DataFrame | None = None, hands_over: bool = False) -> DataFrame:
+    """Each card's state after its junctions, with the resting chains only if it `hands_over`.
+
+    The functions that run in tasks are nested, so that executors need not have this package.
+    """
+
+    def walk_card(card: str, entries: Iterable[tuple]) -> Iterator[tuple]:
+        # Chains are numbered as they start, so each heap yields its oldest chain first.
+        resting, current, chains, switches = defaultdict(list), 1, 1, 0
+        for _, kind, left_at, chain, chains_before, switches_before, opening in entries:
+            if kind == _RESTING:
+                heappush(resting[left_at], chain)
+            elif kind == _IN_USE:
+                current, chains, switches = chain, chains_before, switches_before
+            else:
+                heappush(resting[left_at], current)
                 if resting.get(opening):
                     joined = heappop(resting[opening])
-                    switches += joined != current
-                    current = joined
+                    current, switches = joined, switches + (joined != current)
                 else:
-                    new_chains += 1
-                    current = new_chains
-            yield from switching(finished)
-        yield from switching([(card, new_chains, switches)])
-
-    def switching(cards: list[tuple[str, int, int]]) -> Batches:
-        if kept := [tally for tally in cards if tally[2]]:
-            columns = [pa.array(values) for values in zip(*kept)]
-            yield pa.record_batch(columns, names=["card_id", "new_chains", "switches"])
-
-    return walk
+                    current = chains = chains + 1
+        yield card, _IN_USE, 0, current, chains, switches
+        if hands_over:
+            for balance, heap in resting.items():
+                yield from ((card, _RESTING, balance, chain, 0, 0) for chain in heap)
+
+    def walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (
+            entry
+            for batch in batches
+            for entry in zip(*(part.to_numpy(zero_copy_only=False).tolist() for part in batch.columns))
+        )
+        states = (row for group in groupby(entries, itemgetter(0)) for row in walk_card(*group))
+        for rows in batched(states, 10_000):
+            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=_STATE)
+
+    entries = junctions.withColumns(
+        {"kind": F.lit(_JUNCTION), "chain": F.lit(0), "chains": F.lit(0), "switches": F.lit(0)}
+    )
+    if state is not None:
+        entries = entries.unionByName(state.withColumn("opening", F.lit(0)), allowMissingColumns=True)
+    schema = ", ".join(["card_id string", *(f"{name} bigint" for name in _STATE[1:])])
+    return (
+        entries.repartition("card_id")
+        .sortWithinPartitions(F.xxhash64("card_id"), "card_id", "kind", *_ORDER)
+        .select(*_STATE, "opening")
+        .mapInArrow(walk_partition, schema)
+    )

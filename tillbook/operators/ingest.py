@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_digits
 from tillbook.operators.joins import lookup
+from tillbook.operators.number_sets import bit, packed_numbers, word
 from tillbook.operators.ordered import with_previous
 from tillbook.schemas import FEED
+from tillbook.sources.scratch import materialise
 
 # The most characters that the ledger allows in each text column, and the columns it requires.
 TEXT_LIMITS = {"terminal_id": 10, "card_id": 17, "transaction_status": 1, "error_code": 25}
@@ -24,21 +26,20 @@ REQUIRED_COLUMNS = (
 def with_loaded_flag(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `is_loaded`: whether the ledger holds the row's number. A null number never matches.
 
-    Numbers are issued almost consecutively. Parquet can therefore skip the ledger's history below
-    the feed's lowest number, and the rest is packed as bits, 64 numbers to a word, before it is
-    shuffled. Repeats collapse, and that side of the join shrinks up to 64-fold.
+    Numbers are given on arrival, so a feed row is nearly always loaded exactly if its number is
+    not above the ledger's highest. The exceptions are found from the two number columns alone,
+    and Parquet skips the ledger's history below the feed's lowest number. Feed rows are shuffled
+    only if the exceptions turn out too many to broadcast.
     """
-    lowest = feed.agg(F.min("transaction_nr")).scalar()
-    word = F.expr("shiftright(transaction_nr, 6)").alias("_word")
-    bit = "shiftleft(1L, CAST(transaction_nr & 63 AS INT))"
-    held = (
-        ledger.where(F.col("transaction_nr") >= lowest)
-        .groupBy(word)
-        .agg(F.expr(f"bit_or({bit}) AS _held"))
-    )
-    return lookup(feed.select("*", word), held, "_word").selectExpr(
-        *feed.columns, f"((_held & {bit}) != 0) IS TRUE AS is_loaded"
-    )
+    number = F.col("transaction_nr")
+    lowest, highest = ledger.agg(F.max(number)).select(feed.agg(F.min(number)).scalar(), "*").head()
+    if lowest is None or highest is None or lowest > highest:
+        return feed.withColumn("is_loaded", F.lit(False))
+    missed = packed_numbers(feed.where(number <= highest), without=ledger.where(number >= lowest))
+    was_missed = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit()) != 0
+    is_loaded = number.isNotNull() & (number <= highest) & ~was_missed
+    marked = lookup(feed.select("*", word()), materialise(missed, "missed-numbers"), "_word")
+    return marked.select(*feed.columns, is_loaded.alias("is_loaded"))
 
 
 def new_transactions(feed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -46,23 +47,27 @@ def new_transactions(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     return with_loaded_flag(feed, ledger).where("NOT is_loaded").drop("is_loaded")
 
 
-def loaded_transactions(feed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Feed rows whose number the ledger already holds."""
-    return with_loaded_flag(feed, ledger).where("is_loaded").drop("is_loaded")
+def repeated_numbers(rows: DataFrame) -> DataFrame:
+    """The transaction numbers that several rows carry, stored so that a join knows how few."""
+    counts = rows.where("transaction_nr IS NOT NULL").groupBy("transaction_nr").count()
+    return materialise(counts.where("count > 1").drop("count"), "repeated-numbers")
 
 
 def with_disposition(new_rows: DataFrame) -> DataFrame:
     """Add `disposition`: 'loaded' for the first row of each number, else 'repeat' or 'no_number'.
 
-    The first is the earliest download; ties go by the other columns in table order.
+    The first is the earliest download; ties go by the other columns in table order. Only the
+    rows of repeated numbers are sorted.
     """
-    ranked = with_previous(new_rows.select(*FEED.columns), ["transaction_nr"], ["download_date"])
-    disposition = (
-        F.when(F.col("transaction_nr").isNull(), "no_number")
-        .when(F.col("is_first"), "loaded")
-        .otherwise("repeat")
+    rows, repeated = new_rows.select(*FEED.columns), repeated_numbers(new_rows)
+    rivals = materialise(lookup(rows, repeated, "transaction_nr", "left_semi"), "repeats")
+    ranked = with_previous(rivals, ["transaction_nr"], ["download_date"]).selectExpr(
+        *FEED.columns, "IF(is_first, 'loaded', 'repeat') AS disposition"
     )
-    return ranked.select(*FEED.columns, disposition.alias("disposition"))
+    unrivalled = lookup(rows, repeated, "transaction_nr", "left_anti").selectExpr(
+        *FEED.columns, "IF(transaction_nr IS NULL, 'no_number', 'loaded') AS disposition"
+    )
+    return unrivalled.unionByName(ranked)
 
 
 def first_per_number(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -75,16 +80,13 @@ def first_per_number(rows: DataFrame, order: list[str]) -> DataFrame:
 
 def with_broken_rules(feed: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add `broken_rules`, the names of all the quality rules that a feed row breaks."""
-    repeated = (
-        feed.where("transaction_nr IS NOT NULL")
-        .groupBy("transaction_nr")
-        .agg((F.count("*") > 1).alias("_is_repeated"))
-        .where("_is_repeated")
-    )
+    repeated = repeated_numbers(feed).withColumn("_is_repeated", F.lit(True))
     known = terminals.select("terminal_id", F.lit(True).alias("_is_known"))
-    rows = lookup(lookup(feed, repeated, "transaction_nr"), known, "terminal_id", sample_from=feed)
-    names = [F.when(is_broken, name) for name, is_broken in _quality_rules().items()]
-    return rows.select(*feed.columns, F.array_compact(F.array(*names)).alias("broken_rules"))
+    rows = lookup(feed, repeated, "transaction_nr")
+    rows = lookup(rows, known, "terminal_id", sample_from=feed)
+    names = F.concat_ws(",", *(F.when(broken, name) for name, broken in _quality_rules().items()))
+    broken_rules = F.when(F.col("_names") == "", F.array()).otherwise(F.split("_names", ","))
+    return rows.withColumn("_names", names).select(*feed.columns, broken_rules.alias("broken_rules"))
 
 
 def broken_rule_counts(checked: DataFrame) -> DataFrame:

@@ -24,8 +24,13 @@ def load_feed(books: Books, rules: Rules = CLASSIC) -> DataFrame:
 def load_into(change: Change, rules: Rules) -> DataFrame:
     """`load_feed` as part of a larger change."""
     arrivals = ingest.new_transactions(*change.draft.read_all(FEED, LEDGER))
+    return load_arrivals(change, arrivals, rules)
+
+
+def load_arrivals(change: Change, arrivals: DataFrame, rules: Rules) -> DataFrame:
+    """Add rows whose numbers the ledger is known to lack, and return them as stored."""
     if rules.load_once:
-        arrivals = quarantine_surplus(change, materialise(arrivals, "arrivals"))
+        arrivals = quarantine_surplus(change, arrivals)
     return change.append_unsettled(arrivals)
 
 
@@ -34,7 +39,7 @@ def quarantine_surplus(change: Change, arrivals: DataFrame) -> DataFrame:
 
     An unnumbered row arrives again with every load, but is quarantined by the first one only.
     """
-    sorted_out = materialise(ingest.with_disposition(arrivals), "dispositions")
+    sorted_out = ingest.with_disposition(arrivals)
     surplus = sorted_out.where("disposition != 'loaded'").withColumnRenamed("disposition", "reason")
     change.append(LOAD_QUARANTINE, not_among(surplus, change.draft.read(LOAD_QUARANTINE)))
     return sorted_out.where("disposition = 'loaded'").drop("disposition")

@@ -92,21 +92,26 @@ def _arrivals(change: Change, run_times: list[datetime], rules: Rules) -> DataFr
     downloaded = F.col("download_date")
     visible = feed.where(downloaded.isNull() | (downloaded <= moment(run_times[-1])))
     first_seen = _first_run_day(run_times[0])
-    unseen = materialise(new_transactions(visible, ledger), "arrivals")
+    unseen = new_transactions(visible, ledger)
 
     # A number is loaded by the first run that sees it. Later runs find it in the ledger.
-    numbered = unseen.where("transaction_nr IS NOT NULL")
-    first_loads = numbered.groupBy("transaction_nr").agg(F.min(first_seen).alias("payable_from"))
-    numbered = lookup(numbered, first_loads, "transaction_nr", "inner").where(
-        first_seen == F.col("payable_from")
+    seen_again = (
+        unseen.where("transaction_nr IS NOT NULL")
+        .groupBy("transaction_nr")
+        .agg(F.min(first_seen).alias("load_day"), F.max(first_seen).alias("last_seen"))
+        .where("load_day < last_seen")
     )
-    unnumbered = unseen.where("transaction_nr IS NULL")
+    offered = (
+        lookup(unseen, materialise(seen_again, "repeated-numbers"), "transaction_nr")
+        .where(F.col("load_day").isNull() | (first_seen == F.col("load_day")))
+        .select(*FEED.columns)
+    )
+    offered = materialise(offered, "arrivals")
     if rules.load_once:
-        offered = numbered.drop("payable_from").unionByName(unnumbered)
-        loaded = quarantine_surplus(change, materialise(offered, "arrivals"))
-        return loaded.withColumn("payable_from", first_seen)
-    every_run = F.explode(F.sequence(first_seen, F.lit(run_times[-1].date())))
-    return numbered.unionByName(unnumbered.withColumn("payable_from", every_run))
+        return quarantine_surplus(change, offered).withColumn("payable_from", first_seen)
+    every_run = F.sequence(first_seen, F.lit(run_times[-1].date()))
+    load_days = F.when(F.col("transaction_nr").isNull(), every_run).otherwise(F.array(first_seen))
+    return offered.withColumn("payable_from", F.explode(load_days))
 
 
 def _first_run_day(first_run: datetime) -> Column:

@@ -27,10 +27,11 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_transactions_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each new number exactly once, and return every feed row with what became of it."""
     books = Books.open(spark, data_dir).fork()
-    known = ingest.loaded_transactions(*books.read_all(FEED, LEDGER))
+    feed = ingest.with_loaded_flag(*books.read_all(FEED, LEDGER))
+    known, arrivals = (feed.where(test).drop("is_loaded") for test in ("is_loaded", "NOT is_loaded"))
     with books.change() as change:
         change.clear(LOAD_QUARANTINE)
-        loaded = loading.load_into(change, CORRECTED).drop("lodge_ref")
+        loaded = loading.load_arrivals(change, arrivals, CORRECTED).drop("lodge_ref")
     return (
         known.withColumn("disposition", F.lit("already_loaded"))
         .unionByName(loaded.withColumn("disposition", F.lit("loaded")))

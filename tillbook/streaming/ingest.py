@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.ingest import first_per_number, loaded_transactions, new_transactions
+from tillbook.operators.ingest import first_per_number, new_transactions
+from tillbook.operators.joins import lookup
 from tillbook.schemas import LEDGER, LOAD_QUARANTINE
 from tillbook.sources.books import STREAMED_LEDGER, Books, Change
+from tillbook.sources.scratch import materialise
 from tillbook.streaming.feed import start_stream
 
+_PRECEDENCE = ["download_date"]
+
 
 def stream_ingest(books: Books, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge arriving rows into the ledger, and quarantine those without a number.
@@ -28,7 +32,8 @@ def _merge_into_ledger(change: Change, batch: DataFrame) -> None:
     contenders = new_transactions(numbered, change.draft.read(LEDGER))
     if change.draft.has(STREAMED_LEDGER):
         streamed = change.draft.read(STREAMED_LEDGER).drop("lodge_ref")
-        challengers = loaded_transactions(numbered, streamed)
-        holders = loaded_transactions(streamed, numbered)
+        challengers = lookup(numbered, streamed, "transaction_nr", "left_semi")
+        challengers = materialise(first_per_number(challengers, _PRECEDENCE), "challengers")
+        holders = streamed.join(challengers, "transaction_nr", "left_semi")
         contenders = contenders.unionByName(challengers).unionByName(holders)
-    change.upsert(STREAMED_LEDGER, first_per_number(contenders, ["download_date"]))
+    change.upsert(STREAMED_LEDGER, first_per_number(contenders, _PRECEDENCE))
