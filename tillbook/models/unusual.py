@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.attribution import sum_by_merchant
+from tillbook.operators.attribution import per_terminal, sum_by_merchant
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialise
 
@@ -63,7 +63,7 @@ def unusual_transaction_scores(
     )
 
     merchant_habits = sum_by_merchant(rows, terminals, merchants.select("merchant_id"), sums=sums)
-    at_terminal = lookup(terminals, _packed(merchant_habits, "merchant_id"), "merchant_id", "inner")
+    at_terminal = per_terminal(_packed(merchant_habits, "merchant_id"), terminals)
     scored = _judge(lookup(rows, at_terminal, "terminal_id"), "merchant", prior)
     scored = lookup(scored, _packed(card_habits, "card_id"), "card_id", sample_from=rows)
     scored = _judge(scored, "card", prior)

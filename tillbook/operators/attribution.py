@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import materialise
 
 
 def owned_terminals(terminals: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -13,12 +14,20 @@ def owned_terminals(terminals: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(terminals, merchants.select("merchant_id"), "merchant_id", "left_semi")
 
 
+def per_terminal(merchant_rows: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Repeat each merchant's few rows for each of its terminals, to be looked up by transactions.
+
+    The result is stored, since Spark overestimates the size of a join and would shuffle the
+    transactions even where this table is small enough to broadcast.
+    """
+    return materialise(lookup(terminals, merchant_rows, "merchant_id", "inner"), "per-terminal")
+
+
 def attribute_to_merchant(
     transactions: DataFrame, terminals: DataFrame, merchants: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Add the merchant's columns to each row. Unmatched rows drop out unless `how` is 'left'."""
-    owners = lookup(terminals, merchants, "merchant_id", "inner")
-    attributed = lookup(transactions, owners, "terminal_id", how)
+    attributed = lookup(transactions, per_terminal(merchants, terminals), "terminal_id", how)
     return attributed.select(*transactions.columns, *merchants.columns)
 
 
@@ -46,14 +55,14 @@ def sum_by_merchant(
     terminal weighs as much as any other. `by` must have few values per terminal, such as days.
     """
     sums, minima = sums or {}, minima or {}
-    per_terminal = transactions.groupBy(*by, "terminal_id").agg(
+    reduced = transactions.groupBy(*by, "terminal_id").agg(
         F.count("*").alias("row_count"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.min(value).alias(name) for name, value in minima.items()),
     )
     return (
-        per_terminal.join(terminals, "terminal_id")
-        .groupBy("merchant_id", *per_terminal.columns[: len(by)])
+        reduced.join(terminals, "terminal_id")
+        .groupBy("merchant_id", *reduced.columns[: len(by)])
         .agg(
             *(F.sum(name).alias(name) for name in ("row_count", *sums)),
             *(F.min(name).alias(name) for name in minima),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of
 from tillbook.functions.money import money, total
-from tillbook.operators.attribution import sum_by_merchant
+from tillbook.operators.attribution import per_terminal, sum_by_merchant
 from tillbook.operators.joins import lookup
 from tillbook.schemas import LEDGER, MONEY
 from tillbook.sources.scratch import materialise
@@ -70,8 +70,8 @@ def stamp_over_days(
     refs = settlements.withColumn("_paid_before", paid_before).select(
         "merchant_id", "lodge_ref", F.explode(covered).alias("payable_from")
     )
-    per_terminal = lookup(terminals, refs, "merchant_id", "inner").drop("merchant_id")
-    stamped = lookup(unsettled.drop("lodge_ref"), per_terminal, ["terminal_id", "payable_from"])
+    refs = per_terminal(refs, terminals)
+    stamped = lookup(unsettled.drop("lodge_ref"), refs, ["terminal_id", "payable_from"])
     return stamped.select(*LEDGER.columns)
 
 

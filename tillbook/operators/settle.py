@@ -10,7 +10,7 @@ from tillbook.errors import MasterDataError
 from tillbook.functions.banking import SHORT_COUNTER, format_lodge_ref, lodge_counter
 from tillbook.functions.dates import is_month_end, midnight, moment
 from tillbook.functions.money import money, total
-from tillbook.operators.attribution import sum_by_merchant
+from tillbook.operators.attribution import per_terminal, sum_by_merchant
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_row_numbers
 from tillbook.schemas import LEDGER, MONEY
@@ -151,10 +151,9 @@ def stamp_transactions(
     Every ledger row is returned, and one that already has a reference keeps it.
     """
     new_refs = new_settlements.selectExpr("merchant_id", "lodge_ref AS _new_ref")
-    per_terminal = lookup(terminals, new_refs, "merchant_id", "inner").drop("merchant_id")
     new_ref = F.col("_new_ref") if eligible is None else F.when(eligible, F.col("_new_ref"))
     return (
-        lookup(ledger, per_terminal, "terminal_id")
+        lookup(ledger, per_terminal(new_refs, terminals), "terminal_id")
         .withColumn("lodge_ref", F.coalesce("lodge_ref", new_ref))
         .select(*LEDGER.columns)
     )
