@@ -19,8 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            # Any join that loses its key then fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone far from UTC, with daylight saving, exposes any reliance on the session's.
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -14,10 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillbook import schemas
-from tillbook.schemas import DATE, MONEY, TIME, Table
+from tillbook.schemas import DATE, INPUT_TABLES, MONEY, OWNED_TABLES, TIME, Table
 
-SUPPLIED = [table for table in vars(schemas).values() if isinstance(table, Table) and table.supplied]
+SUPPLIED = [table for table in (*INPUT_TABLES, *OWNED_TABLES) if table.supplied]
 
 Rows = Sequence[dict[str, Any] | tuple]
 
@@ -55,7 +54,8 @@ def write_tables(folder: Path, **rows: Rows) -> str:
     """Write a data folder in which the tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
     for table in SUPPLIED:
-        pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
+        path = folder / f"{table.name}.parquet"
+        pq.write_table(arrow_table(table, rows.pop(table.name, [])), path)
     assert not rows, f"no such tables: {list(rows)}"
     return str(folder)
 
@@ -64,7 +64,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SUPPLIED:
             path = Path(data_dir, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table.name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(table.name)
         return database.sql(query).to_arrow_table()
 
 

@@ -1,6 +1,7 @@
 """Reading supplied tables, and publishing changes together or not at all."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tests.support import Stopped, arrow_table, bag, frame, stop, values, write_
 from tillbook import Books
 from tillbook.errors import BooksError, SchemaError
 from tillbook.schemas import BIGINT, FEED, LEDGER, SETTLEMENTS, TEXT, Table, fields
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import materialise, scratch_scope
 
 NOTES = Table("notes", fields(id=BIGINT, text=TEXT), key=("id",))
 
@@ -59,6 +60,18 @@ def test_supplied_tables_cannot_be_changed(spark, data_dir):
         pass
 
 
+def test_input_tables_cannot_be_changed_through_the_books(books):
+    with pytest.raises(BooksError, match="feed is an input"), books.change() as change:
+        change.clear(FEED)
+
+
+def test_opening_finds_the_latest_of_any_number_of_changes(spark, books):
+    for number in range(10):
+        with books.change() as change:
+            change.mark("number", number)
+        assert Books.open(spark, books.root).mark("number") == number
+
+
 def test_a_change_that_stops_publishes_nothing(spark, books):
     with pytest.raises(Stopped), books.change() as change:
         change.append_unsettled(books.read(FEED))
@@ -105,7 +118,7 @@ def test_appended_rows_get_nulls_for_missing_columns_and_no_unknown_ones(spark,
 def test_upserts_update_withdraw_and_stay_compact(spark, books):
     for version in range(12):
         with books.change() as change:
-            rows = frame(spark, NOTES, [(0, f"v{version}"), (version + 1, "new"), (-version - 1, "")])
+            rows = frame(spark, NOTES, [(0, f"v{version}"), (version + 1, "new"), (-1, "")])
             change.upsert(NOTES, rows.withColumn("gone", rows.id < 0), withdrawn="gone")
     with books.change() as change:
         change.upsert(NOTES, spark.sql("SELECT 3L AS id, true AS gone"), withdrawn="gone")
@@ -119,3 +132,12 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files
     assert all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    outside = materialise(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        file = Path(urlparse(materialise(outside, "copy").inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert outside.count() == 3

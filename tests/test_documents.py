@@ -134,13 +134,14 @@ def test_a_backfill_writes_each_days_lines_in_order_every_time(spark, as_if_huge
     documents = banking.prepare_documents(books, None)
     expected = {}
     for row in documents.bank_file().union(documents.report(DAY)).orderBy("line_no").collect():
-        expected.setdefault(row.file_name, []).append(row.line.replace("\n", " ").replace("\r", " "))
+        unbroken = row.line.replace("\n", " ").replace("\r", " ")
+        expected.setdefault(row.file_name, []).append(unbroken)
     for _ in range(2):
         banking.backfill_documents(books, str(out), DAY)
         assert written(out) == expected
 
 
-def test_verification_notices_shifted_altered_and_missing_files(books_with, out):
+def test_verification_notices_shifted_altered_and_misnamed_files(books_with, out):
     days = [date(2018, 5, day) for day in (1, 2, 3, 4)]
     books = books_with(
         [(day, 1, None, "a", "12.50") for day in days] + [(days[1], 2, None, "b", 1)],
@@ -150,7 +151,7 @@ def test_verification_notices_shifted_altered_and_missing_files(books_with, out)
     altered = out / "DEMO_DS_03052018.dat"
     # The amount is falsified on purpose.
     altered.write_text(altered.read_text().replace("0000001250", "0000091250"))
-    (out / "DEMO_DS_04052018.dat").unlink()
+    (out / "DEMO_DS_04052018.dat").rename(out / "DEMO_DS_29052018.dat")
 
     result = banking.verify_bank_files(books, str(out))
     assert sorted(bag(result, "settle_date", "detail_lines", "readable_lines", "balanced")) == [
@@ -158,5 +159,6 @@ def test_verification_notices_shifted_altered_and_missing_files(books_with, out)
         (days[1], 2, 1, False),
         (days[2], 1, 1, False),
         (days[3], 0, 0, False),
+        (DAY, 1, 1, False),
     ]
     assert values(books.read(banking.UNREADABLE_LINES), "file_name") == ["DEMO_DS_02052018.dat"]

@@ -88,7 +88,8 @@ class TestAgainstBruteForce:
         assert bag(query(spark, data_dir)) == brute_force(Books.open(spark, data_dir).read(LEDGER))
 
     def test_messy_skewed_tables(self, spark, as_if_huge, messy_dir, query, brute_force):
-        assert bag(query(spark, messy_dir)) == brute_force(Books.open(spark, messy_dir).read(LEDGER))
+        ledger = Books.open(spark, messy_dir).read(LEDGER)
+        assert bag(query(spark, messy_dir)) == brute_force(ledger)
 
     def test_empty_tables(self, spark, tmp_path, query, brute_force):
         assert query(spark, write_tables(tmp_path)).isEmpty()

@@ -57,7 +57,7 @@ def test_a_reference_holds_its_day_and_gives_back_its_counter(evaluate):
 
 
 def test_a_malformed_reference_has_no_counter(evaluate):
-    malformed = ["M50920180000042", "050920180000042\n", "0509201800000421", "05092018-000042", None]
+    malformed = ["M50920180000042", "050920180000042\n", "0" * 16, "05092018-000042", None]
     assert set(evaluate(*(banking.lodge_counter(string(ref)) for ref in malformed))) == {None}
 
 

@@ -41,7 +41,10 @@ def test_corrected_load_takes_each_number_once_and_a_second_load_adds_nothing(bo
         }
 
 
-def test_numbers_are_told_apart_at_the_ends_of_words_and_of_their_range(spark):
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_numbers_are_told_apart_at_the_ends_of_words_and_of_their_range(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
     numbers = [-(2**63), -(2**63) + 1, -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 2, 2**63 - 1]
     feed = frame(spark, FEED, [(number,) for number in numbers])
     for held, lacking in ((numbers[::2], numbers[1::2]), (numbers[1::2], numbers[::2])):

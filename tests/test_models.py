@@ -35,7 +35,7 @@ def test_held_out_frauds_outscore_sound_cards(spark, data_dir):
 def test_held_out_verdicts_move_no_score(spark, messy_dir):
     feed, ledger, reviews = Books.open(spark, messy_dir).read_all(FEED, LEDGER, CARD_REVIEWS)
     informed, blind = (
-        {row.card_id: row.score for row in card_fraud_scores(feed, ledger, known, HOLDOUT_FROM).collect()}
+        dict(card_fraud_scores(feed, ledger, known, HOLDOUT_FROM)["card_id", "score"].collect())
         for known in (reviews, reviews.where(F.col("reviewed_on") < HOLDOUT_FROM))
     )
     cards = {card for table in (feed, ledger, reviews) for (card,) in bag(table, "card_id")}
@@ -112,7 +112,7 @@ def test_planted_departures_from_habit_score_highest(spark):
         card = number % 40
         # Even cards buy coffee in the morning, and odd ones dinner in the evening.
         terminal, hour, price = [("cafe", 8, 4), ("diner", 20, 60)][card % 2]
-        time = datetime(2024, 1, 1, hour) + timedelta(days=number // 40, minutes=random.randrange(90))
+        time = datetime(2024, 1, 1, hour) + timedelta(number // 40, minutes=random.randrange(90))
         amount = round(price * random.uniform(0.8, 1.2), 2)
         rows.append((number, None, terminal, str(card), time, None, amount))
     planted = {

@@ -43,7 +43,10 @@ def test_spoiled_clocks_are_undone_even_in_long_runs(spark, as_if_huge):
     random, rows = Random(0), []
     for card in range(30):
         spoiled_share = random.choice([0.1, 0.5, 1])
-        times = [random.choice(WRONG_TIMES) if random.random() < spoiled_share else h for h in range(40)]
+        times = [
+            random.choice(WRONG_TIMES) if random.random() < spoiled_share else hour
+            for hour in range(40)
+        ]
         balances = sorted(random.sample(range(500), 41), reverse=True)
         # Numbers are shuffled, so that only the balances can give the order away.
         steps = history(str(card), zip(times, balances, balances[1:]))

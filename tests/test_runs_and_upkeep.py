@@ -84,7 +84,8 @@ def test_an_archive_holds_each_row_once_and_a_day_is_read_alone(spark, messy_dir
 
     one_day = archive.where(F.col("settle_date") == date(2023, 12, 31))
     files = values(one_day.select(F.input_file_name().alias("file")), "file")
-    assert {Path(file).parts[-3:-1] for file in files} == {("area=settled", "settle_date=2023-12-31")}
+    folders = {Path(file).parts[-3:-1] for file in files}
+    assert folders == {("area=settled", "settle_date=2023-12-31")}
 
 
 def test_compacting_keeps_the_rows(spark, messy_dir):

@@ -51,7 +51,8 @@ def test_three_days_worked_by_hand(books_with, tmp_path):
     second = daily_settlement(books, EVENING)
     assert payouts(second) == [(2, "8.75", "053020180000002")]
     assert values(second.stamped, "transaction_nr") == [3, 5]
-    assert payouts(daily_settlement(books, datetime(2018, 5, 31))) == [(3, "0.50", "053120180000003")]
+    month_end = daily_settlement(books, datetime(2018, 5, 31))
+    assert payouts(month_end) == [(3, "0.50", "053120180000003")]
 
     assert values(books.open_ledger(), "transaction_nr") == [6, 7, 8, 9]
     reconciled = lodgement_reconciliation(*books.read_all(LEDGER, SETTLEMENTS))
@@ -72,7 +73,7 @@ def test_only_corrected_rules_waive_the_minimum_after_midnight(books_with, rules
 
 def test_month_end_needs_no_minimum_and_leaves_zero_and_negative_balances(books_with):
     amounts = [("T1", 5), ("T2", -5), ("T3", -1), ("T4", "0.01"), ("T4", None), ("T5", None)]
-    ledger = [{"terminal_id": terminal, "transaction_amount": amount} for terminal, amount in amounts]
+    ledger = [{"terminal_id": till, "transaction_amount": amount} for till, amount in amounts]
     books = books_with(ledger=ledger, settle_parameters=[])
     paid = settle_transactions(books, datetime(2018, 5, 31))
     assert payouts(paid) == [(3, "0.01", "053120180000001")]

@@ -25,7 +25,8 @@ def exact(data_dir, query):
 
 def test_merchant_cards_are_exact_while_they_fit_a_sketch(spark, data_dir):
     expected = """
-        SELECT merchant_id, date_trunc('month', transaction_date)::DATE AS m, count(DISTINCT card_id)
+        SELECT merchant_id, date_trunc('month', transaction_date)::DATE AS m,
+               count(DISTINCT card_id)
         FROM stored JOIN owners USING (terminal_id)
         WHERE card_id IS NOT NULL AND transaction_date IS NOT NULL
         GROUP BY merchant_id, ROLLUP (m)"""
@@ -72,7 +73,7 @@ def test_quantiles_are_amounts_of_about_the_right_rank(spark, data_dir):
     }
     for row in result:
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            ranks = [n for n, amount in enumerate(amounts[row.merchant_id], 1) if amount == estimate]
+            ranks = [n for n, value in enumerate(amounts[row.merchant_id], 1) if value == estimate]
             assert min(abs(n - share * row.purchases) for n in ranks) <= 0.005 * row.purchases + 1
 
 
@@ -81,6 +82,7 @@ def test_every_busy_card_and_terminal_is_found_with_its_count(spark, data_dir):
         SELECT kind, member_id, count(*) AS n
         FROM (SELECT 'card' AS kind, card_id AS member_id FROM incoming
               UNION ALL SELECT 'terminal', terminal_id FROM incoming)
-        WHERE member_id IS NOT NULL GROUP BY 1, 2 QUALIFY n * 200 >= sum(n) OVER (PARTITION BY kind)"""
+        WHERE member_id IS NOT NULL GROUP BY 1, 2
+        QUALIFY n * 200 >= sum(n) OVER (PARTITION BY kind)"""
     result = estimates.approx_busiest_cards_and_terminals(spark, data_dir)
     assert bag(result) == exact(data_dir, expected)

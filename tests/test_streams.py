@@ -63,7 +63,8 @@ class Site:
 
         for delivery in others:
             self.deliver(delivery)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with monkeypatch.context() as patch, stopped:
             patch.setattr(FileSystem, "move_if_absent", stop)
             self.catch_up(stream)
         self.catch_up(stream)
@@ -89,7 +90,7 @@ class Site:
     ],
     ids=["ingest", "day totals", "balance breaks", "arithmetic", "card balances", "episodes"],
 )
-def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, monkeypatch, stream, table, sql):
+def test_order_batches_and_stops_change_nothing(spark, tmp_path, monkeypatch, stream, table, sql):
     tables = messy_tables(seed=3)
     site = Site(spark, tmp_path, **tables)
     site.follow_with_stops(stream, tables["feed"], monkeypatch)

@@ -9,13 +9,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.catalogue import TABLES
 from tillbook.errors import TillbookError
 from tillbook.plans import banking, close, fraud, housekeeping, loading, replay, settlement
 from tillbook.queries import QUERY_MODULES
 from tillbook.session import build_session
 from tillbook.settings import CLASSIC, CORRECTED, DEFAULT_SETTINGS, Settings
 from tillbook.sources.books import Books
-from tillbook.sources.scratch import release_scratch
+from tillbook.sources.scratch import scratch_scope
 from tillbook.streaming import alerts, balances, faults, ingest, takings
 from tillbook.streaming.feed import feed_stream
 from tillbook.streaming.settlement import close_open_day, stream_settlement
@@ -37,8 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     spark = build_session()
     try:
-        run(spark, arguments)
-        release_scratch(spark)
+        with scratch_scope(spark):
+            run(spark, arguments)
     except TillbookError as error:
         sys.exit(f"tillbook: {error}")
     finally:
@@ -156,6 +157,16 @@ def _reset(books: Books, _: argparse.Namespace) -> DataFrame:
     return housekeeping.reset_tables(books)
 
 
+def _compact(books: Books, arguments: argparse.Namespace) -> None:
+    """Rewrite a table that many small changes have scattered."""
+    housekeeping.compact_table(books, TABLES[arguments.table])
+
+
+def _read(books: Books, arguments: argparse.Namespace) -> DataFrame:
+    """Show or save any table of the books."""
+    return books.read(TABLES[arguments.table])
+
+
 def _stream(books: Books, arguments: argparse.Namespace) -> None:
     """Run a stream until it has caught up, or with --every for good."""
     feed = feed_stream(books, arguments.files_per_batch)
@@ -208,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     writers[_documents].add_argument("--day", type=date.fromisoformat, help="default: the run's")
     for job in (_fraud, _archive, _reset):
         add(job)
+    for job in (_compact, _read):
+        add(job).add_argument("table", choices=TABLES, metavar="table")
     stream = add(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import format_day
+from tillbook.functions.dates import DATE_FORMATS, format_day
 from tillbook.functions.text import (
     is_digits,
     left_aligned,
@@ -60,3 +60,9 @@ def bank_file_name(day: Column, prefix: str) -> Column:
 
 def report_file_name(day: Column, prefix: str) -> Column:
     return record(f"{prefix}_DSREP_", format_day(day, "file_name"), ".rpt")
+
+
+def document_day(file_name: Column) -> Column:
+    """The day in the name of a bank file or report, null if there is none."""
+    digits = F.regexp_extract(file_name, r"_([0-9]{8})\.[a-z]+$", 1)
+    return F.try_to_date(digits, DATE_FORMATS["file_name"])

@@ -45,7 +45,7 @@ def card_fraud_scores(
 
 
 def card_features(transactions: DataFrame) -> DataFrame:
-    """Per card, on a logarithmic scale: its activity, and the count and size of each kind of break."""
+    """Per card, as logarithms: its activity, and the count and size of each kind of break."""
     steps = fraud.card_steps(transactions, distinct=True).select(
         "card_id",
         F.when(fraud.follows_known_balance(), fraud.jump()).cast("double").alias("jump"),

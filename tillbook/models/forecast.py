@@ -79,7 +79,9 @@ def _weeks_of_trade(days: DataFrame) -> DataFrame:
     which holds only late or misdated rows, thus hardly dilutes an average.
     """
     weekly = (
-        days.where("weeks_ago > 0").groupBy("weeks_ago", "weight").agg(F.sum("row_count").alias("n"))
+        days.where("weeks_ago > 0")
+        .groupBy("weeks_ago", "weight")
+        .agg(F.sum("row_count").alias("n"))
     )
     since = Window.orderBy("weeks_ago")
     weeks = F.sum(F.col("weight") * F.col("n")).over(since) / F.max("n").over(since)

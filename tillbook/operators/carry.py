@@ -61,7 +61,8 @@ def stamp_over_days(
 
     Rows that become payable on none of `days` stay unsettled.
     """
-    paid_before = F.lag("settle_date").over(Window.partitionBy("merchant_id").orderBy("settle_date"))
+    of_merchant = Window.partitionBy("merchant_id").orderBy("settle_date")
+    paid_before = F.lag("settle_date").over(of_merchant)
     covered = F.filter(
         F.lit(list(days)),
         lambda day: (day <= F.col("settle_date"))

@@ -101,7 +101,9 @@ def _relay(junctions: DataFrame, longest: int, per_leg: int) -> DataFrame:
     return state.where(F.col("kind") == _IN_USE)
 
 
-def _walk(junctions: DataFrame, state: DataFrame | None = None, hands_over: bool = False) -> DataFrame:
+def _walk(
+    junctions: DataFrame, state: DataFrame | None = None, hands_over: bool = False
+) -> DataFrame:
     """Each card's state after its junctions, with the resting chains only if it `hands_over`.
 
     The functions that run in tasks are nested, so that executors need not have this package.
@@ -131,7 +133,7 @@ def _walk(junctions: DataFrame, state: DataFrame | None = None, hands_over: bool
         entries = (
             entry
             for batch in batches
-            for entry in zip(*(part.to_numpy(zero_copy_only=False).tolist() for part in batch.columns))
+            for entry in zip(*(part.to_numpy(False).tolist() for part in batch.columns))
         )
         states = (row for group in groupby(entries, itemgetter(0)) for row in walk_card(*group))
         for rows in batched(states, 10_000):
@@ -141,7 +143,8 @@ def _walk(junctions: DataFrame, state: DataFrame | None = None, hands_over: bool
         {"kind": F.lit(_JUNCTION), "chain": F.lit(0), "chains": F.lit(0), "switches": F.lit(0)}
     )
     if state is not None:
-        entries = entries.unionByName(state.withColumn("opening", F.lit(0)), allowMissingColumns=True)
+        handed_over = state.withColumn("opening", F.lit(0))
+        entries = entries.unionByName(handed_over, allowMissingColumns=True)
     schema = ", ".join(["card_id string", *(f"{name} bigint" for name in _STATE[1:])])
     return (
         entries.repartition("card_id")

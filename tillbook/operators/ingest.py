@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_digits
-from tillbook.operators.joins import lookup
-from tillbook.operators.number_sets import bit, packed_numbers, word
+from tillbook.operators.joins import fits_broadcast, lookup
+from tillbook.operators.number_sets import packed_numbers, with_membership
 from tillbook.operators.ordered import with_previous
 from tillbook.schemas import FEED
 from tillbook.sources.scratch import materialise
@@ -26,19 +26,22 @@ REQUIRED_COLUMNS = (
 def with_loaded_flag(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `is_loaded`: whether the ledger holds the row's number. A null number never matches.
 
-    Numbers are given on arrival, so a feed row is nearly always loaded exactly if its number is
-    not above the ledger's highest. The exceptions are found from the two number columns alone,
-    and Parquet skips the ledger's history below the feed's lowest number. Feed rows are shuffled
-    only if the exceptions turn out too many to broadcast.
+    A small ledger's numbers are broadcast. For a large one it helps that numbers are given on
+    arrival: nearly every feed number up to the ledger's highest is loaded. The exceptions are
+    found from the two number columns alone, with Parquet skipping the history below the feed's
+    lowest number. Feed rows are shuffled only if the exceptions are too many to broadcast.
     """
+    held = packed_numbers(ledger)
+    if fits_broadcast(held):
+        return with_membership(feed, held, "is_loaded")
+
     number = F.col("transaction_nr")
-    lowest, highest = ledger.agg(F.max(number)).select(feed.agg(F.min(number)).scalar(), "*").head()
+    lowest, highest = feed.agg(F.min(number)).head()[0], ledger.agg(F.max(number)).head()[0]
     if lowest is None or highest is None or lowest > highest:
         return feed.withColumn("is_loaded", F.lit(False))
     missed = packed_numbers(feed.where(number <= highest), without=ledger.where(number >= lowest))
-    was_missed = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit()) != 0
-    is_loaded = number.isNotNull() & (number <= highest) & ~was_missed
-    marked = lookup(feed.select("*", word()), materialise(missed, "missed-numbers"), "_word")
+    is_loaded = number.isNotNull() & (number <= highest) & ~F.col("_was_missed")
+    marked = with_membership(feed, materialise(missed, "missed-numbers"), "_was_missed")
     return marked.select(*feed.columns, is_loaded.alias("is_loaded"))
 
 
@@ -86,7 +89,8 @@ def with_broken_rules(feed: DataFrame, terminals: DataFrame) -> DataFrame:
     rows = lookup(rows, known, "terminal_id", sample_from=feed)
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in _quality_rules().items()))
     broken_rules = F.when(F.col("_names") == "", F.array()).otherwise(F.split("_names", ","))
-    return rows.withColumn("_names", names).select(*feed.columns, broken_rules.alias("broken_rules"))
+    named = rows.withColumn("_names", names)
+    return named.select(*feed.columns, broken_rules.alias("broken_rules"))
 
 
 def broken_rule_counts(checked: DataFrame) -> DataFrame:

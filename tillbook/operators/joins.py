@@ -32,7 +32,7 @@ def lookup(
     if how not in {"inner", "left", "left_semi", "left_anti"}:
         raise ValueError(f"a {how} join would show the repeated rows of the table")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if _fits_broadcast(table) else _hot_keys(sample_from or rows, keys)
+    hot = {} if fits_broadcast(table) else _hot_keys(sample_from or rows, keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -55,7 +55,8 @@ def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(rows.select(whole_row), known, "_row", "left_anti").select("_row.*")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark puts the size of `table` within the session's broadcast limit."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

@@ -4,25 +4,20 @@ Numbers are issued almost without gaps, so packing them before a shuffle shrinks
 and however often a number repeats it is one bit. The sets are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 
-def word() -> Column:
-    """The word that holds a row's number."""
-    return F.expr("shiftright(transaction_nr, 6) AS _word")
-
-
-def bit() -> Column:
-    """A row's number as a mask within its word."""
-    return F.expr("shiftleft(1L, CAST(transaction_nr & 63 AS INT))")
+_WORD = "shiftright(transaction_nr, 6) AS _word"
+_BIT = "shiftleft(1L, CAST(transaction_nr & 63 AS INT))"
 
 
 def packed_numbers(rows: DataFrame, without: DataFrame | None = None) -> DataFrame:
-    """The `_word` and `_bits` of the numbers that occur in `rows` and not in `without`."""
-    marks = rows.select(word(), bit().alias("_added"), F.lit(0).alias("_removed"))
+    """The numbers that occur in `rows` and not in `without`."""
+    marks = rows.selectExpr(_WORD, f"{_BIT} AS _added", "0L AS _removed")
     if without is not None:
-        marks = marks.union(without.select(word(), F.lit(0), bit()))
+        marks = marks.union(without.selectExpr(_WORD, "0L", _BIT))
     return (
         marks.where("_word IS NOT NULL")
         .groupBy("_word")
@@ -31,6 +26,12 @@ def packed_numbers(rows: DataFrame, without: DataFrame | None = None) -> DataFra
     )
 
 
+def with_membership(rows: DataFrame, packed: DataFrame, name: str) -> DataFrame:
+    """Add the flag `name`: whether the row's number is among the `packed` ones. Never null."""
+    marked = lookup(rows.selectExpr("*", _WORD), packed, "_word")
+    return marked.selectExpr(*rows.columns, f"((_bits & {_BIT}) != 0) IS TRUE AS {name}")
+
+
 def number_runs(packed: DataFrame) -> DataFrame:
     """The `first` and `last` of each unbroken run of numbers within a word."""
 

@@ -104,7 +104,8 @@ def _string_into_runs(doubtful: DataFrame, levels: DataFrame) -> DataFrame:
         }
     )
     opening = ["card_id", "card_old_value"]
-    ranked = with_running_totals(moves, [*opening, "moves"], id=Running(), turn=Running(per=opening))
+    order = [*opening, "moves"]
+    ranked = with_running_totals(moves, order, id=Running(), turn=Running(per=opening))
     ranked = materialise(ranked, "doubtful-rows")
     closers = with_row_numbers(
         ranked.select("card_id", "card_new_value", "stays", "id"),
@@ -116,7 +117,7 @@ def _string_into_runs(doubtful: DataFrame, levels: DataFrame) -> DataFrame:
         ranked.selectExpr("card_id", "card_old_value AS balance", "turn", "id"),
         levels,
         ["card_id", "balance"],
-    ).selectExpr("card_id", "balance", "turn - IF(surplus > 0 OR NOT is_run_into, 1, 0) AS turn", "id")
+    ).withColumn("turn", F.expr("turn - IF(surplus > 0 OR NOT is_run_into, 1, 0)"))
     parents = openers.join(closers, ["card_id", "balance", "turn"], "left").select("id", "parent")
     return ranked.join(_trace_to_heads(parents), "id", "left").select(
         *doubtful.columns, F.coalesce("head", "id").alias("head"), "depth"
@@ -165,7 +166,8 @@ def _place_runs(rows: DataFrame, levels: DataFrame) -> DataFrame:
         "card_id", "balance AS closing", "surplus < 0 AS is_awaited", "first_opening"
     )
     runs = runs.withColumn("opening", F.col("start.card_old_value"))
-    runs = lookup(lookup(runs, at_opening, ["card_id", "opening"]), at_closing, ["card_id", "closing"])
+    runs = lookup(runs, at_opening, ["card_id", "opening"])
+    runs = lookup(runs, at_closing, ["card_id", "closing"])
 
     # A run that ends at the balance it began with fits beside any trusted row at that balance.
     side = F.expr(

@@ -54,12 +54,12 @@ def active_cards(sketches: DataFrame) -> DataFrame:
 
     The window sees one sketch per calendar day.
     """
-    by_day = Window.orderBy(F.unix_date("trade_day"))
+    merged, by_day = _merged("sketch"), Window.orderBy(F.unix_date("trade_day"))
     spans = {"cards_day": 0, "cards_week": -6, "cards_to_date": Window.unboundedPreceding}
     return sketches.select(
         "trade_day",
         *(
-            F.theta_sketch_estimate(_merged("sketch").over(by_day.rangeBetween(start, 0))).alias(name)
+            F.theta_sketch_estimate(merged.over(by_day.rangeBetween(start, 0))).alias(name)
             for name, start in spans.items()
         ),
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.banking import bank_file_name, report_file_name
+from tillbook.functions.banking import bank_file_name, document_day, report_file_name
 from tillbook.functions.money import money
 from tillbook.operators import bank_file, report
 from tillbook.operators.payouts import (
@@ -118,15 +118,15 @@ def verify_bank_files(
 ) -> DataFrame:
     """Read the bank files in `out_dir` as the bank would, and compare them with the settlements.
 
-    There is one row for each day with payouts, so a missing file shows as unbalanced. Detail
-    lines that cannot be read go to `UNREADABLE_LINES`.
+    There is a row for each day that has payouts in the books or in a file, so a missing file and
+    an unexpected one both show as unbalanced. Unreadable detail lines go to `UNREADABLE_LINES`.
     """
     lines = read_documents(books.spark, out_dir, f"{settings.file_prefix}_DS_*.dat")
     details = bank_file.read_details(lines, settings.rules)
     with books.change() as change:
         change.replace(UNREADABLE_LINES, details.where("amount IS NULL").drop("amount"))
 
-    read = details.groupBy("file_name").agg(
+    read = details.groupBy(document_day(F.col("file_name")).alias("settle_date")).agg(
         F.count("*").alias("detail_lines"),
         F.count("amount").alias("readable_lines"),
         F.sum("amount").alias("read_total"),
@@ -135,10 +135,9 @@ def verify_bank_files(
         payouts_on(*books.read_all(SETTLEMENTS, MERCHANTS), None)
         .groupBy("settle_date")
         .agg(F.sum("total_amount").alias("booked_total"))
-        .withColumn("file_name", bank_file_name(F.col("settle_date"), settings.file_prefix))
     )
     balanced = "(detail_lines = readable_lines AND read_total = booked_total) IS TRUE AS balanced"
-    return booked.join(read, "file_name", "left").select(
+    return booked.join(read, "settle_date", "full").select(
         "settle_date",
         F.coalesce("detail_lines", F.lit(0)).alias("detail_lines"),
         F.coalesce("readable_lines", F.lit(0)).alias("readable_lines"),
@@ -153,7 +152,8 @@ def _reject_misfits(books: Books, payouts: DataFrame, day: date | None) -> DataF
     judged = payouts.withColumn("reason", bank_file.misfit_reason())
     rejects = judged.where("reason IS NOT NULL").select(*REJECTED_PAYOUTS.columns)
     if day is not None:
-        rejects = rejects.unionByName(books.read(REJECTED_PAYOUTS).where(F.col("settle_date") != day))
+        other_days = books.read(REJECTED_PAYOUTS).where(F.col("settle_date") != day)
+        rejects = rejects.unionByName(other_days)
     with books.change() as change:
         change.replace(REJECTED_PAYOUTS, rejects)
     return judged.where("reason IS NULL").drop("reason")

@@ -47,7 +47,8 @@ def load_and_update_findings(books: Books, rules: Rules = CLASSIC) -> DataFrame:
         arrivals = load_into(change, rules).select("card_id", *fraud.CARD_ORDER)
         starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
         affected = late_rows.tails_with_lead_in(history, starts, fraud.CARD_ORDER)
-        rechecked = fraud.find_anomalies(materialise(affected.unionByName(arrivals), "tails"), rules)
+        tails = materialise(affected.unionByName(arrivals), "tails")
+        rechecked = fraud.find_anomalies(tails, rules)
         # The row that leads into a tail keeps the findings it had.
         renewed = late_rows.with_tail_flag(rechecked, starts).where("in_tail OR card_id IS NULL")
         kept = late_rows.with_tail_flag(before, starts).where("NOT in_tail")

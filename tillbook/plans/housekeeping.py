@@ -11,7 +11,17 @@ from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
 from tillbook.operators.sketches import daily_card_sketches, merge_daily_sketches
 from tillbook.plans.counters import COUNTED_TABLES, keep_counter, last_issued
-from tillbook.schemas import BIGINT, DATE, INT, LEDGER, OWNED_TABLES, SETTLEMENTS, TEXT, Table, fields
+from tillbook.schemas import (
+    BIGINT,
+    DATE,
+    INT,
+    LEDGER,
+    OWNED_TABLES,
+    SETTLEMENTS,
+    TEXT,
+    Table,
+    fields,
+)
 from tillbook.sources.books import Books
 
 LEDGER_ARCHIVE = Table(
@@ -19,9 +29,7 @@ LEDGER_ARCHIVE = Table(
     fields(LEDGER.schema, area=TEXT, settle_date=DATE),
     partition_by=("area", "settle_date"),
 )
-DAILY_CARD_SKETCHES = Table(
-    "daily_card_sketches", fields(trade_day=DATE, sketch=BinaryType()), key=("trade_day",)
-)
+DAILY_CARD_SKETCHES = Table("daily_card_sketches", fields(trade_day=DATE, sketch=BinaryType()))
 
 _RESET_REPORT = fields(
     table_name=TEXT, rows_before=BIGINT, rows_after=BIGINT, column_count=INT, next_counter=BIGINT

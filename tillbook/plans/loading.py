@@ -9,7 +9,6 @@ from tillbook.operators.joins import not_among
 from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE, TERMINALS, TEXT, Table, fields
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
-from tillbook.sources.scratch import materialise
 
 CLEAN_FEED = Table("clean_feed", FEED.schema)
 FEED_QUARANTINE = Table("feed_quarantine", fields(FEED.schema, broken_rules=ArrayType(TEXT)))
@@ -46,7 +45,7 @@ def quarantine_surplus(change: Change, arrivals: DataFrame) -> DataFrame:
 
 
 def validate_feed(books: Books) -> DataFrame:
-    """Split the feed into a clean table and a quarantine, and count the rows that break each rule."""
+    """Split the feed into a clean table and a quarantine, and count the bad rows per rule."""
     checked = ingest.with_broken_rules(*books.read_all(FEED, TERMINALS))
     checked = checked.withColumn("is_clean", F.size("broken_rules") == 0)
     with books.change() as change:

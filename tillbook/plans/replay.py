@@ -115,7 +115,7 @@ def _arrivals(change: Change, run_times: list[datetime], rules: Rules) -> DataFr
 
 
 def _first_run_day(first_run: datetime) -> Column:
-    """The day of the first daily run at or after a row's download. Undated rows are seen at once."""
+    """The day of the first run at or after a row's download. Undated rows are seen at once."""
     just_after_run = first_run - midnight(first_run.date()) + timedelta(microseconds=1)
     last_run_before = (F.col("download_date") - F.lit(just_after_run)).cast("date")
     return F.greatest(last_run_before + 1, F.lit(first_run.date()))

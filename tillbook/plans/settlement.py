@@ -124,10 +124,10 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
         return Paid(settlements, store_stamps(change, stamped))
 
 
-def book_payouts(change: Change, payouts: DataFrame, counter_width: int = SHORT_COUNTER) -> DataFrame:
+def book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER) -> DataFrame:
     """Give dated payouts the next references and append them to the settlements."""
     last_counter = last_issued(change.draft, SETTLEMENTS)
-    numbered = settle.assign_lodge_refs(materialise(payouts, "payouts"), last_counter, counter_width)
+    numbered = settle.assign_lodge_refs(materialise(payouts, "payouts"), last_counter, width)
     return change.append(SETTLEMENTS, numbered)
 
 

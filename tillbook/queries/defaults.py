@@ -6,6 +6,7 @@ from decimal import Decimal
 # The evening run that follows the latest download, and the one that follows the latest load.
 EVENING_RUN = datetime(2024, 2, 5, 18)
 RUN_AFTER_LOAD = datetime(2024, 1, 23, 18)
+REPEAT_RUN = datetime(2024, 1, 19, 23)
 MONTH_END_RUN = datetime(2024, 2, 29)
 
 TODAY = EVENING_RUN.date()

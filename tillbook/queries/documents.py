@@ -83,7 +83,8 @@ def settlements_on(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
 
 def payout_details(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Every dated payout, or one day's, with the merchant's current name and account."""
-    return payouts.payout_details(*Books.open(spark, data_dir).read_all(SETTLEMENTS, MERCHANTS), day)
+    tables = Books.open(spark, data_dir).read_all(SETTLEMENTS, MERCHANTS)
+    return payouts.payout_details(*tables, day)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

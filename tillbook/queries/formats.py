@@ -52,7 +52,8 @@ def format_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def center_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's account title centred as a page heading."""
     merchants = Books.open(spark, data_dir).read(MERCHANTS)
-    return merchants.select("merchant_id", text.center_text(F.col("account_title")).alias("heading"))
+    heading = text.center_text(F.col("account_title"))
+    return merchants.select("merchant_id", heading.alias("heading"))
 
 
 def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Books.open(spark, data_dir).read(LEDGER)
     days = ledger.select(dates.day_of("transaction_date").alias("trade_day")).dropna().distinct()
     return days.withColumns(
-        {f"{place}_text": dates.format_day(F.col("trade_day"), place) for place in dates.DATE_FORMATS}
+        {f"{place}_text": dates.format_day(days.trade_day, place) for place in dates.DATE_FORMATS}
     )
 
 

@@ -30,7 +30,8 @@ FROM booked WHERE settle_date IS NOT NULL AND regexp_full_match(lodge_ref, '[0-9
 """)
 
 FORMAT_ACCOUNT = with_tables(
-    f"SELECT merchant_id, {CLASSIC_ACCOUNT} AS classic, {CORRECTED_ACCOUNT} AS corrected FROM payees"
+    f"""SELECT merchant_id, {CLASSIC_ACCOUNT} AS classic, {CORRECTED_ACCOUNT} AS corrected
+        FROM payees"""
 )
 
 FORMAT_CENTS = with_tables(f"SELECT lodge_ref, total_amount, {CENTS} AS cents_text FROM booked")

@@ -29,7 +29,9 @@ def fraud_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_jobs.load_and_update_findings(books)
 
 
-def balance_discontinuities(spark: SparkSession, data_dir: str, rules: Rules = CLASSIC) -> DataFrame:
+def balance_discontinuities(
+    spark: SparkSession, data_dir: str, rules: Rules = CLASSIC
+) -> DataFrame:
     """The rows that don't open at their card's previous closing balance."""
     return fraud.balance_discontinuities(Books.open(spark, data_dir).read(LEDGER), rules)
 

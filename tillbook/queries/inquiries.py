@@ -77,7 +77,8 @@ def merchant_day_total(
         owners = attribution.owned_terminals(terminals, merchants).groupBy("merchant_id").count()
         largest = owners.orderBy(F.desc("count"), "merchant_id").head()
         merchant_id = largest and largest.merchant_id
-    return takings.merchant_day_total(ledger, terminals, merchants, merchant_id, parse_day(day_text))
+    day = parse_day(day_text)
+    return takings.merchant_day_total(ledger, terminals, merchants, merchant_id, day)
 
 
 def daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsettled_ageing(spark: SparkSession, data_dir: str, as_of: date = LOAD_DAY) -> DataFrame:
     """Each merchant's unpaid takings by age."""
     books = Books.open(spark, data_dir)
-    return takings.unsettled_ageing(books.open_ledger(), *books.read_all(TERMINALS, MERCHANTS), as_of)
+    owners = books.read_all(TERMINALS, MERCHANTS)
+    return takings.unsettled_ageing(books.open_ledger(), *owners, as_of)
 
 
 def merchant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def ingest_transactions_corrected(spark: SparkSession, data_dir: str) -> DataFra
     """Load each new number exactly once, and return every feed row with what became of it."""
     books = Books.open(spark, data_dir).fork()
     feed = ingest.with_loaded_flag(*books.read_all(FEED, LEDGER))
-    known, arrivals = (feed.where(test).drop("is_loaded") for test in ("is_loaded", "NOT is_loaded"))
+    known = feed.where("is_loaded").drop("is_loaded")
+    arrivals = feed.where("NOT is_loaded").drop("is_loaded")
     with books.change() as change:
         change.clear(LOAD_QUARANTINE)
         loaded = loading.load_arrivals(change, arrivals, CORRECTED).drop("lodge_ref")

@@ -47,7 +47,9 @@ def ledger_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.archive_ledger(Books.open(spark, data_dir).fork())
 
 
-def append_audit_log(spark: SparkSession, data_dir: str, run_ts: datetime = EVENING_RUN) -> DataFrame:
+def append_audit_log(
+    spark: SparkSession, data_dir: str, run_ts: datetime = EVENING_RUN
+) -> DataFrame:
     """The whole audit log after logging each of the feed's failed transactions."""
     books = Books.open(spark, data_dir).fork()
     run_jobs.append_audit_log(books, runs.failure_messages(books.read(FEED)), run_ts)

@@ -5,12 +5,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import carry, reconcile, settle
-from tillbook.plans import replay, settlement
-from tillbook.plans.close import end_of_day_close as close_day
+from tillbook.plans import close, replay, settlement
+from tillbook.plans.counters import last_issued
 from tillbook.queries import defaults
-from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, SETTLEMENTS, TERMINALS
+from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, RUNS, SETTLEMENTS, TERMINALS
 from tillbook.settings import CLASSIC, DEFAULT_SETTINGS, Rules, Settings
 from tillbook.sources.books import Books
 
@@ -22,7 +23,8 @@ def daily_settlement(
     rules: Rules = CLASSIC,
 ) -> DataFrame:
     """The payouts of the daily job: load the feed, then pay each balance above the minimum."""
-    return settlement.daily_settlement(Books.open(spark, data_dir).fork(), run_ts, rules).settlements
+    books = Books.open(spark, data_dir).fork()
+    return settlement.daily_settlement(books, run_ts, rules).settlements
 
 
 def month_end_settlement(
@@ -35,6 +37,21 @@ def month_end_settlement(
     return daily_settlement(spark, data_dir, run_ts, rules)
 
 
+def reject_repeat_run(
+    spark: SparkSession, data_dir: str, run_ts: datetime = defaults.REPEAT_RUN
+) -> DataFrame:
+    """The record of a daily job on a day that is settled already: it loads, but pays nobody."""
+    books = Books.open(spark, data_dir).fork()
+    paid = settlement.daily_settlement(books, run_ts)
+    attempt = books.read(RUNS).where(F.col("run_id") == last_issued(books, RUNS))
+    return attempt.drop("run_end").withColumns(
+        {
+            "ledger_rows": books.read(LEDGER).agg(F.count("*")).scalar(),
+            "payouts": paid.settlements.agg(F.count("*")).scalar(),
+        }
+    )
+
+
 def settle_transactions(
     spark: SparkSession, data_dir: str, run_ts: datetime = defaults.RUN_AFTER_LOAD
 ) -> DataFrame:
@@ -68,7 +85,7 @@ def end_of_day_close(
 ) -> DataFrame:
     """The control figures of a whole day: load, settlement, documents and fraud findings."""
     books = Books.open(spark, data_dir).fork()
-    return close_day(books, run_ts, f"{books.root}/documents", settings)
+    return close.end_of_day_close(books, run_ts, f"{books.root}/documents", settings)
 
 
 def settlement_replay(

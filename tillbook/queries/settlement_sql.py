@@ -12,6 +12,15 @@ MONTH_END_SETTLEMENT = with_tables(f"""
 SELECT * EXCLUDE (stamped_rows) FROM paid
 """)
 
+REJECT_REPEAT_RUN = with_tables(f"""
+, {paid_on("2024-01-19", "loaded")}
+SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM runs) AS run_id,
+       TIMESTAMP '2024-01-19 23:00:00' AS run_start, IF(refused, 'FAIL', 'SUCCESS') AS outcome,
+       IF(refused, 'Already settled earlier today', 'Successfully Settled') AS remarks,
+       (SELECT count(*) FROM loaded) AS ledger_rows, (SELECT count(*) FROM paid) AS payouts
+FROM (SELECT {is_settled("DATE '2024-01-19'")} AS refused)
+""")
+
 SETTLE_TRANSACTIONS = with_tables(f"""
 , {paid_on("2024-01-23", "stored")}
 SELECT t.* REPLACE (coalesce(t.lodge_ref, paid.lodge_ref) AS lodge_ref)

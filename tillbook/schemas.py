@@ -94,7 +94,8 @@ ABNORMAL_ACCOUNTS = Table("abnormal_accounts", LEDGER.schema)
 ABNORMAL_TRANSACTIONS = Table("abnormal_transactions", LEDGER.schema)
 LOAD_QUARANTINE = Table("load_quarantine", fields(FEED.schema, reason=TEXT))
 
-# The tables that the settlement and fraud jobs maintain.
+# The tables that other systems maintain, and those that the settlement and fraud jobs do.
+INPUT_TABLES = (FEED, TERMINALS, MERCHANTS, PARAMETERS, ORGANISATION, CARD_REVIEWS)
 OWNED_TABLES = (LEDGER, SETTLEMENTS, RUNS, AUDIT_LOG, ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS)
 
 # Values with a fixed meaning: a balance that the terminal could not read, and a failed sale.

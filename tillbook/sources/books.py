@@ -15,6 +15,7 @@ stream may still correct.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillbook.errors import BooksError
-from tillbook.schemas import LEDGER, Table, fields
+from tillbook.schemas import INPUT_TABLES, LEDGER, Table, fields
 from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import blank_to_null, conform, require_schema, scan_table
@@ -66,13 +67,12 @@ class Books:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Books:
         """Open the books kept at `path`, or a folder of `<table>.parquet` as read-only books."""
-        files = FileSystem(spark, path)
-        path = files.absolute(path)
-        commits = [name for name in files.names(f"{path}/commits") if name.endswith(".json")]
-        if not commits:
-            return cls(spark, _State(data_dir=path), root=None)
-        latest = json.loads(files.read_text(f"{path}/commits/{max(commits)}"))
-        return cls(spark, _State(**latest), root=path)
+        files = FileSystem(spark, str(path))
+        root = files.absolute(str(path))
+        version = _latest_version(files, root)
+        if version is None:
+            return cls(spark, _State(data_dir=root), root=None)
+        return cls(spark, _State(**json.loads(files.read_text(_commit_path(root, version)))), root)
 
     def fork(self, root: str | None = None) -> Books:
         """Start writable books from these, at `root` or in scratch space. No rows are copied."""
@@ -155,7 +155,7 @@ class Books:
         files = FileSystem(self.spark, self.root)
         draft = f"{self.root}/commits/{uuid4().hex}.draft"
         files.write_text(draft, json.dumps(asdict(state), indent=1))
-        if not files.move_if_absent(draft, f"{self.root}/commits/{state.version:010d}.json"):
+        if not files.move_if_absent(draft, _commit_path(self.root, state.version)):
             raise BooksError(f"another job has written to {self.root}; open the books again")
         self._state = state
 
@@ -189,6 +189,7 @@ class Change:
 
     def clear(self, table: Table) -> None:
         """Create the table or empty it."""
+        _require_own(table)
         parts = [*_parts(table), STREAMED_LEDGER.name] if table == LEDGER else _parts(table)
         self._state.folders.update({part: [] for part in parts})
 
@@ -226,6 +227,7 @@ class Change:
         return f"{self.draft.root}/data/{label}/{uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> str:
+        _require_own(table)
         folder = self._new_folder(table.name)
         rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
         return folder
@@ -235,6 +237,30 @@ class Change:
             self._state.folders[part] = [*self.draft._folders(table, part), folder]
 
 
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/commits/{version:010d}.json"
+
+
+def _latest_version(files: FileSystem, root: str) -> int | None:
+    """Versions count up from 0 without gaps, so the last is found without listing them all."""
+
+    def is_unused(version: int) -> bool:
+        return not files.exists(_commit_path(root, version))
+
+    if is_unused(0):
+        return None
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, key=is_unused) - 1
+
+
+def _require_own(table: Table) -> None:
+    """A copy of an input table in the books would hide every later update of it."""
+    if table in INPUT_TABLES:
+        raise BooksError(f"{table.name} is an input; change it in the data folder")
+
+
 def _parts(table: Table) -> list[str]:
     return [_SETTLED_PART, _OPEN_PART] if table == LEDGER else [table.name]
 

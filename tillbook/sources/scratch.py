@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import TillbookError
 from tillbook.sources.files import FileSystem
 
-_OWN_FOLDER = f"tillbook-{uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    parent = _scope_folder.get() or f"{_shared_folder(spark)}/tillbook"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -27,18 +31,26 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch data that this process wrote. Frames that read it become unusable."""
-    folder = _own_folder(spark)
-    FileSystem(spark, folder).remove_own_folder(folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in a new folder, and remove that when the block ends.
+
+    Frames made in the block must not be used after it. Outside any scope, scratch data stays.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        FileSystem(spark, folder).remove_own_folder(folder)
 
 
-def _own_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()

@@ -3,9 +3,10 @@
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
 from tillbook.errors import SchemaError
-from tillbook.schemas import TEXT, Table
+from tillbook.schemas import TEXT, TIME, Table
 from tillbook.sources.files import FileSystem
 
 
@@ -32,6 +33,9 @@ def require_schema(spark: SparkSession, table: Table, path: str) -> None:
 def _require_columns(spark: SparkSession, table: Table, path: str, modified_at: int) -> None:
     """Compare the columns, once for each `modified_at` of a path."""
     stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
+        # Such a session reports every stored time as having a zone.
+        stored |= {name: TIME for name, kind in stored.items() if kind == TimestampType()}
     for field in table.schema:
         if field.name not in stored:
             raise SchemaError(f"table {table.name} lacks the column {field.name}")

@@ -12,7 +12,9 @@ from tillbook.streaming.feed import start_stream
 
 FAULT_EPISODES = Table(
     "fault_episodes",
-    fields(terminal_id=TEXT, first_error=TIME, last_error=TIME, error_rows=BIGINT, error_total=MONEY),
+    fields(
+        terminal_id=TEXT, first_error=TIME, last_error=TIME, error_rows=BIGINT, error_total=MONEY
+    ),
     key=("terminal_id", "first_error"),
 )
 

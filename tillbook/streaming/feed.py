@@ -13,6 +13,7 @@ from tillbook.errors import BooksError
 from tillbook.schemas import FEED
 from tillbook.sources.books import Books, Change
 from tillbook.sources.files import FileSystem
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import blank_to_null, require_schema
 
 
@@ -53,7 +54,7 @@ def start_stream(
             # Stateful operators still have to see the repeated batch to commit their state.
             batch.write.format("noop").mode("append").save()
             return
-        with books.change() as change:
+        with scratch_scope(books.spark), books.change() as change:
             apply_batch(change, batch)
             change.mark(last_batch, batch_id)
 
