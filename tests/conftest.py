@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy_tables import messy_tables
-from tests.support import session_settings, write_tables
-from tillbook.session import SLICE_ROWS_SETTING, build_session
+from tests.support import AS_IF_HUGE, session_settings, write_tables
+from tillbook.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -34,10 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones: sliced windows, salted joins, no broadcast."""
-    with session_settings(
-        spark, {SLICE_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.schemas import DATE, INPUT_TABLES, MONEY, OWNED_TABLES, TIME, Table
+from tillbook.session import SLICE_ROWS_SETTING
+
+# Makes small inputs take the paths of huge ones: sliced windows, salted joins and no broadcast.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 SUPPLIED = [table for table in (*INPUT_TABLES, *OWNED_TABLES) if table.supplied]
 

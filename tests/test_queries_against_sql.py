@@ -1,24 +1,20 @@
-"""Every query that SQL can state, compared with that SQL."""
+"""Every query that SQL can state, compared with that SQL on three kinds of data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings, write_tables
 from tillbook.cli import named_queries
 
+QUERIES = named_queries()
 
-def stated_queries() -> list:
-    pairs = []
-    for name, query in named_queries().items():
-        module = f"{query.__module__}_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            pairs.append(pytest.param(query, sql, id=name))
-    return pairs
 
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), stated_queries())
+def stated_sql(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +24,24 @@ def empty_dir(tmp_path_factory):
     )
 
 
-def test_ordinary_tables(spark, test_data, query, sql):
-    data_dir = str(test_data / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module", params=["ordinary", "messy", "empty"])
+def comparisons(request, spark, test_data, messy_dir, empty_dir):
+    """The outcome for each selected query. Tiny jobs mostly wait, so several run at once."""
+    data_dir, settings = {
+        "ordinary": (str(test_data / "sf0.001"), {}),
+        "messy": (messy_dir, AS_IF_HUGE),
+        "empty": (empty_dir, {}),
+    }[request.param]
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = sorted({item.callspec.params["name"] for item in selected})
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, stated_sql(name))
 
-def test_messy_skewed_tables(spark, as_if_huge, messy_dir, query, sql):
-    assert_matches_sql(query(spark, messy_dir), messy_dir, sql)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", [name for name in QUERIES if stated_sql(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
