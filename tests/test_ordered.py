@@ -81,8 +81,7 @@ def test_totals_restart_only_with_leading_columns(spark):
 )
 def test_no_task_gets_most_of_a_hot_key(spark, operator, time):
     rows = spark.range(20_000).selectExpr("IF(id < 0, 'cold', 'hot') AS name", f"{time} AS time")
-    unmerged = {SLICE_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, unmerged):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "100"}):
         tasks = bag(operator(rows).withColumn("task", F.spark_partition_id()), "task")
     assert tasks.total() == 20_000
     assert max(tasks.values()) < 20_000 / 3

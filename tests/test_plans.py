@@ -65,3 +65,8 @@ def test_both_fraud_checks_share_one_shuffle_in_the_jvm(spark, as_if_huge, data_
     assert len(shuffled_columns(plan)) == 1
     assert "_slice" in shuffled_columns(plan)[0]
     assert "Python" not in plan
+
+
+def test_numbering_the_ledger_twice_shuffles_it_once(spark, as_if_huge, data_dir, plan_of):
+    plan = plan_of(inquiries.card_history(spark, data_dir))
+    assert sum("card_old_value" in columns for columns in shuffled_columns(plan)) == 1

@@ -15,23 +15,26 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillbook.schemas import fields
+from tillbook.schemas import INT, fields
 from tillbook.session import shuffle_partitions, slice_rows
 
-# Together these bound the sample to about a million rows, and whatever is broadcast to one row
-# per slice, for any size of input.
+# Together these bound the sample to about a million rows, and whatever is broadcast or put in one
+# window to one row per slice, for any size of input.
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
-# Several slices per partition even out the luck of hashing.
+# Several slices per partition even out their sizes.
 _SLICES_PER_PARTITION = 8
+# Identical rows are made again from their count in arrays of at most this length.
+_COPIES_AT_ONCE = 65_536
 
 
 class Running(NamedTuple):
-    """A running sum of the SQL expression `weight` that restarts with each value of `per`."""
+    """A running sum of the SQL expression `weight`, never null, that restarts with each `per`."""
 
     weight: str = "1"
     per: Sequence[str] = ()
@@ -39,15 +42,22 @@ class Running(NamedTuple):
 
 @dataclass(frozen=True)
 class _Sliced:
-    """Rows with their `_slice`: the number of cuts that sort strictly before them.
-
-    Identical rows cannot be cut apart. When they would fill a slice the rows are `folded`: each
-    distinct row is kept once, with its number of `_copies`.
-    """
+    """Rows with their `_slice`. The n-th cut is itself a row: the last one of the n-th slice."""
 
     rows: DataFrame
     cuts: Column | None = None
-    folded: bool = False
+    slices: int = 1
+
+    def shuffled(self, *also_by: str) -> DataFrame:
+        """The rows partitioned by slice and the columns `also_by`."""
+        if self.cuts is None:
+            return self.rows.repartition("_slice", *also_by)
+        # A fixed count stops Spark from merging partitions of repeated rows, which compress so
+        # well that they look empty.
+        partitions = min(shuffle_partitions(self.rows.sparkSession), self.slices)
+        if also_by:
+            return self.rows.repartition(partitions, "_slice", *also_by)
+        return self.rows.repartitionById(partitions, "_slice")
 
     def cut_before(self) -> Column:
         return F.get(self.cuts, F.col("_slice") - 1)
@@ -59,7 +69,7 @@ class _Sliced:
 def with_previous(
     rows: DataFrame, per: Sequence[str], order: Sequence[str], *, distinct: bool = False
 ) -> DataFrame:
-    """Add `previous_<column>` for each column outside `per`, and `is_first` within `per`.
+    """Add `is_first` within `per`, and `previous_<column>` for each column outside `per`.
 
     With `distinct`, identical rows count once.
     """
@@ -70,21 +80,25 @@ def with_previous(
     # The leading hash lets Spark's sort decide most comparisons from its 8-byte prefix.
     group = ", ".join(["_slice", *per])
     window = f"OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {_nulls_last(values)})"
-    lagged = sliced.rows.selectExpr(
+    lagged = sliced.shuffled(*per).selectExpr(
         "*",
         f"lag(false, 1, true) {window} AS is_first",
         *(f"lag({name}) {window} AS previous_{name}" for name in values),
     )
     if sliced.cuts is not None:
-        # A cut is itself a row, the last of its slice, so it precedes the next slice's first row.
+        # The row before a slice's first is the cut that closed the slice before.
+        goes_on = _same_key("_cut", per)
+        across_cut = {
+            f"previous_{name}": F.expr(f"IF({goes_on}, _cut.{name}, previous_{name})")
+            for name in values
+        }
+        across_cut["is_first"] = F.expr(f"is_first AND NOT ({goes_on})")
         lagged = lagged.withColumn("_cut", F.when(F.col("is_first"), sliced.cut_before()))
-        lagged = _continue_from(lagged, "_cut.", _same_key("_cut", per), values)
+        lagged = lagged.withColumns(across_cut)
     if distinct:
         repeats = " AND ".join(f"{name} <=> previous_{name}" for name in values)
         lagged = lagged.where(f"is_first OR NOT ({repeats})")
-    elif sliced.folded:
-        lagged = _continue_from(_unfold(lagged), "", "_copy > 1", values)
-    return lagged.drop("_slice", "_cut", "_copies", "_copy")
+    return lagged.drop("_slice", "_cut")
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[str], **totals: Running) -> DataFrame:
@@ -93,27 +107,24 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], **totals: Running
     if any(list(total.per) != columns[: len(total.per)] for total in totals.values()):
         raise ValueError("a running total can only restart with the leading sort columns")
     sliced = _slice(rows, columns)
-    weighted = {
-        name: Running(f"({weight}) * _copies" if sliced.folded else weight, per)
-        for name, (weight, per) in totals.items()
-    }
 
-    running = sliced.rows.repartition("_slice").selectExpr(
+    running = sliced.shuffled().selectExpr(
         "*",
         *(
             f"sum({weight}) OVER (PARTITION BY {', '.join(['_slice', *per])}"
             f" ORDER BY {_nulls_last(columns)} ROWS UNBOUNDED PRECEDING) AS {name}"
-            for name, (weight, per) in weighted.items()
+            for name, (weight, per) in totals.items()
         ),
     )
     if sliced.cuts is not None:
-        running = _add_earlier_slices(running, sliced, weighted)
-    if sliced.folded:
-        running = _unfold(running).withColumns(
-            {
-                name: F.expr(f"{name} - ({total.weight}) * (_copies - _copy)")
-                for name, total in totals.items()
-            }
+        with_carry = {
+            name: F.expr(f"{name} + IF({_same_key('_cut', per)}, _carried_{name}, 0)")
+            for name, (_, per) in totals.items()
+        }
+        running = (
+            running.join(F.broadcast(_carried_totals(sliced, totals)), "_slice", "left")
+            .withColumn("_cut", sliced.cut_before())
+            .withColumns(with_carry)
         )
     return running.select(*rows.columns, *totals)
 
@@ -125,110 +136,123 @@ def with_row_numbers(
     return with_running_totals(rows, [*per, *order], **{name: Running(per=per)})
 
 
-def _slice(rows: DataFrame, columns: list[str]) -> _Sliced:
-    spark = rows.sparkSession
-    row_count = rows.count()
-    slices = min(
-        row_count // slice_rows(spark),
-        shuffle_partitions(spark) * _SLICES_PER_PARTITION,
-        _MAX_SLICES,
+def _carried_totals(sliced: _Sliced, totals: dict[str, Running]) -> DataFrame:
+    """For each slice, the totals that the key of the cut before it has reached.
+
+    No other key can go on from one slice into the next, so this is one row per slice.
+    """
+    tails = (
+        sliced.rows.withColumn("_cut", sliced.cut_after())
+        .groupBy("_slice")
+        .agg(
+            *(
+                F.expr(f"sum(IF({_same_key('_cut', per)}, {weight}, 0)) AS {name}")
+                for name, (weight, per) in totals.items()
+            )
+        )
+        .withColumn("_cut", sliced.cut_after())
     )
+
+    def so_far(name: str, per: Sequence[str]) -> Column:
+        same_key = Window.partitionBy(*(f"_cut.{key}" for key in per)).orderBy("_slice")
+        return F.sum(name).over(same_key).alias(f"_carried_{name}")
+
+    next_slice = (F.col("_slice") + 1).alias("_slice")
+    return tails.select(next_slice, *(so_far(name, per) for name, (_, per) in totals.items()))
+
+
+def _slice(rows: DataFrame, columns: list[str]) -> _Sliced:
     # Structs compare nulls first, so a flag before each value moves them to the end.
-    key = [part for name in columns for part in (f"{name} IS NULL AS _no_{name}", name)]
-    keys = rows.selectExpr(*key)
-    cut_rows = _sample_cuts(keys, slices, row_count) if slices > 1 else None
+    key = ", ".join(f"{name} IS NULL AS _no_{name}, {name}" for name in columns)
+    keyed = rows.withColumn("_key", F.expr(f"struct({key})"))
+    keys = keyed.select("_key.*")
+    cut_rows = _sample_cuts(keys)
     if not cut_rows:
         return _Sliced(rows.withColumn("_slice", F.lit(0)))
 
+    spark = rows.sparkSession
     cut_list = pa.ListArray.from_arrays([0, len(cut_rows)], _as_structs(cut_rows))
-    cuts = spark.createDataFrame(
-        pa.table({"cuts": cut_list}), fields(cuts=ArrayType(keys.schema))
-    ).scalar()
-    folded = len(cut_rows.group_by(cut_rows.column_names).aggregate([])) < len(cut_rows)
-    if folded:
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-
-    # A binary search, one projection per step, so that it stays in generated code.
-    rows = rows.withColumns(
-        {"_cuts": cuts, "_key": F.expr(f"struct({', '.join(key)})"), "_slice": F.lit(0)}
+    cuts = spark.createDataFrame(pa.table({"cuts": cut_list}), fields(cuts=ArrayType(keys.schema)))
+    if repeated := _repeated_cuts(cut_rows):
+        schema = fields(_key=keys.schema, _first_slice=INT, _slices=INT)
+        frequent = F.broadcast(spark.createDataFrame(repeated, schema))
+        others = _search(keyed.join(frequent, "_key", "left_anti"), cuts.scalar(), len(cut_rows))
+        copies = _share_out(keyed.join(frequent, "_key").drop("_key"))
+        sliced = others.union(copies.select(*others.columns))
+    else:
+        sliced = _search(keyed, cuts.scalar(), len(cut_rows))
+    return _Sliced(sliced, cuts.scalar(), len(cut_rows) + 1)
+
+
+def _sample_cuts(keys: DataFrame) -> pa.Table | None:
+    """Evenly spaced rows of a sorted sample of `keys`, or `None` if they fit one slice."""
+    spark, row_count = keys.sparkSession, keys.count()
+    slices = min(
+        row_count // slice_rows(spark),
+        shuffle_partitions(spark) * _SLICES_PER_PARTITION,
+        _MAX_SLICES,
     )
-    for step in (1 << bit for bit in reversed(range(len(cut_rows).bit_length()))):
-        beyond = f"get(_cuts, _slice + {step - 1}) < _key"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({beyond}, {step}, 0)"))
-    return _Sliced(rows.drop("_cuts", "_key"), cuts, folded)
-
-
-def _sample_cuts(keys: DataFrame, slices: int, row_count: int) -> pa.Table:
-    """Evenly spaced rows of a sorted sample of `keys`, at most `slices` of them."""
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    sample = keys.sample(fraction, seed=0).toArrow()
+    if slices < 2:
+        return None
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     stride = len(sample) // slices + 1
     return sample.take(pa.array(range(stride - 1, len(sample), stride), pa.int64()))
 
 
-def _as_structs(table: pa.Table) -> pa.StructArray:
-    return table.to_struct_array().combine_chunks()
-
-
-def _add_earlier_slices(
-    running: DataFrame, sliced: _Sliced, totals: dict[str, Running]
-) -> DataFrame:
-    """Add to totals within a slice what the same key gathered in earlier slices.
+def _search(keyed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Replace `_key` by `_slice`, the number of cuts that sort strictly before it.
 
-    Only the key of a slice's closing cut can go on into the next slice, so one row per slice
-    holds all that must be carried.
+    This binary search has one projection per step, so that it stays in generated code. Never
+    filter on its result: pushing the filter down would inline each step into the next.
     """
-    tails = (
-        sliced.rows.withColumn("_cut", sliced.cut_after())
-        .groupBy("_slice")
-        .agg(
-            *(
-                F.expr(f"sum(IF({_same_key('_cut', per)}, {weight}, 0)) AS {name}")
-                for name, (weight, per) in totals.items()
-            )
-        )
-        .withColumn("_cut", sliced.cut_after())
+    rows = keyed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        is_beyond = f"get(_cuts, _slice + {step - 1}) < _key"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
+    return rows.drop("_cuts", "_key")
+
+
+def _repeated_cuts(cut_rows: pa.Table) -> pa.Table:
+    """The rows so frequent that they are several cuts, with the range of slices those close."""
+    numbered = cut_rows.append_column("_slice", pa.array(range(len(cut_rows))))
+    alike = (
+        numbered.group_by(cut_rows.column_names)
+        .aggregate([("_slice", "min"), ([], "count_all")])
+        .filter(pc.field("count_all") > 1)
     )
-    gathered = tails.selectExpr(
-        "_slice",
-        *(
-            f"sum({name}) OVER (PARTITION BY {', '.join(['0', *(f'_cut.{key}' for key in per)])}"
-            f" ORDER BY _slice) AS {name}"
-            for name, (_, per) in totals.items()
-        ),
+    return pa.table(
+        {
+            "_key": _as_structs(alike.select(cut_rows.column_names)),
+            "_first_slice": alike["_slice_min"],
+            "_slices": alike["count_all"],
+        }
     )
-    carried = gathered.selectExpr(
-        "_slice", *(f"lag({name}) OVER (ORDER BY _slice) AS _carried_{name}" for name in totals)
+
+
+def _share_out(copies: DataFrame) -> DataFrame:
+    """Divide the copies of each frequent row evenly among the slices that it closes.
+
+    Nothing tells copies apart, so they are counted and each slice makes its share again. Every
+    cut was sampled from another copy, so no share is empty.
+    """
+    shares = (
+        copies.groupBy(*copies.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_nth", F.expr("explode(sequence(0, _slices - 1))"))
+        .withColumn("_slice", F.expr("_first_slice + _nth"))
+        .withColumn("_share", F.expr("(_copies + _nth) DIV _slices"))
     )
     return (
-        running.join(F.broadcast(carried), "_slice", "left")
-        .withColumn("_cut", sliced.cut_before())
-        .withColumns(
-            {
-                name: F.expr(f"{name} + IF({_same_key('_cut', per)}, _carried_{name}, 0)")
-                for name, (_, per) in totals.items()
-            }
-        )
+        shares.repartition(shuffle_partitions(copies.sparkSession), "_slice")
+        .withColumn("_left", F.expr(f"explode(sequence(_share, 1, -{_COPIES_AT_ONCE}))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_AT_ONCE})))"))
     )
 
 
-def _continue_from(rows: DataFrame, source: str, condition: str, values: list[str]) -> DataFrame:
-    """Where `condition` holds, take each previous value from `source` followed by its name."""
-    previous = {
-        f"previous_{name}": F.expr(f"IF({condition}, {source}{name}, previous_{name})")
-        for name in values
-    }
-    return rows.withColumns({**previous, "is_first": F.expr(f"is_first AND NOT ({condition})")})
-
-
-def _unfold(rows: DataFrame) -> DataFrame:
-    """Repeat each row `_copies` times, numbered by `_copy`, with long runs spread over tasks."""
-    run = f"greatest({slice_rows(rows.sparkSession)}, CAST(sqrt(_copies) AS BIGINT))"
-    runs = rows.selectExpr("*", f"explode(sequence(1L, _copies, {run})) AS _from")
-    return runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns).selectExpr(
-        *rows.columns, f"explode(sequence(_from, least(_from + {run} - 1, _copies))) AS _copy"
-    )
+def _as_structs(table: pa.Table) -> pa.StructArray:
+    columns = [column.combine_chunks() for column in table.columns]
+    return pa.StructArray.from_arrays(columns, table.column_names)
 
 
 def _sort_columns(rows: DataFrame, leading: Sequence[str]) -> list[str]:
