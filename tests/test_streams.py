@@ -99,9 +99,7 @@ def test_order_batches_and_stops_change_nothing(spark, tmp_path, monkeypatch, st
 
 def test_settlement_carries_balances_across_batches_and_stops(spark, tmp_path, monkeypatch):
     tables = messy_tables(seed=4)
-    feed = arrow_table(FEED, tables["feed"]).sort_by(
-        [(name, "ascending") for name in ("download_date", "terminal_id", "transaction_amount")]
-    )
+    feed = arrow_table(FEED, tables["feed"]).sort_by("download_date")
     site = Site(spark, tmp_path, **tables)
     counter_before = last_issued(site.books, SETTLEMENTS)
     site.follow_with_stops(stream_settlement, feed.to_pylist(), monkeypatch)
@@ -114,6 +112,15 @@ def test_settlement_carries_balances_across_batches_and_stops(spark, tmp_path, m
     assert stamped.where("stamped_total != total_amount").isEmpty()
 
 
+def test_a_tie_between_batches_is_decided_before_its_day_closes(spark, tmp_path):
+    site = Site(spark, tmp_path, **may_2018.MASTER_DATA)
+    for amount in (30, 10, 20):
+        site.deliver([(1, "2018-05-10", "T1", None, None, None, amount)])
+    site.catch_up(stream_settlement)
+    close_open_day(site.books)
+    assert values(site.books.read(SETTLEMENTS), "total_amount") == [10]
+
+
 def test_a_download_for_a_closed_day_is_paid_with_the_next_day(spark, tmp_path):
     site = Site(spark, tmp_path, **may_2018.MASTER_DATA)
     for number, day in enumerate(["2018-05-10", "2018-05-10", "2018-05-12"]):

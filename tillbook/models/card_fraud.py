@@ -86,4 +86,5 @@ def _with_score(cards: DataFrame) -> DataFrame:
         regParam=_RIDGE_PENALTY,
         tol=1e-4,
     )
-    return regression.fit(training).transform(cards)
+    # The last digits depend on the order in which tasks add up, so they are dropped.
+    return regression.fit(training).transform(cards).withColumn("score", F.round("score", 9))

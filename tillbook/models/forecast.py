@@ -68,7 +68,7 @@ def merchant_takings_forecast(
         F.date_add(F.lit(first_day), weekday).alias("trade_day"),
         money(F.col("actual")[weekday]).alias("actual"),
         money(F.col("week_before")[weekday]).alias("week_before"),
-        F.coalesce(F.try_divide(blended, F.col("weeks")), F.lit(0.0)).alias("forecast"),
+        F.coalesce(F.round(blended / F.col("weeks"), 4), F.lit(0.0)).alias("forecast"),
     )
 
 

@@ -127,7 +127,7 @@ def _string_into_runs(doubtful: DataFrame, levels: DataFrame) -> DataFrame:
 def _trace_to_heads(parents: DataFrame) -> DataFrame:
     """Each `id` with the `head` of its list and its `depth`, by doubling the step on every pass.
 
-    Rows that only lead round in a circle have no head and are left out.
+    Rows that only lead back to each other have no head and are left out.
     """
     steps = parents.selectExpr(
         "id",

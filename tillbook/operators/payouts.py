@@ -1,8 +1,9 @@
 """The payouts of settlement days, as the bank file and the report see them."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import MasterDataError
@@ -13,6 +14,14 @@ from tillbook.operators.ordered import with_row_numbers
 from tillbook.settings import CLASSIC, Rules
 
 
+class Account(NamedTuple):
+    """The name, branch code and number of a bank account, as column expressions."""
+
+    title: Column
+    bsb: Column
+    number: Column
+
+
 def settlements_on(settlements: DataFrame, day: date | None) -> DataFrame:
     """The settlements of one day, or of all days. Pending ones have no day and drop out."""
     settle_date = F.col("settle_date")
@@ -63,9 +72,9 @@ def control_totals(payouts: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def organisation_account(organisation: DataFrame) -> Row:
+def organisation_account(organisation: DataFrame) -> Account:
     """The paying account's title and bank details. There must be exactly one."""
-    accounts = organisation.take(2)
+    accounts = organisation.select("account_title", "bank_bsb", "bank_account").take(2)
     if len(accounts) != 1:
         raise MasterDataError("the organisation table must have exactly one row")
-    return accounts[0]
+    return Account(*(F.lit(value).cast("string") for value in accounts[0]))

@@ -6,13 +6,14 @@ days' control totals, and `payouts` are in document order.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import bank_file_name, format_account, report_file_name
 from tillbook.functions.dates import format_day
 from tillbook.functions.money import format_amount
 from tillbook.functions.text import center_text, left_aligned, record, right_aligned
+from tillbook.operators.payouts import Account
 from tillbook.settings import DEFAULT_SETTINGS, Rules, Settings
 
 _HEADER_LINES = 5
@@ -41,10 +42,11 @@ def report_header(totals: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 def report_merchant_lines(payouts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One credit line for each payout."""
+    payee = Account(F.col("last_name"), F.col("bank_bsb"), F.col("bank_account"))
     line = record(
         left_aligned(F.col("merchant_id").cast("string"), 13),
         " ",
-        _party(F.col("last_name"), F.col("bank_bsb"), F.col("bank_account"), settings.rules),
+        _party(payee, settings.rules),
         " " * 11,
         _amount(10, settings.rules),
     )
@@ -53,18 +55,14 @@ def report_merchant_lines(payouts: DataFrame, settings: Settings = DEFAULT_SETTI
 
 
 def report_totals(
-    totals: DataFrame, payer_account: Row, settings: Settings = DEFAULT_SETTINGS
+    totals: DataFrame, payer: Account, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The payer's debit line, a rule, and the line on which debit and credit balance."""
-    title, bsb, account = (
-        F.lit(payer_account[name]).cast("string")
-        for name in ("account_title", "bank_bsb", "bank_account")
-    )
     debit, credit = _amount(11, settings.rules), _amount(10, settings.rules)
     return _lines_after(
         totals,
         F.col("payouts") + _HEADER_LINES,
-        record(" " * 14, _party(title, bsb, account, settings.rules), debit, " " * 10),
+        record(" " * 14, _party(payer, settings.rules), debit, " " * 10),
         record(" " * 62, "-" * 10, " " * 2, "-" * 9),
         record(left_aligned("BALANCE TOTAL", 62), debit, credit),
     )
@@ -86,11 +84,11 @@ def report_footer(
 
 
 def report_body(
-    payouts: DataFrame, totals: DataFrame, payer_account: Row, settings: Settings = DEFAULT_SETTINGS
+    payouts: DataFrame, totals: DataFrame, payer: Account, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The lines between the header and the footer."""
     return report_merchant_lines(payouts, settings).unionByName(
-        report_totals(totals, payer_account, settings)
+        report_totals(totals, payer, settings)
     )
 
 
@@ -102,11 +100,11 @@ def report_frame(
     return report_header(totals, settings).unionByName(footer)
 
 
-def _party(name: Column, bsb: Column, account: Column, rules: Rules) -> Column:
+def _party(account: Account, rules: Rules) -> Column:
     return record(
-        left_aligned(name, 31, fill_null=rules.constant_width),
+        left_aligned(account.title, 31, fill_null=rules.constant_width),
         " ",
-        left_aligned(format_account(bsb, account, rules), 16),
+        left_aligned(format_account(account.bsb, account.number, rules), 16),
     )
 
 

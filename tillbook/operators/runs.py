@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, moment, within_days
 from tillbook.functions.money import money
-from tillbook.functions.text import record
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_row_numbers
-from tillbook.schemas import FAILED_STATUS
 
 # The outcomes of an attempt, and the remarks that go with them.
 SUCCESS = "SUCCESS"
@@ -96,12 +94,6 @@ def audit_log_by_run(audit_log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def failure_messages(feed: DataFrame) -> DataFrame:
-    """One `message` for each failed transaction."""
-    message = record("Transaction ", F.col("transaction_nr"), " failed: ", F.col("error_code"))
-    return feed.where(F.col("transaction_status") == FAILED_STATUS).select(message.alias("message"))
-
-
 def log_entries(messages: DataFrame, last_id: int, logged_at: datetime) -> DataFrame:
     """Audit log rows for `messages`, cut to fit and numbered after `last_id` in text order."""
     cut = messages.select(F.substring("message", 1, MESSAGE_WIDTH).alias("message"))

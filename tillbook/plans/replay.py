@@ -1,6 +1,5 @@
 """Catching up on missed daily runs, with the outcome of running them one after the other."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, midnight, moment
 from tillbook.operators import settle
-from tillbook.operators.carry import PayDay, payouts_over_days, stamp_over_days
+from tillbook.operators.carry import PayDay
 from tillbook.operators.ingest import new_transactions
 from tillbook.operators.joins import lookup
 from tillbook.operators.runs import successful_runs_on
 from tillbook.plans.counters import last_issued
 from tillbook.plans.loading import quarantine_surplus
 from tillbook.plans.runs import Run, record_runs
-from tillbook.plans.settlement import book_payouts, store_stamps
-from tillbook.schemas import FEED, LEDGER, MERCHANTS, PARAMETERS, RUNS, SETTLEMENTS, TERMINALS
+from tillbook.plans.settlement import pay_over_days
+from tillbook.schemas import FEED, LEDGER, PARAMETERS, RUNS, SETTLEMENTS
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
@@ -47,24 +46,6 @@ def replay_settlement(
     return settle.issued_after(books.read(SETTLEMENTS).where(replayed_days), progress["counter"])
 
 
-def settle_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay]) -> None:
-    """Load `arrivals`, each on its `payable_from` day, and settle on each of `pay_days` in turn.
-
-    Rows that the ledger already holds unsettled count from the first of those days.
-    """
-    books = change.draft
-    terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
-    settle.require_unique_ids(terminals, merchants)
-    days = [pay_day.day for pay_day in pay_days]
-    unsettled = (
-        books.open_ledger()
-        .withColumn("payable_from", F.lit(days[0]))
-        .unionByName(arrivals, allowMissingColumns=True)
-    )
-    settlements = book_payouts(change, payouts_over_days(unsettled, terminals, merchants, pay_days))
-    store_stamps(change, stamp_over_days(unsettled, terminals, settlements, days))
-
-
 def _replay_runs(change: Change, run_times: list[datetime], rules: Rules) -> None:
     books = change.draft
     successes = successful_runs_on(books.read(RUNS), run_times[0].date(), run_times[-1].date())
@@ -82,7 +63,7 @@ def _replay_runs(change: Change, run_times: list[datetime], rules: Rules) -> Non
             is_waived = settle.is_minimum_waived(run_ts, rules)
             pay_days.append(PayDay(day, settle.NO_MINIMUM if is_waived else usual_minimum))
 
-    settle_days(change, _arrivals(change, run_times, rules), pay_days)
+    pay_over_days(change, _arrivals(change, run_times, rules), pay_days)
     record_runs(change, runs)
 
 

@@ -5,7 +5,7 @@ that stops at any point can simply be run again, and pays nobody twice.
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.banking import LONG_COUNTER, SHORT_COUNTER
 from tillbook.operators import settle
+from tillbook.operators.carry import PayDay, payouts_over_days, stamp_over_days
 from tillbook.plans.counters import last_issued
 from tillbook.plans.loading import load_feed
 from tillbook.plans.runs import begin_run, close_run
@@ -92,14 +93,31 @@ def pay_due_merchants(
 ) -> Paid:
     """Write the payouts for balances above `minimum`, counting all or just the `eligible` rows."""
     books = change.draft
-    terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
-    settle.require_unique_ids(terminals, merchants)
+    terminals, merchants = _checked_owners(books)
     unsettled = books.open_ledger()
     counted = unsettled if eligible is None else unsettled.where(eligible)
     due = settle.settlement_totals(counted, terminals, merchants, minimum)
-    settlements = book_payouts(change, settle.dated(due, day), counter_width)
+    settlements = _book_payouts(change, settle.dated(due, day), counter_width)
     stamped = settle.stamp_transactions(unsettled, terminals, settlements, eligible)
-    return Paid(settlements, store_stamps(change, stamped))
+    return Paid(settlements, _store_stamps(change, stamped))
+
+
+def pay_over_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay]) -> None:
+    """Load `arrivals`, each on its `payable_from` day, and settle on each of `pay_days` in turn.
+
+    Rows that the ledger already holds unsettled count from the first of those days.
+    """
+    books = change.draft
+    terminals, merchants = _checked_owners(books)
+    days = [pay_day.day for pay_day in pay_days]
+    unsettled = (
+        books.open_ledger()
+        .withColumn("payable_from", F.lit(days[0]))
+        .unionByName(arrivals, allowMissingColumns=True)
+    )
+    payouts = payouts_over_days(unsettled, terminals, merchants, pay_days)
+    settlements = _book_payouts(change, payouts)
+    _store_stamps(change, stamp_over_days(unsettled, terminals, settlements, days))
 
 
 def finish_pending_settlements(books: Books, day: date) -> Paid:
@@ -108,9 +126,8 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
     The amounts stay as they were booked. All unsettled rows of a merchant go under its first new
     reference, so compare `stamped_total` with the amount before sending the money.
     """
-    stored, terminals, merchants = books.read_all(SETTLEMENTS, TERMINALS, MERCHANTS)
-    settle.require_unique_ids(terminals, merchants)
-    pending = settle.dated(settle.pending_settlements(stored), day)
+    terminals, merchants = _checked_owners(books)
+    pending = settle.dated(settle.pending_settlements(books.read(SETTLEMENTS)), day)
     numbered = settle.assign_lodge_refs(pending, last_issued(books, SETTLEMENTS))
     with books.change() as change:
         change.replace(SETTLEMENTS, books.read(SETTLEMENTS, verbatim=True).where("lodge_ref != ''"))
@@ -121,16 +138,22 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
             .join(merchants, "merchant_id", "left_semi")
         )
         stamped = settle.stamp_transactions(books.open_ledger(), terminals, first_refs)
-        return Paid(settlements, store_stamps(change, stamped))
+        return Paid(settlements, _store_stamps(change, stamped))
+
+
+def _checked_owners(books: Books) -> list[DataFrame]:
+    owners = books.read_all(TERMINALS, MERCHANTS)
+    settle.require_unique_ids(*owners)
+    return owners
 
 
-def book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER) -> DataFrame:
+def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER) -> DataFrame:
     """Give dated payouts the next references and append them to the settlements."""
     last_counter = last_issued(change.draft, SETTLEMENTS)
     numbered = settle.assign_lodge_refs(materialise(payouts, "payouts"), last_counter, width)
     return change.append(SETTLEMENTS, numbered)
 
 
-def store_stamps(change: Change, formerly_unsettled: DataFrame) -> DataFrame:
+def _store_stamps(change: Change, formerly_unsettled: DataFrame) -> DataFrame:
     """Store the unsettled rows after stamping, and return those that now have a reference."""
     return change.replace_unsettled(formerly_unsettled).where("lodge_ref IS NOT NULL")

@@ -3,7 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-# The evening run that follows the latest download, and the one that follows the latest load.
+# Runs after the latest download, after the latest load, on a day that is settled already, and at
+# the end of the month.
 EVENING_RUN = datetime(2024, 2, 5, 18)
 RUN_AFTER_LOAD = datetime(2024, 1, 23, 18)
 REPEAT_RUN = datetime(2024, 1, 19, 23)
@@ -11,6 +12,7 @@ MONTH_END_RUN = datetime(2024, 2, 29)
 
 TODAY = EVENING_RUN.date()
 LOAD_DAY = RUN_AFTER_LOAD.date()
+SETTLED_DAY = REPEAT_RUN.date()
 REPORT_DAY = date(2023, 12, 31)
 TRADE_DAY_TEXT = "22-Jan-2024"
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.banking import format_account
 from tillbook.operators import bank_file, payouts, report
 from tillbook.plans import banking
 from tillbook.queries.defaults import LOAD_DAY, REPORT_DAY
@@ -95,6 +96,17 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def organisation_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paying account, with the sum debited from it on each settlement day."""
+    payer = payouts.organisation_account(Books.open(spark, data_dir).read(ORGANISATION))
+    return control_totals(spark, data_dir).select(
+        "settle_date",
+        payer.title.alias("account_title"),
+        format_account(payer.bsb, payer.number).alias("account"),
+        "total_amount",
+    )
+
+
 def deskbank_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening record of each day's bank file."""
     settlements = Books.open(spark, data_dir).read(SETTLEMENTS)

@@ -152,6 +152,13 @@ SELECT settle_date, merchant_id, lodge_ref, total_amount, last_name, account_tit
 FROM booked JOIN payees USING (merchant_id) WHERE settle_date IS NOT NULL
 """)
 
+ORGANISATION_ACCOUNT = _with_sections(
+    _EVERY_DAY,
+    f"""SELECT settle_date, (SELECT nullif(account_title, '') FROM organisation) AS account_title,
+               (SELECT {CLASSIC_ACCOUNT} FROM organisation) AS account, total_amount
+        FROM totals""",
+)
+
 CONTROL_TOTALS = _with_sections(_EVERY_DAY, "SELECT * FROM totals")
 DESKBANK_HEADER = _with_sections(_EVERY_DAY, "SELECT * FROM bank_header")
 DESKBANK_DETAILS = _with_sections(_EVERY_DAY, "SELECT * FROM bank_details")

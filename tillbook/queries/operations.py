@@ -1,24 +1,15 @@
 """Runs, the audit log and the upkeep of tables."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import runs, settle
+from tillbook.operators import runs
+from tillbook.operators.payouts import control_totals, settlement_days, settlements_on
 from tillbook.plans import housekeeping
-from tillbook.plans import runs as run_jobs
-from tillbook.queries.defaults import EVENING_RUN
-from tillbook.schemas import (
-    AUDIT_LOG,
-    FEED,
-    LEDGER,
-    MERCHANTS,
-    PARAMETERS,
-    RUNS,
-    SETTLEMENTS,
-    TERMINALS,
-    Table,
-)
+from tillbook.queries.defaults import SETTLED_DAY
+from tillbook.schemas import AUDIT_LOG, FEED, LEDGER, RUNS, SETTLEMENTS, Table
 from tillbook.sources.books import Books
 
 
@@ -27,16 +18,6 @@ def scan_table(spark: SparkSession, data_dir: str, table: Table = FEED) -> DataF
     return Books.open(spark, data_dir).read(table)
 
 
-def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settlements table after booking the totals now due as pending, undated and unnumbered."""
-    books = Books.open(spark, data_dir).fork()
-    minimum = settle.daily_minimum(books.read(PARAMETERS))
-    owners = books.read_all(TERMINALS, MERCHANTS)
-    due = settle.settlement_totals(books.open_ledger(), *owners, minimum)
-    housekeeping.append_rows(books, SETTLEMENTS, due)
-    return books.read(SETTLEMENTS)
-
-
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What emptying the jobs' own tables would drop, and the counters that would carry on."""
     return housekeeping.reset_tables(Books.open(spark, data_dir).fork())
@@ -47,13 +28,12 @@ def ledger_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.archive_ledger(Books.open(spark, data_dir).fork())
 
 
-def append_audit_log(
-    spark: SparkSession, data_dir: str, run_ts: datetime = EVENING_RUN
-) -> DataFrame:
-    """The whole audit log after logging each of the feed's failed transactions."""
-    books = Books.open(spark, data_dir).fork()
-    run_jobs.append_audit_log(books, runs.failure_messages(books.read(FEED)), run_ts)
-    return books.read(AUDIT_LOG)
+def successful_runs_on(spark: SparkSession, data_dir: str, day: date = SETTLED_DAY) -> DataFrame:
+    """The successful runs that block further settlement on a day, beside the payouts dated then."""
+    attempts, settlements = Books.open(spark, data_dir).read_all(RUNS, SETTLEMENTS)
+    paid = control_totals(settlements_on(settlements, day), settlement_days(settlements, day))
+    successes = runs.successful_runs_on(attempts, day).agg(F.count("*"))
+    return paid.withColumn("successful_runs", successes.scalar())
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,9 @@
 """What the queries on runs, the audit log and table upkeep return, in DuckDB SQL."""
 
-from tillbook.queries.common_sql import LAST_COUNTER, MINIMUM, total, with_tables
+from tillbook.queries.common_sql import LAST_COUNTER, total, with_tables
 
 SCAN_TABLE = with_tables("SELECT * FROM incoming")
 
-APPEND_ROWS = with_tables(f"""
-SELECT * FROM booked
-UNION ALL BY NAME
-SELECT merchant_id, last_name AS merchant_name, {total("transaction_amount")} AS total_amount
-FROM stored JOIN owners USING (terminal_id) WHERE lodge_ref IS NULL
-GROUP BY ALL HAVING sum(transaction_amount) > {MINIMUM}
-""")
-
 RESET_TABLES = with_tables(f"""
 SELECT table_name, rows_before, 0::BIGINT AS rows_after, column_count, next_counter
 FROM (VALUES
@@ -36,17 +28,13 @@ LEFT JOIN (SELECT lodge_ref, min(settle_date) AS settle_date FROM booked GROUP B
 GROUP BY ALL
 """)
 
-APPEND_AUDIT_LOG = with_tables("""
-, messages AS (
-    SELECT substr(concat('Transaction ', transaction_nr, ' failed: ', error_code), 1, 100) AS text
-    FROM incoming WHERE transaction_status = 'E'
-)
-SELECT * FROM audit_log
-UNION ALL
-SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + row_number() OVER (ORDER BY text),
-       TIMESTAMP '2024-02-05 18:00:00', text
-FROM messages
-""")
+SUCCESSFUL_RUNS_ON = f"""
+SELECT DATE '2024-01-19' AS settle_date, count(*) AS payouts,
+       {total("total_amount")} AS total_amount,
+       (SELECT count(*) FROM runs WHERE outcome = 'SUCCESS' AND run_end::DATE = DATE '2024-01-19')
+           AS successful_runs
+FROM settlements WHERE settlements.settle_date = DATE '2024-01-19'
+"""
 
 LATEST_RUN = """
 SELECT max(run_id) AS last_run_id, max(run_end) AS last_run_end,

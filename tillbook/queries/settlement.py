@@ -7,11 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
 from tillbook.operators import carry, reconcile, settle
 from tillbook.plans import close, replay, settlement
 from tillbook.plans.counters import last_issued
 from tillbook.queries import defaults
-from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, RUNS, SETTLEMENTS, TERMINALS
+from tillbook.schemas import LEDGER, MERCHANTS, MONEY, PARAMETERS, RUNS, SETTLEMENTS, TERMINALS
 from tillbook.settings import CLASSIC, DEFAULT_SETTINGS, Rules, Settings
 from tillbook.sources.books import Books
 
@@ -37,10 +38,10 @@ def month_end_settlement(
     return daily_settlement(spark, data_dir, run_ts, rules)
 
 
-def reject_repeat_run(
-    spark: SparkSession, data_dir: str, run_ts: datetime = defaults.REPEAT_RUN
+def record_run(
+    spark: SparkSession, data_dir: str, run_ts: datetime = defaults.EVENING_RUN
 ) -> DataFrame:
-    """The record of a daily job on a day that is settled already: it loads, but pays nobody."""
+    """The record that the daily job leaves, with the ledger's size and the number of payouts."""
     books = Books.open(spark, data_dir).fork()
     paid = settlement.daily_settlement(books, run_ts)
     attempt = books.read(RUNS).where(F.col("run_id") == last_issued(books, RUNS))
@@ -52,6 +53,13 @@ def reject_repeat_run(
     )
 
 
+def reject_repeat_run(
+    spark: SparkSession, data_dir: str, run_ts: datetime = defaults.REPEAT_RUN
+) -> DataFrame:
+    """The record of a daily job on a day that is settled already: it loads, but pays nobody."""
+    return record_run(spark, data_dir, run_ts)
+
+
 def settle_transactions(
     spark: SparkSession, data_dir: str, run_ts: datetime = defaults.RUN_AFTER_LOAD
 ) -> DataFrame:
@@ -118,14 +126,29 @@ def month_to_date(
     return settle.month_to_date(Books.open(spark, data_dir).read(LEDGER), run_ts)
 
 
+def daily_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual minimum, with the payouts and the money that a run under it would need now."""
+    books = Books.open(spark, data_dir)
+    return _funding(books, settle.daily_minimum(books.read(PARAMETERS)))
+
+
+def effective_minimum(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = defaults.MONTH_END_RUN,
+    rules: Rules = CLASSIC,
+) -> DataFrame:
+    """The minimum of one run, waived at month end, with the payouts and the money it would need."""
+    books = Books.open(spark, data_dir)
+    return _funding(books, settle.effective_minimum(books.read(PARAMETERS), run_ts, rules))
+
+
 def settlement_totals(
     spark: SparkSession, data_dir: str, run_ts: datetime = defaults.RUN_AFTER_LOAD
 ) -> DataFrame:
     """The merchants whose balance is above the minimum in force at `run_ts`."""
     books = Books.open(spark, data_dir)
-    minimum = settle.effective_minimum(books.read(PARAMETERS), run_ts)
-    owners = books.read_all(TERMINALS, MERCHANTS)
-    return settle.settlement_totals(books.open_ledger(), *owners, minimum)
+    return _due(books, settle.effective_minimum(books.read(PARAMETERS), run_ts))
 
 
 def carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +172,16 @@ def pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.pending_against_open(
         books.read(SETTLEMENTS), books.open_ledger(), books.read(TERMINALS)
     )
+
+
+def _due(books: Books, minimum: Decimal | None) -> DataFrame:
+    owners = books.read_all(TERMINALS, MERCHANTS)
+    return settle.settlement_totals(books.open_ledger(), *owners, minimum)
+
+
+def _funding(books: Books, minimum: Decimal | None) -> DataFrame:
+    return _due(books, minimum).agg(
+        F.lit(minimum).cast(MONEY).alias("minimum"),
+        F.count("*").alias("payouts"),
+        total("total_amount").alias("total_amount"),
+    )

@@ -2,6 +2,34 @@
 
 from tillbook.queries.common_sql import MINIMUM, is_settled, lodge_ref, paid_on, total, with_tables
 
+
+def _due(minimum: str) -> str:
+    return f"""
+    SELECT merchant_id, last_name AS merchant_name, {total("transaction_amount")} AS total_amount
+    FROM stored JOIN owners USING (terminal_id) WHERE lodge_ref IS NULL
+    GROUP BY ALL HAVING sum(transaction_amount) > {minimum}
+    """
+
+
+def _funding(minimum: str) -> str:
+    return f"""
+    SELECT {minimum}::DECIMAL(18,2) AS minimum, count(*) AS payouts,
+           {total("total_amount")} AS total_amount
+    FROM ({_due(minimum)})
+    """
+
+
+def _run_record(day: str, time: str) -> str:
+    return with_tables(f"""
+    , {paid_on(day, "loaded")}
+    SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM runs) AS run_id,
+           TIMESTAMP '{day} {time}' AS run_start, IF(refused, 'FAIL', 'SUCCESS') AS outcome,
+           IF(refused, 'Already settled earlier today', 'Successfully Settled') AS remarks,
+           (SELECT count(*) FROM loaded) AS ledger_rows, (SELECT count(*) FROM paid) AS payouts
+    FROM (SELECT {is_settled(f"DATE '{day}'")} AS refused)
+    """)
+
+
 DAILY_SETTLEMENT = with_tables(f"""
 , {paid_on("2024-02-05", "loaded")}
 SELECT * EXCLUDE (stamped_rows) FROM paid
@@ -12,14 +40,8 @@ MONTH_END_SETTLEMENT = with_tables(f"""
 SELECT * EXCLUDE (stamped_rows) FROM paid
 """)
 
-REJECT_REPEAT_RUN = with_tables(f"""
-, {paid_on("2024-01-19", "loaded")}
-SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM runs) AS run_id,
-       TIMESTAMP '2024-01-19 23:00:00' AS run_start, IF(refused, 'FAIL', 'SUCCESS') AS outcome,
-       IF(refused, 'Already settled earlier today', 'Successfully Settled') AS remarks,
-       (SELECT count(*) FROM loaded) AS ledger_rows, (SELECT count(*) FROM paid) AS payouts
-FROM (SELECT {is_settled("DATE '2024-01-19'")} AS refused)
-""")
+RECORD_RUN = _run_record("2024-02-05", "18:00:00")
+REJECT_REPEAT_RUN = _run_record("2024-01-19", "23:00:00")
 
 SETTLE_TRANSACTIONS = with_tables(f"""
 , {paid_on("2024-01-23", "stored")}
@@ -133,11 +155,9 @@ UNSETTLED_TRANSACTIONS = with_tables("SELECT * FROM stored WHERE lodge_ref IS NU
 
 MONTH_TO_DATE = with_tables("SELECT * FROM stored WHERE transaction_date >= DATE '2024-01-01'")
 
-SETTLEMENT_TOTALS = with_tables(f"""
-SELECT merchant_id, last_name AS merchant_name, {total("transaction_amount")} AS total_amount
-FROM stored JOIN owners USING (terminal_id) WHERE lodge_ref IS NULL
-GROUP BY ALL HAVING sum(transaction_amount) > {MINIMUM}
-""")
+SETTLEMENT_TOTALS = with_tables(_due(MINIMUM))
+DAILY_MINIMUM = with_tables(_funding(MINIMUM))
+EFFECTIVE_MINIMUM = with_tables(_funding("0"))
 
 CARRIED_FORWARD = with_tables(f"""
 SELECT merchant_id, last_name AS merchant_name, count(*) AS open_rows,

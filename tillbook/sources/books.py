@@ -31,7 +31,7 @@ from pyspark.sql.types import BooleanType
 from tillbook.errors import BooksError
 from tillbook.schemas import INPUT_TABLES, LEDGER, Table, fields
 from tillbook.sources.files import FileSystem
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import scratch_path, scratch_scope
 from tillbook.sources.tables import blank_to_null, conform, require_schema, scan_table
 
 STREAMED_LEDGER = Table("ledger_streamed", LEDGER.schema, key=("transaction_nr",))
@@ -100,7 +100,7 @@ class Books:
     def read(self, table: Table, *, verbatim: bool = False) -> DataFrame:
         """The rows of a table. `verbatim` keeps empty text, so text filters reach the scan."""
         if table == LEDGER:
-            rows = self._read_ledger(*(self._folders(LEDGER, part) for part in _parts(LEDGER)))
+            rows = self._with_streamed(self._read_ledger(_SETTLED_PART, _OPEN_PART))
         else:
             rows = _read_folders(self.spark, table, self._folders(table, table.name))
         return rows if verbatim or table.verbatim else blank_to_null(rows)
@@ -108,14 +108,27 @@ class Books:
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table that match `keys`, a frame of some or all of its key columns.
+
+        Only those rows are merged from the table's layers.
+        """
+        folders = self._folders(table, table.name)
+        if not folders:
+            return self.read(table)
+        return _merge_layers(self.spark, table, folders, keys)
+
     def open_ledger(self) -> DataFrame:
         """The ledger rows without a lodgement reference. Settled history is not read."""
-        return blank_to_null(self._read_ledger([], self._folders(LEDGER, _OPEN_PART)))
+        return blank_to_null(self._with_streamed(self._read_ledger(_OPEN_PART)))
 
     def settled_ledger(self) -> DataFrame:
         """The ledger rows with a lodgement reference."""
-        stored = scan_table(self.spark, LEDGER, *self._folders(LEDGER, _SETTLED_PART))
-        return blank_to_null(stored.where(_IS_SETTLED))
+        return blank_to_null(self._read_ledger(_SETTLED_PART))
+
+    def fixed_ledger(self) -> DataFrame:
+        """The ledger without the rows that the feed stream may still correct."""
+        return blank_to_null(self._read_ledger(_SETTLED_PART, _OPEN_PART))
 
     def require_writable(self) -> None:
         if self.root is None:
@@ -123,11 +136,15 @@ class Books:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Gather writes and publish them together, unless the block ends with an error."""
+        """Gather writes and publish them together, unless the block ends with an error.
+
+        Scratch data made in the block is removed when it ends.
+        """
         self.require_writable()
         draft = deepcopy(self._state)
         draft.version += 1
-        yield Change(Books(self.spark, draft, self.root))
+        with scratch_scope(self.spark):
+            yield Change(Books(self.spark, draft, self.root))
         self._publish(draft)
 
     def _folders(self, table: Table, part: str) -> list[str]:
@@ -136,20 +153,26 @@ class Books:
         require_schema(self.spark, table, self.supplied_path(table))
         return [self.supplied_path(table)]
 
-    def _read_ledger(self, settled: list[str], unsettled: list[str]) -> DataFrame:
-        whole = set(settled) & set(unsettled)
+    def _read_ledger(self, *parts: str) -> DataFrame:
+        """One or both parts of the ledger. A folder that belongs to both is scanned once."""
+        settled, unsettled = (
+            set(self._folders(LEDGER, part) if part in parts else []) for part in _parts(LEDGER)
+        )
         pieces = [
-            scan_table(self.spark, LEDGER, *folders).where(condition)
+            scan_table(self.spark, LEDGER, *sorted(folders)).where(condition)
             for folders, condition in (
-                (sorted(whole), "true"),
-                (sorted(set(settled) - whole), _IS_SETTLED),
-                (sorted(set(unsettled) - whole), _IS_OPEN),
+                (settled & unsettled, "true"),
+                (settled - unsettled, _IS_SETTLED),
+                (unsettled - settled, _IS_OPEN),
             )
             if folders
         ]
-        if self._state.folders.get(STREAMED_LEDGER.name) or not pieces:
-            pieces.append(self.read(STREAMED_LEDGER, verbatim=True))
-        return reduce(DataFrame.unionByName, pieces)
+        return reduce(DataFrame.unionByName, pieces or [scan_table(self.spark, LEDGER)])
+
+    def _with_streamed(self, ledger: DataFrame) -> DataFrame:
+        if not self._state.folders.get(STREAMED_LEDGER.name):
+            return ledger
+        return ledger.unionByName(self.read(STREAMED_LEDGER, verbatim=True))
 
     def _publish(self, state: _State) -> None:
         files = FileSystem(self.spark, self.root)
@@ -274,7 +297,9 @@ def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> Data
     return scan_table(spark, table, *folders)
 
 
-def _merge_layers(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+def _merge_layers(
+    spark: SparkSession, table: Table, folders: list[str], keys: DataFrame | None = None
+) -> DataFrame:
     """For each key, the row of the last layer that has it, unless that row withdraws the key."""
     reader = spark.read.schema(fields(table.schema, _withdrawn=BooleanType()))
     layers = [
@@ -282,6 +307,8 @@ def _merge_layers(spark: SparkSession, table: Table, folders: list[str]) -> Data
         for layer, folder in enumerate(folders)
     ]
     rows = reduce(DataFrame.unionByName, layers)
+    if keys is not None:
+        rows = rows.join(keys, keys.columns, "left_semi")
     if len(layers) > 1:
         values = [name for name in table.columns if name not in table.key]
         latest = F.max_by(F.struct(*values, "_withdrawn"), "_layer").alias("_latest")

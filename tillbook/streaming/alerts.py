@@ -79,7 +79,8 @@ def _revise_alerts(change: Change, movements: DataFrame) -> None:
     starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
     tails = late_rows.tails_with_lead_in(history, starts, _ORDER).unionByName(arrivals)
     current = _breaks(materialise(tails, "tails"))
-    standing = late_rows.with_tail_flag(books.read(BALANCE_ALERTS), starts).where("in_tail")
+    of_these_cards = books.read_matching(BALANCE_ALERTS, starts.select("card_id"))
+    standing = late_rows.with_tail_flag(of_these_cards, starts).where("in_tail")
     revisions = (
         standing.withColumnRenamed("previous_value", "alerted_value")
         .unionByName(current, allowMissingColumns=True)

@@ -36,7 +36,7 @@ def _revise_episodes(change: Change, failures: DataFrame) -> None:
         (F.min("first_error") - longest_pause()).alias("reach")
     )
     nearby = (
-        change.draft.read(FAULT_EPISODES)
+        change.draft.read_matching(FAULT_EPISODES, reach.select("terminal_id"))
         .join(reach, "terminal_id")
         .where("last_error >= reach")
         .drop("reach")

@@ -5,35 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.ingest import first_per_number, new_transactions
-from tillbook.operators.joins import lookup
-from tillbook.schemas import LEDGER, LOAD_QUARANTINE
+from tillbook.schemas import LOAD_QUARANTINE
 from tillbook.sources.books import STREAMED_LEDGER, Books, Change
 from tillbook.sources.scratch import materialise
 from tillbook.streaming.feed import start_stream
 
-_PRECEDENCE = ["download_date"]
-
 
 def stream_ingest(books: Books, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge arriving rows into the ledger, and quarantine those without a number.
 
     Of several rows with one number the earliest download stands, in whatever order they arrive.
-    A streamed row can give way to an earlier one until a settlement takes it over; rows loaded in
-    any other way never change.
     """
-    return start_stream(books, "ingest", feed, _merge_into_ledger, interval)
+    return start_stream(books, "ingest", feed, _load_batch, interval)
+
+
+def merge_into_ledger(change: Change, numbered: DataFrame, precedence: list[str]) -> None:
+    """Keep one row of each new number in the ledger: the first so far by `precedence`.
+
+    A streamed row can give way to another until a settlement takes it over. Rows loaded in any
+    other way never change.
+    """
+    books = change.draft
+    contenders = new_transactions(numbered, books.fixed_ledger())
+    if books.has(STREAMED_LEDGER):
+        challengers = materialise(first_per_number(contenders, precedence), "challengers")
+        holders = books.read_matching(STREAMED_LEDGER, challengers.select("transaction_nr"))
+        contenders = challengers.unionByName(holders.drop("lodge_ref"))
+    change.upsert(STREAMED_LEDGER, first_per_number(contenders, precedence))
 
 
-def _merge_into_ledger(change: Change, batch: DataFrame) -> None:
+def _load_batch(change: Change, batch: DataFrame) -> None:
     unnumbered = batch.where("transaction_nr IS NULL")
     change.append(LOAD_QUARANTINE, unnumbered.withColumn("reason", F.lit("no_number")))
-
-    numbered = batch.where("transaction_nr IS NOT NULL")
-    contenders = new_transactions(numbered, change.draft.read(LEDGER))
-    if change.draft.has(STREAMED_LEDGER):
-        streamed = change.draft.read(STREAMED_LEDGER).drop("lodge_ref")
-        challengers = lookup(numbered, streamed, "transaction_nr", "left_semi")
-        challengers = materialise(first_per_number(challengers, _PRECEDENCE), "challengers")
-        holders = streamed.join(challengers, "transaction_nr", "left_semi")
-        contenders = contenders.unionByName(challengers).unionByName(holders)
-    change.upsert(STREAMED_LEDGER, first_per_number(contenders, _PRECEDENCE))
+    merge_into_ledger(change, batch.where("transaction_nr IS NOT NULL"), ["download_date"])

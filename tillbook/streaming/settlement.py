@@ -4,7 +4,7 @@ The balances are simply the unsettled ledger rows, and payouts are booked and st
 job does it, so every report and reconciliation applies unchanged.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import day_of, is_month_end
 from tillbook.operators.carry import PayDay
-from tillbook.operators.ingest import first_per_number, new_transactions
 from tillbook.operators.settle import NO_MINIMUM, daily_minimum
-from tillbook.plans.replay import settle_days
-from tillbook.plans.settlement import pay_due_merchants
-from tillbook.schemas import LEDGER, PARAMETERS
-from tillbook.sources.books import Books, Change
-from tillbook.sources.scratch import materialise
+from tillbook.plans.settlement import pay_due_merchants, pay_over_days
+from tillbook.schemas import PARAMETERS
+from tillbook.sources.books import STREAMED_LEDGER, Books, Change
 from tillbook.streaming.feed import start_stream
+from tillbook.streaming.ingest import merge_into_ledger
 
-# The earliest day that can still be paid, and whether a download of that day has been counted.
-_NEXT_DAY = "stream:settlement:next_day"
-_IS_OPEN = "stream:settlement:is_open"
+_LAST_CLOSED_DAY = "stream:settlement:last_closed_day"
 
 
 def stream_settlement(books: Books, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -38,38 +34,36 @@ def stream_settlement(books: Books, feed: DataFrame, interval: str | None = None
 
 def close_open_day(books: Books) -> None:
     """Pay the download day that the stopped stream left open, if there is one."""
-    if not books.mark(_IS_OPEN):
-        return
-    [pay_day] = _pay_days(books, [date.fromisoformat(books.mark(_NEXT_DAY))])
-    with books.change() as change:
-        pay_due_merchants(change, *pay_day)
-        change.mark(_NEXT_DAY, (pay_day.day + timedelta(days=1)).isoformat())
-        change.mark(_IS_OPEN, False)
+    if open_days := _open_days(books):
+        with books.change() as change:
+            pay_due_merchants(change, *open_days[-1])
+            change.mark(_LAST_CLOSED_DAY, open_days[-1].day.isoformat())
 
 
 def _settle_closed_days(change: Change, batch: DataFrame) -> None:
-    books = change.draft
-    unseen = new_transactions(batch, books.read(LEDGER))
-    firsts = first_per_number(unseen, ["download_date", "terminal_id", "transaction_amount"])
-    arrivals = materialise(firsts, "arrivals")
-
-    next_day = date.fromisoformat(books.mark(_NEXT_DAY, date.min.isoformat()))
-    days = {day for (day,) in arrivals.select(day_of("download_date")).distinct().collect()}
-    if books.mark(_IS_OPEN):
-        days.add(next_day)
-    days = sorted(day for day in days if day >= next_day)
-
-    if closed := days[:-1]:
-        payable_from = F.greatest(day_of("download_date"), F.lit(closed[0]))
-        arrivals = arrivals.withColumn("payable_from", payable_from)
-        settle_days(change, arrivals, _pay_days(books, closed))
-    else:
-        change.append_unsettled(arrivals)
-    if days:
-        change.mark(_NEXT_DAY, days[-1].isoformat())
-        change.mark(_IS_OPEN, True)
-
-
-def _pay_days(books: Books, days: list[date]) -> list[PayDay]:
+    merge_into_ledger(change, batch, ["download_date", "terminal_id", "transaction_amount"])
+    open_days = _open_days(change.draft)
+    if len(open_days) < 2:
+        return
+    *closing, latest = open_days
+    waiting = change.draft.read(STREAMED_LEDGER)
+    stays_open = day_of("download_date").eqNullSafe(F.lit(latest.day))
+    payable_from = F.greatest(day_of("download_date"), F.lit(closing[0].day))
+    arrivals = waiting.where(~stays_open).withColumn("payable_from", payable_from)
+
+    change.clear(STREAMED_LEDGER)
+    pay_over_days(change, arrivals, closing)
+    change.upsert(STREAMED_LEDGER, waiting.where(stays_open))
+    change.mark(_LAST_CLOSED_DAY, closing[-1].day.isoformat())
+
+
+def _open_days(books: Books) -> list[PayDay]:
+    """The download days of streamed rows that have not closed yet, in order."""
+    days = books.read(STREAMED_LEDGER).select(day_of("download_date")).dropna().distinct()
+    last_closed = date.fromisoformat(books.mark(_LAST_CLOSED_DAY, date.min.isoformat()))
     minimum = daily_minimum(books.read(PARAMETERS))
-    return [PayDay(day, NO_MINIMUM if is_month_end(day) else minimum) for day in days]
+    return [
+        PayDay(day, NO_MINIMUM if is_month_end(day) else minimum)
+        for (day,) in sorted(days.collect())
+        if day > last_closed
+    ]

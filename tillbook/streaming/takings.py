@@ -8,6 +8,7 @@ from tillbook.operators.joins import not_among
 from tillbook.operators.takings import daily_merchant_totals
 from tillbook.schemas import BIGINT, DATE, MERCHANTS, MONEY, TERMINALS, TEXT, TIME, Table, fields
 from tillbook.sources.books import Books, Change
+from tillbook.sources.scratch import materialise
 from tillbook.streaming.feed import start_stream
 
 MERCHANT_DAY_TOTALS = Table(
@@ -44,13 +45,14 @@ def _add_to_totals(change: Change, sales: DataFrame) -> None:
     counted = books.read(COUNTED_SALES).where(number.isNull() | (number >= lowest))
     new_sales = change.append(COUNTED_SALES, not_among(sales, counted).distinct())
 
-    key = list(MERCHANT_DAY_TOTALS.key)
-    additions = daily_merchant_totals(new_sales, *books.read_all(TERMINALS, MERCHANTS))
-    changed = (
-        books.read(MERCHANT_DAY_TOTALS)
-        .join(additions, key, "left_semi")
-        .unionByName(additions)
-        .groupBy(*key)
-        .agg(F.sum("row_count").alias("row_count"), F.sum("day_total").alias("day_total"))
-    )
-    change.upsert(MERCHANT_DAY_TOTALS, changed)
+    key = MERCHANT_DAY_TOTALS.key
+    totals = daily_merchant_totals(new_sales, *books.read_all(TERMINALS, MERCHANTS))
+    if books.has(MERCHANT_DAY_TOTALS):
+        additions = materialise(totals, "additions")
+        totals = (
+            books.read_matching(MERCHANT_DAY_TOTALS, additions.select(*key))
+            .unionByName(additions)
+            .groupBy(*key)
+            .agg(F.sum("row_count").alias("row_count"), F.sum("day_total").alias("day_total"))
+        )
+    change.upsert(MERCHANT_DAY_TOTALS, totals)
