@@ -5,6 +5,7 @@ import pytest
 from tests import may_2018
 from tests.support import values, write_tables
 from tillbook import Books, cli
+from tillbook.errors import SchemaError
 from tillbook.schemas import LEDGER, SETTLEMENTS
 
 
@@ -39,6 +40,12 @@ def test_a_query_is_a_dry_run_on_live_books(spark, tillbook, books, capsys):
     assert (live.read(LEDGER).count(), live.read(SETTLEMENTS).count()) == (9, 0)
 
 
+def test_no_books_are_started_from_a_mistyped_folder(tillbook, tmp_path):
+    with pytest.raises(SchemaError, match="feed not found"):
+        tillbook("init", tmp_path / "dtaa", tmp_path / "books")
+    assert not (tmp_path / "books").exists()
+
+
 def test_an_unknown_query_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["query", "books", "nonsense"])

@@ -81,7 +81,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _init(books: Books, arguments: argparse.Namespace) -> None:
     """Start new books from a folder of Parquet tables, or from other books. Nothing is copied."""
-    housekeeping.create_missing_tables(books.fork(arguments.new_books))
+    housekeeping.start_books(books, arguments.new_books)
 
 
 def _validate(books: Books, _: argparse.Namespace) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions, slice_rows
 
-# A key counts as hot when the sample meets it this often, which it does once per slice of rows.
-_HITS_PER_SLICE = 50
+# A key is hot if its rows would fill more than one slice. The sample takes this many per slice.
+_HITS_PER_SLICE = 10
 # Only the hottest keys are salted. Any others are joined as they are, and left to Spark's
 # adaptive skew handling.
 _MAX_SALTED_KEYS = 256

@@ -14,6 +14,7 @@ from tillbook.plans.counters import COUNTED_TABLES, keep_counter, last_issued
 from tillbook.schemas import (
     BIGINT,
     DATE,
+    FEED,
     INT,
     LEDGER,
     OWNED_TABLES,
@@ -23,6 +24,7 @@ from tillbook.schemas import (
     fields,
 )
 from tillbook.sources.books import Books
+from tillbook.sources.tables import require_schema
 
 LEDGER_ARCHIVE = Table(
     "ledger_archive",
@@ -36,12 +38,16 @@ _RESET_REPORT = fields(
 )
 
 
-def create_missing_tables(books: Books) -> None:
-    """Start those of the jobs' own tables empty that were not supplied, for a first run."""
+def start_books(source: Books, root: str) -> Books:
+    """Start books at `root`. Those of the jobs' own tables that `source` lacks begin empty."""
+    # A mistyped data folder must not pass for one whose ledger is still empty.
+    require_schema(source.spark, FEED, source.supplied_path(FEED))
+    books = source.fork(root)
     with books.change() as change:
         for table in OWNED_TABLES:
             if table.supplied and not books.has(table):
                 change.clear(table)
+    return books
 
 
 def reset_tables(books: Books, tables: Sequence[Table] = OWNED_TABLES) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.tillbook.sliceRows"
-_DEFAULT_SLICE_ROWS = 50_000
+_DEFAULT_SLICE_ROWS = 5_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -17,7 +17,6 @@ CARD_BALANCES = Table(
     key=("card_id",),
 )
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,7 +27,7 @@ def stream_card_balances(
 
     One reading per card is all the state there is, so this is a plain streaming aggregation.
     """
-    with _state_off_heap(books.spark):
+    with _state_defaults(books.spark):
         return start_stream(
             books, "card_balances", latest_balances(feed), _upsert_balances, interval, "update"
         )
@@ -39,13 +38,21 @@ def _upsert_balances(change: Change, balances: DataFrame) -> None:
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in the block use RocksDB, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Default the streams started in the block to one RocksDB state store per core.
+
+    State partitions are never merged at run time, so Spark's default of 200 would open and
+    commit that many stores for every batch, and its default store keeps every card on the heap.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
