@@ -11,6 +11,7 @@ from tillbook import CORRECTED, Books, Payer, Settings
 from tillbook.errors import MasterDataError
 from tillbook.plans import banking
 from tillbook.sources.documents import write_documents
+from tillbook.sources.files import FileSystem
 
 DAY, NEXT_DAY = date(2018, 5, 29), date(2018, 5, 30)
 PAYOUT = (DAY, 1, "Old name", "052920180000001", "12.50")
@@ -116,7 +117,9 @@ def test_a_corrected_total_that_does_not_fit_fails_and_keeps_the_earlier_file(bo
     assert written(out) == earlier
 
 
-def test_long_documents_are_written_by_many_tasks_and_stay_in_order(spark, out):
+@pytest.mark.parametrize("natively", [True, False])
+def test_documents_written_by_many_tasks_are_joined_in_order(spark, out, monkeypatch, natively):
+    monkeypatch.setattr(FileSystem, "can_join_natively", lambda *_: natively)
     lines = spark.range(0, 30_000, 1, 5).selectExpr(
         "IF(id % 3 = 0, 'a.txt', 'b.txt') AS file_name", "-id AS line_no", "'é' || id AS line"
     )

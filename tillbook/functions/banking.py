@@ -25,7 +25,7 @@ TITLE_WIDTH = 32
 
 
 def format_lodge_ref(day: Column, counter: Column, width: int = SHORT_COUNTER) -> Column:
-    """The reference of a payout. A counter that outgrows `width` fails rather than repeat one."""
+    """A payout's lodgement reference. A counter that outgrows `width` fails the job."""
     digits = zero_filled_or_fail(counter, width, "lodgement counter")
     return F.concat(format_day(day, "lodge_ref"), digits)
 

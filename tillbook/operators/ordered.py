@@ -208,8 +208,8 @@ def _search(keyed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
     """
     rows = keyed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        is_beyond = f"get(_cuts, _slice + {step - 1}) < _key"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
+        is_beyond = f"get(_cuts, _slice | {step - 1}) < _key"
+        rows = rows.withColumn("_slice", F.expr(f"_slice | IF({is_beyond}, {step}, 0)"))
     return rows.drop("_cuts", "_key")
 
 

@@ -18,10 +18,14 @@ _TABLES = {fraud.ACCOUNT: ABNORMAL_ACCOUNTS, fraud.TRANSACTION: ABNORMAL_TRANSAC
 
 def fraud_report(books: Books, rules: Rules = CLASSIC) -> DataFrame:
     """Check every card's whole history, replace both anomaly tables and return the findings."""
-    findings = materialise(fraud.find_anomalies(books.read(LEDGER), rules), "findings")
+    store_findings(books, fraud.find_anomalies(books.read(LEDGER), rules))
+    return stored_findings(books)
+
+
+def store_findings(books: Books, findings: DataFrame) -> None:
+    """Replace both anomaly tables with `findings`."""
     with books.change() as change:
         _replace_findings(change, findings)
-    return findings
 
 
 def stored_findings(books: Books) -> DataFrame:

@@ -8,18 +8,20 @@ from tillbook.plans import fraud as fraud_jobs
 from tillbook.schemas import FAILED_STATUS, FEED, LEDGER, TERMINALS
 from tillbook.settings import CLASSIC, CORRECTED, Rules
 from tillbook.sources.books import Books
+from tillbook.sources.scratch import materialise
 
 
 def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both balance checks over all history, and return what the anomaly tables then hold."""
-    books = Books.open(spark, data_dir).fork()
-    fraud_jobs.fraud_report(books)
-    return fraud_jobs.stored_findings(books)
+    return fraud_jobs.fraud_report(Books.open(spark, data_dir).fork())
 
 
 def fraud_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both checks without blind spots, and return each finding with the size of its break."""
-    return fraud_jobs.fraud_report(Books.open(spark, data_dir).fork(), CORRECTED)
+    books = Books.open(spark, data_dir).fork()
+    findings = materialise(fraud.find_anomalies(books.read(LEDGER), CORRECTED), "findings")
+    fraud_jobs.store_findings(books, findings)
+    return findings
 
 
 def fraud_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,12 +74,15 @@ class FileSystem:
         joined = self._path(target)
         if len(paths) == 1:
             self.move_over(parts[0], target)
-        elif self._system.hasPathCapability(joined, "fs.capability.paths.concat"):
+        elif self.can_join_natively(target):
             self._system.create(joined, False).close()
             self._system.concat(joined, self._array(_PATH_CLASS, paths))
         else:
             self._copy_into(paths, joined)
 
+    def can_join_natively(self, path: str) -> bool:
+        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
     def remove_own_folder(self, folder: str) -> None:
         """Remove a uniquely named working folder that the caller created in this run."""
         self._system.delete(self._path(folder), True)
