@@ -46,7 +46,42 @@ def test_no_books_are_started_from_a_mistyped_folder(tillbook, tmp_path):
     assert not (tmp_path / "books").exists()
 
 
-def test_an_unknown_query_is_refused_with_the_choices(capsys):
+def test_a_query_takes_typed_options(tillbook, books, capsys):
+    tillbook("query", books, "daily_settlement", "run_ts=2018-05-31T18:00", "rules=corrected")
+    assert "053120180000003" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("words", "hint"),
+    [
+        (["nonsense"], "carried_forward"),
+        (["card_transactions", "card=A"], "takes card_id, not card"),
+        (["audit_sample", "interval=often"], "'often' is no value for interval"),
+    ],
+)
+def test_a_mistaken_query_is_refused_with_a_hint(capsys, words, hint):
     with pytest.raises(SystemExit):
-        cli.parse_arguments(["query", "books", "nonsense"])
-    assert "carried_forward" in capsys.readouterr().err
+        cli.parse_arguments(["query", "books", *words])
+    assert hint in capsys.readouterr().err
+
+
+def test_the_separate_jobs_in_turn(tillbook, books, tmp_path, capsys):
+    for command, *words, shown in (
+        ("validate", "bad_card"),
+        ("replay", "--at", "2018-05-28", "--days", 2, "052920180000001"),
+        ("load", "T9"),
+        ("month-to-date", "--at", "2018-05-30", "053020180000000002"),
+        ("settle", "--at", "2018-05-31", "053120180000003"),
+        ("daily", "--at", "2018-05-31T18:00", "lodge_ref"),
+        ("finish-pending", "stamped_total"),
+        ("compact", "runs", ""),
+        ("read", "runs", "Already settled earlier today"),
+        ("documents", tmp_path / "out", "--day", "2018-05-29", "12.50"),
+        ("backfill", tmp_path / "out", "DEMO_DS_31052018.dat"),
+        ("fraud", "account"),
+        ("archive", "2018-05-30"),
+        ("log", "Month closed", "Month closed"),
+        ("reset", "next_counter"),
+    ):
+        tillbook(command, books, *words)
+        assert shown in capsys.readouterr().out, command

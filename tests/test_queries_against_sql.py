@@ -7,9 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings, write_tables
-from tillbook.cli import named_queries
-
-QUERIES = named_queries()
+from tillbook.catalogue import QUERIES
 
 
 def stated_sql(name: str) -> str | None:

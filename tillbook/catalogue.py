@@ -1,7 +1,11 @@
-"""Every table that the books can hold, by name."""
+"""Every table that the books can hold, and every query, by name."""
+
+import inspect
+from importlib import import_module
 
 from tillbook import schemas
 from tillbook.plans import banking, housekeeping, loading
+from tillbook.queries import QUERY_MODULES
 from tillbook.streaming import alerts, balances, faults, takings
 
 TABLES = {
@@ -25,3 +29,10 @@ TABLES = {
         faults.FAULT_EPISODES,
     )
 }
+
+QUERIES = {
+    name: function
+    for module in (import_module(f"tillbook.queries.{name}") for name in QUERY_MODULES)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

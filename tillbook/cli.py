@@ -1,20 +1,21 @@
 """The command line: one subcommand for each job, and `query` for the reports."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from importlib import import_module
+from decimal import Decimal
+from types import UnionType
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.catalogue import TABLES
+from tillbook.catalogue import QUERIES, TABLES
 from tillbook.errors import TillbookError
-from tillbook.plans import banking, close, fraud, housekeeping, loading, replay, settlement
-from tillbook.queries import QUERY_MODULES
+from tillbook.plans import banking, close, fraud, housekeeping, loading, replay, runs, settlement
 from tillbook.session import build_session
-from tillbook.settings import CLASSIC, CORRECTED, DEFAULT_SETTINGS, Settings
+from tillbook.settings import CLASSIC, CORRECTED, DEFAULT_SETTINGS, Rules, Settings
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import scratch_scope
 from tillbook.streaming import alerts, balances, faults, ingest, takings
@@ -33,6 +34,17 @@ _STREAMS = {
     "terminal-errors": faults.stream_terminal_errors,
 }
 
+# How the text of a query option becomes a value of its parameter's type.
+_OPTION_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Rules: {"classic": CLASSIC, "corrected": CORRECTED}.__getitem__,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
@@ -60,25 +72,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = _parser()
     arguments = parser.parse_args(argv)
-    arguments.at = arguments.at or datetime.now().replace(microsecond=0)
     try:
-        arguments.settings = Settings(arguments.rules, file_prefix=arguments.file_prefix)
+        if arguments.job is _query:
+            arguments.options = _query_options(arguments.name, arguments.options)
+        elif "file_prefix" in arguments:
+            arguments.settings = Settings(arguments.rules, file_prefix=arguments.file_prefix)
     except ValueError as error:
         parser.error(str(error))
     return arguments
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules, by name."""
-    modules = [import_module(f"tillbook.queries.{name}") for name in QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _init(books: Books, arguments: argparse.Namespace) -> None:
     """Start new books from a folder of Parquet tables, or from other books. Nothing is copied."""
     housekeeping.start_books(books, arguments.new_books)
@@ -157,6 +160,12 @@ def _reset(books: Books, _: argparse.Namespace) -> DataFrame:
     return housekeeping.reset_tables(books)
 
 
+def _log(books: Books, arguments: argparse.Namespace) -> DataFrame:
+    """Add a message to the audit log."""
+    message = books.spark.range(1).select(F.lit(arguments.message).alias("message"))
+    return runs.append_audit_log(books, message, arguments.at)
+
+
 def _compact(books: Books, arguments: argparse.Namespace) -> None:
     """Rewrite a table that many small changes have scattered."""
     housekeeping.compact_table(books, TABLES[arguments.table])
@@ -180,14 +189,40 @@ def _close_stream_day(books: Books, _: argparse.Namespace) -> None:
 
 def _query(books: Books, arguments: argparse.Namespace) -> DataFrame:
     """Run a report, or a job as a dry run. The books stay as they are."""
-    return named_queries()[arguments.name](books.spark, arguments.books)
+    return QUERIES[arguments.name](books.spark, arguments.books, **arguments.options)
+
+
+def _query_options(query_name: str, assignments: Sequence[str]) -> dict[str, Any]:
+    parsers = {
+        name: _OPTION_PARSERS[kind]
+        for name, hint in get_type_hints(QUERIES[query_name]).items()
+        for kind in (get_args(hint) if isinstance(hint, UnionType) else [hint])
+        if kind in _OPTION_PARSERS and name != "data_dir"
+    }
+    options = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{query_name} takes {', '.join(parsers) or 'no options'}, not {name}")
+        try:
+            options[name] = parsers[name](text)
+        except (ValueError, LookupError, ArithmeticError):
+            raise ValueError(f"{text!r} is no value for {name}") from None
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("books", help="root of the books, or a folder of Parquet tables")
-    shared.add_argument("--at", type=datetime.fromisoformat, help="time of the run (default: now)")
-    shared.add_argument(
+    common, timed, ruled, filed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common.add_argument("books", help="root of the books, or a folder of Parquet tables")
+    common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+    timed.add_argument(
+        "--at",
+        type=datetime.fromisoformat,
+        default=datetime.now().replace(microsecond=0),
+        help="time of the run (default: now)",
+    )
+    ruled.add_argument(
         "--corrected",
         dest="rules",
         action="store_const",
@@ -195,36 +230,45 @@ def _parser() -> argparse.ArgumentParser:
         default=CLASSIC,
         help="apply the corrected rules instead of the classic ones",
     )
-    shared.add_argument("--file-prefix", default=DEFAULT_SETTINGS.file_prefix)
-    shared.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-    shared.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+    filed.add_argument("out_dir", help="folder of the bank files and reports")
+    filed.add_argument("--file-prefix", default=DEFAULT_SETTINGS.file_prefix)
 
     parser = argparse.ArgumentParser(prog="tillbook")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(job: Job) -> argparse.ArgumentParser:
+    def add(job: Job, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, parents=[shared], help=job.__doc__)
-        command.description = job.__doc__
+        command = commands.add_parser(
+            name, parents=[common, *options], help=job.__doc__, description=job.__doc__
+        )
         command.set_defaults(job=job)
         return command
 
     add(_init).add_argument("new_books", help="where to keep the new books")
-    for job in (_validate, _load, _settle, _daily, _month_to_date, _finish_pending):
-        add(job)
-    add(_replay).add_argument("--days", type=int, required=True)
-    writers = {job: add(job) for job in (_close_day, _documents, _backfill, _verify)}
-    for command in writers.values():
-        command.add_argument("out_dir", help="folder of the bank files and reports")
-    writers[_documents].add_argument("--day", type=date.fromisoformat, help="default: the run's")
-    for job in (_fraud, _archive, _reset):
-        add(job)
-    for job in (_compact, _read):
-        add(job).add_argument("table", choices=TABLES, metavar="table")
+    add(_validate)
+    add(_load, ruled)
+    add(_settle, timed, ruled)
+    add(_daily, timed, ruled)
+    add(_month_to_date, timed, ruled)
+    add(_finish_pending, timed)
+    add(_replay, timed, ruled).add_argument("--days", type=int, required=True)
+    add(_close_day, timed, ruled, filed)
+    documents = add(_documents, timed, ruled, filed)
+    documents.add_argument("--day", type=date.fromisoformat, help="default: the day of the run")
+    add(_backfill, timed, ruled, filed)
+    add(_verify, ruled, filed)
+    add(_fraud, ruled)
+    add(_archive)
+    add(_reset)
+    add(_log, timed).add_argument("message")
+    add(_compact).add_argument("table", choices=TABLES, metavar="table")
+    add(_read).add_argument("table", choices=TABLES, metavar="table")
     stream = add(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     add(_close_stream_day)
-    add(_query).add_argument("name", choices=sorted(named_queries()), metavar="name")
+    query = add(_query)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name")
+    query.add_argument("options", nargs="*", metavar="PARAMETER=VALUE")
     return parser
