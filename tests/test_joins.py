@@ -28,8 +28,10 @@ def test_lookup_refuses_joins_that_keep_the_table(rows, table):
         lookup(rows, table, "key", "full")
 
 
-def test_identical_rows_of_a_hot_key_are_spread(spark, as_if_huge, table):
-    rows = spark.range(0, 3_200, 1, 32).selectExpr("IF(id < 0, id, 2) AS key")
+@pytest.mark.parametrize(("value", "partitions"), [("id", 1), ("0", 32)], ids=["distinct", "alike"])
+def test_the_rows_of_a_hot_key_are_spread(spark, as_if_huge, table, value, partitions):
+    numbers = spark.range(0, 3_200, 1, partitions)
+    rows = numbers.selectExpr("IF(id < 0, id, 2) AS key", f"{value} AS value")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = bag(lookup(rows, table, "key").withColumn("task", F.spark_partition_id()), "task")
     assert tasks.total() == 3_200

@@ -8,8 +8,9 @@ import pytest
 from tests.support import session_settings
 from tillbook import Books
 from tillbook.operators import fraud
+from tillbook.operators.joins import not_among
 from tillbook.queries import documents, inquiries, loading, settlement
-from tillbook.schemas import LEDGER
+from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE
 
 
 @pytest.fixture
@@ -70,3 +71,8 @@ def test_both_fraud_checks_share_one_shuffle_in_the_jvm(spark, as_if_huge, data_
 def test_numbering_the_ledger_twice_shuffles_it_once(spark, as_if_huge, data_dir, plan_of):
     plan = plan_of(inquiries.card_history(spark, data_dir))
     assert sum("card_old_value" in columns for columns in shuffled_columns(plan)) == 1
+
+
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark, as_if_huge, data_dir, plan_of):
+    feed, nothing = Books.open(spark, data_dir).read_all(FEED, LOAD_QUARANTINE)
+    assert shuffled_columns(plan_of(not_among(feed.select("terminal_id"), nothing))) == []

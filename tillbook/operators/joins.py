@@ -38,8 +38,10 @@ def lookup(
 
     salts = min(max(hot.values()), shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    # The input partition tells even identical rows apart, and a retried task finds it unchanged.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # The input partition spreads even identical rows. Unlike a random salt, this one is the same
+    # when a lost task is run again.
+    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.when(is_hot, spread).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)

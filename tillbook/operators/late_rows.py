@@ -21,9 +21,12 @@ def tail_starts(arrivals: DataFrame) -> DataFrame:
     return with_card.groupBy("card_id").agg(F.min("transaction_date").alias("tail_start"))
 
 
-def with_tail_flag(rows: DataFrame, starts: DataFrame, how: str = "left") -> DataFrame:
+def with_tail_flag(
+    rows: DataFrame, starts: DataFrame, how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add `in_tail`. With `how` 'inner', rows of cards that have no tail drop out."""
-    joined = lookup(rows, starts.withColumn("_has_tail", F.lit(True)), "card_id", how)
+    marked = starts.withColumn("_has_tail", F.lit(True))
+    joined = lookup(rows, marked, "card_id", how, sample_from=sample_from)
     in_tail = "_has_tail AND (transaction_date IS NULL OR transaction_date >= tail_start)"
     return joined.selectExpr(*rows.columns, f"({in_tail}) IS TRUE AS in_tail")
 

@@ -53,8 +53,9 @@ def load_and_update_findings(books: Books, rules: Rules = CLASSIC) -> DataFrame:
         affected = late_rows.tails_with_lead_in(history, starts, fraud.CARD_ORDER)
         tails = materialise(affected.unionByName(arrivals), "tails")
         rechecked = fraud.find_anomalies(tails, rules)
+        rechecked = late_rows.with_tail_flag(rechecked, starts, sample_from=tails)
         # The row that leads into a tail keeps the findings it had.
-        renewed = late_rows.with_tail_flag(rechecked, starts).where("in_tail OR card_id IS NULL")
+        renewed = rechecked.where("in_tail OR card_id IS NULL")
         kept = late_rows.with_tail_flag(before, starts).where("NOT in_tail")
         _replace_findings(change, kept.unionByName(renewed.drop("difference")))
     return fraud.changed_findings(before, stored_findings(books))

@@ -13,7 +13,8 @@ from tillbook.sources.files import FileSystem
 def scan_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The rows stored under `paths`, exactly as stored. No paths give an empty table."""
     if not paths:
-        return conform(spark.range(0).limit(0).drop("id"), table)
+        # The optimiser recognises this form as empty, and drops the joins and unions it is in.
+        return conform(spark.range(1).where("false").drop("id"), table)
     return spark.read.schema(table.schema).parquet(*paths)
 
 
