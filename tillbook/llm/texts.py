@@ -1,5 +1,6 @@
 """What a word is, and how whole texts reach Python in batches of bounded size."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -69,3 +70,17 @@ def rolling_hashes(items: np.ndarray, width: int) -> np.ndarray:
 def boundaries(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def decoded(text: bytes) -> str:
+    """The text, with a replacement character for whatever is not UTF-8."""
+    return text.decode(errors="replace")
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def all_characters() -> np.ndarray:
+    """Every character at the place of its code point, for building tables of their classes."""
+    return np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
