@@ -1,9 +1,26 @@
 """Each corpus operator applied to its whole table, as a function of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import exact_search, mixing, packing, simhash, substrings, tokens
+from tillbook.llm import (
+    exact_search,
+    language,
+    mixing,
+    multi_index,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+)
+from tillbook.llm.learning import fold_of
+
+_log = logging.getLogger(__name__)
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -16,6 +33,13 @@ MAX_EPOCHS = 2
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
+QUALITY_PASS_MARK = 0.3
+TOXIC_FROM = 0.5
+
+# Spark hides the value of a setting with "secret" in its name from its logs.
+SURROGATE_KEY_SETTING = "spark.tillbook.surrogateSecret"
+_TRIAL_KEY = "public key for trial runs"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -36,6 +60,18 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(sizes, weights, BUDGET_SHARE, MAX_EPOCHS)
 
 
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the languages of `docs`, learned from all but a held-out third of them."""
+    return language.fit_languages(docs.where(~_is_held_out(fold=1, folds=3)))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, a public key serves for trial runs."""
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
+        _log.warning("%s is not set, so anyone can test guesses at surrogates", SURROGATE_KEY_SETTING)
+    return (key or _TRIAL_KEY).encode()
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, cut and packed into sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -65,3 +101,54 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window_words=20)
     digest = F.sha2("text", 256).alias("kept_sha256")
     return kept.select("doc_id", "n_words", "n_removed", digest, "spans")
+
+
+def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from all but a held-out fifth of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = _training_labels(spark, data_dir, "quality")
+    return _predictions(quality.quality_scores(docs, labels, QUALITY_PASS_MARK), QUALITY_PASS_MARK)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is too far from that to be trusted."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _is_held_out(fold=1, folds=3).alias("held_out")
+    named = language.identify_languages(docs, language_model(docs))
+    return named.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, twenty near embeddings, searched deep enough for a recall of 0.96."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, asked = multi_index.build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    depth = multi_index.depth_for_recall(index, asked, k=20, recall=0.96)
+    return multi_index.search(index, asked, k=20, depth=depth)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from all but a held-out fifth of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(toxicity.toxicity_scores(docs, model), TOXIC_FROM)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = pii.replace_personal_data(docs, surrogate_key(spark), spans_column="surrogates")
+    return replaced.withColumn("n_replaced", F.size("surrogates"))
+
+
+def _is_held_out(fold: int = 0, folds: int = 5) -> Column:
+    return fold_of(F.col("doc_id"), folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, cut: float) -> DataFrame:
+    predicted = (F.col("score") >= cut).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
