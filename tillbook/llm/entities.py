@@ -97,8 +97,8 @@ _FORMATS = [
 ]
 _PATTERNS = [re.compile(known.pattern) for known in _FORMATS]
 
-# Every format has one of these characters, so lines without them need no closer look.
-_CLUE = re.compile(r"[0-9@=:_-]")
+# Every format has one of these clues, so lines without them need no closer look.
+_CLUE = re.compile(r"[0-9@=:_-]|A[KS]IA")
 
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _CAPITALISED = regex.compile(r"\p{Lu}\p{L}++")
