@@ -1,5 +1,6 @@
 """The run table, the audit log, and jobs that reset, archive or compact tables."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import may_2018
-from tests.support import bag, values, write_tables
+from tests.support import Stopped, bag, stop, values, write_tables
 from tillbook import Books
 from tillbook.errors import MasterDataError
 from tillbook.plans import housekeeping
 from tillbook.plans.loading import load_feed
 from tillbook.plans.runs import append_audit_log, begin_run, close_run
-from tillbook.plans.settlement import daily_settlement
+from tillbook.plans.settlement import daily_settlement, settle_transactions
 from tillbook.schemas import AUDIT_LOG, LEDGER, OWNED_TABLES, RUNS
 
 NOON = datetime(2018, 5, 30, 12)
@@ -58,6 +59,37 @@ def test_logged_messages_outlive_a_failing_job(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_job_can_log_while_it_runs(spark, tmp_path, stops):
+    data_dir = write_tables(tmp_path, ledger=may_2018.TRANSACTIONS, **may_2018.MASTER_DATA)
+    books = Books.open(spark, data_dir).fork()
+
+    def approve(paid):
+        append_audit_log(books, paid.settlements.selectExpr("merchant_name AS message"), NOON)
+        if stops:
+            stop()
+
+    with pytest.raises(Stopped) if stops else nullcontext():
+        settle_transactions(books, NOON, approve=approve)
+    reopened = Books.open(spark, books.root)
+    assert sorted(reopened.read(AUDIT_LOG).collect()) == [(1, NOON, "Alder"), (2, NOON, "Birch")]
+    assert values(reopened.read(RUNS), "outcome") == ["FAIL" if stops else "SUCCESS"]
+
+
+def test_the_log_goes_on_through_a_fork_a_compaction_and_a_reset(spark, tmp_path):
+    def logged_ids(books):
+        append_audit_log(books, spark.sql("SELECT 'hello' AS message"), NOON)
+        return values(books.read(AUDIT_LOG), "log_id")
+
+    books = Books.open(spark, write_tables(tmp_path)).fork()
+    assert logged_ids(books) == [1]
+    assert logged_ids(books.fork()) == [1, 2]
+    housekeeping.compact_table(books, AUDIT_LOG)
+    assert logged_ids(books) == [1, 2]
+    housekeeping.reset_tables(books, [AUDIT_LOG])
+    assert logged_ids(books) == [3]
+
+
 def test_counters_outlive_a_reset_and_a_second_one_changes_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path, feed=may_2018.TRANSACTIONS, **may_2018.MASTER_DATA)
     supplied = {file: file.read_bytes() for file in tmp_path.iterdir()}
@@ -67,7 +99,10 @@ def test_counters_outlive_a_reset_and_a_second_one_changes_nothing(spark, tmp_pa
     first, second = (housekeeping.reset_tables(books) for _ in range(2))
     assert values(first, "rows_before") == [0, 0, 0, 1, 2, 9]
     assert bag(second) == bag(first.withColumn("rows_before", F.lit(0)))
-    assert all(books.read(table).schema == table.schema for table in OWNED_TABLES)
+    assert values(first, "column_count") == [3, 5, 5, 11, 11, 11]
+    for table in OWNED_TABLES:
+        stored = spark.read.parquet(*books.read(table).inputFiles())
+        assert (stored.schema, stored.count()) == (table.schema, 0)
 
     paid = daily_settlement(books, NOON)
     assert values(paid.settlements, "lodge_ref") == ["053020180000003", "053020180000004"]

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, moment, within_days
@@ -22,7 +22,12 @@ MESSAGE_WIDTH = 100
 
 def successful_runs_on(runs: DataFrame, day: date, last_day: date | None = None) -> DataFrame:
     """The successful runs that ended on `day`, or from then to `last_day`. One blocks its day."""
-    return runs.where((F.col("outcome") == SUCCESS) & within_days("run_end", day, last_day or day))
+    return runs.where(succeeded_on(day, last_day))
+
+
+def succeeded_on(day: date, last_day: date | None = None) -> Column:
+    """The condition of `successful_runs_on`."""
+    return (F.col("outcome") == SUCCESS) & within_days("run_end", day, last_day or day)
 
 
 def latest_run(runs: DataFrame, feed: DataFrame) -> DataFrame:

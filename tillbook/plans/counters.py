@@ -1,7 +1,8 @@
 """The three counters of the books: lodgement references, run ids and log ids.
 
 A counter stands at the highest value in its table. When a table is emptied that value is kept as
-a mark, so no number is ever issued twice.
+a mark, so no number is ever issued twice. Jobs that issue references note the last one, which
+spares the next job a search of all history.
 """
 
 from pyspark.sql import Column
@@ -16,8 +17,14 @@ COUNTED_TABLES = (SETTLEMENTS, RUNS, AUDIT_LOG)
 
 def last_issued(books: Books, table: Table) -> int:
     """The highest number ever issued for one of `COUNTED_TABLES`, 0 if there is none."""
-    stored = books.read(table).agg(F.max(_counter(table))).head()[0]
-    return max({stored, books.mark(_mark(table))} - {None}, default=0)
+    if (noted := books.notes(table).get("counter")) is not None:
+        return noted
+    return at_least_kept(books, table, books.read(table).agg(F.max(_counter(table))).head()[0])
+
+
+def at_least_kept(books: Books, table: Table, highest_stored: int | None) -> int:
+    """`last_issued` for a caller that has found the table's highest number itself."""
+    return max({highest_stored, books.mark(_mark(table))} - {None}, default=0)
 
 
 def keep_counter(change: Change, table: Table) -> None:

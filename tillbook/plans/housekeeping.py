@@ -1,6 +1,7 @@
 """Jobs that create, empty, archive and summarise tables."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from tillbook.schemas import (
     fields,
 )
 from tillbook.sources.books import Books
-from tillbook.sources.tables import require_schema
+from tillbook.sources.tables import require_schema, scan_table
 
 LEDGER_ARCHIVE = Table(
     "ledger_archive",
@@ -53,24 +54,25 @@ def start_books(source: Books, root: str) -> Books:
 def reset_tables(books: Books, tables: Sequence[Table] = OWNED_TABLES) -> DataFrame:
     """Create or empty tables while their counters keep their place, and report on each.
 
-    The books stop listing the old rows; no file is removed.
+    Each becomes a Parquet table of its schema without rows, and the report describes those files
+    as the reopened books find them. The old rows are no longer listed; no file is removed.
     """
     rows_before = {table: books.read(table).count() if books.has(table) else 0 for table in tables}
     with books.change() as change:
         for table in tables:
             if table in COUNTED_TABLES and rows_before[table]:
                 keep_counter(change, table)
-            change.clear(table)
-    report = [
-        {
-            "table_name": table.name,
-            "rows_before": rows_before[table],
-            "rows_after": emptied.count(),
-            "column_count": len(emptied.columns),
-            "next_counter": last_issued(books, table) + 1 if table in COUNTED_TABLES else None,
-        }
-        for table, emptied in zip(tables, books.read_all(*tables))
-    ]
+            change.replace(table, scan_table(books.spark, table))
+
+    reopened, report = Books.open(books.spark, books.root), []
+    for table in tables:
+        emptied = reopened.read(table)
+        # An empty partitioned table has no file.
+        if files := emptied.inputFiles():
+            emptied = books.spark.read.parquet(*map(unquote, files))
+        counter = last_issued(reopened, table) + 1 if table in COUNTED_TABLES else None
+        figures = table.name, rows_before[table], emptied.count(), len(emptied.columns), counter
+        report.append(dict(zip(_RESET_REPORT.names, figures)))
     return books.spark.createDataFrame(pa.Table.from_pylist(report), _RESET_REPORT)
 
 

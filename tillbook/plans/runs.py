@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.runs import (
     FAIL,
@@ -14,9 +15,9 @@ from tillbook.operators.runs import (
     REMARK_UNFINISHED,
     SUCCESS,
     log_entries,
-    successful_runs_on,
+    succeeded_on,
 )
-from tillbook.plans.counters import last_issued
+from tillbook.plans.counters import at_least_kept, last_issued
 from tillbook.schemas import AUDIT_LOG, RUNS
 from tillbook.sources.books import Books, Change
 
@@ -48,8 +49,9 @@ def begin_run(books: Books, run_ts: datetime) -> Run | None:
 
     A refusal is recorded too, and is not an error.
     """
-    run = Run(last_issued(books, RUNS) + 1, run_ts)
-    is_accepted = successful_runs_on(books.read(RUNS), run_ts.date()).isEmpty()
+    figures = F.max("run_id"), F.count_if(succeeded_on(run_ts.date())) == 0
+    highest_id, is_accepted = books.read(RUNS).agg(*figures).head()
+    run = Run(at_least_kept(books, RUNS, highest_id) + 1, run_ts)
     with books.change() as change:
         record_runs(change, [run if is_accepted else run.refused()])
     return run if is_accepted else None
@@ -63,8 +65,7 @@ def close_run(change: Change, run: Run, end_ts: datetime) -> None:
 def append_audit_log(books: Books, messages: DataFrame, logged_at: datetime) -> DataFrame:
     """Log every `message` and return the new rows.
 
-    They are published at once and on their own, so they stay if the calling job fails later.
+    They are stored at once and apart from all changes, so a job can log while it runs, and its
+    messages stay if it fails later.
     """
-    with books.change() as change:
-        entries = log_entries(messages, last_issued(books, AUDIT_LOG), logged_at)
-        return change.append(AUDIT_LOG, entries)
+    return books.log(log_entries(messages, last_issued(books, AUDIT_LOG), logged_at))

@@ -6,6 +6,7 @@ nothing that was published is ever rewritten or removed.
 
     <root>/data/<table>/<id>/     Parquet written by one step of one job
     <root>/commits/<n>.json       the folders and marks in force after the n-th change
+    <root>/log/<n>/               the n-th batch of the audit log, which waits for no change
 
 The ledger is listed in parts, so that settling a day reads and writes the unsettled rows only:
 folders whose stamped rows count, folders whose unstamped rows count, and the rows that the feed
@@ -24,12 +25,12 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillbook.errors import BooksError
-from tillbook.schemas import INPUT_TABLES, LEDGER, Table, fields
+from tillbook.schemas import AUDIT_LOG, INPUT_TABLES, LEDGER, Table, fields
 from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import scratch_path, scratch_scope
 from tillbook.sources.tables import blank_to_null, conform, require_schema, scan_table
@@ -54,6 +55,8 @@ class _State:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, dict[str, Any]] = field(default_factory=dict)
+    listed_log_batches: int = 0
 
 
 class Books:
@@ -78,7 +81,9 @@ class Books:
         """Start writable books from these, at `root` or in scratch space. No rows are copied."""
         root = root or scratch_path(self.spark, "books")
         state = deepcopy(self._state)
-        state.version = 0
+        state.version = state.listed_log_batches = 0
+        if batches := self._unlisted_log_batches():
+            state.folders[AUDIT_LOG.name] = [*self._folders(AUDIT_LOG, AUDIT_LOG.name), *batches]
         books = Books(self.spark, state, FileSystem(self.spark, root).absolute(root))
         books._publish(state)
         return books
@@ -97,12 +102,17 @@ class Books:
         """A value that a job published with its tables, such as a counter or its progress."""
         return self._state.marks.get(name, default)
 
+    def notes(self, table: Table) -> dict[str, Any]:
+        """What was noted about a table since it was last written to."""
+        return dict(self._state.notes.get(table.name, {}))
+
     def read(self, table: Table, *, verbatim: bool = False) -> DataFrame:
         """The rows of a table. `verbatim` keeps empty text, so text filters reach the scan."""
         if table == LEDGER:
             rows = self._with_streamed(self._read_ledger(_SETTLED_PART, _OPEN_PART))
         else:
-            rows = _read_folders(self.spark, table, self._folders(table, table.name))
+            logged = self._unlisted_log_batches() if table == AUDIT_LOG else []
+            rows = _read_folders(self.spark, table, [*self._folders(table, table.name), *logged])
         return rows if verbatim or table.verbatim else blank_to_null(rows)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
@@ -147,6 +157,22 @@ class Books:
             yield Change(Books(self.spark, draft, self.root))
         self._publish(draft)
 
+    def log(self, entries: DataFrame) -> DataFrame:
+        """Add rows to the audit log at once, whatever change is under way, and return them."""
+        self.require_writable()
+        written = f"{self.root}/log/{uuid4().hex}.draft"
+        conform(entries, AUDIT_LOG).write.parquet(written)
+        number = self._state.listed_log_batches + len(self._unlisted_log_batches())
+        batch = f"{self.root}/log/{number}"
+        if not FileSystem(self.spark, self.root).move_if_absent(written, batch):
+            raise BooksError(f"another job is logging to {self.root}")
+        return scan_table(self.spark, AUDIT_LOG, batch)
+
+    def _unlisted_log_batches(self) -> list[str]:
+        names = FileSystem(self.spark, self.root).names(f"{self.root}/log") if self.root else []
+        numbers = range(self._state.listed_log_batches, sum(map(str.isdigit, names)))
+        return [f"{self.root}/log/{number}" for number in numbers]
+
     def _folders(self, table: Table, part: str) -> list[str]:
         if part in self._state.folders or not table.supplied:
             return self._state.folders.get(part, [])
@@ -210,11 +236,22 @@ class Change:
         self._state.folders.update({_OPEN_PART: [], STREAMED_LEDGER.name: []})
         return self.append(LEDGER, rows)
 
+    def withdraw_settled(self, condition: Column) -> DataFrame:
+        """Take out, and return, the stamped rows of each folder in which one meets `condition`."""
+        spark, folders = self.draft.spark, self.draft._folders(LEDGER, _SETTLED_PART)
+        hit = [at for at in folders if not scan_table(spark, LEDGER, at).where(condition).isEmpty()]
+        self._state.folders[_SETTLED_PART] = [folder for folder in folders if folder not in hit]
+        self._forget_notes(LEDGER)
+        return scan_table(spark, LEDGER, *hit).where(_IS_SETTLED)
+
     def clear(self, table: Table) -> None:
         """Create the table or empty it."""
         _require_own(table)
         parts = [*_parts(table), STREAMED_LEDGER.name] if table == LEDGER else _parts(table)
         self._state.folders.update({part: [] for part in parts})
+        self._forget_notes(table)
+        if table == AUDIT_LOG:
+            self._state.listed_log_batches += len(self.draft._unlisted_log_batches())
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -246,6 +283,13 @@ class Change:
         """Publish a JSON value along with the tables."""
         self._state.marks[name] = value
 
+    def note(self, table: Table, **facts: Any) -> None:
+        """Publish JSON facts about a table as it is now. The next write to it withdraws them."""
+        self._state.notes[table.name] = self.draft.notes(table) | facts
+
+    def _forget_notes(self, table: Table) -> None:
+        self._state.notes.pop(LEDGER.name if table == STREAMED_LEDGER else table.name, None)
+
     def _new_folder(self, label: str) -> str:
         return f"{self.draft.root}/data/{label}/{uuid4().hex}"
 
@@ -256,6 +300,7 @@ class Change:
         return folder
 
     def _list(self, table: Table, folder: str, parts: Sequence[str]) -> None:
+        self._forget_notes(table)
         for part in parts:
             self._state.folders[part] = [*self.draft._folders(table, part), folder]
 
