@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from tests import may_2018
 from tests.messy_tables import messy_tables
-from tests.support import Stopped, arrow_table, bag, stop, values, write_tables
+from tests.support import Stopped, arrow_table, bag, frame, stop, values, write_tables
 from tillbook import CLASSIC, CORRECTED, Books
 from tillbook.errors import MasterDataError
 from tillbook.operators.reconcile import lodgement_reconciliation
 from tillbook.plans import close, replay, settlement
+from tillbook.plans.housekeeping import append_rows
 from tillbook.plans.settlement import daily_settlement, settle_transactions
 from tillbook.schemas import ABNORMAL_ACCOUNTS, FEED, LEDGER, RUNS, SETTLEMENTS
 
@@ -168,25 +169,67 @@ def test_pending_settlements_are_updated_and_only_the_first_takes_the_rows(books
     assert values(books.settled_ledger(), "lodge_ref") == ["053020180000006"] * 2
 
 
-@pytest.mark.parametrize("stage", ["settle_transactions", "daily_banking_summary"])
-def test_a_close_that_stops_is_finished_by_a_rerun(spark, books_with, tmp_path, monkeypatch, stage):
+CLOSE_STAGES = ["complete_run", "daily_banking_summary", "fraud_report"]
+
+
+@pytest.fixture
+def stopped_close(spark, books_with, tmp_path, monkeypatch, stage):
     unnumbered = (None, None, "T5", None, None, None, 1)
-    root, out_dir = books_with(feed=[*may_2018.TRANSACTIONS, unnumbered]).root, tmp_path / "out"
+    root = books_with(feed=[*may_2018.TRANSACTIONS, unnumbered]).root
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(close, stage, stop)
-        close.end_of_day_close(Books.open(spark, root), EVENING, str(out_dir))
+        close.end_of_day_close(Books.open(spark, root), EVENING, str(tmp_path / "out"))
+    return Books.open(spark, root)
 
-    books = Books.open(spark, root)
-    figures = close.end_of_day_close(books, EVENING + timedelta(hours=1), str(out_dir)).head()
-    assert (figures.loaded_rows, figures.bank_details, figures.open_rows) == (10, 2, 6)
-    assert (books.read(LEDGER).count(), books.read(SETTLEMENTS).count()) == (10, 2)
+
+def assert_outputs_are_whole(books, out_dir, days):
     assert values(books.read(ABNORMAL_ACCOUNTS), "transaction_nr") == [4, 6]
-    assert sorted(file.name for file in out_dir.iterdir()) == [
-        "DEMO_DSREP_30052018.rpt",
-        "DEMO_DS_30052018.dat",
+    assert {file.name for file in out_dir.iterdir()} == {
+        name for day in days for name in (f"DEMO_DSREP_{day}.rpt", f"DEMO_DS_{day}.dat")
+    }
+    sent = "".join(file.read_text() for file in out_dir.glob("*.dat"))
+    assert [sent.count(ref) for ref in values(books.read(SETTLEMENTS), "lodge_ref")] == [1, 1]
+
+
+@pytest.mark.parametrize("stage", CLOSE_STAGES)
+def test_a_stopped_close_is_finished_on_the_same_day(stopped_close, tmp_path):
+    later = EVENING + timedelta(hours=1)
+    figures = close.end_of_day_close(stopped_close, later, str(tmp_path / "out")).head()
+    assert figures == (EVENING.date(), 10, 2, 4, Decimal("21.25"), 6, Decimal("13.50"), 2)
+    assert stopped_close.read(LEDGER).count() == 10
+    assert_outputs_are_whole(stopped_close, tmp_path / "out", ["30052018"])
+
+
+@pytest.mark.parametrize("stage", CLOSE_STAGES)
+def test_a_stopped_close_is_finished_on_the_next_day(stopped_close, tmp_path, stage):
+    next_day = datetime(2018, 5, 31, 0, 30)
+    figures = close.end_of_day_close(stopped_close, next_day, str(tmp_path / "out")).head()
+    paid, rows, amount = (2, 4, Decimal("21.25")) if stage == "complete_run" else (0, 0, 0)
+    assert figures == (next_day.date(), 1, paid, rows, amount, 7, Decimal("14.50"), paid)
+    assert_outputs_are_whole(stopped_close, tmp_path / "out", ["30052018", "31052018"])
+
+
+def test_a_run_just_before_midnight_blocks_its_own_day_only(books_with):
+    books, last_second = books_with(ledger=may_2018.TRANSACTIONS), datetime(2018, 5, 29, 23, 59, 59)
+    for run_ts in (last_second, last_second):
+        settle_transactions(books, run_ts)
+    settle_transactions(books, EVENING, end_ts=EVENING + timedelta(minutes=10))
+    assert sorted(bag(books.read(RUNS), "run_id", "run_end", "outcome")) == [
+        (1, last_second, "SUCCESS"),
+        (2, last_second, "FAIL"),
+        (3, EVENING + timedelta(minutes=10), "SUCCESS"),
     ]
 
 
+def test_the_noted_counter_gives_way_to_rows_added_by_hand(spark, books_with):
+    books = books_with()
+    daily_settlement(books, EVENING)
+    assert books.notes(SETTLEMENTS) == {"counter": 2}
+    append_rows(books, SETTLEMENTS, frame(spark, SETTLEMENTS, [{"lodge_ref": "053020180000009"}]))
+    month_end = daily_settlement(books, datetime(2018, 5, 31))
+    assert payouts(month_end) == [(3, "0.50", "053120180000010")]
+
+
 @pytest.mark.parametrize(("rules", "hour"), [(CLASSIC, 0), (CORRECTED, 3)])
 def test_a_replay_equals_daily_runs_one_by_one(spark, tmp_path, rules, hour):
     tables = messy_tables(seed=2)

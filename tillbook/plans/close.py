@@ -1,6 +1,6 @@
 """The whole business day as one job."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,45 +9,73 @@ from tillbook.functions.money import total
 from tillbook.plans.banking import daily_banking_summary
 from tillbook.plans.fraud import fraud_report
 from tillbook.plans.loading import load_into
-from tillbook.plans.settlement import settle_transactions
+from tillbook.plans.runs import begin_run
+from tillbook.plans.settlement import Paid, complete_run
+from tillbook.schemas import BIGINT, DATE, MONEY, fields
 from tillbook.settings import DEFAULT_SETTINGS, Settings
 from tillbook.sources.books import Books
 
+# Holds the figures of the stages done so far, each published with the stage's own work.
 _UNFINISHED_CLOSE = "unfinished_close"
 
+_FIGURES = fields(
+    day=DATE,
+    loaded_rows=BIGINT,
+    payouts=BIGINT,
+    stamped_rows=BIGINT,
+    paid_total=MONEY,
+    open_rows=BIGINT,
+    open_total=MONEY,
+)
+
 
 def end_of_day_close(
     books: Books, run_ts: datetime, out_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Load, settle, write both documents and refresh the fraud findings.
 
-    Returns one row of control figures. After a stop, a rerun on the same day does not load again,
-    pays only if the day is still unsettled, and rewrites the documents and findings.
+    Returns one row of control figures. After a stop, a rerun on the same day goes on where the
+    job stopped, and returns the figures of the close as a whole. A rerun on another day first
+    writes the stopped day's documents, so that no booked payout is left without a bank file.
     """
-    day = run_ts.date()
-    if (books.mark(_UNFINISHED_CLOSE) or {}).get("day") != day.isoformat():
+    day, figures = run_ts.date(), books.mark(_UNFINISHED_CLOSE)
+    if figures and figures["day"] != day.isoformat():
+        daily_banking_summary(books, out_dir, day, date.fromisoformat(figures["day"]), settings)
+        figures = None
+    if not figures:
         with books.change() as change:
             loaded = load_into(change, settings.rules)
-            change.mark(_UNFINISHED_CLOSE, {"day": day.isoformat(), "loaded_rows": loaded.count()})
-    loaded_rows = books.mark(_UNFINISHED_CLOSE)["loaded_rows"]
+            figures = {"day": day.isoformat(), "loaded_rows": loaded.count()}
+            change.mark(_UNFINISHED_CLOSE, figures)
+    if "payouts" not in figures:
+        run = begin_run(books, run_ts)
+        with books.change() as change:
+            paid = complete_run(change, run, settings.rules)
+            figures = figures | _settlement_figures(paid, change.draft.open_ledger())
+            change.mark(_UNFINISHED_CLOSE, figures)
 
-    paid = settle_transactions(books, run_ts, settings.rules)
     documents = daily_banking_summary(books, out_dir, day, settings=settings)
     fraud_report(books, settings.rules)
     with books.change() as change:
         change.mark(_UNFINISHED_CLOSE, None)
 
-    rows, amount, still_open = F.count("*"), total("transaction_amount"), books.open_ledger()
-    figures = {
-        "payouts": paid.settlements.agg(rows),
-        "stamped_rows": paid.stamped.agg(rows),
-        "paid_total": paid.stamped.agg(amount),
-        "open_rows": still_open.agg(rows),
-        "open_total": still_open.agg(amount),
-        "bank_details": documents.payouts.agg(rows),
-    }
-    return books.spark.range(0, 1, 1, 1).select(
-        F.lit(day).alias("settle_date"),
-        F.lit(loaded_rows).cast("bigint").alias("loaded_rows"),
-        *(figure.scalar().alias(name) for name, figure in figures.items()),
+    stated = (F.lit(figures[part.name]).cast(part.dataType).alias(part.name) for part in _FIGURES)
+    report = documents.payouts.select(*stated, F.count("*").alias("bank_details"))
+    return report.withColumnRenamed("day", "settle_date")
+
+
+def _settlement_figures(paid: Paid, still_open: DataFrame) -> dict[str, str]:
+    amount, kind = F.col("transaction_amount"), F.col("kind")
+    rows = (
+        paid.stamped.select(F.lit("stamped").alias("kind"), amount)
+        .union(still_open.select(F.lit("open"), amount))
+        .union(paid.settlements.select(F.lit("payout"), "total_amount"))
+    )
+    figures = rows.agg(
+        F.count_if(kind == "payout").alias("payouts"),
+        F.count_if(kind == "stamped").alias("stamped_rows"),
+        total(F.when(kind == "stamped", amount)).alias("paid_total"),
+        F.count_if(kind == "open").alias("open_rows"),
+        total(F.when(kind == "open", amount)).alias("open_total"),
     )
+    return {name: str(value) for name, value in figures.head().asDict().items()}

@@ -4,9 +4,8 @@ Each sums and stamps the same unsettled rows and publishes payouts and stamps in
 that stops at any point can simply be run again, and pays nobody twice.
 """
 
-import time
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from tillbook.operators import settle
 from tillbook.operators.carry import PayDay, payouts_over_days, stamp_over_days
 from tillbook.plans.counters import last_issued
 from tillbook.plans.loading import load_feed
-from tillbook.plans.runs import begin_run, close_run
+from tillbook.plans.runs import Run, begin_run, close_run
 from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, SETTLEMENTS, TERMINALS
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
@@ -38,10 +37,12 @@ class Paid(NamedTuple):
         return settle.with_stamped_totals(self.settlements, self.stamped)
 
 
-def daily_settlement(books: Books, run_ts: datetime, rules: Rules = CLASSIC) -> Paid:
+def daily_settlement(
+    books: Books, run_ts: datetime, rules: Rules = CLASSIC, end_ts: datetime | None = None
+) -> Paid:
     """Load the feed, then settle. The rows are loaded even if the day is settled already."""
     load_feed(books, rules)
-    return settle_transactions(books, run_ts, rules)
+    return settle_transactions(books, run_ts, rules, end_ts=end_ts)
 
 
 def settle_transactions(
@@ -49,22 +50,32 @@ def settle_transactions(
     run_ts: datetime,
     rules: Rules = CLASSIC,
     approve: Callable[[Paid], None] | None = None,
+    end_ts: datetime | None = None,
 ) -> Paid:
     """Pay every merchant whose unsettled total exceeds the minimum, at most once a day.
 
     `approve` sees the payouts once they are written, for instance to check them against the
     funds at hand. If it raises, nothing is published and the run stays recorded as unfinished.
+    The run is recorded as ending at `end_ts`, by default `run_ts`, and blocks that day.
     """
-    started = time.monotonic()
     run = begin_run(books, run_ts)
-    if run is None:
-        return Paid(scan_table(books.spark, SETTLEMENTS), scan_table(books.spark, LEDGER))
-    minimum = settle.effective_minimum(books.read(PARAMETERS), run_ts, rules)
     with books.change() as change:
-        paid = pay_due_merchants(change, run_ts.date(), minimum)
-        if approve:
+        paid = complete_run(change, run, rules, end_ts)
+        if run and approve:
             approve(paid)
-        close_run(change, run, run_ts + timedelta(seconds=int(time.monotonic() - started)))
+    return paid
+
+
+def complete_run(
+    change: Change, run: Run | None, rules: Rules, end_ts: datetime | None = None
+) -> Paid:
+    """Write the payouts of what `begin_run` returned, and its success. A refusal pays nobody."""
+    books = change.draft
+    if run is None:
+        return Paid(scan_table(books.spark, SETTLEMENTS), scan_table(books.spark, LEDGER))
+    minimum = settle.effective_minimum(books.read(PARAMETERS), run.run_start, rules)
+    paid = pay_due_merchants(change, run.run_start.date(), minimum)
+    close_run(change, run, end_ts or run.run_start)
     return paid
 
 
@@ -117,7 +128,7 @@ def pay_over_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay
     )
     payouts = payouts_over_days(unsettled, terminals, merchants, pay_days)
     settlements = _book_payouts(change, payouts)
-    _store_stamps(change, stamp_over_days(unsettled, terminals, settlements, days))
+    change.replace_unsettled(stamp_over_days(unsettled, terminals, settlements, days))
 
 
 def finish_pending_settlements(books: Books, day: date) -> Paid:
@@ -151,9 +162,15 @@ def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER
     """Give dated payouts the next references and append them to the settlements."""
     last_counter = last_issued(change.draft, SETTLEMENTS)
     numbered = settle.assign_lodge_refs(materialise(payouts, "payouts"), last_counter, width)
-    return change.append(SETTLEMENTS, numbered)
+    booked = change.append(SETTLEMENTS, numbered)
+    change.note(SETTLEMENTS, counter=last_counter + booked.count())
+    return booked
 
 
 def _store_stamps(change: Change, formerly_unsettled: DataFrame) -> DataFrame:
     """Store the unsettled rows after stamping, and return those that now have a reference."""
-    return change.replace_unsettled(formerly_unsettled).where("lodge_ref IS NOT NULL")
+    # The transactions are the same as before, so what was noted about them still holds.
+    notes = change.draft.notes(LEDGER)
+    stored = change.replace_unsettled(formerly_unsettled)
+    change.note(LEDGER, **notes)
+    return stored.where("lodge_ref IS NOT NULL")

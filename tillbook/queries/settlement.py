@@ -39,13 +39,16 @@ def month_end_settlement(
 
 
 def record_run(
-    spark: SparkSession, data_dir: str, run_ts: datetime = defaults.EVENING_RUN
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = defaults.EVENING_RUN,
+    end_ts: datetime | None = None,
 ) -> DataFrame:
     """The record that the daily job leaves, with the ledger's size and the number of payouts."""
     books = Books.open(spark, data_dir).fork()
-    paid = settlement.daily_settlement(books, run_ts)
+    paid = settlement.daily_settlement(books, run_ts, end_ts=end_ts)
     attempt = books.read(RUNS).where(F.col("run_id") == last_issued(books, RUNS))
-    return attempt.drop("run_end").withColumns(
+    return attempt.withColumns(
         {
             "ledger_rows": books.read(LEDGER).agg(F.count("*")).scalar(),
             "payouts": paid.settlements.agg(F.count("*")).scalar(),

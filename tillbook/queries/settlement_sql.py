@@ -23,7 +23,8 @@ def _run_record(day: str, time: str) -> str:
     return with_tables(f"""
     , {paid_on(day, "loaded")}
     SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM runs) AS run_id,
-           TIMESTAMP '{day} {time}' AS run_start, IF(refused, 'FAIL', 'SUCCESS') AS outcome,
+           TIMESTAMP '{day} {time}' AS run_start, run_start AS run_end,
+           IF(refused, 'FAIL', 'SUCCESS') AS outcome,
            IF(refused, 'Already settled earlier today', 'Successfully Settled') AS remarks,
            (SELECT count(*) FROM loaded) AS ledger_rows, (SELECT count(*) FROM paid) AS payouts
     FROM (SELECT {is_settled(f"DATE '{day}'")} AS refused)
