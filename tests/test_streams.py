@@ -19,6 +19,7 @@ from tillbook.plans.counters import last_issued
 from tillbook.plans.settlement import settle_transactions
 from tillbook.queries import streams_sql
 from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE, SETTLEMENTS
+from tillbook.session import state_session
 from tillbook.sources.books import STREAMED_LEDGER
 from tillbook.sources.files import FileSystem
 from tillbook.streaming import alerts, balances, faults, takings
@@ -48,9 +49,9 @@ class Site:
         pq.write_table(arrow_table(FEED, rows), self.feed / f"{number}.parquet")
         os.utime(self.feed / f"{number}.parquet", (1e9 + number, 1e9 + number))
 
-    def catch_up(self, stream):
+    def catch_up(self, stream, files_per_batch=1):
         books = self.books
-        stream(books, feed_stream(books, files_per_batch=1)).awaitTermination()
+        stream(books, feed_stream(books, files_per_batch)).awaitTermination()
 
     def follow_with_stops(self, stream, rows, monkeypatch):
         """Run three batches, stopping once just after a publication and once just before one."""
@@ -112,6 +113,24 @@ def test_settlement_carries_balances_across_batches_and_stops(spark, tmp_path, m
     assert stamped.where("stamped_total != total_amount").isEmpty()
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_size_of_a_batch_never_decides_who_is_paid_when(spark, tmp_path, files_per_batch):
+    tables = messy_tables(seed=4)
+    site = Site(spark, tmp_path, **tables)
+    counter_before = last_issued(site.books, SETTLEMENTS)
+    for start in range(3):
+        site.deliver(tables["feed"][start::3])
+    # The first two files carry the same time.
+    os.utime(site.feed / "1.parquet", (1e9, 1e9))
+    site.catch_up(stream_settlement, files_per_batch)
+    closed = site.books.read(SETTLEMENTS).count()
+    close_open_day(site.books)
+
+    payouts = issued_after(site.books.read(SETTLEMENTS), counter_before).drop("merchant_name")
+    assert_matches_sql(payouts, site.data_dir, streams_sql.STREAM_DAILY_SETTLEMENT)
+    assert closed > len(tables["settlements"])
+
+
 def test_a_tie_between_batches_is_decided_before_its_day_closes(spark, tmp_path):
     site = Site(spark, tmp_path, **may_2018.MASTER_DATA)
     for amount in (30, 10, 20):
@@ -155,6 +174,23 @@ def test_a_late_row_withdraws_the_alert_it_explains(spark, tmp_path):
         assert values(site.books.read(alerts.BALANCE_ALERTS), "transaction_nr") == alerted
 
 
+def test_a_batch_without_late_rows_reads_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts.late_rows, "tails_with_lead_in", stop)
+    site = Site(spark, tmp_path)
+    for hour, old in enumerate([9, 8, 5]):
+        site.deliver([(hour, None, None, "A", datetime(2018, 5, 10, hour), old, 1, old - 1)])
+    site.catch_up(alerts.stream_balance_breaks)
+    standing = site.books.read(alerts.BALANCE_ALERTS)
+    assert bag(standing, "transaction_nr", "previous_value") == {(2, 7): 1}
+
+
+def test_state_settings_leave_the_shared_session_alone(spark):
+    before, session = spark.conf.getAll, state_session(spark, state_partitions=3)
+    assert spark.conf.getAll == before
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_late_failure_bridges_two_episodes(spark, tmp_path):
     site = Site(spark, tmp_path)
     for times, sizes in ((["09:00", "10:00", "10:30:01"], [1, 1, 1]), (["09:30"], [1, 3])):

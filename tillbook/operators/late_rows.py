@@ -32,13 +32,30 @@ def with_tail_flag(
 
 
 def tails_with_lead_in(history: DataFrame, starts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The card and `order` columns of each tail's rows, and of the one row just before it."""
+    """The card and `order` columns of each tail's rows, and of the one row just before it.
+
+    History is scanned once: all rows before a card's tail fall into one group, which keeps its
+    last.
+    """
     flagged = with_tail_flag(history.select("card_id", *order), starts, "inner")
-    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in order)
-    lead_ins = (
-        flagged.where("NOT in_tail")
-        .groupBy("card_id")
-        .agg(F.expr(f"max(struct({nulls_last})) AS _last"))
+    place = _place(order)
+    # The partition keeps the copies of one row in groups of bounded size.
+    own_group = F.expr(f"IF(in_tail, struct({place}, _partition), NULL)")
+    return (
+        flagged.withColumn("_partition", F.spark_partition_id())
+        .groupBy("card_id", own_group)
+        .agg(F.expr(f"max({place}) AS _last"), F.expr("greatest(count_if(in_tail), 1) AS _copies"))
+        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
         .select("card_id", *(f"_last.{name}" for name in order))
     )
-    return flagged.where("in_tail").drop("in_tail").unionByName(lead_ins)
+
+
+def last_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The card and `order` columns of each card's last row."""
+    lasts = rows.groupBy("card_id").agg(F.expr(f"max({_place(order)}) AS _last"))
+    return lasts.select("card_id", *(f"_last.{name}" for name in order))
+
+
+def _place(order: Sequence[str]) -> str:
+    """A struct that sorts as the rows do, nulls last."""
+    return f"struct({', '.join(f'{name} IS NULL, {name}' for name in order)})"

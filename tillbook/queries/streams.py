@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.settle import issued_after
 from tillbook.plans.counters import last_issued
 from tillbook.schemas import SETTLEMENTS
+from tillbook.session import state_session
 from tillbook.sources.books import STREAMED_LEDGER, Books
 from tillbook.streaming import alerts, balances, faults, ingest, settlement, takings
 from tillbook.streaming.feed import feed_stream
@@ -58,11 +59,15 @@ def stream_arithmetic_alerts(
 
 
 def stream_card_balances(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Every card's latest known balance."""
-    books = _catch_up(spark, data_dir, balances.stream_card_balances, files_per_batch)
-    return books.read(balances.CARD_BALANCES)
+    session = state_session(spark, state_partitions)
+    books = _catch_up(session, data_dir, balances.stream_card_balances, files_per_batch)
+    return Books.open(spark, books.root).read(balances.CARD_BALANCES)
 
 
 def stream_terminal_errors(

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.tillbook.sliceRows"
 _DEFAULT_SLICE_ROWS = 5_000
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,21 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def state_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of the session for stateful streams, with RocksDB unless a store has been chosen.
+
+    A checkpoint keeps its first number of partitions for life, so size `state_partitions` for the
+    state to come. It defaults to the session's shuffle partitions.
+    """
+    session = spark.newSession()
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} | spark.conf.getAll
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows from which one key is worth spreading over several tasks."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))

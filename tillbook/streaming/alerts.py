@@ -9,6 +9,7 @@ from tillbook.operators.ordered import with_previous
 from tillbook.schemas import BIGINT, MERCHANTS, MONEY, TERMINALS, TEXT, TIME, Table, fields
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
+from tillbook.sources.tables import scan_table
 from tillbook.streaming.feed import start_stream
 
 ARITHMETIC_ALERTS = Table(
@@ -33,6 +34,7 @@ CARD_MOVEMENTS = Table(
         card_new_value=MONEY,
     ),
 )
+LAST_MOVEMENTS = Table("last_movements", CARD_MOVEMENTS.schema, key=("card_id",))
 BALANCE_ALERTS = Table(
     "balance_alerts",
     fields(CARD_MOVEMENTS.schema, previous_value=MONEY),
@@ -56,6 +58,7 @@ def stream_balance_breaks(
     """Keep an alert for each row that does not follow on from its card's previous one.
 
     A late row takes its place in time, and withdraws or corrects the alert of the row after it.
+    Each card's last row is kept apart, so a batch without late rows reads no history.
     """
     movements = feed.select(*CARD_MOVEMENTS.columns).dropna(
         subset=["card_id", "transaction_date", "transaction_nr"]
@@ -74,16 +77,27 @@ def _revise_alerts(change: Change, movements: DataFrame) -> None:
     arrivals = change.append(CARD_MOVEMENTS, movements)
     if not has_history:
         change.upsert(BALANCE_ALERTS, _breaks(arrivals))
+        change.upsert(LAST_MOVEMENTS, late_rows.last_rows(arrivals, _ORDER))
         return
+    if not books.has(LAST_MOVEMENTS):
+        change.upsert(LAST_MOVEMENTS, late_rows.last_rows(history, _ORDER))
 
     starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
-    tails = late_rows.tails_with_lead_in(history, starts, _ORDER).unionByName(arrivals)
-    current = _breaks(materialise(tails, "tails"))
-    of_these_cards = books.read_matching(BALANCE_ALERTS, starts.select("card_id"))
-    standing = late_rows.with_tail_flag(of_these_cards, starts).where("in_tail")
+    lasts = books.read_matching(LAST_MOVEMENTS, starts.select("card_id")).join(starts, "card_id")
+    lasts = materialise(lasts, "last-movements")
+    is_late = F.col("tail_start") <= F.col("transaction_date")
+    late_starts = lasts.where(is_late).select(*starts.columns)
+    tails = arrivals.unionByName(lasts.where(~is_late).drop("tail_start"))
+    standing = scan_table(books.spark, BALANCE_ALERTS)
+    if not late_starts.isEmpty():
+        tails = tails.unionByName(late_rows.tails_with_lead_in(history, late_starts, _ORDER))
+        of_late_cards = books.read_matching(BALANCE_ALERTS, late_starts.select("card_id"))
+        standing = late_rows.with_tail_flag(of_late_cards, late_starts).where("in_tail")
+    tails = materialise(tails, "tails")
+    change.upsert(LAST_MOVEMENTS, late_rows.last_rows(tails, _ORDER))
     revisions = (
         standing.withColumnRenamed("previous_value", "alerted_value")
-        .unionByName(current, allowMissingColumns=True)
+        .unionByName(_breaks(tails), allowMissingColumns=True)
         .groupBy(*BALANCE_ALERTS.key)
         .agg(*(F.max(name).alias(name) for name in ("previous_value", "alerted_value")))
         .where("NOT previous_value <=> alerted_value")

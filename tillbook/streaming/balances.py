@@ -1,9 +1,6 @@
 """Every card's latest known balance, from downloads that arrive out of order."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cards import latest_balances
@@ -17,8 +14,6 @@ CARD_BALANCES = Table(
     key=("card_id",),
 )
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_card_balances(
     books: Books, feed: DataFrame, interval: str | None = None
@@ -26,33 +21,11 @@ def stream_card_balances(
     """Upsert the balance of each card that a batch mentions.
 
     One reading per card is all the state there is, so this is a plain streaming aggregation.
+    Open the books in a `state_session` to keep that state off the heap.
     """
-    with _state_defaults(books.spark):
-        return start_stream(
-            books, "card_balances", latest_balances(feed), _upsert_balances, interval, "update"
-        )
+    readings = latest_balances(feed)
+    return start_stream(books, "card_balances", readings, _upsert_balances, interval, "update")
 
 
 def _upsert_balances(change: Change, balances: DataFrame) -> None:
     change.upsert(CARD_BALANCES, balances)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Default the streams started in the block to one RocksDB state store per core.
-
-    State partitions are never merged at run time, so Spark's default of 200 would open and
-    commit that many stores for every batch, and its default store keeps every card on the heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

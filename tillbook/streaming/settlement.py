@@ -10,50 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.dates import day_of, is_month_end
+from tillbook.functions.dates import day_of, is_month_end, midnight, moment
 from tillbook.operators.carry import PayDay
 from tillbook.operators.settle import NO_MINIMUM, daily_minimum
-from tillbook.plans.settlement import pay_due_merchants, pay_over_days
-from tillbook.schemas import PARAMETERS
+from tillbook.plans.settlement import pay_over_days
+from tillbook.schemas import BIGINT, FEED, PARAMETERS, TEXT, Table, fields
 from tillbook.sources.books import STREAMED_LEDGER, Books, Change
 from tillbook.streaming.feed import start_stream
 from tillbook.streaming.ingest import merge_into_ledger
 
+SETTLED_FILES = Table("settled_files", fields(file=TEXT, modified=BIGINT), key=("file",))
+
 _LAST_CLOSED_DAY = "stream:settlement:last_closed_day"
+_COUNTS = "download_date IS NOT NULL AND transaction_nr IS NOT NULL"
+_FILE = "_metadata.file_path"
+_MODIFIED = "_metadata.file_modification_time"
 
 
 def stream_settlement(books: Books, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Load each new number once, and pay a download day as soon as a later one shows.
+    """Load each new number once, and pay each download day when it closes.
 
-    Batches should come in download order. A row that arrives after its download day has closed
-    is paid with the next day that closes. The latest day stays open until `close_open_day`.
+    A day closes once a later one shows and no waiting file holds rows of it or of an earlier day,
+    so neither the order of the waiting files nor the size of a batch decides who is paid when. A
+    row delivered after its day has closed is paid with the next day that closes. The latest day
+    stays open until `close_open_day`.
     """
-    counted = feed.where("download_date IS NOT NULL AND transaction_nr IS NOT NULL")
-    return start_stream(books, "settlement", counted, _settle_closed_days, interval)
+    traced = feed.selectExpr("*", f"{_FILE} AS file", f"unix_micros({_MODIFIED}) AS modified")
+    return start_stream(books, "settlement", traced.where(_COUNTS), _settle_closed_days, interval)
 
 
 def close_open_day(books: Books) -> None:
-    """Pay the download day that the stopped stream left open, if there is one."""
+    """Pay whichever download days the stopped stream left open, one after the other."""
     if open_days := _open_days(books):
         with books.change() as change:
-            pay_due_merchants(change, *open_days[-1])
-            change.mark(_LAST_CLOSED_DAY, open_days[-1].day.isoformat())
+            _close_days(change, open_days)
 
 
 def _settle_closed_days(change: Change, batch: DataFrame) -> None:
-    merge_into_ledger(change, batch, ["download_date", "terminal_id", "transaction_amount"])
+    precedence = ["download_date", "terminal_id", "transaction_amount"]
+    merge_into_ledger(change, batch.select(*FEED.columns), precedence)
+    files = batch.select(*SETTLED_FILES.columns).distinct()
+    change.upsert(SETTLED_FILES, files)
     open_days = _open_days(change.draft)
-    if len(open_days) < 2:
-        return
-    *closing, latest = open_days
-    waiting = change.draft.read(STREAMED_LEDGER)
-    stays_open = day_of("download_date").eqNullSafe(F.lit(latest.day))
+    if len(open_days) > 1:
+        first_open = _first_waiting_day(change.draft, files, before=open_days[-1].day)
+        if closing := [pay_day for pay_day in open_days if pay_day.day < first_open]:
+            _close_days(change, closing)
+
+
+def _first_waiting_day(books: Books, batch_files: DataFrame, before: date) -> date:
+    """The first download day in the files that the stream has yet to read, or else `before`.
+
+    Spark takes the oldest files first, so those older than the batch's are not even opened.
+    """
+    read_up_to = F.timestamp_micros(F.lit(batch_files.agg(F.max("modified")).head()[0] or 0))
+    first_days = (
+        books.read(FEED, verbatim=True)
+        .where((F.col(_MODIFIED) >= read_up_to) & F.expr(_COUNTS))
+        .where(F.col("download_date") < moment(midnight(before)))
+        .groupBy(F.col(_FILE).alias("file"))
+        .agg(F.min(day_of("download_date")).alias("day"))
+    )
+    waiting = first_days.join(books.read(SETTLED_FILES), "file", "left_anti")
+    return waiting.agg(F.min("day")).head()[0] or before
+
+
+def _close_days(change: Change, closing: list[PayDay]) -> None:
+    streamed = change.draft.read(STREAMED_LEDGER)
     payable_from = F.greatest(day_of("download_date"), F.lit(closing[0].day))
-    arrivals = waiting.where(~stays_open).withColumn("payable_from", payable_from)
+    stays_open = payable_from > closing[-1].day
+    arrivals = streamed.where(~stays_open).withColumn("payable_from", payable_from)
 
     change.clear(STREAMED_LEDGER)
     pay_over_days(change, arrivals, closing)
-    change.upsert(STREAMED_LEDGER, waiting.where(stays_open))
+    change.upsert(STREAMED_LEDGER, streamed.where(stays_open))
     change.mark(_LAST_CLOSED_DAY, closing[-1].day.isoformat())
 
 
