@@ -10,8 +10,8 @@ from tests.support import bag, session_settings, values, write_tables
 from tillbook import CORRECTED, Books, Payer, Settings
 from tillbook.errors import MasterDataError
 from tillbook.plans import banking
+from tillbook.queries import documents as queries
 from tillbook.sources.documents import write_documents
-from tillbook.sources.files import FileSystem
 
 DAY, NEXT_DAY = date(2018, 5, 29), date(2018, 5, 30)
 PAYOUT = (DAY, 1, "Old name", "052920180000001", "12.50")
@@ -117,9 +117,7 @@ def test_a_corrected_total_that_does_not_fit_fails_and_keeps_the_earlier_file(bo
     assert written(out) == earlier
 
 
-@pytest.mark.parametrize("natively", [True, False])
-def test_documents_written_by_many_tasks_are_joined_in_order(spark, out, monkeypatch, natively):
-    monkeypatch.setattr(FileSystem, "can_join_natively", lambda *_: natively)
+def test_lines_from_many_partitions_are_written_in_order(spark, out):
     lines = spark.range(0, 30_000, 1, 5).selectExpr(
         "IF(id % 3 = 0, 'a.txt', 'b.txt') AS file_name", "-id AS line_no", "'é' || id AS line"
     )
@@ -165,3 +163,11 @@ def test_verification_notices_shifted_altered_and_misnamed_files(books_with, out
         (DAY, 1, 1, False),
     ]
     assert values(books.read(banking.UNREADABLE_LINES), "file_name") == ["DEMO_DS_02052018.dat"]
+
+
+def test_the_summary_query_takes_settings(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", settlements=[PAYOUT], **may_2018.MASTER_DATA)
+    settings = Settings(CORRECTED, file_prefix="ACME", report_title="OWN TITLE")
+    queries.daily_banking_summary(spark, data_dir, DAY, out_dir=str(out), settings=settings)
+    assert "OWN TITLE" in written(out)["ACME_DSREP_29052018.rpt"][0]
+    assert written(out)["ACME_DS_29052018.dat"][1].startswith("1123-456")

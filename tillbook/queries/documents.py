@@ -41,10 +41,11 @@ def daily_banking_summary(
     day: date | None = REPORT_DAY,
     run_day: date = LOAD_DAY,
     out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write one day's report and bank file, and return the body of the report."""
-    books = Books.open(spark, data_dir)
-    documents = banking.daily_banking_summary(books, _folder(spark, out_dir), run_day, day)
+    books, folder = Books.open(spark, data_dir).fork(), _folder(spark, out_dir)
+    documents = banking.daily_banking_summary(books, folder, run_day, day, settings)
     return documents.report_body().select("line_no", "line")
 
 

@@ -13,15 +13,15 @@ _FOLDER_PREFIX = "file_name="
 def write_documents(lines: DataFrame, out_dir: str) -> list[str]:
     """Write `line` in `line_no` order to one file per `file_name`, and return the paths.
 
-    Executors sort and write consecutive ranges of lines, so a long document is the work of many
-    tasks. Its parts are then joined and take the place of an earlier file in one step. A line
-    break inside a line becomes a space, since it would otherwise start a forged record.
+    Each document is sorted and written by one task, and all of them side by side. The driver only
+    renames a finished file, which takes the place of an earlier one in one step. A line break
+    inside a line becomes a space, since it would otherwise start a forged record.
     """
     files = FileSystem(lines.sparkSession, out_dir)
     staging = f"{out_dir}/_staging-{uuid4().hex}"
     try:
         (
-            lines.repartitionByRange("file_name", "line_no")
+            lines.repartition("file_name")
             .sortWithinPartitions("file_name", "line_no")
             .select("file_name", F.translate("line", "\r\n", "  ").alias("line"))
             .write.option("maxRecordsPerFile", 0)
@@ -34,8 +34,11 @@ def write_documents(lines: DataFrame, out_dir: str) -> list[str]:
             if folder.startswith(_FOLDER_PREFIX)
         ]
         for name in names:
-            document = _join_parts(files, f"{staging}/{_FOLDER_PREFIX}{name}")
-            files.move_over(document, f"{out_dir}/{name}")
+            folder = f"{staging}/{_FOLDER_PREFIX}{name}"
+            [part] = (entry for entry in files.names(folder) if entry.startswith("part-"))
+            # Under a name of its own, the file leaves its hidden checksum file behind.
+            files.move_over(f"{folder}/{part}", f"{folder}/document")
+            files.move_over(f"{folder}/document", f"{out_dir}/{name}")
         return [f"{out_dir}/{name}" for name in names]
     finally:
         files.remove_own_folder(staging)
@@ -45,10 +48,3 @@ def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Every `line` of the files in `folder` that match a glob, with its `file_name`."""
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
     return text.select("_metadata.file_name", F.col("value").alias("line"))
-
-
-def _join_parts(files: FileSystem, folder: str) -> str:
-    parts = [name for name in files.names(folder) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    files.concatenate([f"{folder}/{part}" for part in parts], f"{folder}/joined")
-    return f"{folder}/joined"

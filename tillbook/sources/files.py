@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _RENAME_CLASS = "org.apache.hadoop.fs.Options$Rename"
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 class FileSystem:
@@ -64,42 +63,10 @@ class FileSystem:
         context = contexts.getFileContext(self._system.getUri(), self._conf)
         context.rename(self._path(source), self._path(target), overwrite)
 
-    def concatenate(self, parts: list[str], target: str) -> None:
-        """Join `parts` into the new file `target` in their folder. The parts may be used up.
-
-        HDFS relinks their blocks without moving data. Where a file system cannot do that, the
-        bytes are streamed through a fixed buffer.
-        """
-        paths = [self._path(part) for part in parts]
-        joined = self._path(target)
-        if len(paths) == 1:
-            self.move_over(parts[0], target)
-        elif self.can_join_natively(target):
-            self._system.create(joined, False).close()
-            self._system.concat(joined, self._array(_PATH_CLASS, paths))
-        else:
-            self._copy_into(paths, joined)
-
-    def can_join_natively(self, path: str) -> bool:
-        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
-
     def remove_own_folder(self, folder: str) -> None:
         """Remove a uniquely named working folder that the caller created in this run."""
         self._system.delete(self._path(folder), True)
 
-    def _copy_into(self, parts: list[JavaObject], target: JavaObject) -> None:
-        copy = self._class("org.apache.hadoop.io.IOUtils").copyBytes
-        output = self._system.create(target, False)
-        try:
-            for part in parts:
-                stream = self._system.open(part)
-                try:
-                    copy(stream, output, _COPY_BUFFER_BYTES)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
-
     def _class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, name)
 
