@@ -9,11 +9,16 @@ import pytest
 from tests import may_2018
 from tests.support import bag, frame, values, write_tables
 from tillbook import CLASSIC, CORRECTED, Books
-from tillbook.operators.chains import cloned_card_chains
+from tillbook.operators.chains import balance_steps, cloned_card_chains, junctions
 from tillbook.operators.rings import fraud_rings
 from tillbook.plans.fraud import fraud_report, load_and_update_findings, stored_findings
+from tillbook.plans.loading import load_feed
+from tillbook.plans.replay import replay_settlement
+from tillbook.plans.settlement import daily_settlement
 from tillbook.queries import fraud as queries
 from tillbook.schemas import ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS, LEDGER
+from tillbook.streaming.feed import feed_stream
+from tillbook.streaming.ingest import stream_ingest
 
 
 @pytest.mark.parametrize(
@@ -33,12 +38,34 @@ def test_findings_worked_by_hand_are_stored_once(spark, tmp_path, rules, account
 @pytest.mark.parametrize("rules", [CLASSIC, CORRECTED])
 def test_updated_findings_equal_a_full_report(spark, as_if_huge, messy_dir, rules):
     books = Books.open(spark, messy_dir).fork()
+    fraud_report(books, rules)
     assert not load_and_update_findings(books, rules).where("count_after = 0").isEmpty()
     updated = bag(stored_findings(books))
     fraud_report(books, rules)
     assert updated == bag(stored_findings(books))
 
 
+@pytest.mark.parametrize(
+    ("other_job", "is_noted"),
+    [
+        (load_feed, True),
+        (lambda books: daily_settlement(books, datetime(2018, 5, 30, 18)), True),
+        (lambda books: replay_settlement(books, datetime(2018, 5, 30), 1), False),
+        (lambda books: stream_ingest(books, feed_stream(books)).awaitTermination(), False),
+        (lambda books: fraud_report(books, CORRECTED), True),
+    ],
+    ids=["load", "daily job", "replay", "stream", "other rules"],
+)
+def test_an_update_covers_whatever_ran_since_the_report(spark, tmp_path, other_job, is_noted):
+    tables = {"ledger": may_2018.DOWNLOADED_29TH, "feed": may_2018.TRANSACTIONS}
+    books = Books.open(spark, write_tables(tmp_path, **tables, **may_2018.MASTER_DATA)).fork()
+    fraud_report(books)
+    other_job(books)
+    assert ("unchecked_loads" in books.notes(LEDGER)) == is_noted
+    load_and_update_findings(books)
+    assert values(stored_findings(books), "transaction_nr") == [4, 5, 6, 6]
+
+
 def brute_force_rings(ledger):
     rings = []
     for row in ledger.collect():
@@ -105,8 +132,7 @@ def test_rings_span_long_paths_and_keep_cards_apart_from_terminals(spark):
     assert {ring[1:] for ring in result} == {("c000", 150, 150), ("x", 1, 1), ("y", 1, 1)}
 
 
-@pytest.mark.parametrize("junctions_per_leg", [1_000_000, 1_500])
-def test_chains_that_often_meet_at_one_balance(spark, as_if_huge, junctions_per_leg):
+def test_chains_that_often_meet_at_one_balance(spark, as_if_huge):
     random, rows, balance = Random(0), [], {}
     for number in range(25_000):
         card = random.choice(["hot", "hot", "warm", f"card {random.randrange(400)}"])
@@ -115,4 +141,15 @@ def test_chains_that_often_meet_at_one_balance(spark, as_if_huge, junctions_per_
         time = datetime(2024, 1, 1) + timedelta(seconds=number // 3)
         rows.append((number, None, None, card, time, opening, None, balance[card]))
     ledger = frame(spark, LEDGER, rows + rows[:500])
-    assert bag(cloned_card_chains(ledger, junctions_per_leg)) == brute_force_chains(ledger)
+    assert bag(cloned_card_chains(ledger)) == brute_force_chains(ledger)
+
+
+def test_the_breaks_of_a_hot_card_are_spread_over_tasks_and_never_walked(spark, as_if_huge):
+    # Two copies of one card take turns, each spending from a balance of its own.
+    openings = (10_000 * (1 + turn % 2) - turn // 2 for turn in range(2_000))
+    rows = [(n, None, None, "hot", "2024-01-01", old, 1, old - 1) for n, old in enumerate(openings)]
+    ledger = frame(spark, LEDGER, rows)
+    choices = junctions(balance_steps(ledger))
+    per_task = bag(choices.selectExpr("spark_partition_id() AS task", "opening = left_at AS walk"))
+    assert max(per_task.values()) < 500 and not any(is_walked for _, is_walked in per_task)
+    assert bag(cloned_card_chains(ledger)) == {("hot", 2_000, 2, 1_998): 1}

@@ -4,10 +4,11 @@ A card's rows are dealt in time order onto chains: a row joins the oldest chain
 opening balance, or else starts a new one. A top-up starts a chain and the old one is never seen
 again. Two copies of a card in use at once make the history *switch* between chains.
 
-Which chain a row joins depends on earlier choices, so the choices of one card are made in order.
-Most rows leave no choice, though. Those are settled by sliced windows and joins, and only the
-remaining *junctions* are walked. A card with too many even of those is walked in a relay: each
-leg is a task of bounded size, which gets from a table just the chains that it could pick up.
+At a *break*, a row that does not follow on, the chain in use comes to rest and one resting at the
+opening balance is taken up. A running count per card and balance tells whether there is one, and
+so decides every new chain and every switch at a break, in sliced windows. Only when a row follows
+on although another chain rests at its balance does it matter which is older. That depends on all
+earlier choices, so the breaks of just those cards are walked in order.
 """
 
 from collections import defaultdict
@@ -22,19 +23,38 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import with_previous, with_row_numbers
+from tillbook.operators.ordered import with_previous, with_stock
 from tillbook.sources.scratch import materialise
 
 _ORDER = ["transaction_date", "transaction_nr", "opening", "closing"]
 
-# The kinds of entry that a walk reads. It writes the first two: the chains left at some balance,
-# and the chain in use with the card's tallies so far.
-_RESTING, _IN_USE, _JUNCTION = range(3)
-_STATE = ["card_id", "kind", "left_at", "chain", "chains", "switches"]
 
-
-def cloned_card_chains(ledger: DataFrame, junctions_per_leg: int = 1_000_000) -> DataFrame:
+def cloned_card_chains(ledger: DataFrame) -> DataFrame:
     """The cards that switch between chains, with their numbers of rows, chains and switches."""
+    steps = materialise(balance_steps(ledger), "card-steps")
+    choices = materialise(junctions(steps), "junctions")
+    contested = choices.where("opening = left_at").select("card_id").distinct()
+    contested = materialise(contested, "contested-cards")
+    walked = _switches_to_older_chains(lookup(choices, contested, "card_id", "left_semi"))
+    tallies = (
+        steps.selectExpr("card_id", "1L AS row_count", "0L AS chains", "0L AS switches")
+        .union(
+            choices.where("opening != left_at").selectExpr(
+                "card_id", "0L", "IF(finds_chain, 0L, 1L)", "IF(finds_chain, 1L, 0L)"
+            )
+        )
+        .union(walked.selectExpr("card_id", "0L", "0L", "switches"))
+    )
+    return (
+        tallies.groupBy("card_id")
+        .agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+        .withColumn("chains", F.col("chains") + 1)
+        .where("switches > 0")
+    )
+
+
+def balance_steps(ledger: DataFrame) -> DataFrame:
+    """Each distinct complete row in cents, with the balance at which the card was `left_at`."""
     rows = ledger.select(
         "card_id",
         "transaction_date",
@@ -42,113 +62,66 @@ def cloned_card_chains(ledger: DataFrame, junctions_per_leg: int = 1_000_000) ->
         cents(F.col("card_old_value")).alias("opening"),
         cents(F.col("card_new_value")).alias("closing"),
     ).dropna()
-    steps = with_previous(rows, ["card_id"], _ORDER, distinct=True).selectExpr(
+    return with_previous(rows, ["card_id"], _ORDER, distinct=True).selectExpr(
         "card_id",
         *_ORDER,
         "previous_closing AS left_at",
         "previous_opening = previous_closing AS follows_free_row",
     )
-    steps = materialise(steps, "card-steps")
-    junctions = materialise(_junctions(steps), "junctions")
-
-    lengths = junctions.groupBy("card_id").agg(F.count("*").alias("length"))
-    longest = lengths.agg(F.max("length")).head()[0] or 0
-    if longest <= junctions_per_leg:
-        tallies = _walk(junctions)
-    else:
-        long_cards = lengths.where(F.col("length") > junctions_per_leg).select("card_id")
-        long_cards = materialise(long_cards, "long-cards")
-        short = lookup(junctions, long_cards, "card_id", "left_anti")
-        long = materialise(lookup(junctions, long_cards, "card_id", "left_semi"), "junctions")
-        tallies = _walk(short).unionByName(_relay(long, longest, junctions_per_leg))
-
-    sizes = steps.groupBy("card_id").agg(F.count("*").alias("row_count"))
-    return sizes.join(tallies.where("switches > 0"), "card_id").select(
-        "card_id", "row_count", "chains", "switches"
-    )
 
 
-def _junctions(steps: DataFrame) -> DataFrame:
-    """The rows at which a history can move to another chain.
+def junctions(steps: DataFrame) -> DataFrame:
+    """The breaks, and the other steps that find a chain resting at their opening balance.
 
-    A row that does not follow on always does. One that follows on can only if some chain was
-    left at its opening balance, and not even then if the row before left the balance unchanged:
-    that row already took the oldest chain there.
+    A step after one that left the balance unchanged has no choice: that one already took the
+    oldest chain there.
     """
     breaks = steps.where("opening != left_at")
     resting_places = breaks.select("card_id", "left_at").distinct()
     following = steps.where("opening = left_at AND NOT follows_free_row")
-    contested = lookup(following, resting_places, ["card_id", "left_at"], "left_semi")
-    return breaks.unionByName(contested).drop("follows_free_row")
+    passing = lookup(following, resting_places, ["card_id", "left_at"], "left_semi")
+    step = ["card_id", *_ORDER, "left_at"]
+    events = breaks.selectExpr(*step, "stack(2, left_at, 1, opening, -1) AS (balance, change)")
+    events = materialise(events.union(passing.selectExpr(*step, "opening", "0")), "balance-events")
+    return (
+        with_stock(events, ["card_id", "balance"], _ORDER, "change")
+        .where("change < 0 OR (change = 0 AND stock > 0)")
+        .selectExpr(*step, "stock > 0 AS finds_chain")
+    )
 
 
-def _relay(junctions: DataFrame, longest: int, per_leg: int) -> DataFrame:
-    """Walk long histories `per_leg` junctions at a time, and return their final tallies."""
-    numbered = materialise(with_row_numbers(junctions, _ORDER, "step", ["card_id"]), "junctions")
-    legs = (
-        numbered.where(F.col("step").between(done + 1, done + per_leg)).drop("step")
-        for done in range(0, longest, per_leg)
-    )
-    state = materialise(_walk(next(legs), hands_over=True), "chains")
-    for leg in legs:
-        # A leg that opens n times at a balance can reach only the n oldest chains resting there.
-        demand = leg.groupBy("card_id", F.col("opening").alias("left_at")).count()
-        ranked = with_row_numbers(state, ["chain"], "age", ["card_id", "kind", "left_at"])
-        offered = lookup(ranked, demand, ["card_id", "left_at"], sample_from=state)
-        is_needed = F.expr(f"(kind = {_IN_USE} OR age <= count) IS TRUE")
-        walked = _walk(leg, offered.where(is_needed).select(*_STATE), hands_over=True)
-        state = materialise(walked.union(offered.where(~is_needed).select(*_STATE)), "chains")
-    return state.where(F.col("kind") == _IN_USE)
-
-
-def _walk(
-    junctions: DataFrame, state: DataFrame | None = None, hands_over: bool = False
-) -> DataFrame:
-    """Each card's state after its junctions, with the resting chains only if it `hands_over`.
+def _switches_to_older_chains(choices: DataFrame) -> DataFrame:
+    """For each card, how often a row that follows on goes to an older chain at its balance.
 
     The functions that run in tasks are nested, so that executors need not have this package.
     """
 
-    def walk_card(card: str, entries: Iterable[tuple]) -> Iterator[tuple]:
+    def walk_card(steps: Iterable[tuple]) -> int:
         # Chains are numbered as they start, so each heap yields its oldest chain first.
         resting, current, chains, switches = defaultdict(list), 1, 1, 0
-        for _, kind, left_at, chain, chains_before, switches_before, opening in entries:
-            if kind == _RESTING:
-                heappush(resting[left_at], chain)
-            elif kind == _IN_USE:
-                current, chains, switches = chain, chains_before, switches_before
+        for _, left_at, opening in steps:
+            heappush(resting[left_at], current)
+            if resting.get(opening):
+                joined = heappop(resting[opening])
+                switches += opening == left_at and joined != current
+                current = joined
             else:
-                heappush(resting[left_at], current)
-                if resting.get(opening):
-                    joined = heappop(resting[opening])
-                    current, switches = joined, switches + (joined != current)
-                else:
-                    current = chains = chains + 1
-        yield card, _IN_USE, 0, current, chains, switches
-        if hands_over:
-            for balance, heap in resting.items():
-                yield from ((card, _RESTING, balance, chain, 0, 0) for chain in heap)
+                current = chains = chains + 1
+        return switches
 
     def walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (
-            entry
+        steps = (
+            step
             for batch in batches
-            for entry in zip(*(part.to_numpy(False).tolist() for part in batch.columns))
+            for step in zip(*(part.to_numpy(False).tolist() for part in batch.columns))
         )
-        states = (row for group in groupby(entries, itemgetter(0)) for row in walk_card(*group))
-        for rows in batched(states, 10_000):
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=_STATE)
+        tallies = ((card, walk_card(own)) for card, own in groupby(steps, itemgetter(0)))
+        for rows in batched(tallies, 10_000):
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["card_id", "switches"])
 
-    entries = junctions.withColumns(
-        {"kind": F.lit(_JUNCTION), "chain": F.lit(0), "chains": F.lit(0), "switches": F.lit(0)}
-    )
-    if state is not None:
-        handed_over = state.withColumn("opening", F.lit(0))
-        entries = entries.unionByName(handed_over, allowMissingColumns=True)
-    schema = ", ".join(["card_id string", *(f"{name} bigint" for name in _STATE[1:])])
     return (
-        entries.repartition("card_id")
-        .sortWithinPartitions(F.xxhash64("card_id"), "card_id", "kind", *_ORDER)
-        .select(*_STATE, "opening")
-        .mapInArrow(walk_partition, schema)
+        choices.repartition("card_id")
+        .sortWithinPartitions(F.xxhash64("card_id"), "card_id", *_ORDER)
+        .select("card_id", "left_at", "opening")
+        .mapInArrow(walk_partition, "card_id string, switches bigint")
     )

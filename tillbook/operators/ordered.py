@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from tillbook.schemas import INT, fields
 from tillbook.session import shuffle_partitions, slice_rows
+from tillbook.sources.scratch import materialise
 
 # Together these bound the sample to about a million rows, and whatever is broadcast or put in one
 # window to one row per slice, for any size of input.
@@ -34,10 +35,17 @@ _COPIES_AT_ONCE = 65_536
 
 
 class Running(NamedTuple):
-    """A running sum of the SQL expression `weight`, never null, that restarts with each `per`."""
+    """A running `fold` of the SQL expression `weight`, never null, that restarts with each `per`.
+
+    The fold is 'sum' or 'min', and either starts from 0.
+    """
 
     weight: str = "1"
     per: Sequence[str] = ()
+    fold: str = "sum"
+
+    def combined(self, first: str, second: str) -> str:
+        return f"{first} + {second}" if self.fold == "sum" else f"least({first}, {second})"
 
 
 @dataclass(frozen=True)
@@ -108,18 +116,22 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], **totals: Running
         raise ValueError("a running total can only restart with the leading sort columns")
     sliced = _slice(rows, columns)
 
+    def within_slice(total: Running) -> str:
+        window = (
+            f"PARTITION BY {', '.join(['_slice', *total.per])}"
+            f" ORDER BY {_nulls_last(columns)} ROWS UNBOUNDED PRECEDING"
+        )
+        return total.combined(f"{total.fold}({total.weight}) OVER ({window})", "0")
+
     running = sliced.shuffled().selectExpr(
-        "*",
-        *(
-            f"sum({weight}) OVER (PARTITION BY {', '.join(['_slice', *per])}"
-            f" ORDER BY {_nulls_last(columns)} ROWS UNBOUNDED PRECEDING) AS {name}"
-            for name, (weight, per) in totals.items()
-        ),
+        "*", *(f"{within_slice(total)} AS {name}" for name, total in totals.items())
     )
     if sliced.cuts is not None:
         with_carry = {
-            name: F.expr(f"{name} + IF({_same_key('_cut', per)}, _carried_{name}, 0)")
-            for name, (_, per) in totals.items()
+            name: F.expr(
+                total.combined(name, f"IF({_same_key('_cut', total.per)}, _carried_{name}, 0)")
+            )
+            for name, total in totals.items()
         }
         running = (
             running.join(F.broadcast(_carried_totals(sliced, totals)), "_slice", "left")
@@ -136,6 +148,17 @@ def with_row_numbers(
     return with_running_totals(rows, [*per, *order], **{name: Running(per=per)})
 
 
+def with_stock(rows: DataFrame, per: Sequence[str], order: Sequence[str], change: str) -> DataFrame:
+    """Add `stock`: what the earlier rows' `change` has left, if it can never fall below 0.
+
+    That is their plain sum less the lowest that this sum has been. No rows may tie in `order`.
+    """
+    summed = with_running_totals(rows, [*per, *order], _sum=Running(change, per))
+    before = materialise(summed.withColumn("_sum", F.expr(f"_sum - ({change})")), "running-sums")
+    floored = with_running_totals(before, [*per, *order], _lowest=Running("_sum", per, "min"))
+    return floored.selectExpr(*rows.columns, "_sum - _lowest AS stock")
+
+
 def _carried_totals(sliced: _Sliced, totals: dict[str, Running]) -> DataFrame:
     """For each slice, the totals that the key of the cut before it has reached.
 
@@ -146,19 +169,19 @@ def _carried_totals(sliced: _Sliced, totals: dict[str, Running]) -> DataFrame:
         .groupBy("_slice")
         .agg(
             *(
-                F.expr(f"sum(IF({_same_key('_cut', per)}, {weight}, 0)) AS {name}")
-                for name, (weight, per) in totals.items()
+                F.expr(f"{fold}(IF({_same_key('_cut', per)}, {weight}, 0)) AS {name}")
+                for name, (weight, per, fold) in totals.items()
             )
         )
         .withColumn("_cut", sliced.cut_after())
     )
 
-    def so_far(name: str, per: Sequence[str]) -> Column:
-        same_key = Window.partitionBy(*(f"_cut.{key}" for key in per)).orderBy("_slice")
-        return F.sum(name).over(same_key).alias(f"_carried_{name}")
+    def so_far(name: str, total: Running) -> Column:
+        same_key = Window.partitionBy(*(f"_cut.{key}" for key in total.per)).orderBy("_slice")
+        return F.expr(f"{total.fold}({name})").over(same_key).alias(f"_carried_{name}")
 
     next_slice = (F.col("_slice") + 1).alias("_slice")
-    return tails.select(next_slice, *(so_far(name, per) for name, (_, per) in totals.items()))
+    return tails.select(next_slice, *(so_far(name, total) for name, total in totals.items()))
 
 
 def _slice(rows: DataFrame, columns: list[str]) -> _Sliced:
@@ -206,11 +229,12 @@ def _search(keyed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
     This binary search has one projection per step, so that it stays in generated code. Never
     filter on its result: pushing the filter down would inline each step into the next.
     """
-    rows = keyed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
+    rows = keyed.withColumn("_slice", F.lit(0))
     for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        is_beyond = f"get(_cuts, _slice | {step - 1}) < _key"
-        rows = rows.withColumn("_slice", F.expr(f"_slice | IF({is_beyond}, {step}, 0)"))
-    return rows.drop("_cuts", "_key")
+        is_beyond = F.get(cuts, F.expr(f"_slice | {step - 1}")) < F.col("_key")
+        onward = F.col("_slice").bitwiseOR(F.when(is_beyond, step).otherwise(0))
+        rows = rows.withColumn("_slice", onward)
+    return rows.drop("_key")
 
 
 def _repeated_cuts(cut_rows: pa.Table) -> pa.Table:

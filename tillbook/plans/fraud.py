@@ -11,21 +11,21 @@ from tillbook.schemas import ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS, LEDGER
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
-from tillbook.sources.tables import conform
+from tillbook.sources.tables import conform, scan_table
 
 _TABLES = {fraud.ACCOUNT: ABNORMAL_ACCOUNTS, fraud.TRANSACTION: ABNORMAL_TRANSACTIONS}
 
 
 def fraud_report(books: Books, rules: Rules = CLASSIC) -> DataFrame:
     """Check every card's whole history, replace both anomaly tables and return the findings."""
-    store_findings(books, fraud.find_anomalies(books.read(LEDGER), rules))
+    store_findings(books, fraud.find_anomalies(books.read(LEDGER), rules), rules)
     return stored_findings(books)
 
 
-def store_findings(books: Books, findings: DataFrame) -> None:
-    """Replace both anomaly tables with `findings`."""
+def store_findings(books: Books, findings: DataFrame, rules: Rules) -> None:
+    """Replace both anomaly tables with `findings`, those of the whole ledger under `rules`."""
     with books.change() as change:
-        _replace_findings(change, findings)
+        _replace_findings(change, findings, rules)
 
 
 def stored_findings(books: Books) -> DataFrame:
@@ -40,30 +40,45 @@ def stored_findings(books: Books) -> DataFrame:
 def load_and_update_findings(books: Books, rules: Rules = CLASSIC) -> DataFrame:
     """Load the feed and bring the findings up to date with it. Returns those that changed.
 
-    The stored findings must be those of the ledger before the load; if none are stored they are
-    made first. Only the stretch of each card from its earliest new row onward is checked again,
-    and the load and the findings are published together.
+    The books note which loads the findings don't cover yet. Only the stretch of each card from its
+    earliest row in those loads onward is checked again. If the ledger or the findings have changed
+    in any other way, or the rules differ, all history is. The load and the findings are published
+    together.
     """
-    if not books.has(ABNORMAL_ACCOUNTS):
-        fraud_report(books, rules)
-    history, before = books.read(LEDGER), stored_findings(books)
+    before = stored_findings(books)
     with books.change() as change:
-        arrivals = load_into(change, rules).select("card_id", *fraud.CARD_ORDER)
-        starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
-        affected = late_rows.tails_with_lead_in(history, starts, fraud.CARD_ORDER)
-        tails = materialise(affected.unionByName(arrivals), "tails")
-        rechecked = fraud.find_anomalies(tails, rules)
-        rechecked = late_rows.with_tail_flag(rechecked, starts, sample_from=tails)
-        # The row that leads into a tail keeps the findings it had.
-        renewed = rechecked.where("in_tail OR card_id IS NULL")
-        kept = late_rows.with_tail_flag(before, starts).where("NOT in_tail")
-        _replace_findings(change, kept.unionByName(renewed.drop("difference")))
+        load_into(change, rules)
+        ledger = change.draft.read(LEDGER)
+        unchecked = change.draft.notes(LEDGER).get("unchecked_loads")
+        made_under = {books.notes(table).get("check_every_row") for table in _TABLES.values()}
+        if unchecked is None or made_under != {rules.check_every_row}:
+            findings = fraud.find_anomalies(ledger, rules)
+        else:
+            findings = _revised(before, ledger, scan_table(books.spark, LEDGER, *unchecked), rules)
+        _replace_findings(change, findings, rules)
     return fraud.changed_findings(before, stored_findings(books))
 
 
-def _replace_findings(change: Change, findings: DataFrame) -> None:
+def _revised(before: DataFrame, ledger: DataFrame, arrivals: DataFrame, rules: Rules) -> DataFrame:
+    """The findings of `ledger`, from those that it had without its rows `arrivals`."""
+    starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
+    cardless = arrivals.where("card_id IS NULL").select("card_id", *fraud.CARD_ORDER)
+    tails = late_rows.tails_with_lead_in(ledger, starts, fraud.CARD_ORDER).unionByName(cardless)
+    tails = materialise(tails, "tails")
+    rechecked = fraud.find_anomalies(tails, rules)
+    rechecked = late_rows.with_tail_flag(rechecked, starts, sample_from=tails)
+    # The row that leads into a tail keeps the findings it had.
+    renewed = rechecked.where("in_tail OR card_id IS NULL")
+    kept = late_rows.with_tail_flag(before, starts).where("NOT in_tail")
+    return kept.unionByName(renewed.drop("difference"))
+
+
+def _replace_findings(change: Change, findings: DataFrame, rules: Rules) -> None:
     is_account = F.col("finding") == fraud.ACCOUNT
     rows = findings.select(*fraud.DETAILS, is_account.alias("is_account"))
     change.split(
         conform(rows, LEDGER, "is_account"), "is_account", ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS
     )
+    change.note(LEDGER, unchecked_loads=[])
+    for table in _TABLES.values():
+        change.note(table, check_every_row=rules.check_every_row)

@@ -1,12 +1,24 @@
 """Jobs that bring the downloaded feed into the books."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillbook.operators import ingest
+from tillbook.functions.dates import parse_day
+from tillbook.operators import ingest, takings
 from tillbook.operators.joins import not_among
-from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE, TERMINALS, TEXT, Table, fields
+from tillbook.schemas import (
+    FEED,
+    LEDGER,
+    LOAD_QUARANTINE,
+    MERCHANTS,
+    TERMINALS,
+    TEXT,
+    Table,
+    fields,
+)
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 
@@ -20,6 +32,13 @@ def load_feed(books: Books, rules: Rules = CLASSIC) -> DataFrame:
         return load_into(change, rules)
 
 
+def merchant_day_summary(books: Books, day_text: str, rules: Rules = CLASSIC) -> DataFrame:
+    """Load the feed, then give every active merchant's takings on a day such as `04-Apr-2018`."""
+    day = parse_day(day_text)
+    load_feed(books, rules)
+    return takings.active_merchant_totals(*books.read_all(FEED, LEDGER, TERMINALS, MERCHANTS), day)
+
+
 def load_into(change: Change, rules: Rules) -> DataFrame:
     """`load_feed` as part of a larger change."""
     arrivals = ingest.new_transactions(*change.draft.read_all(FEED, LEDGER))
@@ -30,7 +49,12 @@ def load_arrivals(change: Change, arrivals: DataFrame, rules: Rules) -> DataFram
     """Add rows whose numbers the ledger is known to lack, and return them as stored."""
     if rules.load_once:
         arrivals = quarantine_surplus(change, arrivals)
-    return change.append_unsettled(arrivals)
+    unchecked = change.draft.notes(LEDGER).get("unchecked_loads")
+    stored = change.append_unsettled(arrivals)
+    if unchecked is not None:
+        folders = {file.rpartition("/")[0] for file in map(unquote, stored.inputFiles())}
+        change.note(LEDGER, unchecked_loads=[*unchecked, *folders])
+    return stored
 
 
 def quarantine_surplus(change: Change, arrivals: DataFrame) -> DataFrame:

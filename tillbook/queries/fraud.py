@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import chains, fraud, order_repair, rings
+from tillbook.operators import chains, fraud, order_repair, refunds, rings
 from tillbook.plans import fraud as fraud_jobs
-from tillbook.schemas import FAILED_STATUS, FEED, LEDGER, TERMINALS
+from tillbook.schemas import FAILED_STATUS, FEED, LEDGER, MERCHANTS, TERMINALS
 from tillbook.settings import CLASSIC, CORRECTED, Rules
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import materialise
@@ -20,7 +20,7 @@ def fraud_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both checks without blind spots, and return each finding with the size of its break."""
     books = Books.open(spark, data_dir).fork()
     findings = materialise(fraud.find_anomalies(books.read(LEDGER), CORRECTED), "findings")
-    fraud_jobs.store_findings(books, findings)
+    fraud_jobs.store_findings(books, findings, CORRECTED)
     return findings
 
 
@@ -82,3 +82,9 @@ def cloned_card_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histories of cards with wrong or missing times, reordered by their balances."""
     return order_repair.card_order_repair(Books.open(spark, data_dir).read(LEDGER))
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds that exceed what the card had spent at that merchant."""
+    books = Books.open(spark, data_dir)
+    return refunds.unbacked_refunds(*books.read_all(LEDGER, TERMINALS, MERCHANTS))

@@ -111,3 +111,24 @@ WINDOW w AS (
     PARTITION BY card_id, terminal_id, transaction_amount ORDER BY transaction_date, transaction_nr)
 QUALIFY previous_nr != transaction_nr AND transaction_date - previous_date <= INTERVAL 60 SECOND
 """)
+
+UNBACKED_REFUNDS = with_tables("""
+, trade AS (
+    SELECT DISTINCT card_id, merchant_id, transaction_date, transaction_nr, transaction_amount
+    FROM stored JOIN owners USING (terminal_id)
+), summed AS (
+    SELECT *, sum(transaction_amount) OVER (
+        PARTITION BY card_id, merchant_id
+        ORDER BY transaction_date, transaction_nr, transaction_amount) AS net
+    FROM trade WHERE COLUMNS(*) IS NOT NULL
+), short AS (
+    SELECT * EXCLUDE (net), least(0, min(net) OVER (
+        PARTITION BY card_id, merchant_id
+        ORDER BY transaction_date, transaction_nr, transaction_amount
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - net AS gap
+    FROM summed
+)
+SELECT * EXCLUDE (gap), (-transaction_amount - gap)::DECIMAL(18,2) AS backed,
+       gap::DECIMAL(18,2) AS unbacked
+FROM short WHERE gap > 0
+""")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_day
-from tillbook.operators import ingest, takings
+from tillbook.operators import ingest
 from tillbook.plans import loading
 from tillbook.queries.defaults import TRADE_DAY_TEXT
-from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE, MERCHANTS, TERMINALS
+from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE
 from tillbook.settings import CORRECTED
 from tillbook.sources.books import Books
 
@@ -49,7 +48,4 @@ def merchant_day_summary(
     spark: SparkSession, data_dir: str, day_text: str = TRADE_DAY_TEXT
 ) -> DataFrame:
     """Load the feed, then give every active merchant's takings on a day such as `04-Apr-2018`."""
-    day = parse_day(day_text)
-    books = Books.open(spark, data_dir).fork()
-    loading.load_feed(books)
-    return takings.active_merchant_totals(*books.read_all(FEED, LEDGER, TERMINALS, MERCHANTS), day)
+    return loading.merchant_day_summary(Books.open(spark, data_dir).fork(), day_text)
