@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import session_settings
 from tillbook import Books
-from tillbook.operators import fraud
+from tillbook.operators import fraud, ingest, late_rows
 from tillbook.operators.joins import not_among
-from tillbook.queries import documents, inquiries, loading, settlement
+from tillbook.queries import documents, estimates, inquiries, loading, settlement
 from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE
 
 
@@ -76,3 +76,26 @@ def test_numbering_the_ledger_twice_shuffles_it_once(spark, as_if_huge, data_dir
 def test_a_table_that_does_not_exist_yet_costs_no_join(spark, as_if_huge, data_dir, plan_of):
     feed, nothing = Books.open(spark, data_dir).read_all(FEED, LOAD_QUARANTINE)
     assert shuffled_columns(plan_of(not_among(feed.select("terminal_id"), nothing))) == []
+
+
+def test_a_load_reads_only_the_feeds_range_of_a_large_ledger(spark, data_dir, plan_of, monkeypatch):
+    feed, ledger = Books.open(spark, data_dir).read_all(FEED, LEDGER)
+    plans, head = [], type(feed).head
+    monkeypatch.setattr(type(feed), "head", lambda rows, *n: plans.append(rows) or head(rows, *n))
+    monkeypatch.setattr(ingest, "materialise", lambda rows, _: plans.append(rows) or rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        ingest.new_transactions(feed, ledger)
+    nodes = (node for rows in plans for node in plan_of(rows).split("\n\n"))
+    scans = [node for node in nodes if "ledger.parquet" in node]
+    assert scans and all("GreaterThanOrEqual(transaction_nr" in scan for scan in scans)
+
+
+def test_tails_take_one_scan_of_history(spark, data_dir, plan_of):
+    feed, ledger = Books.open(spark, data_dir).read_all(FEED, LEDGER)
+    tails = late_rows.tails_with_lead_in(ledger, late_rows.tail_starts(feed), fraud.CARD_ORDER)
+    assert plan_of(tails).count("ledger.parquet") == 1
+
+
+def test_unusual_scores_shuffle_the_ledger_twice_at_most(spark, as_if_huge, data_dir, plan_of):
+    plan = plan_of(estimates.unusual_transaction_scores(spark, data_dir))
+    assert sum("transaction_nr" in columns for columns in shuffled_columns(plan)) == 2

@@ -22,6 +22,8 @@ _PRIOR_ROWS = 5.0
 _LEAST_VARIANCE = 0.01
 
 _DETAILS = ["transaction_nr", "card_id", "terminal_id", "transaction_date", "transaction_amount"]
+# A struct matches on null parts too.
+_PAIR = "struct(card_id, terminal_id) AS pair"
 _HABIT_SUMS = {
     "amounts": "IF(size IS NULL, 0, 1)",
     "size_sum": "coalesce(size, 0)",
@@ -55,24 +57,24 @@ def unusual_transaction_scores(
         "card-habits",
     )
     prior = _prior(card_habits)
-    visits = materialise(
-        rows.dropna(subset=["card_id", "terminal_id"])
-        .groupBy("card_id", "terminal_id")
-        .agg(F.count("*").alias("visits")),
-        "visits",
-    )
+    visits = rows.groupBy("card_id", "terminal_id").agg(F.count("*").alias("visits"))
+    visits = materialise(visits, "visits")
 
+    # All that is known of a card, and all of a card at a terminal, each take one join.
+    cards = _packed(card_habits, "card_id").join(_novelty(visits), "card_id", "left")
     merchant_habits = sum_by_merchant(rows, terminals, merchants.select("merchant_id"), sums=sums)
     at_terminal = per_terminal(_packed(merchant_habits, "merchant_id"), terminals)
-    scored = _judge(lookup(rows, at_terminal, "terminal_id"), "merchant", prior)
-    scored = lookup(scored, _packed(card_habits, "card_id"), "card_id", sample_from=rows)
+    pairs = lookup(visits, at_terminal, "terminal_id").selectExpr(
+        _PAIR, "merchant_id", "habit", "visits = 1 AND terminal_id IS NOT NULL AS is_only_visit"
+    )
+    scored = _judge(lookup(rows.selectExpr("*", _PAIR), pairs, "pair"), "merchant", prior)
+    scored = lookup(scored, materialise(cards, "cards"), "card_id", sample_from=rows)
     scored = _judge(scored, "card", prior)
-    scored = lookup(scored, _novelty(visits), ["card_id", "terminal_id"], sample_from=rows)
 
     parts = {
         "amount_score": _mean_of_known("card_amount", "merchant_amount"),
         "hour_score": _mean_of_known("card_hour", "merchant_hour"),
-        "terminal_score": F.coalesce("novelty", F.lit(0.0)),
+        "terminal_score": F.expr("coalesce(IF(is_only_visit, novelty, NULL), 0D)"),
     }
     return scored.select(
         *_DETAILS, "merchant_id", *(score.alias(name) for name, score in parts.items())
@@ -119,10 +121,9 @@ def _judge(rows: DataFrame, owner: str, prior: _Prior) -> DataFrame:
 
 
 def _novelty(visits: DataFrame) -> DataFrame:
-    """For a terminal that a card used just once: the surprise of that card trying a new one."""
+    """For each card, the surprise of its trying a new terminal."""
     surprise = "ln((sum(visits) + 1) / count(*)) AS novelty"
-    cards = visits.groupBy("card_id").agg(F.expr(surprise))
-    return lookup(visits.where("visits = 1").drop("visits"), cards, "card_id", "inner")
+    return visits.dropna().groupBy("card_id").agg(F.expr(surprise))
 
 
 def _mean_of_known(first: str, second: str) -> Column:

@@ -28,18 +28,19 @@ def with_loaded_flag(feed: DataFrame, ledger: DataFrame) -> DataFrame:
 
     A small ledger's numbers are broadcast. For a large one it helps that numbers are given on
     arrival: nearly every feed number up to the ledger's highest is loaded. The exceptions are
-    found from the two number columns alone, with Parquet skipping the history below the feed's
-    lowest number. Feed rows are shuffled only if the exceptions are too many to broadcast.
+    found from the two number columns alone, with Parquet skipping the history outside the feed's
+    range of numbers. Feed rows are shuffled only if the exceptions are too many to broadcast.
     """
     held = packed_numbers(ledger)
     if fits_broadcast(held):
         return with_membership(feed, held, "is_loaded")
 
     number = F.col("transaction_nr")
-    lowest, highest = feed.agg(F.min(number)).head()[0], ledger.agg(F.max(number)).head()[0]
-    if lowest is None or highest is None or lowest > highest:
+    feed_range = map(F.lit, feed.agg(F.min(number), F.max(number)).head())
+    overlap = ledger.where(number.between(*feed_range))
+    if (highest := overlap.agg(F.max(number)).head()[0]) is None:
         return feed.withColumn("is_loaded", F.lit(False))
-    missed = packed_numbers(feed.where(number <= highest), without=ledger.where(number >= lowest))
+    missed = packed_numbers(feed.where(number <= highest), without=overlap)
     is_loaded = number.isNotNull() & (number <= highest) & ~F.col("_was_missed")
     marked = with_membership(feed, materialise(missed, "missed-numbers"), "_was_missed")
     return marked.select(*feed.columns, is_loaded.alias("is_loaded"))

@@ -1,19 +1,26 @@
 """A many-to-one join that holds up when a few keys carry much of the data."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions, slice_rows
 
-# A key is hot if its rows would fill more than one slice. The sample takes this many per slice.
+# A key is hot if its rows would fill more than one slice and over half of an even partition. The
+# sample takes this many rows per slice.
 _HITS_PER_SLICE = 10
 # Only the hottest keys are salted. Any others are joined as they are, and left to Spark's
 # adaptive skew handling.
 _MAX_SALTED_KEYS = 256
 _SALTS_PER_PARTITION = 4
 
+# Hot keys by the plan they were sampled from. They shape a join but never its result, so an
+# outdated entry does no harm.
+_known_hot_keys: dict[int, dict[int, int]] = {}
+_MAX_KNOWN_PLANS = 1_024
+
 
 def lookup(
     rows: DataFrame,
@@ -65,14 +72,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The hash of each hot key, with the number of slices that its rows would fill."""
-    fraction = min(1.0, _HITS_PER_SLICE / slice_rows(rows.sparkSession))
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .agg(F.ceil(F.count("*") / _HITS_PER_SLICE).alias("slices"))
-        .where("slices > 1")
-        .orderBy(F.desc("slices"))
-        .limit(_MAX_SALTED_KEYS)
-    )
-    return dict(hottest.collect())
+    spark = rows.sparkSession
+    fraction = min(1.0, _HITS_PER_SLICE / slice_rows(spark))
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    plan = sample.semanticHash()
+    if (hot := _known_hot_keys.get(plan)) is None:
+        counts = sample.rollup("key").count().where(F.col("count") > _HITS_PER_SLICE)
+        hits = dict(counts.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS + 1).collect())
+        even_share = hits.pop(None, 0) / shuffle_partitions(spark)
+        hot = {key: ceil(n / _HITS_PER_SLICE) for key, n in hits.items() if 2 * n > even_share}
+        if len(_known_hot_keys) >= _MAX_KNOWN_PLANS:
+            _known_hot_keys.clear()
+        _known_hot_keys[plan] = hot
+    return hot

@@ -10,8 +10,8 @@ from tillbook.operators import settle
 from tillbook.operators.carry import PayDay
 from tillbook.operators.ingest import new_transactions
 from tillbook.operators.joins import lookup
-from tillbook.operators.runs import successful_runs_on
-from tillbook.plans.counters import last_issued
+from tillbook.operators.runs import succeeded_on
+from tillbook.plans.counters import at_least_kept, last_issued
 from tillbook.plans.loading import quarantine_surplus
 from tillbook.plans.runs import Run, record_runs
 from tillbook.plans.settlement import pay_over_days
@@ -48,12 +48,13 @@ def replay_settlement(
 
 def _replay_runs(change: Change, run_times: list[datetime], rules: Rules) -> None:
     books = change.draft
-    successes = successful_runs_on(books.read(RUNS), run_times[0].date(), run_times[-1].date())
-    settled_days = {day for (day,) in successes.select(day_of("run_end")).distinct().collect()}
+    is_success = succeeded_on(run_times[0].date(), run_times[-1].date())
+    figures = F.max("run_id"), F.collect_set(F.when(is_success, day_of("run_end")))
+    highest_id, settled_days = books.read(RUNS).agg(*figures).head()
     usual_minimum = settle.daily_minimum(books.read(PARAMETERS))
 
     runs, pay_days = [], []
-    for run_id, run_ts in enumerate(run_times, start=last_issued(books, RUNS) + 1):
+    for run_id, run_ts in enumerate(run_times, start=at_least_kept(books, RUNS, highest_id) + 1):
         run, day = Run(run_id, run_ts), run_ts.date()
         if day in settled_days:
             runs.append(run.refused())
@@ -73,7 +74,7 @@ def _arrivals(change: Change, run_times: list[datetime], rules: Rules) -> DataFr
     downloaded = F.col("download_date")
     visible = feed.where(downloaded.isNull() | (downloaded <= moment(run_times[-1])))
     first_seen = _first_run_day(run_times[0])
-    unseen = new_transactions(visible, ledger)
+    unseen = materialise(new_transactions(visible, ledger), "unseen")
 
     # A number is loaded by the first run that sees it. Later runs find it in the ledger.
     seen_again = (
@@ -87,8 +88,8 @@ def _arrivals(change: Change, run_times: list[datetime], rules: Rules) -> DataFr
         .where(F.col("load_day").isNull() | (first_seen == F.col("load_day")))
         .select(*FEED.columns)
     )
-    offered = materialise(offered, "arrivals")
     if rules.load_once:
+        offered = materialise(offered, "arrivals")
         return quarantine_surplus(change, offered).withColumn("payable_from", first_seen)
     every_run = F.sequence(first_seen, F.lit(run_times[-1].date()))
     load_days = F.when(F.col("transaction_nr").isNull(), every_run).otherwise(F.array(first_seen))
