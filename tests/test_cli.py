@@ -40,6 +40,21 @@ def test_a_query_is_a_dry_run_on_live_books(spark, tillbook, books, capsys):
     assert (live.read(LEDGER).count(), live.read(SETTLEMENTS).count()) == (9, 0)
 
 
+def test_a_day_summary_keeps_the_rows_it_loads(spark, tillbook, books, capsys):
+    tillbook("day-summary", books, "28-may-2018")
+    assert "12.50" in capsys.readouterr().out
+    assert Books.open(spark, str(books)).read(LEDGER).count() == 9
+
+
+def test_a_day_is_settled_reversed_and_trued_up(spark, tillbook, books):
+    tillbook("load-and-check", books)
+    tillbook("settle", books, "--at", "2018-05-30T18:00", "--end", "2018-05-30T18:10")
+    tillbook("reverse", books, "2018-05-30")
+    tillbook("true-up", books)
+    live = Books.open(spark, str(books))
+    assert (live.open_ledger().count(), live.read(SETTLEMENTS).count()) == (9, 0)
+
+
 def test_no_books_are_started_from_a_mistyped_folder(tillbook, tmp_path):
     with pytest.raises(SchemaError, match="feed not found"):
         tillbook("init", tmp_path / "dtaa", tmp_path / "books")

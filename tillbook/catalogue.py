@@ -4,9 +4,9 @@ import inspect
 from importlib import import_module
 
 from tillbook import schemas
-from tillbook.plans import banking, housekeeping, loading
+from tillbook.plans import banking, corrections, housekeeping, loading
 from tillbook.queries import QUERY_MODULES
-from tillbook.streaming import alerts, balances, faults, takings
+from tillbook.streaming import alerts, balances, faults, settlement, takings
 
 TABLES = {
     table.name: table
@@ -18,6 +18,8 @@ TABLES = {
         loading.FEED_QUARANTINE,
         banking.REJECTED_PAYOUTS,
         banking.UNREADABLE_LINES,
+        corrections.REVERSALS,
+        corrections.ADJUSTMENTS,
         housekeeping.LEDGER_ARCHIVE,
         housekeeping.DAILY_CARD_SKETCHES,
         takings.MERCHANT_DAY_TOTALS,
@@ -25,6 +27,8 @@ TABLES = {
         alerts.ARITHMETIC_ALERTS,
         alerts.BALANCE_ALERTS,
         alerts.CARD_MOVEMENTS,
+        alerts.LAST_MOVEMENTS,
+        settlement.SETTLED_FILES,
         balances.CARD_BALANCES,
         faults.FAULT_EPISODES,
     )

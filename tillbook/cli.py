@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 
 from tillbook.catalogue import QUERIES, TABLES
 from tillbook.errors import TillbookError
-from tillbook.plans import banking, close, fraud, housekeeping, loading, replay, runs, settlement
-from tillbook.session import build_session
+from tillbook.plans import (
+    banking,
+    close,
+    corrections,
+    fraud,
+    housekeeping,
+    loading,
+    replay,
+    runs,
+    settlement,
+)
+from tillbook.session import build_session, state_session
 from tillbook.settings import CLASSIC, CORRECTED, DEFAULT_SETTINGS, Rules, Settings
 from tillbook.sources.books import Books
 from tillbook.sources.scratch import scratch_scope
@@ -97,9 +107,16 @@ def _load(books: Books, arguments: argparse.Namespace) -> DataFrame:
     return loading.load_feed(books, arguments.rules)
 
 
+def _day_summary(books: Books, arguments: argparse.Namespace) -> DataFrame:
+    """Load the feed and total each active merchant's takings on one day."""
+    return loading.merchant_day_summary(books, arguments.day, arguments.rules)
+
+
 def _settle(books: Books, arguments: argparse.Namespace) -> DataFrame:
     """Pay the merchants that are due, without loading."""
-    return settlement.settle_transactions(books, arguments.at, arguments.rules).settlements
+    return settlement.settle_transactions(
+        books, arguments.at, arguments.rules, end_ts=arguments.end
+    ).settlements
 
 
 def _daily(books: Books, arguments: argparse.Namespace) -> DataFrame:
@@ -150,6 +167,21 @@ def _fraud(books: Books, arguments: argparse.Namespace) -> DataFrame:
     return fraud.fraud_report(books, arguments.rules)
 
 
+def _load_and_check(books: Books, arguments: argparse.Namespace) -> DataFrame:
+    """Load the feed and recheck only the card histories that have changed."""
+    return fraud.load_and_update_findings(books, arguments.rules)
+
+
+def _reverse(books: Books, arguments: argparse.Namespace) -> DataFrame:
+    """Cancel one day's payouts and reopen their transactions."""
+    return corrections.reverse_day(books, arguments.day).where("released_ref IS NOT NULL")
+
+
+def _true_up(books: Books, _: argparse.Namespace) -> DataFrame:
+    """Record what each merchant must get or give back."""
+    return corrections.true_up(books).where("adjustment != 0")
+
+
 def _archive(books: Books, _: argparse.Namespace) -> DataFrame:
     """Write the ledger out by settlement day."""
     return housekeeping.archive_ledger(books)
@@ -178,6 +210,7 @@ def _read(books: Books, arguments: argparse.Namespace) -> DataFrame:
 
 def _stream(books: Books, arguments: argparse.Namespace) -> None:
     """Run a stream until it has caught up, or with --every for good."""
+    books = Books.open(state_session(books.spark, arguments.state_partitions), arguments.books)
     feed = feed_stream(books, arguments.files_per_batch)
     _STREAMS[arguments.name](books, feed, arguments.every).awaitTermination()
 
@@ -247,7 +280,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_init).add_argument("new_books", help="where to keep the new books")
     add(_validate)
     add(_load, ruled)
-    add(_settle, timed, ruled)
+    add(_day_summary, ruled).add_argument("day", help="such as 04-Apr-2018")
+    settle = add(_settle, timed, ruled)
+    settle.add_argument("--end", type=datetime.fromisoformat, help="default: the time of the run")
     add(_daily, timed, ruled)
     add(_month_to_date, timed, ruled)
     add(_finish_pending, timed)
@@ -258,6 +293,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, timed, ruled, filed)
     add(_verify, ruled, filed)
     add(_fraud, ruled)
+    add(_load_and_check, ruled)
+    add(_reverse).add_argument("day", type=date.fromisoformat)
+    add(_true_up)
     add(_archive)
     add(_reset)
     add(_log, timed).add_argument("message")
@@ -267,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed at a stream's first start")
     add(_close_stream_day)
     query = add(_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")

@@ -16,6 +16,7 @@ QUERY_MODULES = (
     "fraud",
     "inquiries",
     "controls",
+    "corrections",
     "operations",
     "streams",
     "estimates",
