@@ -40,7 +40,9 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
