@@ -15,6 +15,7 @@ from tests.llm.test_substrings import by_every_window
 from tests.support import bag
 from tillbook.llm import queries
 from tillbook.llm.reference_sql import EXACT_NEIGHBOURS
+from tillbook.llm.toxicity import fit_toxicity
 from tillbook.sources.scratch import materialise
 
 
@@ -76,6 +77,20 @@ def test_held_out_documents_are_judged_rightly(spark, data_dir, query, table, tr
     assert np.mean([row[guess] == answers[row.doc_id] for row in judged]) >= 0.95
 
 
+def test_a_toxic_passage_counts_after_many_thousand_ordinary_words(spark, test_data):
+    data_dir = str(test_data / "sf0.1")
+    labels = queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS label")
+    docs = queries.read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, labels.where("doc_id % 5 != 0"))
+    texts, held_out = column(data_dir, "documents", "text"), ([], [])
+    for doc_id, label in sorted(column(data_dir, "labels", "toxic").items()):
+        if doc_id % 5 == 0:
+            held_out[label].append(texts[doc_id].encode())
+    ordinary = b" ".join(held_out[0][:40])
+    alone, *with_tails = model.scores([ordinary + b" " + tail for tail in [b"", *held_out[1]]])
+    assert alone < 0.5 and np.mean(np.array(with_tails) >= 0.5) >= 0.8
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     rows = [(n, prose(n, 40 + n), "aa", "abc"[n % 3]) for n in range(60)]
     # The address is made up for the test.

@@ -61,7 +61,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
     Null or contradictory labels are not used, and an id with several texts gives the least of
     them. With one label only, scores lean towards it; with none, they are near 0.
     """
-    labels = materialise(agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "semi"), "labels")
+    labels = agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    labels = materialise(labels, "labels")
     counts = dict(labels.groupBy("label").count().collect())
     chosen = sample_per_label(labels, F.xxhash64("doc_id"), counts, sample_rows)
     sample = (
@@ -81,7 +82,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
         .collect()
     )
     if not trials:
-        return ToxicityModel(b"", b"", np.zeros(_GRADES), np.array([-10.0, 0.0, 0.0]))
+        return ToxicityModel(b"", b"", np.zeros(_GRADES), np.array([-10.0, 0.0]))
     final = max(trials, key=lambda trial: trial.trial)
     graded = sorted(tuple(row) for trial in trials for row in trial.graded)
     return ToxicityModel(bytes(final.toxic), bytes(final.ordinary), *_calibrate(graded, counts))
@@ -225,7 +226,10 @@ def _calibrate(graded: list[tuple[int, bytes]], counts: dict) -> tuple[np.ndarra
 
 
 def _document_inputs(evidence: np.ndarray) -> np.ndarray:
-    """A constant, the evidence of the most toxic stretch of windows, and their whole number."""
+    """A constant, and the evidence of the most toxic stretch beyond what chance would give.
+
+    Among n ordinary windows, the best stretch has log odds of about log n.
+    """
     running = np.concatenate([[0.0], np.cumsum(evidence)])
     stretch = np.max(running - np.minimum.accumulate(running))
-    return np.array([1.0, log(1 + stretch), log(100 + len(evidence))])
+    return np.array([1.0, stretch - log(1 + len(evidence))])
