@@ -1,9 +1,8 @@
 """Small corpora. All texts, names and numbers in these tests are made up."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +20,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple], more: str = "") -> Dat
     return with_clashes(spark.createDataFrame(rows, f"doc_id long, text string{more}"))
 
 
-def embeddings(spark: SparkSession, rows: Sequence[tuple], kind: str = "double") -> DataFrame:
-    listed = [(key, vector.tolist() if isinstance(vector, np.ndarray) else vector) for key, vector in rows]
-    return with_clashes(spark.createDataFrame(listed, f"vec_id long, embedding array<{kind}>"))
+def embeddings(spark: SparkSession, rows: Iterable[tuple], kind: str = "double") -> DataFrame:
+    return with_clashes(spark.createDataFrame(list(rows), f"vec_id long, embedding array<{kind}>"))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

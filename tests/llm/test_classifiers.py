@@ -11,7 +11,11 @@ from tests.support import bag
 from tillbook.llm import language, quality, toxicity
 from tillbook.llm.learning import agreed_labels, sample_per_label, sigmoid
 
-SYLLABLES = {"aa": "ta ne ri so lu mi ka do", "bb": "sch ung ei ch ver tz ö", "cc": "да не ко ли ст ра"}
+SYLLABLES = {
+    "aa": "ta ne ri so lu mi ka do",
+    "bb": "sch ung ei ch ver tz ö",
+    "cc": "да не ко ли ст ра",
+}
 # Invented insults.
 INSULTS = ["grobnik", "zwazzle", "quorfish", "blixter"]
 ODD_ROWS = [*enumerate(ODD_TEXTS, 1_000), (1_004, "x"), (None, "x")]

@@ -16,7 +16,7 @@ from tillbook.llm.queries import mixing_plan
 
 
 def sized(spark, rows):
-    texts = [(doc_id, None if size is None else "w " * size, source) for doc_id, size, source in rows]
+    texts = [(key, None if size is None else "w " * size, source) for key, size, source in rows]
     return documents(spark, texts, ", source string")
 
 
@@ -28,7 +28,7 @@ def test_the_budget_is_fitted_as_well_as_by_any_subset(histogram, share):
     taken = mixing.fit_budget(lengths, counts, budget, knapsack_size=1_000)
     subsets = product(*(range(count + 1) for count in counts))
     assert ((0 <= taken) & (taken <= counts)).all()
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ subset - budget) for subset in subsets)
+    assert abs(lengths @ taken - budget) == min(abs(lengths @ other - budget) for other in subsets)
 
 
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
@@ -44,7 +44,8 @@ def test_the_excess_of_a_capped_source_is_shared_by_weight(spark):
     # B, a and null weigh 3, 1 and 2 and share 150 words. B stops at 20, and then null at 60.
     rows = [(1, 10, "B"), (2, 30, None), (3, None, None), (4, 0, "a")]
     rows += [(5, 4, "a"), (6, 6, "a"), (7, 9, "a"), (8, 41, "a")]
-    assert bag(mixing_plan(sized(spark, rows)), "doc_id", "source_size", "target", "taken") == Counter(
+    plan = mixing_plan(sized(spark, rows))
+    assert bag(plan, "doc_id", "source_size", "target", "taken") == Counter(
         [
             (1, 10, 20.0, 20),
             (2, 30, 60.0, 60),
@@ -85,14 +86,13 @@ def test_a_hot_length_and_repeated_rows_meet_their_targets_however_they_are_spli
 def test_the_seed_picks_the_documents_and_a_source_without_weight_gets_none(spark):
     sizes = mixing.measure(sized(spark, [(doc_id, 5, "ab"[doc_id % 2]) for doc_id in range(80)]))
     weights = spark.createDataFrame([("a", 1.0), ("c", 1.0)], "source string, weight double")
-    first, second = (
-        bag(mixing.mix_sources(sizes, weights, 0.25, seed=seed).where("copies > 0"), "doc_id", "source")
-        for seed in (1, 2)
-    )
+    mixes = (mixing.mix_sources(sizes, weights, 0.25, seed=seed) for seed in (1, 2))
+    first, second = (bag(mix.where("copies > 0"), "doc_id", "source") for mix in mixes)
     assert first != second
     assert [source for _, source in first] == ["a"] * 20
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, 0, "a")]])
 def test_a_corpus_without_words_takes_nothing(spark, rows):
-    assert bag(mixing_plan(sized(spark, rows)), "target", "taken") == Counter([(0.0, 0)] * len(rows))
+    plan = mixing_plan(sized(spark, rows))
+    assert bag(plan, "target", "taken") == Counter([(0.0, 0)] * len(rows))

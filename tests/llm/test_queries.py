@@ -69,7 +69,7 @@ def test_digests_state_the_kept_words_and_the_fingerprints(spark, test_data):
         (queries.document_languages, "documents", "lang", "lang_pred", 3, 1),
     ],
 )
-def test_held_out_documents_are_judged_rightly(spark, data_dir, query, table, truth, guess, folds, fold):
+def test_held_out_accuracy(spark, data_dir, query, table, truth, guess, folds, fold):
     answers, rows = column(data_dir, table, truth), query(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(column(data_dir, "documents", "lang"))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
@@ -97,7 +97,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     rows += [(60, f"{prose(60, 90)} jo@example.com", "aa", "a"), (61, "これは日本語" * 20, None, "a")]
     rows += [(62, rows[0][1].upper(), "aa", "b"), rows[1], (63, prose(63, 3_000), None, None)]
     rows += [(n, text, "aa", "a") for n, text in enumerate(ODD_TEXTS[:4], 70)]
-    docs = documents(spark, [(*row, 0) for row in rows], ", lang string, source string, n_chars long")
+    more = ", lang string, source string, n_chars long"
+    docs = documents(spark, [(*row, 0) for row in rows], more)
     outputs = [docs]
     for name, stage in corpus_pipeline.STAGES:
         outputs.append(materialise(stage(spark, outputs[-1], "unused"), name))
@@ -106,7 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
     assert {key for (key,) in bag(docs, "doc_id") - bag(known, "doc_id")} == {61, 70, 71, 72, 73}
     assert bag(known, "doc_id") - bag(distinct, "doc_id") == {(62,): 1, (1,): 1}
-    assert [key for key, _ in bag(distinct, "doc_id", "text") - bag(private, "doc_id", "text")] == [60]
+    changed = bag(distinct, "doc_id", "text") - bag(private, "doc_id", "text")
+    assert [doc_id for doc_id, _ in changed] == [60]
     assert set(bag(mixed)) <= set(bag(private)) and max(bag(mixed, "doc_id").values()) == 2
     assert bag(packed.where("piece = 0"), "doc_id") == bag(mixed, "doc_id")
 

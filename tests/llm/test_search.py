@@ -15,7 +15,8 @@ UNUSABLE = [(900, None), (910, [1.0, None]), (920, [nan, 1.0]), (930, [-inf]), (
 def brute_force(vectors, query_ids, k):
     rows = []
     for query_id in query_ids:
-        scores = {key: in_order(vectors[query_id], vectors[key]) for key in vectors if key != query_id}
+        scores = {key: in_order(vectors[query_id], vectors[key]) for key in vectors}
+        del scores[query_id]
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         rows += [(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return sorted(rows)
@@ -42,7 +43,8 @@ def with_a_hot_vector(count, width):
 def test_exact_search_equals_brute_force_across_tiles(spark):
     vectors = with_a_hot_vector(400, 21) | {500: [0.0] * 21, 510: [], 520: [-0.001, 7.0]}
     rows = quantise(embeddings(spark, [*vectors.items(), (5, vectors[5]), *UNUSABLE]), 256)
-    found = exact_top_k(rows.where("vec_id % 10 = 0"), rows, 5, 4, tile_queries=20, tile_candidates=150)
+    asked = rows.where("vec_id % 10 = 0")
+    found = exact_top_k(asked, rows, 5, 4, tile_queries=20, tile_candidates=150)
     integers = {key: [int(256 * x // 1) for x in vector] for key, vector in vectors.items()}
     assert results(found) == brute_force(integers, [key for key in vectors if key % 10 == 0], 5)
 
@@ -50,11 +52,13 @@ def test_exact_search_equals_brute_force_across_tiles(spark):
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     vectors = {key: [2**30, key % 4, -key] for key in range(12)}
     rows = embeddings(spark, vectors.items(), "long")
-    assert results(exact_top_k(rows, rows, 3, block_dimensions=1)) == brute_force(vectors, vectors, 3)
+    found = exact_top_k(rows, rows, 3, block_dimensions=1)
+    assert results(found) == brute_force(vectors, vectors, 3)
 
 
 def test_bounds_rule_out_most_candidates_when_the_mass_comes_first():
-    vectors = (np.random.default_rng(6).normal(size=(2_000, 32)) * 0.8 ** np.arange(32) * 999).astype(int)
+    vectors = np.random.default_rng(6).normal(size=(2_000, 32))
+    vectors = (vectors * 0.8 ** np.arange(32) * 999).astype(int)
     alive, scores = VerticalStore(vectors, vectors, 8).contenders(vectors[0], np.array([0]), 5)
     assert len(alive) < 20
     assert np.sort(scores)[-5:].tolist() == np.sort(vectors[1:] @ vectors[0])[-5:].tolist()
@@ -70,7 +74,8 @@ def test_the_heap_yields_every_cell_once_by_summed_distance():
 
 def test_a_search_of_all_cells_equals_brute_force(spark, as_if_huge):
     vectors = with_a_hot_vector(300, 9) | {520: [-0.001, 7.0]}
-    rows = embeddings(spark, [*vectors.items(), (5, vectors[5]), (500, [0.0]), (510, []), *UNUSABLE])
+    ignored = [(5, vectors[5]), (500, [0.0]), (510, []), *UNUSABLE]
+    rows = embeddings(spark, [*vectors.items(), *ignored])
     index = multi_index.build_index(rows, sample_rows=100)
     asked = rows.where("vec_id % 10 = 0")
     found = multi_index.search(index, asked, 8, depth=301, shard_entries=60, tile_queries=12)

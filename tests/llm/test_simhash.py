@@ -70,7 +70,8 @@ def rows():
     originals = [prose(seed, 300) for seed in range(12)]
     edited = [f"{text} {prose(n, n % 7)}" for text in originals[:3] for n in range(20)]
     texts = [*ODD_TEXTS, "Two words", "tWO\nWORDS", "É", "é", *originals, *edited, prose(1, 70_000)]
-    return [*enumerate(texts + [originals[5]] * 40), (8, "É"), (None, originals[7]), (-5, edited[3])]
+    texts += [originals[5]] * 40
+    return [*enumerate(texts), (8, "É"), (None, originals[7]), (-5, edited[3])]
 
 
 def test_classes_equal_those_of_all_pairs(spark, as_if_huge, rows):
@@ -83,9 +84,8 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_huge, rows):
 
     found = simhash.simhash_classes(documents(spark, rows)).collect()
     assert any(len(members) > 1 for members in classes.values())
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == Counter(
-        (doc_id, prints[text], smallest_id(text)) for doc_id, text in rows
-    )
+    stated = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found)
+    assert stated == Counter((doc_id, prints[text], smallest_id(text)) for doc_id, text in rows)
 
 
 def test_one_row_of_each_class_stays(spark):
@@ -94,7 +94,8 @@ def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, [*rows, (None, "alone")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "text") == Counter([(3, text), (9, other), (5, None), (None, "alone")])
+    expected = [(3, text), (9, other), (5, None), (None, "alone")]
+    assert bag(kept, "doc_id", "text") == Counter(expected)
 
 
 def test_no_documents_give_no_classes(spark):

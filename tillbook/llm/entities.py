@@ -108,7 +108,11 @@ _AFTER_A_GIVEN_NAME = regex.compile(rf" (?:\p{{Lu}}\. |(?P<given>{_NAME}) )?(?P<
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """All mentions, in order and without overlaps."""
+    """All mentions, in order and without overlaps.
+
+    These are people's names, e-mail and IP addresses, phone, card, bank account and social
+    security numbers, passwords and access keys.
+    """
     mentions, covered = [], bytearray(len(text))
     for mention in (*_formatted(text), *_people(text)):
         if not any(covered[mention.start : mention.end]):

@@ -77,9 +77,10 @@ def build_index(rows: DataFrame, sample_rows: int = 16_384) -> MultiIndex:
     """
     vectors = _searchable(rows)
     count, width = count_and_width(vectors)
-    sample = matrix(_sample(vectors, sample_rows)["embedding"], width) if count else np.zeros((1, 2))
+    sample = matrix(_sample(vectors, sample_rows)["embedding"], width)
+    halves = np.array_split(sample if count else np.zeros((1, 2)), 2, axis=1)
     centroids = min(ceil(sqrt((count + 1) / _CELL_ENTRIES)), _MAX_CENTROIDS)
-    books = Codebooks(*(k_means(half, centroids) for half in np.array_split(sample, 2, axis=1)))
+    books = Codebooks(*(k_means(half, centroids) for half in halves))
 
     @F.arrow_udf("long")
     def cell_of(embeddings: pa.Array) -> pa.Array:

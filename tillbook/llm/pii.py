@@ -24,8 +24,10 @@ _MAX_ATTEMPTS = 64
 _REWRITTEN = "struct<text: binary, spans: array<struct<kind: string, start: long, end: long>>>"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, spans_column: str | None = None) -> DataFrame:
-    """`docs` with names, e-mail and IP addresses, numbers of all sorts and secrets replaced.
+def replace_personal_data(
+    docs: DataFrame, key: bytes, spans_column: str | None = None
+) -> DataFrame:
+    """`docs` with a surrogate in the place of each mention that `find_mentions` finds.
 
     An entity gets one surrogate everywhere, however it is spaced or capitalised. No two entities
     of a kind share one, and none gets a value that the corpus really holds. If `spans_column` is
@@ -42,7 +44,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans_column: str | None
     @F.arrow_udf(spark_type)
     def rewrite(texts: pa.Array, retries: pa.Array) -> pa.Array:
         rows = zip(texts, retries.to_pylist())
-        return pa.array([_rewritten(text.as_py(), own or [], key) for text, own in rows], arrow_type)
+        return pa.array([_rewritten(text.as_py(), own, key) for text, own in rows], arrow_type)
 
     rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
     retries = _retries_by_text(docs, key)
@@ -117,9 +119,10 @@ def _tag(key: bytes, kind: str, value: str) -> str:
     return hmac.digest(key, f"{kind}\0{value}".encode(), "sha256")[:16].hex()
 
 
-def _rewritten(original: bytes | None, retries: list[dict], key: bytes) -> tuple[bytes | None, list]:
+def _rewritten(original: bytes | None, retries: list[dict] | None, key: bytes) -> tuple:
+    """The new text and the spans of its surrogates."""
     text = decoded(original or b"")
-    attempts = {retry["tag"]: retry["attempt"] for retry in retries}
+    attempts = {retry["tag"]: retry["attempt"] for retry in retries or ()}
     parts, spans, done, length = [], [], 0, 0
     for start, end, kind, value in find_mentions(text):
         replacement = surrogate(key, kind, value, attempts.get(_tag(key, kind, value), 0))

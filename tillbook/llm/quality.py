@@ -66,7 +66,7 @@ def quality_scores(
         )
 
     coefficients = fit_bradley_terry(inputs, *preference_pairs(is_good, seed))
-    products = (F.col("features")[place] * value for place, value in enumerate(coefficients.tolist()))
+    products = (F.col("features")[at] * float(value) for at, value in enumerate(coefficients))
     rated = described.select("doc_id", sum(products).alias("strength"))
     if drop_share is None:
         drop_share = _bad_share(rated, inputs @ coefficients, is_good)

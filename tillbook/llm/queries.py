@@ -68,7 +68,7 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 def surrogate_key(spark: SparkSession) -> bytes:
     """The session's key for surrogates. Without one, a public key serves for trial runs."""
     if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
-        _log.warning("%s is not set, so anyone can test guesses at surrogates", SURROGATE_KEY_SETTING)
+        _log.warning("%s is not set, so surrogates use a public key", SURROGATE_KEY_SETTING)
     return (key or _TRIAL_KEY).encode()
 
 

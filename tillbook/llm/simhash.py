@@ -1,6 +1,7 @@
 """Near-duplicate classes from SimHash fingerprints, searched with pigeonring filtering."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 from math import ceil
 
@@ -72,7 +73,9 @@ def simhash_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """One row, with all its columns, for each `component_id` of `simhash_classes`: that id's.
 
     Rows in a class that has no id at all are kept once per text.
@@ -92,7 +95,7 @@ def close_links(nodes: DataFrame, max_distance: int, bucket_limit: int = 256) ->
     A bucket of over `bucket_limit` is never gathered. The bits in which it may still differ make
     a ring of their own, which splits it further and loses no pair.
     """
-    # Two free bits can be split no further.
+    # A larger bucket always has enough free bits for a ring.
     bucket_limit = max(bucket_limit, 1 << max_distance + 1)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +115,7 @@ def close_links(nodes: DataFrame, max_distance: int, bucket_limit: int = 256) ->
             entries = lookup(entries, crowded, ["mask", "key"], "left_anti")
         levels.append(entries.groupBy("mask", "key").agg(F.collect_list("node").alias("nodes")))
 
-    buckets = levels[0]
-    for level in levels[1:]:
-        buckets = buckets.union(level)
-    shared = buckets.where(F.size("nodes") > 1).select("nodes")
+    shared = reduce(DataFrame.union, levels).where(F.size("nodes") > 1).select("nodes")
     return _contracted(materialise(shared.mapInArrow(link, "node long, other long"), "links"))
 
 

@@ -42,7 +42,9 @@ _RESULT = (
 )
 
 
-def remove_repeats(docs: DataFrame, window_words: int = 20, shard_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window_words: int = 20, shard_bytes: int = 8 << 20
+) -> DataFrame:
     """Remove every word under a window of `window_words` whose words also start earlier.
 
     Earlier means in a smaller `doc_id`, or sooner in the same document; all windows are judged on
@@ -119,7 +121,8 @@ class _Shard:
         is_hit = pc.is_in(self._keys, pa.array(hit_keys)).to_numpy(zero_copy_only=False)
         hit_places = np.append(self._block_places[is_hit], _LAST_ID)
         places = self._places_with_room(window_words)
-        places = places[hit_places[np.searchsorted(hit_places, places)] - places < self._block_words]
+        next_hits = hit_places[np.searchsorted(hit_places, places)]
+        places = places[next_hits - places < self._block_words]
 
         digests = np.frombuffer(b"".join(self._digests(places, window_words)), np.uint64)
         head, rest = digests[0::2], digests[1::2]
