@@ -3,11 +3,12 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,10 @@ ID_TYPE = np.dtype("<u4")
 # The more text shares one list of distinct words, the less of it is encoded.
 _CHUNK_BYTES = 16 << 20
 _WORDS_PER_CALL = 1_000
+# The faster library's pattern matching gives up on extremely long words.
+_FAST_CALL_BYTES = 1 << 16
+# How byte-level BPE cuts a text before merging.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -73,22 +78,30 @@ class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but sooner.
 
     Plain byte-level BPE never merges across the space that starts a word, so each distinct word
-    of a chunk is encoded once. Any other tokenizer gets the texts whole.
+    of a chunk is encoded once, by `tiktoken` with the same merges. Any other tokenizer gets the
+    texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        # A byte-level vocabulary spells each byte as one character.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        parsed = json.loads(definition)
+        self._added = [token["content"] for token in parsed.get("added_tokens", [])]
+        self._fast = None
+        if _is_plain_byte_level(parsed):
+            ranks = _byte_ranks(parsed["model"]["vocab"], self._added)
+            self._fast = tiktoken.Encoding(
+                "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            )
+            # A byte-level vocabulary spells each byte as one character.
+            vocabulary = self._tokenizer.get_vocab()
+            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if not self._by_word or not any(texts):
-            return [np.array(self._ids(text), np.uint32) for text in texts]
+        if not self._fast or not any(texts):
+            return [self._ids(text) for text in texts]
         joined = b"".join(texts)
         text_starts = boundaries([len(text) for text in texts])
         word_starts = _word_starts(joined, text_starts)
@@ -107,13 +120,28 @@ class Encoder:
         can_follow = np.isin(starts, _word_starts(joined, starts[:0]), kind="table")
         can_follow[:-1] &= np.diff(starts) > 1
         can_follow[::_WORDS_PER_CALL] = False
-        calls = (self._ids(joined[start:end]) for start, end in pairwise(starts[~can_follow]))
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+        calls = pairwise(starts[~can_follow].tolist())
+        ids = np.concatenate([self._ids(joined[start:end]) for start, end in calls])
         offsets = np.searchsorted(boundaries(self._token_bytes[ids]), starts)
         return pa.LargeListArray.from_arrays(offsets, ids)
 
-    def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+    def _ids(self, encoded: bytes) -> np.ndarray:
+        text = encoded.decode()
+        is_ordinary = not any(token in text for token in self._added)
+        if self._fast and is_ordinary and len(encoded) <= _FAST_CALL_BYTES:
+            return self._fast.encode_to_numpy(text)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _byte_ranks(vocabulary: dict[str, int], added: list[str]) -> dict[bytes, int]:
+    """Each token's bytes. Visible bytes are spelt as they are, and the others from U+0100 on."""
+    hidden = (byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" "))
+    spelling = dict(enumerate(hidden, 0x100))
+    return {
+        token.translate(spelling).encode("latin-1"): rank
+        for token, rank in vocabulary.items()
+        if token not in added
+    }
 
 
 def _word_starts(joined: bytes, also: np.ndarray) -> np.ndarray:
@@ -128,17 +156,18 @@ def _word_starts(joined: bytes, also: np.ndarray) -> np.ndarray:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is byte-level BPE and no more, with tokens numbered in the order of merging."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if "merges" not in model or model.get("dropout") or definition.get("normalizer"):
+        return False
+    added = definition.get("added_tokens", [])
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), 0) for pair in model["merges"]]
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and all(
-            token["content"].isascii()
-            and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
-            for token in definition.get("added_tokens", [])
-        )
+        and merged == sorted(set(merged))
+        and len(model["vocab"].keys() - {token["content"] for token in added}) == 256 + len(merged)
+        and all(token["content"].isascii() and " " not in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
