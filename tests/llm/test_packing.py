@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tillbook.llm.packing import assemble_sequences, best_two_fit, pack_pieces
+from tillbook.llm.packing import assemble_sequences, best_two_fit, pack_documents, pack_pieces
 from tillbook.llm.tokens import Encoder, token_pieces, tokenizer_file
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "Zé", "'s", "'", "7", "!", "—"]
@@ -79,13 +79,23 @@ def test_a_length_that_cannot_fit_is_an_error(length):
         list(best_two_fit([length], 10))
 
 
-def test_packed_sequences_give_back_every_document(spark, vocabulary):
+def in_hashed_pools(docs, vocabulary):
+    pieces = token_pieces(docs, vocabulary, end_id=2, piece_tokens=64)
+    packed = pack_pieces(pieces.selectExpr("*", "7 AS pool", "'x' AS offset"), 64, pool_pieces=400)
+    return packed.where("pool = 7")
+
+
+def in_one_pass(docs, vocabulary):
+    return pack_documents(docs, vocabulary, end_id=2, capacity=64, pool_pieces=400)
+
+
+@pytest.mark.parametrize("pack", [in_hashed_pools, in_one_pass])
+def test_packed_sequences_give_back_every_document(spark, vocabulary, pack):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, prose(0, 20_000), " a" * 63, " a" * 64, " a" * 127]
     texts += [prose(seed, chance.randint(1, 40)) for seed in range(300)]
     rows = [*enumerate(texts), (11, texts[11]), (None, "no id")]
-    pieces = token_pieces(documents(spark, rows), vocabulary, end_id=2, piece_tokens=64)
-    packed = pack_pieces(pieces.selectExpr("*", "7 AS pool", "'x' AS offset"), 64, pool_pieces=400)
+    packed = pack(documents(spark, rows), vocabulary)
 
     tokenizer, expected = Tokenizer.from_file(str(vocabulary)), Counter()
     for doc_id, text in rows:
@@ -99,7 +109,7 @@ def test_packed_sequences_give_back_every_document(spark, vocabulary):
     }
     found, filled = Counter(), defaultdict(int)
     for row in packed.orderBy("offset").collect():
-        assert (row.offset, row.pool) == (filled[row.sequence_id], 7)
+        assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
         ids = sequences[row.sequence_id][row.offset : row.offset + row.length]
         found[row.doc_id, row.piece, row.start, tuple(ids)] += 1
@@ -108,6 +118,6 @@ def test_packed_sequences_give_back_every_document(spark, vocabulary):
     assert len(filled) <= 1.02 * ceil(sum(filled.values()) / 64)
 
 
-def test_no_documents_give_no_sequences(spark, vocabulary):
-    pieces = token_pieces(documents(spark, []), vocabulary, 2, 64)
-    assert assemble_sequences(pack_pieces(pieces, 64)).collect() == []
+@pytest.mark.parametrize("pack", [in_hashed_pools, in_one_pass])
+def test_no_documents_give_no_sequences(spark, vocabulary, pack):
+    assert assemble_sequences(pack(documents(spark, []), vocabulary)).collect() == []

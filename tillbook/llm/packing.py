@@ -6,15 +6,22 @@ The method is from Friesen and Langston, "Analysis of a Compound Bin Packing Alg
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from math import ceil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.llm.tokens import PIECES, Batches, cutter, document_texts
 from tillbook.sources.scratch import materialise
 
+# Each task numbers its sequences within a range of its own.
+_TASK_ID_BITS = 32
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` in that sequence of at most `capacity`.
@@ -27,23 +34,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
     are carried along, but the two new ones replace any of their names. A length that is null or
     not from 1 to `capacity` is an error. No pieces give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    pieces = materialise(pieces.select(F.struct("*").alias("row"), F.spark_partition_id()), "pieces")
-    pieces = pieces.toDF("row", "origin")
+    traced = F.struct("*").alias("row"), F.spark_partition_id().alias("origin")
+    pieces = materialise(pieces.drop("sequence_id", "offset").select(*traced), "pieces")
     pools = max(1, ceil(pieces.count() / pool_pieces))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(pool["row"])
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = rows["length"].to_pylist()
-        numbers, offsets = np.zeros((2, len(rows)), np.int64)
-        for number, members in enumerate(best_two_fit(lengths, capacity)):
-            filled = 0
-            for member in members:
-                numbers[member], offsets[member] = number, filled
-                filled += lengths[member]
-        sequence_ids = numbers * pools + pool["pool"][0].as_py()
-        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        first_id = pool["pool"][0].as_py() << _TASK_ID_BITS
+        return _placed(pa.Table.from_struct_array(pool["row"]), capacity, first_id)
 
     schema = StructType(list(pieces.schema["row"].dataType))
     # The partition that a piece came from spreads even rows that are all alike.
@@ -56,6 +53,25 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
     )
 
 
+def pack_documents(
+    docs: DataFrame, vocabulary: Path, end_id: int, capacity: int, pool_pieces: int = 50_000
+) -> DataFrame:
+    """`token_pieces` and `pack_pieces` in one pass, so that no token id is ever shuffled.
+
+    A pool is a stretch of one input partition, so this packs as tightly only if the documents are
+    in no order of length, as after `mixed_documents`. Odd rows fare as in those two functions.
+    """
+    cut = cutter(vocabulary, end_id, capacity)
+
+    def cut_and_pack(batches: Batches) -> Batches:
+        first_id = TaskContext.get().partitionId() << _TASK_ID_BITS
+        for pool in _pools(cut(batches), pool_pieces):
+            yield from _placed(pool, capacity, first_id).to_batches()
+            first_id += len(pool)
+
+    return document_texts(docs).mapInArrow(cut_and_pack, f"{PIECES}, sequence_id long, offset long")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `length`, its `ids`, and the `offsets` at which pieces start."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
@@ -71,6 +87,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pools(batches: Batches, pool_pieces: int) -> Iterator[pa.Table]:
+    pool = []
+    for batch in batches:
+        pool.append(batch)
+        if sum(map(len, pool)) >= pool_pieces:
+            yield pa.Table.from_batches(pool)
+            pool = []
+    if pool:
+        yield pa.Table.from_batches(pool)
+
+
+def _placed(pool: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    order = pc.sort_indices(pool, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+    lengths = pool["length"].take(order).to_pylist()
+    sequence_ids, offsets = np.zeros((2, len(pool)), np.int64)
+    for sequence_id, members in enumerate(best_two_fit(lengths, capacity), first_id):
+        filled = 0
+        for member in members:
+            sequence_ids[order[member]], offsets[order[member]] = sequence_id, filled
+            filled += lengths[member]
+    return pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+
+
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
     """The positions in `lengths` of the items of each bin.
 

@@ -45,14 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in the training sequences, with a checksum of its ids."""
-    vocabulary = tokens.tokenizer_file(VOCABULARY)
-    pieces = tokens.token_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
-
-
 def mixing_plan(docs: DataFrame) -> DataFrame:
     """How often each of `docs` is taken, when sources weigh 3, 1 and 2 in turn."""
     sizes = mixing.measure(docs)
@@ -73,8 +65,11 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, cut and packed into sequences of 1,024 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), tokens.tokenizer_file(VOCABULARY)
+    pieces = tokens.token_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,7 +15,10 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.texts import boundaries, chunks, utf8
 
+Batches = Iterator[pa.RecordBatch]
+
 ID_TYPE = np.dtype("<u4")
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The more text shares one list of distinct words, the less of it is encoded.
 _CHUNK_BYTES = 16 << 20
@@ -46,9 +49,20 @@ def token_pieces(docs: DataFrame, vocabulary: Path, end_id: int, piece_tokens: i
     A null or empty text is the end id alone. Every row is a document, even if its id is null or
     repeated. Other columns are ignored, and no rows give no pieces.
     """
+    return document_texts(docs).mapInArrow(cutter(vocabulary, end_id, piece_tokens), PIECES)
+
+
+def document_texts(docs: DataFrame) -> DataFrame:
+    """The input of a `cutter`."""
+    text = utf8(F.make_valid_utf8(F.col("text")))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+
+
+def cutter(vocabulary: Path, end_id: int, piece_tokens: int) -> Callable[[Batches], Batches]:
+    """The work of `token_pieces` in one task."""
     definition = Path(vocabulary).read_text(encoding="utf-8")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = Encoder(definition)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
@@ -62,10 +76,7 @@ def token_pieces(docs: DataFrame, vocabulary: Path, end_id: int, piece_tokens: i
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(
-        F.col("doc_id").cast("long"), utf8(F.make_valid_utf8(F.col("text"))).alias("text")
-    )
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return cut
 
 
 def _pieces(ids: np.ndarray, piece_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
