@@ -7,7 +7,7 @@ input, and every result is stored before the next stage reads it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import language, mixing, pii, queries, simhash
+from tillbook.llm import language, mixing, packing, pii, queries, simhash, tokens
 from tillbook.sources.scratch import materialise
 
 
@@ -33,8 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, repeats included, in a training sequence."""
-    return queries.packing_plan(docs)
+    """Every piece of every document, repeats included: its place in a sequence, and its ids."""
+    vocabulary = tokens.tokenizer_file(queries.VOCABULARY)
+    packed = packing.pack_documents(docs, vocabulary, queries.END_ID, queries.SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
