@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.plans.banking import daily_banking_summary
+from tillbook.plans.banking import daily_banking_summary, prepare_documents
 from tillbook.plans.fraud import fraud_report
 from tillbook.plans.loading import load_into
 from tillbook.plans.runs import begin_run
 from tillbook.plans.settlement import Paid, complete_run
 from tillbook.schemas import BIGINT, DATE, MONEY, fields
+from tillbook.session import side_by_side
 from tillbook.settings import DEFAULT_SETTINGS, Settings
 from tillbook.sources.books import Books
 
@@ -54,8 +55,12 @@ def end_of_day_close(
             figures = figures | _settlement_figures(paid, change.draft.open_ledger())
             change.mark(_UNFINISHED_CLOSE, figures)
 
-    documents = daily_banking_summary(books, out_dir, day, settings=settings)
-    fraud_report(books, settings.rules)
+    documents = prepare_documents(books, day, settings)
+    side_by_side(
+        books.spark,
+        lambda: documents.write(out_dir, day),
+        lambda: fraud_report(books, settings.rules),
+    )
     with books.change() as change:
         change.mark(_UNFINISHED_CLOSE, None)
 

@@ -19,6 +19,7 @@ from tillbook.plans.counters import last_issued
 from tillbook.plans.loading import load_feed
 from tillbook.plans.runs import Run, begin_run, close_run
 from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, SETTLEMENTS, TERMINALS
+from tillbook.session import side_by_side
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
@@ -104,7 +105,7 @@ def pay_due_merchants(
 ) -> Paid:
     """Write the payouts for balances above `minimum`, counting all or just the `eligible` rows."""
     books = change.draft
-    terminals, merchants = _checked_owners(books)
+    terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
     unsettled = books.open_ledger()
     counted = unsettled if eligible is None else unsettled.where(eligible)
     due = settle.settlement_totals(counted, terminals, merchants, minimum)
@@ -119,7 +120,7 @@ def pay_over_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay
     Rows that the ledger already holds unsettled count from the first of those days.
     """
     books = change.draft
-    terminals, merchants = _checked_owners(books)
+    terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
     days = [pay_day.day for pay_day in pay_days]
     unsettled = (
         books.open_ledger()
@@ -137,7 +138,8 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
     The amounts stay as they were booked. All unsettled rows of a merchant go under its first new
     reference, so compare `stamped_total` with the amount before sending the money.
     """
-    terminals, merchants = _checked_owners(books)
+    terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
+    settle.require_unique_ids(terminals, merchants)
     pending = settle.dated(settle.pending_settlements(books.read(SETTLEMENTS)), day)
     numbered = settle.assign_lodge_refs(pending, last_issued(books, SETTLEMENTS))
     with books.change() as change:
@@ -152,16 +154,16 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
         return Paid(settlements, _store_stamps(change, stamped))
 
 
-def _checked_owners(books: Books) -> list[DataFrame]:
-    owners = books.read_all(TERMINALS, MERCHANTS)
-    settle.require_unique_ids(*owners)
-    return owners
-
-
 def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER) -> DataFrame:
     """Give dated payouts the next references and append them to the settlements."""
-    last_counter = last_issued(change.draft, SETTLEMENTS)
-    numbered = settle.assign_lodge_refs(materialise(payouts, "payouts"), last_counter, width)
+    books = change.draft
+    _, last_counter, stored = side_by_side(
+        books.spark,
+        lambda: settle.require_unique_ids(*books.read_all(TERMINALS, MERCHANTS)),
+        lambda: last_issued(books, SETTLEMENTS),
+        lambda: materialise(payouts, "payouts"),
+    )
+    numbered = settle.assign_lodge_refs(stored, last_counter, width)
     booked = change.append(SETTLEMENTS, numbered)
     change.note(SETTLEMENTS, counter=last_counter + booked.count())
     return booked

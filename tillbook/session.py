@@ -1,5 +1,11 @@
 """Spark session set-up and the tuning settings that operators read from the session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.tillbook.sliceRows"
@@ -37,6 +43,17 @@ def state_session(spark: SparkSession, state_partitions: int | None = None) -> S
     return session
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small Spark jobs don't wait for each other.
+
+    Returns their results, or raises the first one's error, when all of them have ended.
+    """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows from which one key is worth spreading over several tasks."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))

@@ -13,9 +13,9 @@ _FOLDER_PREFIX = "file_name="
 def write_documents(lines: DataFrame, out_dir: str) -> list[str]:
     """Write `line` in `line_no` order to one file per `file_name`, and return the paths.
 
-    Each document is sorted and written by one task, and all of them side by side. The driver only
-    renames a finished file, which takes the place of an earlier one in one step. A line break
-    inside a line becomes a space, since it would otherwise start a forged record.
+    Each document is sorted and written by one task, and all of them side by side. A finished file
+    is only renamed, and takes the place of an earlier one in one step. A line break inside a line
+    becomes a space, since it would otherwise start a forged record.
     """
     files = FileSystem(lines.sparkSession, out_dir)
     staging = f"{out_dir}/_staging-{uuid4().hex}"

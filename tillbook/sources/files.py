@@ -49,7 +49,10 @@ class FileSystem:
             stream.close()
 
     def move_if_absent(self, source: str, target: str) -> bool:
-        """Rename `source` unless `target` exists, and tell whether that happened."""
+        """Rename `source` unless `target` exists, and tell whether that happened.
+
+        The test and the rename are one step only where a rename never overwrites, as on HDFS.
+        """
         if self.exists(target):
             return False
         return self._system.rename(self._path(source), self._path(target))
