@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(TRICKY_TEXT | st.text(), min_size=1, max_size=6))
     def agree(texts):
-        encoded = encoder.encode([text.encode() for text in texts])
+        encoded = encoder.encode(pa.array([text.encode() for text in texts]))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids.tolist() for ids in encoded] == expected
 

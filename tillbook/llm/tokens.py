@@ -3,25 +3,34 @@
 import json
 import os
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import batched, chain, pairwise
+from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.texts import boundaries, chunks, utf8
+from tillbook.llm.texts import boundaries, utf8
 
 Batches = Iterator[pa.RecordBatch]
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# The more text shares one list of distinct words, the less of it is encoded.
-_CHUNK_BYTES = 16 << 20
+_PIECE_COLUMNS = pa.schema(
+    {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
+)
+_PIECES_PER_BATCH = 500
+
+# The more text shares one list of distinct words, the less of it is encoded. All other work is
+# done on small slices, which keeps a task's memory low.
+_SHARED_BYTES = 12 << 20
+_SLICE_BYTES = 1 << 19
 _WORDS_PER_CALL = 1_000
 # The faster library's pattern matching gives up on extremely long words.
 _FAST_CALL_BYTES = 1 << 16
@@ -65,16 +74,15 @@ def cutter(vocabulary: Path, end_id: int, piece_tokens: int) -> Callable[[Batche
     def cut(batches: Batches) -> Batches:
         encoder = Encoder(definition)
         for batch in batches:
-            doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in chunks(batch["text"], _CHUNK_BYTES):
-                rows = [
-                    (doc_id, *piece)
-                    for ids, doc_id in zip(encoder.encode(texts), doc_ids)
-                    for piece in _pieces(np.append(ids, end_id).astype(ID_TYPE), piece_tokens)
-                ]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+            shares = _slices(batch["text"], _SHARED_BYTES)
+            encoded = chain.from_iterable(map(encoder.encode, shares))
+            pieces = (
+                (doc_id, *piece)
+                for ids, doc_id in zip(encoded, batch["doc_id"].to_pylist())
+                for piece in _pieces(np.append(ids, end_id).astype(ID_TYPE), piece_tokens)
+            )
+            for rows in batched(pieces, _PIECES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECE_COLUMNS)
 
     return cut
 
@@ -94,11 +102,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer = definition, None
         parsed = json.loads(definition)
-        self._added = [token["content"] for token in parsed.get("added_tokens", [])]
+        self._added = {token["content"]: token["id"] for token in parsed.get("added_tokens", [])}
         self._fast = None
         if _is_plain_byte_level(parsed):
             ranks = _byte_ranks(parsed["model"]["vocab"], self._added)
@@ -106,26 +112,27 @@ class Encoder:
                 "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
             )
             # A byte-level vocabulary spells each byte as one character.
-            vocabulary = self._tokenizer.get_vocab()
+            vocabulary = parsed["model"]["vocab"] | self._added
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if not self._fast or not any(texts):
-            return [self._ids(text) for text in texts]
-        joined = b"".join(texts)
-        text_starts = boundaries([len(text) for text in texts])
-        word_starts = _word_starts(joined, text_starts)
-        buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers)
-        words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        ends = ids.offsets.to_numpy()[np.searchsorted(word_starts, text_starts[1:-1])]
-        return np.split(ids.values.to_numpy(), ends)
-
-    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of the binary `texts`."""
+        if not self._fast or not pc.sum(pc.binary_length(texts)).as_py():
+            yield from (self._ids(text.as_py()) for text in texts)
+            return
+        words, cuts = zip(*(_words(part.to_pylist()) for part in _slices(texts, _SLICE_BYTES)))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        ids_by_word, done = self._encode_words(words[0].dictionary), 0
+        numbers = pa.chunked_array([part.indices for part in words])
+        for ends in cuts:
+            ids = ids_by_word.take(numbers.slice(done, ends[-1]).combine_chunks())
+            yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[ends[:-1]])
+            done += ends[-1]
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.LargeListArray:
         """The ids of each word. Many go into one call, and token lengths tell them apart again."""
-        starts = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        starts = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
         joined = words.buffers()[2].to_pybytes()[: starts[-1]]
         # Words can share a call only where the cut between them would be made again.
         can_follow = np.isin(starts, _word_starts(joined, starts[:0]), kind="table")
@@ -141,10 +148,14 @@ class Encoder:
         is_ordinary = not any(token in text for token in self._added)
         if self._fast and is_ordinary and len(encoded) <= _FAST_CALL_BYTES:
             return self._fast.encode_to_numpy(text)
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def _byte_ranks(vocabulary: dict[str, int], added: list[str]) -> dict[bytes, int]:
+def _byte_ranks(vocabulary: dict[str, int], added: dict[str, int]) -> dict[bytes, int]:
     """Each token's bytes. Visible bytes are spelt as they are, and the others from U+0100 on."""
     hidden = (byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" "))
     spelling = dict(enumerate(hidden, 0x100))
@@ -155,6 +166,23 @@ def _byte_ranks(vocabulary: dict[str, int], added: list[str]) -> dict[bytes, int
     }
 
 
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of whole texts, of about `size` bytes or less each. Nothing is copied."""
+    starts = boundaries(pc.binary_length(texts).to_numpy())
+    numbers = starts[:-1] * ceil(starts[-1] / size) // (starts[-1] + 1)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
+
+
+def _words(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts, each with the space before it, and where each text's words end."""
+    joined, text_starts = b"".join(texts), boundaries([len(text) for text in texts])
+    starts = _word_starts(joined, text_starts).astype(np.int32)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return words, np.searchsorted(starts, text_starts[1:])
+
+
 def _word_starts(joined: bytes, also: np.ndarray) -> np.ndarray:
     """In order, the places `also` and those of the spaces that no white space follows."""
     data = np.frombuffer(joined, np.uint8)
