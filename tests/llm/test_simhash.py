@@ -88,11 +88,14 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_huge, rows):
     assert stated == Counter((doc_id, prints[text], smallest_id(text)) for doc_id, text in rows)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, as_if_huge, capsys):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(3, text), (3, text), (4, text.upper()), (None, text), (9, other), (5, None), (6, "")]
     docs = documents(spark, [*rows, (None, "alone")])
     kept = simhash.drop_near_duplicates(docs)
+    kept.explain("formatted")
+    shuffles_of_texts = re.findall(r"Exchange\nInput.*digest#.*first#", capsys.readouterr().out)
+    assert len(shuffles_of_texts) == 1
     assert kept.dtypes == docs.dtypes
     expected = [(3, text), (9, other), (5, None), (None, "alone")]
     assert bag(kept, "doc_id", "text") == Counter(expected)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_KEY = ["digest", "doc_id"]
+
 
 def repeat_rows(docs: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as `wanted` says.
@@ -11,8 +13,15 @@ def repeat_rows(docs: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame
     over `docs` that made that column. Rows that agree in both, null ids included, are one
     document. Texts are shuffled once, and repeated rows are merged before that.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    counts = wanted.where("copies > 0").select(F.struct("doc_id", "digest").alias("key"), "copies")
+    rows = docs.select(*_key(digest), F.struct("*").alias("row")).dropDuplicates(_KEY)
+    counts = wanted.where("copies > 0").select(*_key(F.col("digest")), "copies")
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(counts, "key").select("row", each_copy).select("row.*")
+    return rows.join(counts, _KEY).select("row", each_copy).select("row.*")
+
+
+def _key(digest: Column) -> list[Column]:
+    """Plain columns without nulls, on which the join can reuse the merge's partitioning."""
+    return [
+        F.xxhash64(digest, F.isnull("doc_id")).alias("digest"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
+    ]
