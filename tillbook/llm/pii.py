@@ -53,7 +53,7 @@ def replace_personal_data(
     else:
         rows = lookup(rows, retries, "digest")
     rows = rows.select("row", rewrite(F.col("row.text").cast("binary"), "retries").alias("new"))
-    row = F.col("row").withField("text", F.col("new.text").cast("string"))
+    row = F.col("row").withField("text", F.coalesce(F.col("new.text").cast("string"), "row.text"))
     row = row.withField(spans_column, F.col("new.spans")) if spans_column else row
     return rows.select(row.alias("row")).select("row.*")
 
@@ -120,7 +120,7 @@ def _tag(key: bytes, kind: str, value: str) -> str:
 
 
 def _rewritten(original: bytes | None, retries: list[dict] | None, key: bytes) -> tuple:
-    """The new text and the spans of its surrogates."""
+    """The new text, unless it is the same, and the spans of its surrogates."""
     text = decoded(original or b"")
     attempts = {retry["tag"]: retry["attempt"] for retry in retries or ()}
     parts, spans, done, length = [], [], 0, 0
@@ -130,7 +130,7 @@ def _rewritten(original: bytes | None, retries: list[dict] | None, key: bytes) -
         length += len(parts[-2]) + len(parts[-1])
         spans.append((kind, length - len(parts[-1]), length))
         done = end
-    return "".join([*parts, text[done:]]).encode() if spans else original, spans
+    return "".join([*parts, text[done:]]).encode() if spans else None, spans
 
 
 def _digest() -> Column:
