@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from tillbook.llm.groups import dealt
 from tillbook.llm.vectors import best_of, count_and_width, matches, matrix, ranked, usable_vectors
 from tillbook.sources.scratch import materialise
 
@@ -61,8 +62,7 @@ def exact_top_k(
         return matches(found, np.int64)
 
     def in_tiles(vectors: DataFrame, tiles: str) -> GroupedData:
-        tiled = vectors.withColumn("tile", F.explode(F.expr(tiles)))
-        return tiled.repartitionById(rows * columns, "tile").groupBy("tile")
+        return dealt(vectors.withColumn("tile", F.explode(F.expr(tiles))), "tile", rows * columns)
 
     row_start = f"pmod(hash(vec_id), {rows}) * {columns}"
     asked = in_tiles(queries, f"sequence({row_start}, {row_start} + {columns - 1})")

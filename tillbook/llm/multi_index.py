@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from tillbook.llm.groups import task_count
 from tillbook.llm.learning import k_means, nearest_centroids
 from tillbook.llm.texts import boundaries
 from tillbook.llm.vectors import best_of, count_and_width, matches, matrix, ranked, usable_vectors
@@ -177,12 +178,13 @@ def search(
         return matches(found, np.float64)
 
     queries = materialise(_searchable(queries), "queries")
-    queries = queries.repartition(ceil((queries.count() + 1) / _QUERIES_AT_ONCE / 2), "vec_id")
+    routers = task_count(queries.sparkSession, ceil(queries.count() / _QUERIES_AT_ONCE))
+    queries = queries.repartition(routers, "vec_id")
     schema = "vec_id long, embedding array<double>, shard long, cells array<int>"
     visits = materialise(queries.mapInArrow(route, schema), "visits")
     demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / tile_queries).alias("copies"))
     demand = materialise(demand, "demand")
-    tiles = demand.agg(F.sum("copies")).head()[0] or 1
+    tiles = task_count(queries.sparkSession, demand.agg(F.sum("copies")).head()[0] or 0)
 
     def in_tiles(rows: DataFrame, copy: str) -> GroupedData:
         tiled = rows.withColumn("copy", F.expr(copy)).withColumn("tile", F.struct("shard", "copy"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.llm.groups import dealt
 from tillbook.llm.tokens import PIECES, Batches, cutter, document_texts
 from tillbook.sources.scratch import materialise
 
@@ -45,12 +46,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
     schema = StructType(list(pieces.schema["row"].dataType))
     # The partition that a piece came from spreads even rows that are all alike.
     pool = F.pmod(F.xxhash64("row.doc_id", "row.piece", "row.length", "origin"), F.lit(pools))
-    return (
-        pieces.select("row", pool.cast("int").alias("pool"))
-        .repartitionById(pools, "pool")
-        .groupBy("pool")
-        .applyInArrow(pack_pool, schema.add("sequence_id", "long").add("offset", "long"))
-    )
+    pooled = dealt(pieces.select("row", pool.cast("int").alias("pool")), "pool", pools)
+    return pooled.applyInArrow(pack_pool, schema.add("sequence_id", "long").add("offset", "long"))
 
 
 def pack_documents(

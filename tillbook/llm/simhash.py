@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tillbook.llm.groups import dealt
 from tillbook.llm.pigeonring import BITS, Ring, link_within_buckets, unite
 from tillbook.llm.selection import repeat_rows
 from tillbook.llm.texts import per_text
@@ -142,12 +143,8 @@ def _contracted(links: DataFrame) -> DataFrame:
         return pa.table({"node": values, "other": values[roots]})
 
     shares = max(1, ceil(links.count() / _LINKS_PER_TASK))
-    return (
-        links.withColumn("share", F.pmod(F.hash("node"), F.lit(shares)))
-        .repartitionById(shares, "share")
-        .groupBy("share")
-        .applyInArrow(to_stars, "node long, other long")
-    )
+    numbered = links.withColumn("share", F.pmod(F.hash("node"), F.lit(shares)))
+    return dealt(numbered, "share", shares).applyInArrow(to_stars, "node long, other long")
 
 
 def _digest() -> Column:

@@ -10,7 +10,7 @@ Documents are dealt once into shards, and their texts never move again. Shards a
 exchange *packets*: one row of packed numbers for each shard and bucket, and each key only once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import ceil
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 from xxhash import xxh3_128_digest
 
+from tillbook.llm.groups import dealt
 from tillbook.llm.texts import boundaries, rolling_hashes, utf8, word_hashes
 from tillbook.session import shuffle_partitions
 
@@ -54,16 +55,14 @@ def remove_repeats(
 
     A null text has no words. Every row gives one row. Null ids come last, and rows with one id
     follow each other in a fixed order, so a repeated row repeats the first. Other columns are
-    ignored, and no rows give no rows. A task holds about `shard_bytes` of text.
+    ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time.
+    Copies are spread over the shards by their ids, so only wholly identical rows stay together.
     """
     block_words = (window_words + 1) // 2
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     size = texts.agg(F.sum(F.length("text") + 8)).head()[0] or 0
     shards = max(ceil(size / shard_bytes), min(shuffle_partitions(docs.sparkSession), 8))
 
-    def dealt(rows: DataFrame, by: str) -> GroupedData:
-        return rows.repartitionById(shards, by).groupBy(by)
-
     def probe(rows: pa.Table) -> pa.Table:
         return _Shard(rows, block_words, shards).probes()
 
@@ -78,14 +77,17 @@ def remove_repeats(
         # shard keeps the order of rows with one id the same for any number of shards.
         drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32))
         shard = F.shiftright(F.col("draw") * shards, 32).cast("int")
-        return dealt(drawn.withColumn("shard", shard), "shard")
+        return dealt(drawn.withColumn("shard", shard), "shard", shards)
+
+    def answered(packets: DataFrame, answer: Callable, columns: dict) -> GroupedData:
+        replies = dealt(packets, "bucket", shards).applyInArrow(answer, _packet_schema(columns))
+        return dealt(replies, "shard", shards)
 
     probes = sharded().applyInArrow(probe, _packet_schema(_PROBES))
-    hits = dealt(probes, "bucket").applyInArrow(_find_hits, _packet_schema(_HITS))
-    extensions = sharded().cogroup(dealt(hits, "shard"))
-    extensions = extensions.applyInArrow(extend, _packet_schema(_EXTENSIONS | _REPEATS))
-    repeats = dealt(extensions, "bucket").applyInArrow(_find_repeats, _packet_schema(_REPEATS))
-    kept = sharded().cogroup(dealt(repeats, "shard")).applyInArrow(cut, _RESULT)
+    with_hits = sharded().cogroup(answered(probes, _find_hits, _HITS))
+    extensions = with_hits.applyInArrow(extend, _packet_schema(_EXTENSIONS | _REPEATS))
+    with_repeats = sharded().cogroup(answered(extensions, _find_repeats, _REPEATS))
+    kept = with_repeats.applyInArrow(cut, _RESULT)
     return kept.withColumn("text", F.col("text").cast("string"))
 
 

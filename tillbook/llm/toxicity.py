@@ -11,6 +11,7 @@ scores by its most toxic stretch, so a short passage counts in a long text too.
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import log
 
 import numpy as np
@@ -73,12 +74,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
         .agg(F.min("text").alias("text"))
         .select("label", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"))
     )
-    # Each trial leaves one fold out and grades it. The last leaves out none.
+    # Each trial streams through one task. It learns from all folds but one, and then grades that
+    # one. The last trial leaves out none.
     trials = (
         sample.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+        .withColumn("is_left_out", F.col("fold") == F.col("trial"))
         .repartitionById(_FOLDS + 1, "trial")
-        .groupBy("trial")
-        .applyInArrow(_trial, _TRIAL)
+        .sortWithinPartitions("is_left_out")
+        .mapInArrow(_trial, _TRIAL)
         .collect()
     )
     if not trials:
@@ -116,27 +119,24 @@ def train_dictionaries(toxic: Counter, ordinary: Counter) -> tuple[bytes, bytes]
 
 
 _TRIAL = (
-    "trial int, toxic binary, ordinary binary, graded array<struct<label: int, grades: binary>>"
+    "trial long, toxic binary, ordinary binary, graded array<struct<label: int, grades: binary>>"
 )
 
 
-def _trial(sample: pa.Table) -> pa.Table:
-    trial = sample["trial"][0].as_py()
-
-    def documents(left_out: bool) -> Iterator[tuple[int, bytes]]:
-        for label, text, fold in zip(sample["label"], sample["text"], sample["fold"]):
-            if (fold.as_py() == trial) == left_out:
-                yield label.as_py(), text.as_py()
-
-    counts = Counter(), Counter()
-    for label, text in documents(left_out=False):
-        counts[label].update(iter(windows(text)))
-    toxic, ordinary = train_dictionaries(counts[1], counts[0])
-    grader = _Grader(toxic, ordinary)
-    graded = [(label, grader.grades(text).tobytes()) for label, text in documents(left_out=True)]
-    graded_type = pa.list_(pa.struct({"label": pa.int32(), "grades": pa.binary()}))
-    columns = [sample["trial"][:1], [toxic], [ordinary], pa.array([graded], graded_type)]
-    return pa.table(columns, ["trial", "toxic", "ordinary", "graded"])
+def _trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, graded, row = (Counter(), Counter()), [], None
+    dictionaries = cache(lambda: train_dictionaries(toxic=counts[1], ordinary=counts[0]))
+    grader = cache(lambda: _Grader(*dictionaries()))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["is_left_out"]:
+            graded.append({"label": row["label"], "grades": grader().grades(row["text"]).tobytes()})
+        else:
+            counts[row["label"]].update(iter(windows(row["text"])))
+    if row:
+        graded_type = pa.list_(pa.struct({"label": pa.int32(), "grades": pa.binary()}))
+        toxic, ordinary = dictionaries()
+        columns = [[row["trial"]], [toxic], [ordinary], pa.array([graded], graded_type)]
+        yield pa.record_batch(columns, ["trial", "toxic", "ordinary", "graded"])
 
 
 def _telling_windows(toxic: Counter, ordinary: Counter) -> set[bytes]:
