@@ -163,9 +163,12 @@ def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER
         lambda: last_issued(books, SETTLEMENTS),
         lambda: materialise(payouts, "payouts"),
     )
-    numbered = settle.assign_lodge_refs(stored, last_counter, width)
-    booked = change.append(SETTLEMENTS, numbered)
-    change.note(SETTLEMENTS, counter=last_counter + booked.count())
+    booked, issued = side_by_side(
+        books.spark,
+        lambda: change.append(SETTLEMENTS, settle.assign_lodge_refs(stored, last_counter, width)),
+        stored.count,
+    )
+    change.note(SETTLEMENTS, counter=last_counter + issued)
     return booked
 
 
