@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import regex
 
-from tillbook.llm.names import GENDER_OF, SCRIPTS, TITLES, script_name
+from tillbook.llm.names import GENDER_OF, PARTICLES, SCRIPTS, TITLES, script_name
 
 
 class Mention(NamedTuple):
@@ -46,6 +46,10 @@ def _bare(text: str) -> str:
     return "".join(filter(str.isalnum, text)).lower()
 
 
+def _has_letter_or_digit(text: str) -> bool:
+    return any(map(str.isalnum, text))
+
+
 class _Format(NamedTuple):
     """The pattern's one group is the mention, and `value_of` makes its value."""
 
@@ -55,21 +59,38 @@ class _Format(NamedTuple):
     is_valid: Callable[[str], bool] = bool
 
 
+_PASSWORD_IS = r"""(?i)passw(?:or)?d["']?"""
+_STREET_TYPES = "Avenue|Boulevard|Drive|Lane|Road|Street"
+
 # Where two overlap, the earlier format wins.
 _FORMATS = [
+    _Format("secret", r"://([^\s:/@]{1,64}:[^\s/@]{1,128})@", str, _has_letter_or_digit),
+    _Format(
+        "secret",
+        _PASSWORD_IS + r""" ?[:=] ?["']([^\s"'][^"']{5,127})["']""",
+        str,
+        _has_letter_or_digit,
+    ),
+    _Format("secret", _PASSWORD_IS + r"""=([^\s"'&,;<>]{5,}[^\W_])""", str),
     _Format(
         "email",
         r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)*)\.[^\W\d_]{2,}",
         str.lower,
     ),
     _Format("secret", r"(?a)\b(?:AKIA|ASIA)([A-Z0-9]{16})\b", str),
-    _Format("secret", r"(?a)\b(?:gh[opsru]_|sk-|xox[abp]-)([\w-]{20,})", str),
+    _Format(
+        "secret",
+        r"(?a)(?<![\w-])eyJ[\w-]{8,}+\.([\w-]{8,}+\.[\w-]{8,}+)",
+        str,
+        _has_letter_or_digit,
+    ),
+    _Format("secret", r"(?a)\b(?:gh[opsru]_|sk-|xox[abp]-)([\w-]{20,})", str, _has_letter_or_digit),
     _Format(
         "secret",
         r"""(?ai)(?:password|passwd|secret|token|api[_-]?key)["']?(?:=| ?[:=] ?["']|"""
         r" ?[:=] ?(?=[\w+/-]{0,64}\d))([\w+/-]{6,})",
         str,
-        lambda value: bool(_bare(value)),
+        _has_letter_or_digit,
     ),
     _Format("secret", r"(?a)\b(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)([\da-fA-F]{32,}+)\b", str),
     _Format(
@@ -93,6 +114,12 @@ _FORMATS = [
         str.lower,
         _is_ip_address,
     ),
+    _Format("mac", r"(?ai)(?<![\w:])([\da-f]{2}(?::[\da-f]{2}){5})(?![\w:])", str.lower),
+    _Format(
+        "street",
+        rf"(?a)\b([1-9]\d{{0,4}}(?: [A-Z][a-z]++){{1,3}}) (?:{_STREET_TYPES})\b",
+        str.lower,
+    ),
     _Format("phone", r"(?a)(?<![\w+])\+[2-9]\d?[ .-]?(\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)"),
 ]
 _PATTERNS = [re.compile(known.pattern) for known in _FORMATS]
@@ -100,21 +127,31 @@ _PATTERNS = [re.compile(known.pattern) for known in _FORMATS]
 # Every format has one of these clues, so lines without them need no closer look.
 _CLUE = re.compile(r"[0-9@=:_-]|A[KS]IA")
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_PRIVATE_KEY = re.compile(
+    r"(?a)-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w+/=]++(?:\s++[\w+/=]++)*+)\s*+-----END"
+)
+
+_NAME_PART = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
+_NAME = rf"(?:\p{{L}}['’])?{_NAME_PART}(?:-{_NAME_PART}){{0,2}}"
+_REST_OF_NAME = (
+    rf"(?:(?P<given>{_NAME}) ){{0,2}}(?:\p{{Lu}}\. ?){{0,3}}"
+    rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<family>{_NAME})\b"
+)
 _CAPITALISED = regex.compile(r"\p{Lu}\p{L}++")
-_BEFORE_A_CAPITAL = regex.compile(r"\p{Lu}\p{Ll}++(?=\.? \p{Lu})")
-_AFTER_A_TITLE = regex.compile(rf"\.? (?:(?P<given>{_NAME}) )?(?P<family>{_NAME})\b")
-_AFTER_A_GIVEN_NAME = regex.compile(rf" (?:\p{{Lu}}\. |(?P<given>{_NAME}) )?(?P<family>{_NAME})\b")
+_CUE = regex.compile(r"\p{Lu}\p{Ll}++(?=(?:-\p{L}++|\.)? (?:\p{Ll}{2,5} ){0,2}\p{Lu})")
+_AFTER_A_TITLE = regex.compile(rf"\.? {_REST_OF_NAME}")
+_AFTER_A_GIVEN_NAME = regex.compile(rf"(?:-(?P<given>{_NAME_PART}))? {_REST_OF_NAME}")
+_FIRST_HALF = regex.compile(rf"(?r)\b({_NAME_PART})-")
 
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions, in order and without overlaps.
 
-    These are people's names, e-mail and IP addresses, phone, card, bank account and social
-    security numbers, passwords and access keys.
+    These are people's names; street, e-mail, IP and MAC addresses; phone, card, bank account and
+    social security numbers; passwords, access tokens and private keys.
     """
     mentions, covered = [], bytearray(len(text))
-    for mention in (*_formatted(text), *_people(text)):
+    for mention in (*_private_keys(text), *_formatted(text), *_people(text)):
         if not any(covered[mention.start : mention.end]):
             covered[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             mentions.append(mention)
@@ -132,31 +169,47 @@ def _formatted(text: str) -> Iterator[Mention]:
                     yield Mention(*match.span(1), known.kind, value)
 
 
+def _private_keys(text: str) -> Iterator[Mention]:
+    return (Mention(*key.span(1), "secret", key[1]) for key in _PRIVATE_KEY.finditer(text))
+
+
 def _people(text: str) -> Iterator[Mention]:
-    """Names that a title or a known given name introduces, then their parts anywhere else."""
-    kinds = {}
+    """Names that a title or a known given name introduces, then their parts anywhere else.
+
+    Each part of a compound is a mention of its own, so hyphens and apostrophes stay in place. A
+    family name is also recognised under another ending.
+    """
+    kinds, family_stems = {}, set()
     for start, end, kind in _introductions(text):
-        yield _name(text, start, end, kinds.setdefault(text[start:end].lower(), kind))
+        yield (name := _name(text, start, end, kinds.setdefault(text[start:end].lower(), kind)))
+        if name.end < end:
+            family_stems.add(name.value)
     for word in _CAPITALISED.finditer(text) if kinds else ():
-        if kind := kinds.get(word[0].lower()):
-            yield _name(text, *word.span(), kind)
+        kind = kinds.get(word[0].lower())
+        name = _name(text, *word.span(), kind or "family_name")
+        if kind or (name.end < word.end() and name.value in family_stems):
+            yield name
 
 
 def _introductions(text: str) -> Iterator[tuple[int, int, str]]:
-    for cue in _BEFORE_A_CAPITAL.finditer(text):
+    def parts(spans: list[tuple[int, int]]) -> Iterator[regex.Match]:
+        found = (part for span in spans for part in _CAPITALISED.finditer(text, *span))
+        return (part for part in found if part[0].lower() not in TITLES)
+
+    for cue in _CUE.finditer(text):
         word = cue[0].lower()
         if word in TITLES and (rest := _AFTER_A_TITLE.match(text, cue.end())):
-            gender = TITLES[word]
+            gender, given = TITLES[word], rest.spans("given")
         elif word in GENDER_OF and (rest := _AFTER_A_GIVEN_NAME.match(text, cue.end())):
-            gender = GENDER_OF[word]
-            yield *cue.span(), f"{gender}_name"
+            gender, given = GENDER_OF[word], [cue.span(), *rest.spans("given")]
+            if first_half := _FIRST_HALF.match(text, endpos=cue.start()):
+                given.append(first_half.span(1))
         else:
             continue
-        given, family = (rest["given"] or "").lower(), rest["family"].lower()
-        if given and given not in TITLES:
-            yield *rest.span("given"), f"{GENDER_OF.get(given, gender) or 'given'}_name"
-        if family not in TITLES:
-            yield *rest.span("family"), "family_name"
+        for part in parts(given):
+            yield *part.span(), f"{GENDER_OF.get(part[0].lower(), gender) or 'given'}_name"
+        for part in parts(rest.spans("family")):
+            yield *part.span(), "family_name"
 
 
 def _name(text: str, start: int, end: int, kind: str) -> Mention:

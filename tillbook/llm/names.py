@@ -7,7 +7,7 @@ FEMALE, MALE = "female", "male"
 
 
 class Script(NamedTuple):
-    """Letters to coin words from, common given names, and the endings that show gender."""
+    """Letters to coin words from, common given names, and the endings of gender and case."""
 
     consonants: str
     vowels: str
@@ -41,7 +41,8 @@ SCRIPTS = {
             MALE: "александр алексей андрей владимир дмитрий иван михаил николай сергей".split(),
         },
         {FEMALE: ["а", "ина", "ия"], MALE: ["ан", "ий", "омир"]},
-        "ев ева ин ина ов ова ская ский".split(),
+        [suffix + case for suffix in ("ев", "ин", "ов") for case in ("", *"а е ой у ы ым".split())]
+        + ["ск" + case for case in "ая ие ий им ого ой ом ому ую".split()],
     ),
     "GREEK": Script(
         "βγδθκλμνπρτφχ",
@@ -69,6 +70,9 @@ TITLES = {
     **dict.fromkeys("doctor dr prof professor".split()),
 }
 
+# Small words that may stand before a family name.
+PARTICLES = "al bin da de del della den der di dos du la le ten ter van von".split()
+
 
 def script_name(letter: str) -> str:
     return unicodedata.name(letter, "").partition(" ")[0]

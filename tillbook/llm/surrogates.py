@@ -42,6 +42,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "card":
         body = value[0] + _lookalike(draws, shape[1:-1])
         return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)
+    if kind == "street":
+        return _street(draws, value, attempt)
     if kind == "iban":
         country, body = value[:2], _lookalike(draws, shape[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{body}'):02}{body}"
@@ -73,6 +75,15 @@ def _name(draws: _Draws, role: str, value: str, attempt: int) -> str:
     return "".join(map(draws.pick, parts))
 
 
+def _street(draws: _Draws, value: str, attempt: int) -> str:
+    """A house number and words that can be spoken, each as long as before."""
+    number, *words = value.split()
+    figures = [digits[1:], *[digits] * (len(number) - 1 + attempt // STRICT_ATTEMPTS)]
+    sounds = SCRIPTS["LATIN"].consonants, SCRIPTS["LATIN"].vowels
+    shapes = [figures, *([sounds[at % 2] for at in range(len(word))] for word in words)]
+    return " ".join("".join(map(draws.pick, shape)) for shape in shapes)
+
+
 def _lookalike(draws: _Draws, value: str) -> str:
     """Digits for digits and letters for letters of the same script. Hexadecimal stays so."""
     letters = 6 if all(symbol in hexdigits or symbol == ":" for symbol in value) else 26
