@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
-from tillbook.llm.substrings import remove_repeats
+from tillbook.llm.substrings import _folded, remove_repeats
 
 
 def by_every_window(rows, width):
@@ -65,6 +65,15 @@ def test_rows_with_one_id_are_ordered_alike_for_any_number_of_shards(spark):
     assert sorted(removed for _, _, removed, _ in few.elements()) == [0] + [3] * 29
 
 
+def test_a_flood_of_identical_rows_is_searched_as_two_and_returned_whole(spark):
+    flood = prose(1, 8)
+    rows = [(5, flood)] * 70_000 + [(None, "too short")] * 3 + [(6, None)] * 2
+    rows += [(1, " ".join(flood.split()[:4])), (9, f"new {flood}")]
+    assert found(spark, rows, 4, shard_bytes=20_000) == by_every_window(rows, 4)
+    searched, _ = _folded(documents(spark, rows).select("doc_id", "text"), shard_bytes=20_000)
+    assert bag(searched.where("doc_id = 5"), "copies") == Counter([(1,), (69_999,)])
+
+
 def test_texts_are_shuffled_once(spark, test_data):
     kept = remove_repeats(spark.read.parquet(str(test_data / "sf0.001/documents.parquet")))
     kept.collect()

@@ -30,6 +30,7 @@ from tillbook.session import shuffle_partitions
 # costs some digests but changes no result.
 _IS_ANCHOR, _IS_REPEATED, _FLAG_BITS, _KEY_BITS = 1, 2, 2, 30
 _LAST_ID = np.iinfo(np.int64).max
+_COPIES_AT_ONCE = 65_536
 
 _PROBES = {"probes": np.uint32}
 _HITS = {"keys": np.uint32}
@@ -39,7 +40,7 @@ _REPEATS = {"repeats": np.uint32}
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>,"
-    " text binary"
+    " text binary, copies long"
 )
 
 
@@ -56,11 +57,12 @@ def remove_repeats(
     A null text has no words. Every row gives one row. Null ids come last, and rows with one id
     follow each other in a fixed order, so a repeated row repeats the first. Other columns are
     ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time.
-    Copies are spread over the shards by their ids, so only wholly identical rows stay together.
+    Copies are spread over the shards by their ids. Wholly identical rows cannot be, so where they
+    would overfill a shard they are counted before the shuffle, and two stand for them all.
     """
     block_words = (window_words + 1) // 2
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
-    size = texts.agg(F.sum(F.length("text") + 8)).head()[0] or 0
+    texts, size = _folded(texts, shard_bytes)
     shards = max(ceil(size / shard_bytes), min(shuffle_partitions(docs.sparkSession), 8))
 
     def probe(rows: pa.Table) -> pa.Table:
@@ -88,7 +90,32 @@ def remove_repeats(
     extensions = with_hits.applyInArrow(extend, _packet_schema(_EXTENSIONS | _REPEATS))
     with_repeats = sharded().cogroup(answered(extensions, _find_repeats, _REPEATS))
     kept = with_repeats.applyInArrow(cut, _RESULT)
-    return kept.withColumn("text", F.col("text").cast("string"))
+    return _unfolded(kept).withColumn("text", F.col("text").cast("string"))
+
+
+def _folded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows to search, each with the number of `copies` it stands for, and their bytes.
+
+    Of identical rows, all but the first have the same result.
+    """
+    alike = texts.groupBy(F.xxhash64("doc_id", "text"), (F.length("text") + 8).alias("bytes"))
+    needed, surplus = F.expr("bytes * least(count, 2)"), F.expr("bytes * greatest(count - 2, 0)")
+    figures = alike.count().agg(F.sum(needed), F.sum(surplus), F.max(surplus)).head()
+    needed_bytes, surplus_bytes, most_surplus = (figure or 0 for figure in figures)
+    if most_surplus <= shard_bytes:
+        return texts.withColumn("copies", F.lit(1).cast("long")), needed_bytes + surplus_bytes
+    first_and_rest = F.expr("explode(array_remove(array(1L, count - 1), 0L)) AS copies")
+    counted = texts.groupBy("doc_id", "text").count()
+    return counted.select("doc_id", "text", first_and_rest), needed_bytes
+
+
+def _unfolded(rows: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` says, without ever holding them all."""
+    return (
+        rows.withColumn("copies", F.expr(f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE}))"))
+        .withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {_COPIES_AT_ONCE})))"))
+        .drop("copies")
+    )
 
 
 class _Shard:
@@ -194,7 +221,8 @@ def _without_repeats(rows: pa.Table, repeats: pa.Table, window_words: int) -> pa
         start += len(words)
     types = [pa.int64(), pa.int64(), _SPANS, pa.binary()]
     columns = [pa.array(values, kind) for values, kind in zip(zip(*results), types)]
-    return pa.table([rows["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "spans", "text"])
+    names = ["doc_id", "n_words", "n_removed", "spans", "text", "copies"]
+    return pa.table([rows["doc_id"], *columns, rows["copies"]], names)
 
 
 def _maximal_spans(starts: np.ndarray, window_words: int) -> list[tuple[int, int]]:
