@@ -16,6 +16,7 @@ from tillbook.plans.loading import quarantine_surplus
 from tillbook.plans.runs import Run, record_runs
 from tillbook.plans.settlement import pay_over_days
 from tillbook.schemas import FEED, LEDGER, PARAMETERS, RUNS, SETTLEMENTS
+from tillbook.session import side_by_side
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
@@ -40,6 +41,8 @@ def replay_settlement(
     for start in range(progress["days_done"], days, days_per_change):
         batch = run_times[start : start + days_per_change]
         with books.change() as change:
+            if start == 0:
+                change.note(SETTLEMENTS, counter=progress["counter"])
             _replay_runs(change, batch, rules)
             change.mark(mark, {**progress, "days_done": start + len(batch)})
     replayed_days = F.col("settle_date").isin([run_ts.date() for run_ts in run_times])
@@ -47,7 +50,19 @@ def replay_settlement(
 
 
 def _replay_runs(change: Change, run_times: list[datetime], rules: Rules) -> None:
-    books = change.draft
+    arrivals, (runs, pay_days) = side_by_side(
+        change.draft.spark,
+        lambda: _arrivals(change, run_times, rules),
+        lambda: _schedule(change.draft, run_times, rules),
+    )
+    pay_over_days(change, arrivals, pay_days)
+    record_runs(change, runs)
+
+
+def _schedule(
+    books: Books, run_times: list[datetime], rules: Rules
+) -> tuple[list[Run], list[PayDay]]:
+    """The record and the minimum of each run. A day that is settled already pays nobody."""
     is_success = succeeded_on(run_times[0].date(), run_times[-1].date())
     figures = F.max("run_id"), F.collect_set(F.when(is_success, day_of("run_end")))
     highest_id, settled_days = books.read(RUNS).agg(*figures).head()
@@ -63,9 +78,7 @@ def _replay_runs(change: Change, run_times: list[datetime], rules: Rules) -> Non
             runs.append(run.succeeded(run_ts))
             is_waived = settle.is_minimum_waived(run_ts, rules)
             pay_days.append(PayDay(day, settle.NO_MINIMUM if is_waived else usual_minimum))
-
-    pay_over_days(change, _arrivals(change, run_times, rules), pay_days)
-    record_runs(change, runs)
+    return runs, pay_days
 
 
 def _arrivals(change: Change, run_times: list[datetime], rules: Rules) -> DataFrame:
