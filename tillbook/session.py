@@ -19,6 +19,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts. A class loader per session would make a remote call for each name
+    # that the code generator looks up, and keep sessions from sharing compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
