@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
 from tillbook.llm import language, quality, toxicity
-from tillbook.llm.learning import agreed_labels, sample_per_label, sigmoid
+from tillbook.llm.learning import agreed_labels, lowest_draws, sample_per_label, sigmoid
 
 SYLLABLES = {
     "aa": "ta ne ri so lu mi ka do",
@@ -44,6 +44,12 @@ def test_a_sample_keeps_its_bound_and_all_of_a_rare_label(spark):
     assert bag(sample, "label") == {("rare",): 4, ("hot",): 50}
 
 
+@pytest.mark.parametrize("count, limit", [(0, 5), (3, 5), (5_000, 1), (5_000, 50)])
+def test_the_lowest_draws_are_those_of_a_full_sort(spark, count, limit):
+    rows, draw = spark.range(0, count, 1, 20), F.xxhash64("id")
+    assert lowest_draws(rows, draw, count, limit).collect() == rows.orderBy(draw).head(limit)
+
+
 def junk(seed):
     words = prose(seed, 60).split()
     kinds = ["$$$ ".join(words), "!! ".join(words).upper(), " | ".join(words), f"{words[3]} " * 60]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 50
 _LLOYD_STEPS = 20
+# With these, chance does not leave even a tiny sample short.
+_SPARE_DRAWS = 64
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
@@ -25,6 +27,16 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int, limit: int) -> DataFrame:
+    """Of the `count` rows, the `limit` with the lowest values of the 64-bit hash `draw`, in order.
+
+    All but some twice the limit are passed over where they are read. Sorting alone would send the
+    best of every partition to one task, which for small partitions is the whole table.
+    """
+    share = (2 * limit + _SPARE_DRAWS) / max(count, 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
+
+
 def sample_per_label(rows: DataFrame, draw: Column, counts: dict, limit: int) -> DataFrame:
     """For each `label`, the rows with the `limit` lowest distinct values of the hash `draw`.
 
