@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from tillbook.llm.groups import task_count
-from tillbook.llm.learning import k_means, nearest_centroids
+from tillbook.llm.learning import k_means, lowest_draws, nearest_centroids
 from tillbook.llm.texts import boundaries
 from tillbook.llm.vectors import best_of, count_and_width, matches, matrix, ranked, usable_vectors
 from tillbook.operators.joins import lookup
@@ -46,11 +46,14 @@ class Codebooks:
         rows, columns = nearest_centroids(first, self.first), nearest_centroids(second, self.second)
         return rows * len(self.second) + columns
 
+    def half_distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, second = np.split(query, [self.first.shape[1]])
+        return -self.first @ first, -self.second @ second
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. The heap holds the next cell of each row that was begun."""
-        first, second = np.split(query, [self.first.shape[1]])
-        rows = sorted(zip((-self.first @ first).tolist(), range(len(self.first))))
-        columns = sorted(zip((-self.second @ second).tolist(), range(len(self.second))))
+        halves = self.half_distances(query)
+        rows, columns = (sorted(zip(half.tolist(), range(len(half)))) for half in halves)
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:
             _, row, column = heappop(heap)
@@ -78,7 +81,7 @@ def build_index(rows: DataFrame, sample_rows: int = 16_384) -> MultiIndex:
     """
     vectors = _searchable(rows)
     count, width = count_and_width(vectors)
-    sample = matrix(_sample(vectors, sample_rows)["embedding"], width)
+    sample = matrix(_sample(vectors, count, sample_rows)["embedding"], width)
     halves = np.array_split(sample if count else np.zeros((1, 2)), 2, axis=1)
     centroids = min(ceil(sqrt((count + 1) / _CELL_ENTRIES)), _MAX_CENTROIDS)
     books = Codebooks(*(k_means(half, centroids) for half in halves))
@@ -101,7 +104,8 @@ def depth_for_recall(
 
     This is measured against brute force over all entries, for at most `sample_rows` queries.
     """
-    books, sample = index.codebooks, _sample(_searchable(queries), sample_rows)
+    books, sizes, queries = index.codebooks, index.cell_sizes, _searchable(queries)
+    sample = _sample(queries, queries.count(), sample_rows)
     query_ids, vectors = sample["vec_id"].to_numpy(), books.vectors(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,21 +114,18 @@ def depth_for_recall(
             found = _rerank(query_ids, vectors, ids, offered, vectors @ offered.T, k)
             yield from matches(found, np.float64).to_batches()
 
+    def depths_of(nearest: pa.Table) -> pa.Table:
+        [query] = vectors[query_ids == nearest["query_id"][0].as_py()]
+        distances = np.add.outer(*books.half_distances(query)).ravel()
+        cells = nearest["cell"].to_numpy()
+        met = np.array([sizes[distances <= distances[cell]].sum() for cell in cells])
+        return pa.table({"depth": met - sizes[cells] + 1})
+
     truth = ranked(index.entries.drop("cell").mapInArrow(brute_force, _MATCHES), k)
     # At most `k` rows per sampled query are broadcast and collected.
-    cells = index.entries.join(F.broadcast(truth), "vec_id").groupBy("query_id")
-    wanted = dict(cells.agg(F.collect_list("cell")).collect())
-    depths, sizes = [], index.cell_sizes.tolist()
-    for query_id, vector in zip(query_ids.tolist(), vectors):
-        missing, met = set(wanted.get(query_id, ())), 0
-        for cell in books.traverse(vector):
-            if not missing:
-                break
-            if cell in missing:
-                missing.remove(cell)
-                depths += [met + 1] * wanted[query_id].count(cell)
-            met += sizes[cell]
-    return int(np.quantile(depths or [1], recall, method="higher"))
+    wanted = index.entries.join(F.broadcast(truth), "vec_id").select("query_id", "cell")
+    depths = wanted.groupBy("query_id").applyInArrow(depths_of, "depth long").toArrow()["depth"]
+    return int(np.quantile(depths.to_pylist() or [1], recall, method="higher"))
 
 
 def search(
@@ -200,8 +201,8 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where(F.exists("embedding", lambda x: x != 0)), "double")
 
 
-def _sample(vectors: DataFrame, limit: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(limit).toArrow()
+def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
+    return lowest_draws(vectors, F.xxhash64("vec_id"), count, limit).toArrow()
 
 
 def _sliced(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
