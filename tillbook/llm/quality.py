@@ -8,10 +8,11 @@ have no natural zero, so the line between good and bad is drawn at a quantile of
 from math import log
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.learning import agreed_labels, fit_logistic
+from tillbook.llm.learning import agreed_labels, fit_logistic, lowest_draws
 from tillbook.llm.texts import (
     all_characters,
     code_points,
@@ -46,32 +47,56 @@ def quality_scores(
     strengths. By default that is the share of the corpus that the labels suggest is bad.
 
     A null text counts as empty, and is scored like any other. Every row gives one row, and equal
-    texts get equal scores. Null or contradictory labels are not used; without both labels to
-    learn from, every score is `pass_mark`. Other columns are ignored, and no rows give no rows.
+    texts get equal scores. Null or contradictory labels are not used, and a repeated id is learned
+    from once. Without both labels to learn from, every score is `pass_mark`. Other columns are
+    ignored, and no rows give no rows.
     """
-    features = per_text(text_features, "array<float>", F.col("text")).alias("features")
-    described = materialise(docs.select(F.col("doc_id").cast("long"), features), "features")
-    sample = (
-        described.where(F.isnotnull("doc_id"))
-        .join(agreed_labels(labels), "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "features")
-        .limit(sample_rows)
-        .toArrow()
-    )
-    inputs = matrix(sample["features"], _FEATURES).astype(np.float64)
-    is_good = sample["label"].to_numpy() == 1
+    described = _described(docs)
+    known = agreed_labels(labels).join(described.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = materialise(known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), "labels")
+    chosen = lowest_draws(known, F.col("draw"), known.count(), sample_rows)
+    sample = _with_features(chosen, described).sort_by("draw")
+    inputs, is_good = _inputs(sample), sample["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
-        return described.select("doc_id").withColumns(
-            {"strength": F.lit(0.0), "score": F.lit(pass_mark)}
-        )
+        return _all_alike(described, pass_mark)
 
     coefficients = fit_bradley_terry(inputs, *preference_pairs(is_good, seed))
-    products = (F.col("features")[at] * float(value) for at, value in enumerate(coefficients))
-    rated = described.select("doc_id", sum(products).alias("strength"))
+    rated = _rated(described, coefficients)
     if drop_share is None:
         drop_share = _bad_share(rated, inputs @ coefficients, is_good)
-    margin = F.col("strength") - _quantile(rated, drop_share)
-    return rated.withColumn("score", _logistic(margin + log(pass_mark / (1 - pass_mark))))
+    return _scored(rated, drop_share, pass_mark)
+
+
+def preference_scores(
+    docs: DataFrame,
+    preferences: DataFrame,
+    drop_share: float,
+    pass_mark: float = 0.5,
+    sample_pairs: int = 20_000,
+    seed: int = 0,
+) -> DataFrame:
+    """`quality_scores` from side-by-side judgements: rows with the ids of a `winner` and a `loser`.
+
+    At most `sample_pairs` distinct pairs are learned from. Each counts as often as it was judged
+    so, and opposite judgements offset each other. A pair with a null or unknown id, or one id
+    twice, is not used. Without a usable pair, every score is `pass_mark`.
+    """
+    described = _described(docs)
+    judged = preferences.select(F.col("winner").cast("long"), F.col("loser").cast("long"))
+    votes = materialise(judged.where("winner != loser").groupBy(*judged.columns).count(), "votes")
+    draw = F.xxhash64(F.lit(seed), "winner", "loser")
+    chosen = materialise(lowest_draws(votes, draw, votes.count(), sample_pairs), "pairs")
+    named = chosen.selectExpr("explode(array(winner, loser)) AS doc_id").distinct()
+    sample, pairs = _with_features(named, described).sort_by("doc_id"), chosen.toArrow()
+
+    ids = sample["doc_id"].to_numpy()
+    ends = np.stack([pairs["winner"].to_numpy(), pairs["loser"].to_numpy()])
+    if not (is_usable := np.isin(ends, ids).all(axis=0)).any():
+        return _all_alike(described, pass_mark)
+    winners, losers = np.searchsorted(ids, ends[:, is_usable])
+    counts = pairs["count"].to_numpy()[is_usable]
+    coefficients = fit_bradley_terry(_inputs(sample), winners, losers, counts)
+    return _scored(_rated(described, coefficients), drop_share, pass_mark)
 
 
 def preference_pairs(is_good: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +107,13 @@ def preference_pairs(is_good: np.ndarray, seed: int) -> tuple[np.ndarray, np.nda
     return np.resize(good, count), random.permutation(np.resize(bad, count))
 
 
-def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+def fit_bradley_terry(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Coefficients with the least logistic loss on the feature differences of the pairs."""
     spread = np.maximum(features.std(axis=0), 0.01)
     differences = (features[winners] - features[losers]) / spread
-    return fit_logistic(differences, np.ones(len(differences)), _PENALTY) / spread
+    return fit_logistic(differences, np.ones(len(differences)), _PENALTY, votes) / spread
 
 
 def text_features(texts: list[bytes]) -> list[np.ndarray]:
@@ -125,6 +152,35 @@ def _features(text: bytes, classes: np.ndarray) -> np.ndarray:
     return np.concatenate([shares, np.sqrt(shares), sizes], dtype=np.float32)
 
 
+def _described(docs: DataFrame) -> DataFrame:
+    features = per_text(text_features, "array<float>", F.col("text")).alias("features")
+    return materialise(docs.select(F.col("doc_id").cast("long"), features), "features")
+
+
+def _with_features(chosen: DataFrame, described: DataFrame) -> pa.Table:
+    """The rows of a bounded sample that name a document, each with the `features` of one."""
+    found = described.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    return found.agg(F.min("features").alias("features")).toArrow()
+
+
+def _inputs(sample: pa.Table) -> np.ndarray:
+    return matrix(sample["features"], _FEATURES).astype(np.float64)
+
+
+def _rated(described: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    products = (F.col("features")[at] * float(value) for at, value in enumerate(coefficients))
+    return described.select("doc_id", sum(products).alias("strength"))
+
+
+def _scored(rated: DataFrame, drop_share: float, pass_mark: float) -> DataFrame:
+    margin = F.col("strength") - _quantile(rated, drop_share)
+    return rated.withColumn("score", _logistic(margin + log(pass_mark / (1 - pass_mark))))
+
+
+def _all_alike(described: DataFrame, pass_mark: float) -> DataFrame:
+    return described.select("doc_id", F.lit(0.0).alias("strength"), F.lit(pass_mark).alias("score"))
+
+
 def _bad_share(rated: DataFrame, strengths: np.ndarray, is_good: np.ndarray) -> float:
     """The corpus's mean chance of being bad, going by the strengths of labelled documents."""
     centre = (np.median(strengths[is_good]) + np.median(strengths[~is_good])).item() / 2
