@@ -122,3 +122,11 @@ def test_packed_sequences_give_back_every_document(spark, vocabulary, pack):
 @pytest.mark.parametrize("pack", [in_hashed_pools, in_one_pass])
 def test_no_documents_give_no_sequences(spark, vocabulary, pack):
     assert assemble_sequences(pack(documents(spark, []), vocabulary)).collect() == []
+
+
+@pytest.mark.parametrize("pack", [in_hashed_pools, in_one_pass])
+def test_the_copies_of_a_document_go_to_different_sequences(spark, vocabulary, pack):
+    rows = [(doc_id, " a" * 15) for doc_id in [*range(19), None]]
+    packed = pack(documents(spark, rows * 2).coalesce(1), vocabulary).collect()
+    assert len({row.sequence_id for row in packed}) == 10
+    assert len({(row.sequence_id, row.doc_id) for row in packed}) == 40

@@ -5,6 +5,7 @@ The method is from Friesen and Langston, "Analysis of a Compound Bin Packing Alg
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 from math import ceil
 from pathlib import Path
 
@@ -31,9 +32,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
     hash into pools of about `pool_pieces`, whatever their source or length, and each pool is
     packed by one task. A pool has the corpus's mix of lengths, so little is lost by the split.
 
-    Every row is placed once, repeated ones too. Equal lengths go in order of id. Other columns
-    are carried along, but the two new ones replace any of their names. A length that is null or
-    not from 1 to `capacity` is an error. No pieces give no rows.
+    Every row is placed once, repeated ones too. Equal lengths go in order of id, and repeats after
+    them all, so that a sequence seldom holds one text twice. Other columns are carried along, but
+    the two new ones replace any of their names. A length that is null or not from 1 to `capacity`
+    is an error. No pieces give no rows.
     """
     traced = F.struct("*").alias("row"), F.spark_partition_id().alias("origin")
     pieces = materialise(pieces.drop("sequence_id", "offset").select(*traced), "pieces")
@@ -95,8 +97,16 @@ def _pools(batches: Batches, pool_pieces: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pool)
 
 
+def _packing_order(pool: pa.Table) -> np.ndarray:
+    """The positions of all first copies by id, then those of all second copies, and so on."""
+    keys, met = pool.select(["doc_id", "piece"]), defaultdict(count)
+    copies = [next(met[key]) for key in zip(*keys.to_pydict().values())]
+    keys = keys.add_column(0, "copy", [copies])
+    return pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+
+
 def _placed(pool: pa.Table, capacity: int, first_id: int) -> pa.Table:
-    order = pc.sort_indices(pool, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+    order = _packing_order(pool)
     lengths = pool["length"].take(order).to_pylist()
     sequence_ids, offsets = np.zeros((2, len(pool)), np.int64)
     for sequence_id, members in enumerate(best_two_fit(lengths, capacity), first_id):
