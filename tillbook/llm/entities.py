@@ -11,7 +11,16 @@ from typing import NamedTuple
 
 import regex
 
-from tillbook.llm.names import GENDER_OF, PARTICLES, SCRIPTS, TITLES, script_name
+from tillbook.llm.names import (
+    GENDER_OF,
+    PARTICLES,
+    SCRIPTS,
+    SELF_INTRODUCTIONS,
+    TITLES,
+    script_name,
+)
+
+_Spans = list[tuple[int, int]]
 
 
 class Mention(NamedTuple):
@@ -61,6 +70,10 @@ class _Format(NamedTuple):
 
 _PASSWORD_IS = r"""(?i)passw(?:or)?d["']?"""
 _STREET_TYPES = "Avenue|Boulevard|Drive|Lane|Road|Street"
+# Numbers without a form of their own are known by the words before them.
+_PHONE_LABELS = "fax|mobile|phone|t[eé]l|t[eé]l[eé]phone|tel[eé]fono?"
+_ID_LABELS = "driver['’]?s licen[cs]e|passport|social security|ssn|tax id"
+_LABEL_END = r"\.?(?: (?:no\.?|number))?(?: is)? ?[:#]? ?"
 
 # Where two overlap, the earlier format wins.
 _FORMATS = [
@@ -92,6 +105,7 @@ _FORMATS = [
         str,
         _has_letter_or_digit,
     ),
+    _Format("secret", r"(?a)\bBearer (?=\S{0,64}\d)([\w.~+/-]{19,}[^\W_])", str),
     _Format("secret", r"(?a)\b(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)([\da-fA-F]{32,}+)\b", str),
     _Format(
         "iban",
@@ -99,7 +113,7 @@ _FORMATS = [
         is_valid=lambda value: iban_remainder(value) == 1,
     ),
     _Format("phone", r"(?a)(?<![\w+])\+1[ .-]?(\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"),
-    _Format("phone", r"(?a)(?<![\w-])((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!-?\d)"),
+    _Format("phone", r"(?a)(?<![\w-])((?:\(\d{3}\) ?\d{3}[ .-]|(?:\d{3}[.-]){2})\d{4})(?!-?\d)"),
     _Format("card", r"(?a)(?<!\d\.)\b(\d{16}|\d{4}(?:-\d{4}){3})\b"),
     _Format(
         "card",
@@ -121,6 +135,14 @@ _FORMATS = [
         str.lower,
     ),
     _Format("phone", r"(?a)(?<![\w+])\+[2-9]\d?[ .-]?(\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)"),
+    _Format(
+        "phone",
+        rf"(?ai)\b(?:{_PHONE_LABELS}){_LABEL_END}(\(?\d(?:\)?[ ./-]?\d){{8,13}})(?!\d)",
+    ),
+    _Format(
+        "national_id",
+        rf"(?a)\b(?i:(?:{_ID_LABELS}){_LABEL_END})([A-Z]{{0,2}}\d(?:[ -]?\d){{5,13}})\b",
+    ),
 ]
 _PATTERNS = [re.compile(known.pattern) for known in _FORMATS]
 
@@ -142,19 +164,21 @@ _CUE = regex.compile(r"\p{Lu}\p{Ll}++(?=(?:-\p{L}++|\.)? (?:\p{Ll}{2,5} ){0,2}\p
 _AFTER_A_TITLE = regex.compile(rf"\.? {_REST_OF_NAME}")
 _AFTER_A_GIVEN_NAME = regex.compile(rf"(?:-(?P<given>{_NAME_PART}))? {_REST_OF_NAME}")
 _FIRST_HALF = regex.compile(rf"(?r)\b({_NAME_PART})-")
+_SELF_INTRODUCED = regex.compile(rf"\b(?i:{'|'.join(SELF_INTRODUCTIONS)}) {_REST_OF_NAME}")
+_NAMED_MAILBOX = regex.compile(r"(\p{L}{2,})[._](\p{L}{2,})@(.+)")
 
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions, in order and without overlaps.
 
     These are people's names; street, e-mail, IP and MAC addresses; phone, card, bank account and
-    social security numbers; passwords, access tokens and private keys.
+    identity numbers; passwords, access tokens and private keys.
     """
     mentions, covered = [], bytearray(len(text))
     for mention in (*_private_keys(text), *_formatted(text), *_people(text)):
         if not any(covered[mention.start : mention.end]):
             covered[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-            mentions.append(mention)
+            mentions += _named_mailbox(text, mention) or [mention]
     return sorted(mentions)
 
 
@@ -169,12 +193,24 @@ def _formatted(text: str) -> Iterator[Mention]:
                     yield Mention(*match.span(1), known.kind, value)
 
 
+def _named_mailbox(text: str, mention: Mention) -> list[Mention]:
+    """The parts of an address like mary.quill@example, which corefer with its owner's names."""
+    parts = mention.kind == "email" and _NAMED_MAILBOX.fullmatch(text, mention.start, mention.end)
+    if not parts or not (gender := GENDER_OF.get(parts[1].lower())):
+        return []
+    return [
+        _name(text, *parts.span(1), f"{gender}_name"),
+        _name(text, *parts.span(2), "family_name"),
+        Mention(*parts.span(3), "domain", parts[3].lower()),
+    ]
+
+
 def _private_keys(text: str) -> Iterator[Mention]:
     return (Mention(*key.span(1), "secret", key[1]) for key in _PRIVATE_KEY.finditer(text))
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """Names that a title or a known given name introduces, then their parts anywhere else.
+    """Names that a title, a known given name or a phrase introduces, then their parts elsewhere.
 
     Each part of a compound is a mention of its own, so hyphens and apostrophes stay in place. A
     family name is also recognised under another ending.
@@ -192,24 +228,34 @@ def _people(text: str) -> Iterator[Mention]:
 
 
 def _introductions(text: str) -> Iterator[tuple[int, int, str]]:
-    def parts(spans: list[tuple[int, int]]) -> Iterator[regex.Match]:
+    def parts(spans: _Spans) -> Iterator[regex.Match]:
         found = (part for span in spans for part in _CAPITALISED.finditer(text, *span))
         return (part for part in found if part[0].lower() not in TITLES)
 
+    for gender, given, family in _full_names(text):
+        for part in parts(given):
+            yield *part.span(), f"{GENDER_OF.get(part[0].lower(), gender) or 'given'}_name"
+        for part in parts(family):
+            yield *part.span(), "family_name"
+
+
+def _full_names(text: str) -> Iterator[tuple[str | None, _Spans, _Spans]]:
+    """The gender, if it shows, and the places of the given and the family names."""
     for cue in _CUE.finditer(text):
         word = cue[0].lower()
         if word in TITLES and (rest := _AFTER_A_TITLE.match(text, cue.end())):
-            gender, given = TITLES[word], rest.spans("given")
+            yield TITLES[word], rest.spans("given"), rest.spans("family")
         elif word in GENDER_OF and (rest := _AFTER_A_GIVEN_NAME.match(text, cue.end())):
-            gender, given = GENDER_OF[word], [cue.span(), *rest.spans("given")]
+            given = [cue.span(), *rest.spans("given")]
             if first_half := _FIRST_HALF.match(text, endpos=cue.start()):
                 given.append(first_half.span(1))
-        else:
-            continue
-        for part in parts(given):
-            yield *part.span(), f"{GENDER_OF.get(part[0].lower(), gender) or 'given'}_name"
-        for part in parts(rest.spans("family")):
-            yield *part.span(), "family_name"
+            yield GENDER_OF[word], given, rest.spans("family")
+    lowered = text.lower()
+    if any(phrase in lowered for phrase in SELF_INTRODUCTIONS):
+        for name in _SELF_INTRODUCED.finditer(text):
+            given, family = name.spans("given"), name.spans("family")
+            # Who gives one name only gives the first.
+            yield (None, given, family) if given else (None, family, [])
 
 
 def _name(text: str, start: int, end: int, kind: str) -> Mention:

@@ -70,6 +70,19 @@ TITLES = {
     **dict.fromkeys("doctor dr prof professor".split()),
 }
 
+# Phrases, in lower case, after which people say who they are.
+SELF_INTRODUCTIONS = [
+    "full name:",
+    "ich heiße",
+    "je m'appelle",
+    "je m’appelle",
+    "me llamo",
+    "mein name ist",
+    "my name is",
+    "με λένε",
+    "меня зовут",
+]
+
 # Small words that may stand before a family name.
 PARTICLES = "al bin da de del della den der di dos du la le ten ter van von".split()
 

@@ -1,7 +1,8 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
 An entity's surrogate follows from the key alone, so tasks need not share a mapping. Only the
-entities whose first surrogate collides must draw again, and only those are joined to documents.
+entities whose first surrogate collides, or whose gender other documents show, must draw again, and
+only those are joined to documents.
 """
 
 import hmac
@@ -30,7 +31,7 @@ def replace_personal_data(
     """`docs` with a surrogate in the place of each mention that `find_mentions` finds.
 
     An entity gets one surrogate everywhere, however it is spaced or capitalised. No two entities
-    of a kind share one, and none gets a value that the corpus really holds. If `spans_column` is
+    ever share one, and none gets a value that the corpus really holds. If `spans_column` is
     given, that column lists each surrogate's kind and its characters in the new `text`.
 
     Null texts stay null, and texts without a mention stay as they are. Every row gives one row,
@@ -62,27 +63,45 @@ def resolve_collisions(entities: DataFrame, key: bytes) -> DataFrame:
     """For distinct `kind` and `value`: the first `attempt` whose `surrogate` is free.
 
     Of the entities that draw the same free surrogate in one attempt, the least value gets it.
+    All kinds compete, so that one person's given name never becomes another's family name.
     """
-    taken = entities.select("kind", F.col("value").alias("surrogate"))
+    taken = entities.select(F.col("value").alias("surrogate"))
     waiting, settled = entities, None
     for attempt in range(_MAX_ATTEMPTS):
         winners = (
             waiting.withColumn("surrogate", _per_entity(partial(surrogate, key, attempt=attempt)))
-            .join(taken, ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"), F.lit(attempt).alias("attempt"))
+            .join(taken, "surrogate", "left_anti")
+            .groupBy("surrogate")
+            .agg(F.min(F.struct("value", "kind")).alias("entity"))
+            .select("entity.*", "surrogate", F.lit(attempt).alias("attempt"))
         )
         winners = materialise(winners, "surrogates")
         settled = winners if settled is None else settled.union(winners)
-        taken = taken.union(winners.select("kind", "surrogate"))
+        taken = taken.union(winners.select("surrogate"))
         waiting = materialise(waiting.join(winners, ["kind", "value"], "left_anti"), "entities")
         if waiting.isEmpty():
             return settled
     raise ValueError("the corpus holds nearly every possible value of some kind")
 
 
+def _redrawn(settled: DataFrame) -> DataFrame:
+    """The entities that don't keep their first draw, with their `attempt` and kind `drawn_as`.
+
+    A given name of unknown gender follows the same name elsewhere, if that has just one gender.
+    """
+    gendered = (
+        settled.where("kind IN ('female_name', 'male_name')")
+        .groupBy("value")
+        .agg(F.min(F.struct("kind", "attempt")).alias("known"), F.count("*").alias("genders"))
+        .where("genders = 1")
+        .selectExpr("'given_name' AS kind", "value", "known.attempt", "known.kind AS drawn_as")
+    )
+    collided = settled.where("attempt > 0").join(gendered, ["kind", "value"], "left_anti")
+    return collided.selectExpr("kind", "value", "attempt", "kind AS drawn_as").union(gendered)
+
+
 def _retries_by_text(docs: DataFrame, key: bytes) -> DataFrame:
-    """The `digest` of each text that mentions colliding entities, with their `retries`."""
+    """The `digest` of each text that mentions redrawn entities, with their `retries`."""
 
     def entities_in(texts: list[bytes]) -> list[list[tuple[str, str]]]:
         found = (find_mentions(decoded(text)) for text in texts)
@@ -96,12 +115,12 @@ def _retries_by_text(docs: DataFrame, key: bytes) -> DataFrame:
     with scratch_scope(spark):
         mentions = materialise(mentions.select("digest", F.inline("found")).distinct(), "mentions")
         entities = materialise(mentions.select("kind", "value").distinct(), "entities")
-        redrawn = resolve_collisions(entities, key).where("attempt > 0")
+        redrawn = _redrawn(resolve_collisions(entities, key))
         redrawn = redrawn.withColumn("tag", _per_entity(partial(_tag, key)))
         retries = (
             lookup(mentions, materialise(redrawn, "redrawn"), ["kind", "value"], "inner")
             .groupBy("digest")
-            .agg(F.collect_list(F.struct("tag", "attempt")).alias("retries"))
+            .agg(F.collect_list(F.struct("tag", "drawn_as", "attempt")).alias("retries"))
         )
         retries.write.parquet(path)
     return spark.read.schema(retries.schema).parquet(path)
@@ -122,10 +141,11 @@ def _tag(key: bytes, kind: str, value: str) -> str:
 def _rewritten(original: bytes | None, retries: list[dict] | None, key: bytes) -> tuple:
     """The new text, unless it is the same, and the spans of its surrogates."""
     text = decoded(original or b"")
-    attempts = {retry["tag"]: retry["attempt"] for retry in retries or ()}
+    draws = {retry["tag"]: (retry["drawn_as"], retry["attempt"]) for retry in retries or ()}
     parts, spans, done, length = [], [], 0, 0
     for start, end, kind, value in find_mentions(text):
-        replacement = surrogate(key, kind, value, attempts.get(_tag(key, kind, value), 0))
+        drawn_as, attempt = draws.get(_tag(key, kind, value), (kind, 0))
+        replacement = surrogate(key, drawn_as, value, attempt)
         parts += [text[done:start], styled_like(text[start:end], kind, replacement)]
         length += len(parts[-2]) + len(parts[-1])
         spans.append((kind, length - len(parts[-1]), length))

@@ -55,7 +55,7 @@ def styled_like(mention: str, kind: str, replacement: str) -> str:
     if kind in _SEPARATED_KINDS:
         symbols = iter(replacement.upper())
         return "".join([*(next(symbols) if old.isalnum() else old for old in mention), *symbols])
-    if kind == "secret":
+    if kind == "secret" or mention.islower():
         return replacement
     if mention.isupper():
         return replacement.upper()
