@@ -2,13 +2,19 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of their
 input, and every result is stored before the next stage reads it.
+
+    spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import language, mixing, packing, pii, queries, simhash, tokens
-from tillbook.sources.scratch import materialise
+from tillbook.session import build_session
+from tillbook.sources.files import FileSystem
+from tillbook.sources.scratch import materialise, scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +56,39 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table in the folder `sf_dir`."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    target = scratch_path(spark, "packed-corpus")
+    write(spark, sf_dir, target)
+    return spark.read.parquet(target)
+
+
+def write(spark: SparkSession, sf_dir: str, target: str) -> dict[str, int]:
+    """Store the result of `run` in the new folder `target`, and return each stage's row count.
+
+    The results of the earlier stages are removed at the end, even after a failure. Each is a copy
+    of the corpus, and the first two still hold its personal data.
+    """
+    *preparations, (last_name, last_stage) = STAGES
+    docs, rows = queries.read_table(spark, sf_dir, "documents"), {}
+    with scratch_scope(spark):
+        for name, stage in preparations:
+            docs = materialise(stage(spark, docs, sf_dir), name)
+            rows[name] = docs.count()
+        last_stage(spark, docs, sf_dir).write.parquet(target)
+    return rows | {last_name: spark.read.parquet(target).count()}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    given, spark = parser.parse_args(arguments), build_session()
+    if not spark.conf.get(queries.SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {queries.SURROGATE_KEY_SETTING}, the secret key for surrogates")
+    if FileSystem(spark, given.target).exists(given.target):
+        parser.error(f"{given.target} exists already")
+    for name, rows in write(spark, given.data_dir, given.target).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
