@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,10 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A local one without it gets one until Python exits."""
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return shared.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    own_folder = tempfile.mkdtemp(prefix="tillbook-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
