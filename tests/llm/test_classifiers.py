@@ -112,6 +112,60 @@ def test_toxicity_finds_held_out_insults_even_at_the_end_of_a_long_text(spark):
     assert set(model.toxic.decode().split()) == set(INSULTS)
 
 
+def fit_on_repeats(spark, label):
+    """A model for which the texts that say one insult four times have this label."""
+    rows = [(n, (prose if n % 5 else insulting)(n, 10 + n % 200)) for n in range(300)]
+    pairs = [(n, int(n % 5 == 0)) for n in range(300)]
+    for n in range(300, 324):
+        times = 4 if n % 3 else 1
+        rows.append((n, prose(n, 80) + f" {INSULTS[n % 4]}" * times))
+        pairs.append((n, label if times > 1 else 0))
+    rows += [(n, prose(n, 200)) for n in range(400, 1_000)]
+    pairs += [(n, 0) for n in range(400, 1_000)]
+    return toxicity.fit_toxicity(documents(spark, rows), labelled(spark, pairs))
+
+
+@pytest.fixture(scope="module")
+def repeat_model(spark):
+    return fit_on_repeats(spark, label=1)
+
+
+def test_every_repeat_of_an_insult_adds_evidence(repeat_model):
+    texts = [(prose(7, 80) + " grobnik" * times).encode() for times in (1, 2, 3, 4)]
+    once, twice, thrice, often = repeat_model.scores(texts)
+    assert once < twice < thrice < often
+    assert once < 0.5 <= often
+
+
+def test_a_dense_passage_counts_although_its_words_came_earlier(repeat_model):
+    scattered = " ".join(f"{insult} {prose(n, 5_000)}" for n, insult in enumerate(INSULTS))
+    dense = " ".join([scattered, *INSULTS])
+    without, with_passage = repeat_model.scores([scattered.encode(), dense.encode()])
+    assert without < 0.5 <= with_passage
+
+
+def test_repeats_weigh_less_where_ordinary_texts_have_them(spark, repeat_model):
+    text = [(prose(7, 80) + " grobnik" * 4).encode()]
+    assert fit_on_repeats(spark, label=0).scores(text)[0] < 0.5 <= repeat_model.scores(text)[0]
+
+
+@pytest.mark.parametrize("weight", [0.1, 0.5, 1.0])
+def test_the_best_stretch_is_the_best_of_all_runs_of_words(weight):
+    chance, grader = random.Random(0), toxicity._Grader(b"", b"")
+    grader.update({b"a": 0, b"b": 0, b"c": 1, b"d": 2, b"e": 2, b"f": 3})
+    evidence = np.array([-0.7, -1.5, 1.0, 3.0])
+
+    def worth(run):
+        odds = [evidence[grader[word]] for word in run]
+        return sum(x * weight if x > 0 and run[n] in run[:n] else x for n, x in enumerate(odds))
+
+    for size in [*range(25)] * 4:
+        words = chance.choices(list(grader), k=size)
+        runs = (words[start:end] for end in range(size + 1) for start in range(end + 1))
+        found = toxicity._best_stretch(grader.grade(b" ".join(words)), evidence, weight)
+        assert found == pytest.approx(max(map(worth, runs)))
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [

@@ -5,14 +5,18 @@ therefore trained on the windows that stand out in toxic documents, and the ordi
 ordinary windows most like those. A window is one word, so that an insult is not diluted by its
 neighbours. Each is compressed with both dictionaries, and the two lengths give it a *grade*.
 What a grade is worth is calibrated on documents that the dictionaries have not seen. A document
-scores by its most toxic stretch, so a short passage counts in a long text too.
+scores by its most toxic stretch, so a short passage counts in a long text too. Every window
+counts where it stands. Ordinary texts repeat their look-alikes too, so a repeat within a stretch
+has a weight of its own, which is calibrated as well.
 """
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,8 @@ _MIN_ODDS_RATIO = 30
 _MAX_GAIN = 5
 _NEARLY_FREE_BYTES = 2
 _GRADES = 2 * _MAX_GAIN + 1
+# What a repeat may be worth, as a share of the first occurrence.
+_REPEAT_WEIGHTS = [tenths / 10 for tenths in range(1, 11)]
 
 # Zstandard stores very short input as it is. With this filler it always compresses.
 _FILLER = bytes(24)
@@ -43,16 +49,17 @@ _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the log odds of each grade, and the coefficients of a document's score."""
+    """Two dictionaries, the log odds of each grade, and what makes a score of those."""
 
     toxic: bytes
     ordinary: bytes
     evidence: np.ndarray
+    repeat_weight: float
     coefficients: np.ndarray
 
     def scores(self, texts: list[bytes]) -> list[float]:
-        grader = _Grader(self.toxic, self.ordinary)
-        inputs = (_document_inputs(self.evidence[grader.grades(text)]) for text in texts)
+        graded = map(_Grader(self.toxic, self.ordinary).grade, texts)
+        inputs = (_document_inputs(own, self.evidence, self.repeat_weight) for own in graded)
         return [float(sigmoid(own @ self.coefficients)) for own in inputs]
 
 
@@ -85,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -
         .collect()
     )
     if not trials:
-        return ToxicityModel(b"", b"", np.zeros(_GRADES), np.array([-10.0, 0.0]))
+        return ToxicityModel(b"", b"", np.zeros(_GRADES), 1.0, np.array([-10.0, 0.0]))
     final = max(trials, key=lambda trial: trial.trial)
     graded = sorted(tuple(row) for trial in trials for row in trial.graded)
     return ToxicityModel(bytes(final.toxic), bytes(final.ordinary), *_calibrate(graded, counts))
@@ -100,9 +107,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", per_text(model.scores, "double", F.col("text")).alias("score"))
 
 
-def windows(text: bytes) -> Iterable[bytes]:
-    """The distinct lower-case words without punctuation, in order. A repeat is no new evidence."""
-    return dict.fromkeys(decoded(text).lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+def windows(text: bytes) -> list[bytes]:
+    """All words in text order, repeats included, in lower case and without punctuation."""
+    return decoded(text).lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
 def train_dictionaries(toxic: Counter, ordinary: Counter) -> tuple[bytes, bytes]:
@@ -119,7 +126,8 @@ def train_dictionaries(toxic: Counter, ordinary: Counter) -> tuple[bytes, bytes]
 
 
 _TRIAL = (
-    "trial long, toxic binary, ordinary binary, graded array<struct<label: int, grades: binary>>"
+    "trial long, toxic binary, ordinary binary,"
+    " graded array<struct<label: int, grades: binary, earlier: binary, vocabulary: int>>"
 )
 
 
@@ -129,11 +137,12 @@ def _trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grader = cache(lambda: _Grader(*dictionaries()))
     for row in (row for batch in batches for row in batch.to_pylist()):
         if row["is_left_out"]:
-            graded.append({"label": row["label"], "grades": grader().grades(row["text"]).tobytes()})
+            graded.append((row["label"], *grader().grade(row["text"])))
         else:
-            counts[row["label"]].update(iter(windows(row["text"])))
+            counts[row["label"]].update(set(windows(row["text"])))
     if row:
-        graded_type = pa.list_(pa.struct({"label": pa.int32(), "grades": pa.binary()}))
+        parts = {"grades": pa.binary(), "earlier": pa.binary(), "vocabulary": pa.int32()}
+        graded_type = pa.list_(pa.struct({"label": pa.int32(), **parts}))
         toxic, ordinary = dictionaries()
         columns = [[row["trial"]], [toxic], [ordinary], pa.array([graded], graded_type)]
         yield pa.record_batch(columns, ["trial", "toxic", "ordinary", "graded"])
@@ -194,14 +203,39 @@ class _Compressor:
         return len(self._compress(b"\0 %b %b" % (window, _FILLER))) - self._overhead
 
 
+class _Graded(NamedTuple):
+    """The grade of every window of a text, in order, and the number of different windows.
+
+    A *hit* has a grade above 0. `earlier` has, for each hit, where its window last stood, or -1.
+    """
+
+    grades: bytes
+    earlier: bytes
+    vocabulary: int
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(self.grades, np.uint8), np.frombuffer(self.earlier, np.int32)
+
+    def tally(self) -> np.ndarray:
+        """The number of windows of each grade, without the repeats of hits."""
+        grades, earlier = self.arrays()
+        repeats = grades[grades > 0][earlier >= 0]
+        return np.bincount(grades, minlength=_GRADES) - np.bincount(repeats, minlength=_GRADES)
+
+
 class _Grader(dict):
     """The grade of each window, compressed when it is first asked for."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
         self._toxic, self._ordinary = _Compressor(toxic), _Compressor(ordinary)
 
-    def grades(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(bytes(map(self.__getitem__, windows(text))), np.uint8)
+    def grade(self, text: bytes) -> _Graded:
+        words, last_places, earlier = windows(text), {}, []
+        grades = bytes(map(self.__getitem__, words))
+        for place in np.flatnonzero(np.frombuffer(grades, np.uint8)).tolist():
+            earlier.append(last_places.get(words[place], -1))
+            last_places[words[place]] = place
+        return _Graded(grades, np.array(earlier, np.int32).tobytes(), len(set(words)))
 
     def __missing__(self, window: bytes) -> int:
         size = self._toxic.size(window)
@@ -210,26 +244,63 @@ class _Grader(dict):
         return self[window]
 
 
-def _calibrate(graded: list[tuple[int, bytes]], counts: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of the grades, then the score's coefficients, at the labels' true shares."""
-    labels = np.array([label for label, _ in graded])
-    grades = [np.frombuffer(own, np.uint8) for _, own in graded]
+def _calibrate(graded: list[tuple], counts: dict) -> tuple[np.ndarray, float, np.ndarray]:
+    """The log odds of the grades, then the weight of repeats and the score's coefficients.
+
+    The last two are those that fit the labels best, at their true shares.
+    """
+    labels = np.array([label for label, *_ in graded])
+    texts = [_Graded(*own) for _, *own in graded]
     tally = np.zeros((2, _GRADES))
-    np.add.at(tally, labels, [np.bincount(own, minlength=_GRADES) for own in grades])
+    np.add.at(tally, labels, [own.tally() for own in texts])
     usual = (tally[1].sum() + 1) / (tally[0].sum() + 1)
     evidence = np.log((tally[1] + usual) / (tally[0] + 1) / usual)
 
-    inputs = np.array([_document_inputs(evidence[own]) for own in grades])
     sampled = Counter(labels.tolist())
     weights = np.array([counts[label] / sampled[label] for label in labels.tolist()])
-    return evidence, fit_logistic(inputs, labels, penalty=0.1, weights=weights)
 
+    def fit(repeat_weight: float) -> tuple[float, float, np.ndarray]:
+        inputs = np.array([_document_inputs(own, evidence, repeat_weight) for own in texts])
+        coefficients = fit_logistic(inputs, labels, penalty=0.1, weights=weights)
+        logits = inputs @ coefficients
+        return weights @ (np.logaddexp(0, logits) - labels * logits), repeat_weight, coefficients
+
+    _, repeat_weight, coefficients = min(map(fit, _REPEAT_WEIGHTS))
+    return evidence, repeat_weight, coefficients
 
-def _document_inputs(evidence: np.ndarray) -> np.ndarray:
+
+def _document_inputs(text: _Graded, evidence: np.ndarray, repeat_weight: float) -> np.ndarray:
     """A constant, and the evidence of the most toxic stretch beyond what chance would give.
 
-    Among n ordinary windows, the best stretch has log odds of about log n.
+    Among n different ordinary windows, the best stretch has log odds of about log n.
+    """
+    return np.array([1.0, _best_stretch(text, evidence, repeat_weight) - log(1 + text.vocabulary)])
+
+
+def _best_stretch(text: _Graded, evidence: np.ndarray, repeat_weight: float) -> float:
+    """The most evidence in any run of windows, if a repeat within that run gains only its weight.
+
+    Each hit leaves its gain as a credit. A cost falls on the runs that start at or before some
+    place, so it uses up credits from there backwards. What is left is the best run ending here.
     """
-    running = np.concatenate([[0.0], np.cumsum(evidence)])
-    stretch = np.max(running - np.minimum.accumulate(running))
-    return np.array([1.0, stretch - log(1 + len(evidence))])
+    grades, earlier = text.arrays()
+    if not len(earlier):
+        return 0.0
+    hits = np.flatnonzero(grades)
+    gains = np.maximum(evidence, 0)[grades[hits]]
+    losses = np.diff(np.cumsum(np.maximum(-evidence, 0)[grades])[hits], prepend=0)
+    places, credits, total, best = [], [], 0.0, 0.0
+    for place, last, gain, loss in zip(*(part.tolist() for part in (hits, earlier, gains, losses))):
+        for up_to, cost in ((place, loss), (last, (1 - repeat_weight) * gain)):
+            at = bisect_right(places, up_to)
+            while at and cost > 0:
+                at -= 1
+                paid = min(cost, credits[at])
+                cost, total, credits[at] = cost - paid, total - paid, credits[at] - paid
+                if not credits[at]:
+                    del places[at], credits[at]
+        places.append(place)
+        credits.append(gain)
+        total += gain
+        best = max(best, total)
+    return best
