@@ -182,6 +182,15 @@ def test_each_language_with_letters_gets_several_centroids(language_model):
     assert len(language_model.languages) > len(SYLLABLES)
 
 
+def test_copies_of_one_text_do_not_crowd_the_others_out_of_the_sample(spark):
+    texts = [(prose(n, 12, SYLLABLES[name]), name) for name in ("aa", "bb") for n in range(4)]
+    rows = [(n, *text) for n, text in enumerate(texts + texts[:1] * 20_000)]
+    model = language.fit_languages(documents(spark, rows, ", lang string"))
+    assert model.languages == ["aa"] * 4 + ["bb"] * 4
+    named = language.identify_languages(documents(spark, rows[:8], ", lang string"), model)
+    assert bag(named, "lang_pred", "rejected") == {("aa", False): 4, ("bb", False): 4}
+
+
 def test_held_out_texts_are_named_and_foreign_ones_rejected(spark, language_model):
     known = [(name, words) for name in SYLLABLES for words in (3, 10, 100, 30_000)]
     rows = [(n, prose(999 + n, words, SYLLABLES[name])) for n, (name, words) in enumerate(known)]

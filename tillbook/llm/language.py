@@ -85,12 +85,14 @@ def fit_languages(
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     Document frequencies and usual cosines come from all of them. Centroids are clustered from at
-    most `sample_rows` texts per language. More than 1,000 languages are an error.
+    most `sample_rows` distinct texts per language. More than 1,000 languages are an error.
     """
     known = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string").alias("label"), utf8(F.col("text")).alias("text")
     )
-    counts = dict(known.groupBy("label").count().limit(_MAX_LANGUAGES + 1).collect())
+    draw = F.xxhash64("text")
+    distinct_texts = known.groupBy("label").agg(F.count_distinct(draw))
+    counts = dict(distinct_texts.limit(_MAX_LANGUAGES + 1).collect())
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     idf = _inverse_document_frequencies(known)
@@ -107,7 +109,7 @@ def fit_languages(
         return pa.table({"label": sample["label"][: len(units)], "centroid": units})
 
     found = (
-        sample_per_label(known, F.xxhash64("text"), counts, sample_rows)
+        sample_per_label(known, draw, counts, sample_rows)
         .groupBy("label")
         .applyInArrow(cluster, "label string, centroid array<float>")
         .toArrow()

@@ -40,8 +40,8 @@ def lowest_draws(rows: DataFrame, draw: Column, count: int, limit: int) -> DataF
 def sample_per_label(rows: DataFrame, draw: Column, counts: dict, limit: int) -> DataFrame:
     """For each `label`, the rows with the `limit` lowest distinct values of the hash `draw`.
 
-    `counts` has the number of rows of each label. With it, all but some twice the limit are
-    passed over before anything is shuffled.
+    `counts` has the number of distinct draws of each label, so copies count once. With it, all
+    but some twice the limit are passed over before anything is shuffled.
     """
     shares = (F.lit(part) for label, n in counts.items() for part in (label, 2 * limit / n))
     drawn = rows.withColumn("draw", F.shiftrightunsigned(draw, 11) / 2.0**53)
