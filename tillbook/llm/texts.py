@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def word_count(text: Column) -> Column:
     """The number of words. Null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
