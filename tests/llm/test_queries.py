@@ -14,7 +14,7 @@ from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_substrings import by_every_window
 from tests.support import bag
 from tillbook.llm import queries
-from tillbook.llm.reference_sql import EXACT_NEIGHBOURS
+from tillbook.llm.reference_sql import EXACT_NEIGHBOURS, FILTER_INTERACTIONS
 from tillbook.llm.toxicity import fit_toxicity
 from tillbook.sources.scratch import materialise
 
@@ -29,11 +29,20 @@ def column(data_dir, table, name):
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
 
 
-def test_exact_neighbours_match_their_sql(spark, data_dir):
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.exact_neighbours, EXACT_NEIGHBOURS),
+        (queries.filter_interactions, FILTER_INTERACTIONS),
+    ],
+    ids=["exact neighbours", "filter interactions"],
+)
+def test_queries_match_their_sql(spark, data_dir, query, sql):
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/embeddings.parquet").to_view("embeddings")
-        expected = database.sql(EXACT_NEIGHBOURS).to_arrow_table()
-    found = queries.exact_neighbours(spark, data_dir).toArrow()
+        for table in ("documents", "embeddings", "labels"):
+            database.read_parquet(f"{data_dir}/{table}.parquet").to_view(table)
+        expected = database.sql(sql).to_arrow_table()
+    found = query(spark, data_dir).toArrow()
     assert (found.schema.types, bag(found)) == (expected.schema.types, bag(expected))
 
 

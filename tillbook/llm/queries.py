@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import (
     exact_search,
+    filter_audit,
     language,
     mixing,
     multi_index,
@@ -135,6 +136,16 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("n_replaced", F.size("surrogates"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove from each source, in each of their 120 orders."""
+    marks = read_table(spark, data_dir, "labels").selectExpr(
+        "doc_id", "quality = 1 AS good", "toxic = 1 AS toxic"
+    )
+    filters = dict(zip("ABCDE", filter_audit.text_filters()))
+    docs = read_table(spark, data_dir, "documents")
+    return filter_audit.audit_filters(docs, filters, F.col("source"), marks)
+
+
 def _is_held_out(fold: int = 0, folds: int = 5) -> Column:
     return fold_of(F.col("doc_id"), folds).eqNullSafe(fold)
 
