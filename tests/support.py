@@ -1,12 +1,13 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +96,30 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     assert bag(actual) == bag(expected)
 
 
+def scanned(rows: DataFrame, folder: str = "") -> Counter:
+    """Compute `rows`, and sum the metrics of their Parquet scans whose path holds `folder`."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := rows.select("*")).collect()
+    totals, leaves = Counter(), fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    for scan in map(leaves.apply, range(leaves.size())):
+        if "parquet" in scan.nodeName() and folder in str(scan.relation().location().rootPaths()):
+            names = filter(scan.metrics().contains, ("numFiles", "numPartitions", "numOutputRows"))
+            totals.update({name: scan.metrics().apply(name).value() for name in names}, scans=1)
+    return totals
+
+
+def job_count(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """The number of Spark jobs that `work` runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests import may_2018
-from tests.support import Stopped, bag, stop, values, write_tables
+from tests.support import Stopped, bag, frame, job_count, stop, values, write_tables
 from tillbook import Books
 from tillbook.errors import MasterDataError
 from tillbook.plans.corrections import ADJUSTMENTS, REVERSALS, audit_history, reverse_day, true_up
@@ -95,7 +95,7 @@ def test_a_reversed_day_is_paid_again_under_new_references(spark, books_with, mo
     )
     daily_settlement(books, datetime(2018, 5, 30, 18))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Change, "withdraw_settled", stop)
+        patch.setattr(Change, "withdraw_files", stop)
         reverse_day(books, MAY_30)
     books = Books.open(spark, books.root)
     assert (books.read(SETTLEMENTS).count(), books.read(REVERSALS).count()) == (4, 0)
@@ -111,6 +111,25 @@ def test_a_reversed_day_is_paid_again_under_new_references(spark, books_with, mo
     assert values(again, "lodge_ref") == ["060120180000003", "060120180000004"]
 
 
+def test_a_reversal_takes_one_scan_and_rewrites_only_files_with_released_rows(spark, books_with):
+    payouts = [(date(2018, 5, day), 1, None, f"ref {day:02}", 1) for day in range(1, 31)]
+    books, jobs = books_with(settlements=payouts), []
+    for day, _, _, reference, _ in payouts:
+        rows = [sale(day.day, day, "T1", 1, reference), sale(-day.day, day, "T1", 1, "other")]
+        with books.change() as change:
+            change.append(LEDGER, frame(spark, LEDGER, rows))
+        if day.day in (3, 30):
+            fork = books.fork()
+            before = set(fork.settled_ledger().inputFiles())
+            fork.read(SETTLEMENTS)
+            jobs.append(job_count(spark, lambda: reverse_day(fork, date(2018, 5, 2))))
+            assert len(before) == 2 * day.day + 1
+            assert len(before - set(fork.settled_ledger().inputFiles())) == 1
+            assert values(fork.open_ledger(), "transaction_nr") == [2]
+            assert fork.read(LEDGER).count() == 2 * day.day
+    assert jobs[0] == jobs[1]
+
+
 def trade(rows):
     return [(number, None, till, card, MAY_29, None, amount) for number, card, till, amount in rows]
 

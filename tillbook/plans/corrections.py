@@ -60,7 +60,8 @@ def reverse_day(books: Books, day: date) -> DataFrame:
 
     Returns the whole ledger, in which a reopened row shows its former reference as `released_ref`.
     A reference that another day's payout also carries stays in force. No cancelled reference is
-    issued again, and only the ledger folders that hold reopened rows are rewritten.
+    issued again. One scan finds the ledger files that hold a reopened row, however many days have
+    been settled, and only those are rewritten.
     """
     settlements, ledger = books.read_all(SETTLEMENTS, LEDGER)
     is_cancelled = F.col("settle_date").eqNullSafe(day)
@@ -73,12 +74,16 @@ def reverse_day(books: Books, day: date) -> DataFrame:
             *FEED.columns, "IF(released_ref IS NULL, lodge_ref, NULL) AS lodge_ref", "released_ref"
         )
 
-    if not settlements.where(is_cancelled).isEmpty():
+    def released_among(rows: DataFrame) -> DataFrame:
         lowest, highest = map(F.lit, released.agg(F.min("lodge_ref"), F.max("lodge_ref")).head())
+        in_range = rows.where(F.col("lodge_ref").between(lowest, highest))
+        return lookup(in_range, released, "lodge_ref", "left_semi")
+
+    if not settlements.where(is_cancelled).isEmpty():
         with books.change() as change:
             keep_counter(change, SETTLEMENTS)
             change.append(REVERSALS, settlements.where(is_cancelled))
             change.replace(SETTLEMENTS, settlements.where(~is_cancelled))
-            affected = change.withdraw_settled(F.col("lodge_ref").between(lowest, highest))
+            affected = change.withdraw_files(LEDGER, released_among)
             change.append(LEDGER, reopened(affected).drop("released_ref"))
     return reopened(ledger)

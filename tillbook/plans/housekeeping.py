@@ -84,8 +84,10 @@ def append_rows(books: Books, table: Table, rows: DataFrame) -> DataFrame:
 
 def compact_table(books: Books, table: Table) -> None:
     """Rewrite a table that many small changes have scattered into one folder of even files."""
+    rows = books.read(table, verbatim=True)
     with books.change() as change:
-        change.replace(table, books.read(table, verbatim=True).hint("rebalance"))
+        change.replace(table, rows.hint("rebalance", *table.partition_by))
+        change.note(table, **books.notes(table))
 
 
 def archive_ledger(books: Books) -> DataFrame:

@@ -1,5 +1,6 @@
 """The fixed schemas of the supplied tables and of the tables that several jobs share."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -12,10 +13,10 @@ TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 
 
-def fields(base: T.StructType | None = None, /, **types: T.DataType) -> T.StructType:
+def fields(base: Iterable[T.StructField] = (), /, **types: T.DataType) -> T.StructType:
     """A schema of the columns of `base` followed by the named ones."""
     added = [T.StructField(name, data_type) for name, data_type in types.items()]
-    return T.StructType([*(base or []), *added])
+    return T.StructType([*base, *added])
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class Table:
     """A stored table.
 
     A `supplied` table is first found in the data folder; any other starts empty. A table with a
-    `key` is changed by upserts. Empty text is read as null unless the table is `verbatim`.
+    `key` is changed by upserts. Empty text is read as null unless the table is `verbatim`. Each
+    file is sorted by `sort_by`, so that a filter on those columns skips most of it.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Table:
     supplied: bool = False
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     verbatim: bool = False
 
     @property
@@ -72,7 +75,7 @@ CARD_REVIEWS = Table(
     "card_reviews", fields(card_id=TEXT, reviewed_on=DATE, is_fraud=INT), supplied=True
 )
 
-LEDGER = Table("ledger", fields(FEED.schema, lodge_ref=TEXT), supplied=True)
+LEDGER = Table("ledger", fields(FEED.schema, lodge_ref=TEXT), supplied=True, sort_by=("card_id",))
 SETTLEMENTS = Table(
     "settlements",
     fields(

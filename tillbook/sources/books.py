@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -25,7 +25,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -33,7 +33,14 @@ from tillbook.errors import BooksError
 from tillbook.schemas import AUDIT_LOG, INPUT_TABLES, LEDGER, Table, fields
 from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import scratch_path, scratch_scope
-from tillbook.sources.tables import blank_to_null, conform, require_schema, scan_table
+from tillbook.sources.tables import (
+    blank_to_null,
+    conform,
+    require_schema,
+    scan_table,
+    split_files,
+    write_table,
+)
 
 STREAMED_LEDGER = Table("ledger_streamed", LEDGER.schema, key=("transaction_nr",))
 
@@ -236,13 +243,16 @@ class Change:
         self._state.folders.update({_OPEN_PART: [], STREAMED_LEDGER.name: []})
         return self.append(LEDGER, rows)
 
-    def withdraw_settled(self, condition: Column) -> DataFrame:
-        """Take out, and return, the stamped rows of each folder in which one meets `condition`."""
-        spark, folders = self.draft.spark, self.draft._folders(LEDGER, _SETTLED_PART)
-        hit = [at for at in folders if not scan_table(spark, LEDGER, at).where(condition).isEmpty()]
-        self._state.folders[_SETTLED_PART] = [folder for folder in folders if folder not in hit]
-        self._forget_notes(LEDGER)
-        return scan_table(spark, LEDGER, *hit).where(_IS_SETTLED)
+    def withdraw_files(self, table: Table, matching: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Take out, and return, the rows of each file in which `matching` keeps one.
+
+        Of the ledger, this takes only stamped rows.
+        """
+        spark, part = self.draft.spark, _parts(table)[0]
+        paths = self.draft._folders(table, part)
+        hit, self._state.folders[part] = split_files(spark, table, paths, matching)
+        self._forget_notes(table)
+        return scan_table(spark, table, *hit).where(_IS_SETTLED if table == LEDGER else "true")
 
     def clear(self, table: Table) -> None:
         """Create the table or empty it."""
@@ -296,7 +306,7 @@ class Change:
     def _write(self, table: Table, rows: DataFrame) -> str:
         _require_own(table)
         folder = self._new_folder(table.name)
-        rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        write_table(rows, table, folder)
         return folder
 
     def _list(self, table: Table, folder: str, parts: Sequence[str]) -> None:
@@ -336,9 +346,6 @@ def _parts(table: Table) -> list[str]:
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
     if folders and table.key:
         return _merge_layers(spark, table, folders)
-    if folders and table.partition_by:
-        pieces = (scan_table(spark, table, folder) for folder in folders)
-        return reduce(DataFrame.unionByName, pieces).select(*table.columns)
     return scan_table(spark, table, *folders)
 
 

@@ -1,6 +1,8 @@
-"""Reading Parquet tables with their fixed schemas."""
+"""Reading and writing Parquet tables with their fixed schemas."""
 
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
@@ -9,13 +11,58 @@ from tillbook.errors import SchemaError
 from tillbook.schemas import TEXT, TIME, Table
 from tillbook.sources.files import FileSystem
 
+# Parquet keeps the range of values of every page. In a sorted file, a lookup reads about one page.
+_SORTED_PAGE_ROWS = 2_000
+
 
 def scan_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The rows stored under `paths`, exactly as stored. No paths give an empty table."""
     if not paths:
         # The optimiser recognises this form as empty, and drops the joins and unions it is in.
         return conform(spark.range(1).where("false").drop("id"), table)
-    return spark.read.schema(table.schema).parquet(*paths)
+    # The option lets one scan span several folders that are each partitioned in the same way.
+    reader = spark.read.option("ignoreInvalidPartitionPaths", bool(table.partition_by))
+    return reader.schema(table.schema).parquet(*paths)
+
+
+def write_table(rows: DataFrame, table: Table, folder: str) -> None:
+    """Write rows to a new folder in the table's layout, without a shuffle."""
+    if table.sort_by:
+        in_order = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        writer = in_order.write.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+    else:
+        writer = rows.write
+    writer.parquet(folder, partitionBy=list(table.partition_by) or None)
+
+
+def split_files(
+    spark: SparkSession,
+    table: Table,
+    paths: Sequence[str],
+    matching: Callable[[DataFrame], DataFrame],
+) -> tuple[list[str], list[str]]:
+    """The files under `paths` that have a row which `matching` keeps, and paths for all others.
+
+    This takes one scan. A folder without such a file stays one path.
+    """
+    if not paths:
+        return [], []
+    rows, listed = scan_table(spark, table, *paths), set(paths)
+    matches = matching(rows.selectExpr("*", "_metadata.file_path AS _file"))
+    hit = {_plain_path(file) for (file,) in matches.select("_file").distinct().collect()}
+
+    def listed_as(path: str) -> str:
+        return path if path in listed else listed_as(path[: path.rindex("/")])
+
+    opened = set(map(listed_as, hit))
+    others = sorted(set(map(_plain_path, rows.inputFiles())) - hit)
+    whole = [path for path in paths if path not in opened]
+    return sorted(hit), [*whole, *(file for file in others if listed_as(file) in opened)]
+
+
+def _plain_path(uri: str) -> str:
+    """A file's name as Spark reports it, in the form in which Hadoop writes a path."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def require_schema(spark: SparkSession, table: Table, path: str) -> None:
