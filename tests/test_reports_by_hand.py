@@ -37,9 +37,9 @@ def jan(day, *time):
 def expect(spark, tmp_path):
     """Merchant 1 owns T1 and T2, and merchants 2 to 4 own T3 to T5. The minimum is 7.75."""
 
-    def check(query, rows, **tables):
+    def check(query, rows, *arguments, **tables):
         data_dir = write_tables(tmp_path, **(may_2018.MASTER_DATA | tables))
-        assert bag(QUERIES[query](spark, data_dir)) == Counter(rows)
+        assert bag(QUERIES[query](spark, data_dir, *arguments)) == Counter(rows)
 
     return check
 
@@ -317,3 +317,139 @@ def test_a_message_belongs_to_the_run_from_its_start_to_its_end(expect):
     owners += [(jan(2, 1, 0, 1), nobody), (jan(9, 0), (3, "FAIL"))]
     rows = [(number, at, "", *owner) for number, (at, owner) in enumerate(owners)]
     expect("audit_log_by_run", rows, runs=RUNS, audit_log=[row[:3] for row in rows])
+
+
+def test_card_history_breaks_ties_numbers_repeats_and_puts_nulls_last(expect):
+    nine, ten = jan(2, 9), jan(2, 10)
+    ledger = sales(
+        "nr card at amount",
+        (1, "", nine, 1),
+        (2, "a", nine, 1),
+        (3, "B", None, 1),
+        (None, "B", nine, 1),
+        (5, "B", nine, None),
+        (5, "B", nine, 2),
+        (5, "B", nine, 2),
+        (5, "B", nine, -2),
+        (4, "B", ten, 1),
+        (0, None, ten, 1),
+        (9, " B", ten, 1),
+    )
+    numbered = [
+        (1, 1, 9, " B", ten, 1),
+        (2, 1, 5, "B", nine, -2),
+        (3, 2, 5, "B", nine, 2),
+        (4, 3, 5, "B", nine, 2),
+        (5, 4, 5, "B", nine, None),
+        (6, 5, None, "B", nine, 1),
+        (7, 6, 4, "B", ten, 1),
+        (8, 7, 3, "B", None, 1),
+        (9, 1, 2, "a", nine, 1),
+        (10, 1, 1, None, nine, 1),
+        (11, 2, 0, None, ten, 1),
+    ]
+    rows = [
+        (row_no, card_row_no, nr, None, None, card, at, None, amount, None, None, None, None)
+        for row_no, card_row_no, nr, card, at, amount in numbered
+    ]
+    expect("card_history", rows, ledger=ledger)
+
+
+def test_a_card_is_looked_up_by_its_exact_text(expect):
+    ledger = sales(
+        "nr card ref",
+        *[(1, "007", "paid")] * 2,
+        *((2, "7", ""), (3, "7", None), (4, "007 ", None)),
+        *[(5, "", None)] * 3,
+    )
+
+    def row(number, card, reference):
+        return (number, None, None, card, None, None, None, None, None, None, reference)
+
+    expect("card_transactions", [row(1, "007", "paid")] * 2, ledger=ledger)
+    expect("card_transactions", [row(2, "7", None), row(3, "7", None)], "7", ledger=ledger)
+    expect("card_transactions", [], "07", ledger=ledger)
+
+
+def test_payouts_show_current_details_and_omit_departed_and_pending_ones(expect):
+    tables = {
+        "merchants": [*may_2018.MERCHANTS[:2], (3, "", None, "12", None)],
+        "settlements": [
+            *[(jan(2), 1, "Alder", "a", 10)] * 2,
+            (jan(2), 2, "Beech", "b", 20),
+            (jan(3), 2, None, "c", 30),
+            (jan(3), 3, None, "", 40),
+            (jan(3), 99, "Departed", "d", 50),
+            (None, 1, "Alder", None, 60),
+        ],
+    }
+    second = [
+        *[(jan(2), 1, "a", 10, "Alder", "ALDER KIOSK", "123-345000111222", False)] * 2,
+        (jan(2), 2, "b", 20, "Birch", "BIRCH CAFE", "654-432000333444", True),
+    ]
+    third = [
+        (jan(3), 2, "c", 30, "Birch", "BIRCH CAFE", "654-432000333444", True),
+        (jan(3), 3, None, 40, None, None, "12-", False),
+    ]
+    expect("payout_details", second + third, **tables)
+    expect("payout_details", third, jan(3), **tables)
+
+
+def test_lodgement_totals_keep_a_leading_zero_apart(expect):
+    padded, bare = "010220240000007", "10220240000007"
+    ledger = sales(
+        "ref amount",
+        *((padded, "7.75"), (padded, "7.75"), (padded, "-0.50"), (padded, None)),
+        *((bare, 3), ("no amount", None), ("", 8), (None, 9)),
+    )
+    every = [(padded, 4, 15), (bare, 1, 3), ("no amount", 1, None)]
+    expect("lodgement_total", every, ledger=ledger)
+    expect("lodgement_total", every[:1], padded, ledger=ledger)
+    expect("lodgement_total", every[1:2], bare, ledger=ledger)
+    expect("lodgement_total", [], "unknown", ledger=ledger)
+
+
+def test_a_merchants_day_runs_from_midnight_to_just_before_the_next(expect):
+    ledger = sales(
+        "till at amount ref",
+        ("T1", jan(1, 23, 59, 59), 1000, None),
+        ("T1", jan(2, 0), 1, "paid"),
+        ("T2", jan(2, 12), "-0.50", None),
+        ("T2", jan(2, 23, 59, 59, 999_999), 20, None),
+        ("T1", jan(3, 0), 300, None),
+        ("T3", jan(2, 12), 4000, None),
+        ("T1", None, 5000, None),
+    )
+    expect("merchant_day_total", [(1, 20.5)], 1, "02-Jan-2024", ledger=ledger)
+    expect("merchant_day_total", [(1, 300)], None, "3-JAN-2024", ledger=ledger)
+    expect("merchant_day_total", [(1, None)], 1, "04-Jan-2024", ledger=ledger)
+    expect("merchant_day_total", [(99, None)], 99, "02-Jan-2024", ledger=ledger)
+
+
+def test_anomalies_get_the_details_of_every_ledger_row_with_their_number(expect):
+    ledger = [
+        (1, jan(3), "T1", "A", jan(2, 9), 10, 1, 9, "E", "TIMEOUT", "paid"),
+        (1, jan(4), "T2", "B", jan(2, 10), 20, 2, 18, "A", None, None),
+        (2, jan(3), "T1", "A", jan(2, 11), 9, 1, 8, "A", None, None),
+        (None, jan(3), "T1", "A", jan(2, 12), 8, 1, 7, "E", None, None),
+    ]
+    feed = sales("nr status", (1, "E"), (1, "E"), (2, "A"), (404, "E"), (None, "E"))
+    rows = [
+        (1, None, None, "A", jan(2, 9), 10, 1, 9, None, None, None),
+        (1, None, None, "B", jan(2, 10), 20, 2, 18, None, None, None),
+    ]
+    expect("enrich_anomalies", rows, ledger=ledger, feed=feed)
+
+
+def test_the_audit_sample_draws_the_row_in_which_each_point_falls(expect):
+    ledger = sales(
+        "ref nr amount",
+        ("B", 1, "499.99"),
+        ("B", 2, "0.01"),
+        ("B", None, "0.50"),
+        *[("a", 1, 250)] * 2,
+        ("a", 2, 1100),
+        *(("a", 3, -900), ("a", 4, None), (None, 5, 900), ("", 6, 900), ("a", 7, "399.49")),
+    )
+    rows = [(500, "B", 2, Decimal("0.01"), 1), (1000.5, "a", 1, 250, 1), (2100.5, "a", 2, 1100, 2)]
+    expect("audit_sample", rows, ledger=ledger)
