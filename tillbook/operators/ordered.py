@@ -55,9 +55,12 @@ class _Sliced:
     rows: DataFrame
     cuts: Column | None = None
     slices: int = 1
+    is_in_one_task: bool = False
 
     def shuffled(self, *also_by: str) -> DataFrame:
         """The rows partitioned by slice and the columns `also_by`."""
+        if self.is_in_one_task:
+            return self.rows
         if self.cuts is None:
             return self.rows.repartition("_slice", *also_by)
         # A fixed count stops Spark from merging partitions of repeated rows, which compress so
@@ -109,12 +112,17 @@ def with_previous(
     return lagged.drop("_slice", "_cut")
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[str], **totals: Running) -> DataFrame:
-    """Add each named running total, the row's own weight included. `per` must start `order`."""
+def with_running_totals(
+    rows: DataFrame, order: Sequence[str], stored_rows: int | None = None, /, **totals: Running
+) -> DataFrame:
+    """Add each named running total, the row's own weight included. `per` must start `order`.
+
+    A caller that has just stored exactly these rows can give their number, which spares a count.
+    """
     columns = _sort_columns(rows, order)
     if any(list(total.per) != columns[: len(total.per)] for total in totals.values()):
         raise ValueError("a running total can only restart with the leading sort columns")
-    sliced = _slice(rows, columns)
+    sliced = _slice(rows, columns, stored_rows)
 
     def within_slice(total: Running) -> str:
         window = (
@@ -142,10 +150,14 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], **totals: Running
 
 
 def with_row_numbers(
-    rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    per: Sequence[str] = (),
+    stored_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps, within each value of `per`."""
-    return with_running_totals(rows, [*per, *order], **{name: Running(per=per)})
+    return with_running_totals(rows, [*per, *order], stored_rows, **{name: Running(per=per)})
 
 
 def with_stock(rows: DataFrame, per: Sequence[str], order: Sequence[str], change: str) -> DataFrame:
@@ -159,6 +171,16 @@ def with_stock(rows: DataFrame, per: Sequence[str], order: Sequence[str], change
     return floored.selectExpr(*rows.columns, "_sum - _lowest AS stock")
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, without ever holding all copies at once."""
+    return (
+        rows.where(F.col(copies) > 0)
+        .withColumn(copies, F.expr(f"explode(sequence({copies}, 1, -{_COPIES_AT_ONCE}))"))
+        .withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {_COPIES_AT_ONCE})))"))
+        .drop(copies)
+    )
+
+
 def _carried_totals(sliced: _Sliced, totals: dict[str, Running]) -> DataFrame:
     """For each slice, the totals that the key of the cut before it has reached.
 
@@ -184,12 +206,14 @@ def _carried_totals(sliced: _Sliced, totals: dict[str, Running]) -> DataFrame:
     return tails.select(next_slice, *(so_far(name, total) for name, total in totals.items()))
 
 
-def _slice(rows: DataFrame, columns: list[str]) -> _Sliced:
+def _slice(rows: DataFrame, columns: list[str], stored_rows: int | None = None) -> _Sliced:
     # Structs compare nulls first, so a flag before each value moves them to the end.
     key = ", ".join(f"{name} IS NULL AS _no_{name}, {name}" for name in columns)
     keyed = rows.withColumn("_key", F.expr(f"struct({key})"))
     keys = keyed.select("_key.*")
-    cut_rows = _sample_cuts(keys)
+    cut_rows = _sample_cuts(keys, keys.count() if stored_rows is None else stored_rows)
+    if cut_rows is None and stored_rows is not None:
+        return _Sliced(rows.coalesce(1).withColumn("_slice", F.lit(0)), is_in_one_task=True)
     if not cut_rows:
         return _Sliced(rows.withColumn("_slice", F.lit(0)))
 
@@ -207,9 +231,9 @@ def _slice(rows: DataFrame, columns: list[str]) -> _Sliced:
     return _Sliced(sliced, cuts.scalar(), len(cut_rows) + 1)
 
 
-def _sample_cuts(keys: DataFrame) -> pa.Table | None:
+def _sample_cuts(keys: DataFrame, row_count: int) -> pa.Table | None:
     """Evenly spaced rows of a sorted sample of `keys`, or `None` if they fit one slice."""
-    spark, row_count = keys.sparkSession, keys.count()
+    spark = keys.sparkSession
     slices = min(
         row_count // slice_rows(spark),
         shuffle_partitions(spark) * _SLICES_PER_PARTITION,
@@ -267,11 +291,7 @@ def _share_out(copies: DataFrame) -> DataFrame:
         .withColumn("_slice", F.expr("_first_slice + _nth"))
         .withColumn("_share", F.expr("(_copies + _nth) DIV _slices"))
     )
-    return (
-        shares.repartition(shuffle_partitions(copies.sparkSession), "_slice")
-        .withColumn("_left", F.expr(f"explode(sequence(_share, 1, -{_COPIES_AT_ONCE}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_AT_ONCE})))"))
-    )
+    return repeated(shares.repartition(shuffle_partitions(copies.sparkSession), "_slice"), "_share")
 
 
 def _as_structs(table: pa.Table) -> pa.StructArray:

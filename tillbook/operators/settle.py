@@ -11,7 +11,7 @@ from tillbook.functions.banking import SHORT_COUNTER, format_lodge_ref, lodge_co
 from tillbook.functions.dates import is_month_end, midnight, moment
 from tillbook.functions.money import money, total
 from tillbook.operators.attribution import per_terminal, sum_by_merchant
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.ordered import with_row_numbers
 from tillbook.schemas import LEDGER, MONEY
 from tillbook.settings import CLASSIC, Rules
@@ -121,14 +121,15 @@ def issued_after(settlements: DataFrame, counter: int) -> DataFrame:
 
 
 def assign_lodge_refs(
-    payouts: DataFrame, last_counter: int, width: int = SHORT_COUNTER
+    payouts: DataFrame, last_counter: int, width: int = SHORT_COUNTER, count: int | None = None
 ) -> DataFrame:
     """Make settlements of dated payouts, numbered without gaps by day, merchant and amount.
 
-    `payouts` is read more than once, so it should be a scan or a materialised frame.
+    `payouts` is read more than once, so it should be a scan or a materialised frame. With the
+    latter, its `count` may be given.
     """
     order = ["settle_date", "merchant_id", "total_amount", "merchant_name"]
-    numbered = with_row_numbers(payouts.select(*order), order, "_position")
+    numbered = with_row_numbers(payouts.select(*order), order, "_position", stored_rows=count)
     lodge_ref = format_lodge_ref(F.col("settle_date"), F.col("_position") + last_counter, width)
     return numbered.select(
         "settle_date", "merchant_id", "merchant_name", lodge_ref.alias("lodge_ref"), "total_amount"
@@ -152,11 +153,13 @@ def stamp_transactions(
     """
     new_refs = new_settlements.selectExpr("merchant_id", "lodge_ref AS _new_ref")
     new_ref = F.col("_new_ref") if eligible is None else F.when(eligible, F.col("_new_ref"))
-    return (
-        lookup(ledger, per_terminal(new_refs, terminals), "terminal_id")
-        .withColumn("lodge_ref", F.coalesce("lodge_ref", new_ref))
-        .select(*LEDGER.columns)
-    )
+    if fits_broadcast(terminals):
+        # With one reference per merchant, this has at most a row per terminal.
+        stamps = F.broadcast(terminals.join(new_refs, "merchant_id").drop("merchant_id"))
+        matched = ledger.join(stamps, "terminal_id", "left")
+    else:
+        matched = lookup(ledger, per_terminal(new_refs, terminals), "terminal_id")
+    return matched.withColumn("lodge_ref", F.coalesce("lodge_ref", new_ref)).select(*LEDGER.columns)
 
 
 def with_stamped_totals(settlements: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def begin_run(books: Books, run_ts: datetime) -> Run | None:
     A refusal is recorded too, and is not an error.
     """
     figures = F.max("run_id"), F.count_if(succeeded_on(run_ts.date())) == 0
-    highest_id, is_accepted = books.read(RUNS).agg(*figures).head()
+    # The table has one row per attempt, so one task can sum it up without a shuffle.
+    highest_id, is_accepted = books.read(RUNS).coalesce(1).agg(*figures).head()
     run = Run(at_least_kept(books, RUNS, highest_id) + 1, run_ts)
     with books.change() as change:
         record_runs(change, [run if is_accepted else run.refused()])

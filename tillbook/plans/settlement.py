@@ -9,7 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import LONG_COUNTER, SHORT_COUNTER
@@ -75,8 +75,11 @@ def complete_run(
     if run is None:
         return Paid(scan_table(books.spark, SETTLEMENTS), scan_table(books.spark, LEDGER))
     minimum = settle.effective_minimum(books.read(PARAMETERS), run.run_start, rules)
-    paid = pay_due_merchants(change, run.run_start.date(), minimum)
-    close_run(change, run, end_ts or run.run_start)
+    paid, _ = side_by_side(
+        books.spark,
+        lambda: pay_due_merchants(change, run.run_start.date(), minimum),
+        lambda: close_run(change, run, end_ts or run.run_start),
+    )
     return paid
 
 
@@ -156,18 +159,15 @@ def finish_pending_settlements(books: Books, day: date) -> Paid:
 
 def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER) -> DataFrame:
     """Give dated payouts the next references and append them to the settlements."""
-    books = change.draft
+    books, written = change.draft, Observation()
     _, last_counter, stored = side_by_side(
         books.spark,
         lambda: settle.require_unique_ids(*books.read_all(TERMINALS, MERCHANTS)),
         lambda: last_issued(books, SETTLEMENTS),
-        lambda: materialise(payouts, "payouts"),
-    )
-    booked, issued = side_by_side(
-        books.spark,
-        lambda: change.append(SETTLEMENTS, settle.assign_lodge_refs(stored, last_counter, width)),
-        stored.count,
+        lambda: materialise(payouts.observe(written, F.count("*").alias("rows")), "payouts"),
     )
+    issued = written.get["rows"]
+    booked = change.append(SETTLEMENTS, settle.assign_lodge_refs(stored, last_counter, width, issued))
     change.note(SETTLEMENTS, counter=last_counter + issued)
     return booked
 
