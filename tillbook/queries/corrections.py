@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.recovery import recover_missing_values
 from tillbook.plans import corrections
 from tillbook.queries.defaults import SETTLED_DAY
+from tillbook.schemas import LEDGER, MERCHANTS, TERMINALS
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books
 
@@ -25,3 +27,9 @@ def merchant_true_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_reversal(spark: SparkSession, data_dir: str, day: date = SETTLED_DAY) -> DataFrame:
     """The ledger after cancelling one day's payouts, with the references that were released."""
     return corrections.reverse_day(Books.open(spark, data_dir).fork(), day)
+
+
+def missing_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that lack an amount or a balance, with what their card's history implies."""
+    books = Books.open(spark, data_dir)
+    return recover_missing_values(*books.read_all(LEDGER, TERMINALS, MERCHANTS))

@@ -68,3 +68,38 @@ SETTLEMENT_REVERSAL = with_tables("""
 SELECT * REPLACE (IF(released_ref IS NULL, lodge_ref, NULL) AS lodge_ref)
 FROM stored LEFT JOIN released ON lodge_ref = released_ref
 """)
+
+# Applies both rules in turns to each card, for as long as that fills anything.
+MISSING_VALUE_RECOVERY = with_tables("""
+, combinations AS (
+    SELECT card_id, transaction_date, transaction_nr, terminal_id, card_old_value,
+           transaction_amount, card_new_value, count(lodge_ref) > 0 AS settled
+    FROM stored GROUP BY ALL
+), numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        ORDER BY card_id, transaction_date, transaction_nr, terminal_id, card_old_value,
+                 transaction_amount, card_new_value) AS place
+    FROM combinations
+), turns(turn, chain, place, opening, amount, closing) AS (
+    SELECT 0, IF(card_id IS NULL OR transaction_date IS NULL, 'row ' || place, 'card ' || card_id),
+           place, card_old_value, transaction_amount, nullif(card_new_value, -1)
+    FROM numbered
+    UNION ALL
+    SELECT turn + 1, chain, place, o, a, c FROM (
+        SELECT * REPLACE (coalesce(o, lag(c) OVER w) AS o, coalesce(c, lead(o) OVER w) AS c)
+        FROM (
+            SELECT *, coalesce(opening, closing + amount) AS o,
+                   coalesce(amount, opening - closing) AS a,
+                   coalesce(closing, opening - amount) AS c
+            FROM turns)
+        WINDOW w AS (PARTITION BY chain ORDER BY place))
+    QUALIFY bool_or((o, a, c) IS DISTINCT FROM (opening, amount, closing)) OVER (PARTITION BY chain)
+), filled AS (
+    SELECT place, max(opening) AS filled_old, max(amount) AS filled_amount,
+           max(closing) AS filled_new
+    FROM turns GROUP BY place
+)
+SELECT n.* EXCLUDE (settled, place), filled_old, filled_amount, filled_new, merchant_id, settled
+FROM numbered n JOIN filled USING (place) LEFT JOIN owners USING (terminal_id)
+WHERE card_old_value + transaction_amount + nullif(card_new_value, -1) IS NULL
+""")
