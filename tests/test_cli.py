@@ -94,6 +94,10 @@ def test_the_separate_jobs_in_turn(tillbook, books, tmp_path, capsys):
         ("documents", tmp_path / "out", "--day", "2018-05-29", "12.50"),
         ("backfill", tmp_path / "out", "DEMO_DS_31052018.dat"),
         ("fraud", "account"),
+        ("fraud", "--keep-history", "account"),
+        ("compact", "ledger_history", ""),
+        ("read", "ledger_history", "2018-05-28"),
+        ("block-cards", "listed_at"),
         ("archive", "2018-05-30"),
         ("log", "Month closed", "Month closed"),
         ("reset", "next_counter"),

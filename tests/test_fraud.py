@@ -38,7 +38,7 @@ def test_findings_worked_by_hand_are_stored_once(spark, tmp_path, rules, account
 @pytest.mark.parametrize("rules", [CLASSIC, CORRECTED])
 def test_updated_findings_equal_a_full_report(spark, as_if_huge, messy_dir, rules):
     books = Books.open(spark, messy_dir).fork()
-    fraud_report(books, rules)
+    fraud_report(books, rules, keep_history=True)
     assert not load_and_update_findings(books, rules).where("count_after = 0").isEmpty()
     updated = bag(stored_findings(books))
     fraud_report(books, rules)
@@ -59,7 +59,7 @@ def test_updated_findings_equal_a_full_report(spark, as_if_huge, messy_dir, rule
 def test_an_update_covers_whatever_ran_since_the_report(spark, tmp_path, other_job, is_noted):
     tables = {"ledger": may_2018.DOWNLOADED_29TH, "feed": may_2018.TRANSACTIONS}
     books = Books.open(spark, write_tables(tmp_path, **tables, **may_2018.MASTER_DATA)).fork()
-    fraud_report(books)
+    fraud_report(books, keep_history=True)
     other_job(books)
     assert ("unchecked_loads" in books.notes(LEDGER)) == is_noted
     load_and_update_findings(books)

@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import session_settings
+from tests.support import SUPPLIED, job_count, session_settings
 from tillbook import Books
-from tillbook.operators import fraud, ingest, late_rows
+from tillbook.operators import fraud, ingest
 from tillbook.operators.joins import not_among
+from tillbook.plans.fraud import LEDGER_HISTORY
 from tillbook.queries import documents, estimates, inquiries, loading, settlement
 from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE
 
@@ -90,10 +91,20 @@ def test_a_load_reads_only_the_feeds_range_of_a_large_ledger(spark, data_dir, pl
     assert scans and all("GreaterThanOrEqual(transaction_nr" in scan for scan in scans)
 
 
-def test_tails_take_one_scan_of_history(spark, data_dir, plan_of):
-    feed, ledger = Books.open(spark, data_dir).read_all(FEED, LEDGER)
-    tails = late_rows.tails_with_lead_in(ledger, late_rows.tail_starts(feed), fraud.CARD_ORDER)
-    assert plan_of(tails).count("ledger.parquet") == 1
+def test_neighbours_take_one_pruned_scan_of_history(spark, data_dir, plan_of):
+    books = Books.open(spark, data_dir).fork()
+    feed, ledger = books.read_all(FEED, LEDGER)
+    with books.change() as change:
+        LEDGER_HISTORY.restart(change, ledger.where("transaction_nr % 2 = 0"))
+        LEDGER_HISTORY.extend(change, ledger.where("transaction_nr % 2 = 1"))
+        plan = plan_of(LEDGER_HISTORY.extend(change, feed))
+    assert len(re.findall(r"PartitionFilters: .*trade_day#\d+ IN", plan)) == 1
+    assert "ledger.parquet" not in plan
+
+
+def test_the_daily_job_runs_twenty_spark_jobs_at_most(spark, data_dir):
+    Books.open(spark, data_dir).read_all(*SUPPLIED)
+    assert job_count(spark, lambda: settlement.daily_settlement(spark, data_dir)) <= 20
 
 
 def test_unusual_scores_shuffle_the_ledger_twice_at_most(spark, as_if_huge, data_dir, plan_of):

@@ -175,7 +175,7 @@ def test_a_late_row_withdraws_the_alert_it_explains(spark, tmp_path):
 
 
 def test_a_batch_without_late_rows_reads_no_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(alerts.late_rows, "tails_with_lead_in", stop)
+    monkeypatch.setattr("tillbook.plans.history.lookup", stop)
     site = Site(spark, tmp_path)
     for hour, old in enumerate([9, 8, 5]):
         site.deliver([(hour, None, None, "A", datetime(2018, 5, 10, hour), old, 1, old - 1)])

@@ -4,7 +4,7 @@ import inspect
 from importlib import import_module
 
 from tillbook import schemas
-from tillbook.plans import banking, corrections, housekeeping, loading
+from tillbook.plans import banking, corrections, fraud, housekeeping, loading
 from tillbook.queries import QUERY_MODULES
 from tillbook.streaming import alerts, balances, faults, settlement, takings
 
@@ -20,14 +20,18 @@ TABLES = {
         banking.UNREADABLE_LINES,
         corrections.REVERSALS,
         corrections.ADJUSTMENTS,
+        fraud.LEDGER_HISTORY.rows,
+        fraud.LEDGER_HISTORY.directory,
+        fraud.FINDING_REVISIONS,
+        fraud.BLOCK_LIST,
         housekeeping.LEDGER_ARCHIVE,
         housekeeping.DAILY_CARD_SKETCHES,
         takings.MERCHANT_DAY_TOTALS,
         takings.COUNTED_SALES,
         alerts.ARITHMETIC_ALERTS,
         alerts.BALANCE_ALERTS,
-        alerts.CARD_MOVEMENTS,
-        alerts.LAST_MOVEMENTS,
+        alerts.MOVEMENTS.rows,
+        alerts.MOVEMENTS.directory,
         settlement.SETTLED_FILES,
         balances.CARD_BALANCES,
         faults.FAULT_EPISODES,

@@ -164,14 +164,19 @@ def _verify(books: Books, arguments: argparse.Namespace) -> DataFrame:
 
 def _fraud(books: Books, arguments: argparse.Namespace) -> DataFrame:
     """Check all card histories and replace both anomaly tables."""
-    return fraud.fraud_report(books, arguments.rules)
+    return fraud.fraud_report(books, arguments.rules, arguments.keep_history)
 
 
 def _load_and_check(books: Books, arguments: argparse.Namespace) -> DataFrame:
-    """Load the feed and recheck only the card histories that have changed."""
+    """Load the feed and check only the new rows, against their neighbours."""
     return fraud.load_and_update_findings(books, arguments.rules)
 
 
+def _block_cards(books: Books, _: argparse.Namespace) -> DataFrame:
+    """Replace the list of cards that terminals must refuse."""
+    return fraud.publish_block_list(books)
+
+
 def _reverse(books: Books, arguments: argparse.Namespace) -> DataFrame:
     """Cancel one day's payouts and reopen their transactions."""
     return corrections.reverse_day(books, arguments.day).where("released_ref IS NOT NULL")
@@ -292,8 +297,13 @@ def _parser() -> argparse.ArgumentParser:
     documents.add_argument("--day", type=date.fromisoformat, help="default: the day of the run")
     add(_backfill, timed, ruled, filed)
     add(_verify, ruled, filed)
-    add(_fraud, ruled)
+    add(_fraud, ruled).add_argument(
+        "--keep-history",
+        action="store_true",
+        help="file the cards' rows by day, so that later checks read only the days they need",
+    )
     add(_load_and_check, ruled)
+    add(_block_cards)
     add(_reverse).add_argument("day", type=date.fromisoformat)
     add(_true_up)
     add(_archive)

@@ -34,6 +34,7 @@ DETAILS = [
     "transaction_amount",
     "card_new_value",
 ]
+_COUNTED_BY = ["finding", "card_id", "transaction_nr"]
 
 
 def excess() -> Column:
@@ -89,17 +90,36 @@ def enrich_anomalies(flagged: DataFrame, ledger: DataFrame) -> DataFrame:
     return conform(details, ABNORMAL_ACCOUNTS)
 
 
+def revisions(neighbours: DataFrame, arrivals: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
+    """Each finding that `arrivals` add or withdraw, with the `change` in how often it occurs.
+
+    `neighbours` are older rows, among them those just before and after each arrival. Where two of
+    them only seem to be adjacent, that gives the same finding with and without the arrivals.
+    """
+    before = find_anomalies(neighbours, rules).withColumn("change", F.lit(-1))
+    after = find_anomalies(neighbours.unionByName(arrivals), rules).withColumn("change", F.lit(1))
+    net = before.union(after).groupBy(*DETAILS, "finding").agg(F.sum("change").alias("change"))
+    return net.where("change != 0")
+
+
 def changed_findings(before: DataFrame, after: DataFrame) -> DataFrame:
     """The finding, card and number combinations that occur more or less often than before."""
-    key = ["finding", "card_id", "transaction_nr"]
-    both = before.select(*key, F.lit(False).alias("is_after")).unionByName(
-        after.select(*key, F.lit(True).alias("is_after"))
+    return _differing_counts(
+        before.selectExpr(*_COUNTED_BY, "1L AS count_before", "0L AS count_after").union(
+            after.selectExpr(*_COUNTED_BY, "0L", "1L")
+        )
     )
-    counts = both.groupBy(*key).agg(
-        F.expr("count_if(NOT is_after) AS count_before"),
-        F.expr("count_if(is_after) AS count_after"),
+
+
+def revised_counts(before: DataFrame, revised: DataFrame) -> DataFrame:
+    """`changed_findings` from the `revisions` made. Findings that they spare are not counted."""
+    key = F.struct(*_COUNTED_BY).alias("key")
+    affected = lookup(before.select(key), revised.select(key).distinct(), "key", "left_semi")
+    return _differing_counts(
+        affected.selectExpr("key.*", "1L AS count_before", "1L AS count_after").union(
+            revised.selectExpr(*_COUNTED_BY, "0L", "change")
+        )
     )
-    return counts.where("count_before != count_after")
 
 
 def flagged_payout_exposure(ledger: DataFrame) -> DataFrame:
@@ -211,6 +231,11 @@ def arithmetic_alerts(rows: DataFrame, terminals: DataFrame, merchants: DataFram
     return attribute_to_merchant(mismatches, terminals, names, "left")
 
 
+def _differing_counts(tallies: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("count_before", "count_after"))
+    return tallies.groupBy(*_COUNTED_BY).agg(*sums).where("count_before != count_after")
+
+
 def _findings(rows: DataFrame, differences: dict[str, Column]) -> DataFrame:
     checks = [
         F.struct(F.lit(finding).alias("finding"), difference.cast(MONEY).alias("difference"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.plans.banking import daily_banking_summary, prepare_documents
-from tillbook.plans.fraud import fraud_report
+from tillbook.plans.fraud import refresh_findings
 from tillbook.plans.loading import load_into
 from tillbook.plans.runs import begin_run
 from tillbook.plans.settlement import Paid, complete_run
@@ -59,7 +59,7 @@ def end_of_day_close(
     side_by_side(
         books.spark,
         lambda: documents.write(out_dir, day),
-        lambda: fraud_report(books, settings.rules),
+        lambda: refresh_findings(books, settings.rules),
     )
     with books.change() as change:
         change.mark(_UNFINISHED_CLOSE, None)

@@ -1,31 +1,66 @@
-"""Jobs that keep the two anomaly tables. Findings never hold back a payment."""
+"""Jobs that keep the two anomaly tables and the block list. Findings never hold back a payment."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import fraud, late_rows
+from tillbook.functions.dates import moment
+from tillbook.operators import fraud
+from tillbook.operators.block_list import card_block_list
+from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import repeated
+from tillbook.plans.history import CardHistory
 from tillbook.plans.loading import load_into
-from tillbook.schemas import ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS, LEDGER
+from tillbook.schemas import (
+    ABNORMAL_ACCOUNTS,
+    ABNORMAL_TRANSACTIONS,
+    BIGINT,
+    CARD_REVIEWS,
+    FEED,
+    LEDGER,
+    MONEY,
+    TEXT,
+    TIME,
+    Table,
+    fields,
+)
+from tillbook.session import side_by_side
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
 from tillbook.sources.tables import conform, scan_table
 
+LEDGER_HISTORY = CardHistory("ledger_history", fraud.CARD_ORDER)
+# The findings that the latest update from that history added or, with a negative `change`, withdrew.
+FINDING_REVISIONS = Table(
+    "finding_revisions",
+    fields([LEDGER.schema[name] for name in fraud.DETAILS], finding=TEXT, change=BIGINT),
+)
+BLOCK_LIST = Table(
+    "block_list",
+    fields(card_id=TEXT, reason=TEXT, listed_at=TIME, later_sales=BIGINT, later_total=MONEY),
+    sort_by=("card_id",),
+)
+
 _TABLES = {fraud.ACCOUNT: ABNORMAL_ACCOUNTS, fraud.TRANSACTION: ABNORMAL_TRANSACTIONS}
 
 
-def fraud_report(books: Books, rules: Rules = CLASSIC) -> DataFrame:
-    """Check every card's whole history, replace both anomaly tables and return the findings."""
-    store_findings(books, fraud.find_anomalies(books.read(LEDGER), rules), rules)
+def fraud_report(books: Books, rules: Rules = CLASSIC, keep_history: bool = False) -> DataFrame:
+    """Check every card's whole history, replace both anomaly tables and return the findings.
+
+    With `keep_history`, the ledger's rows are also filed by day, so that later checks need only
+    look at what was loaded since. Books that have once done so go on keeping that history.
+    """
+    with books.change() as change:
+        _check_everything(change, rules, keep_history or books.has(LEDGER_HISTORY.rows))
     return stored_findings(books)
 
 
-def store_findings(books: Books, findings: DataFrame, rules: Rules) -> None:
-    """Replace both anomaly tables with `findings`, those of the whole ledger under `rules`."""
+def store_findings(books: Books, findings: DataFrame) -> None:
+    """Replace both anomaly tables with `findings`, those of the whole ledger."""
     with books.change() as change:
-        _replace_findings(change, findings, rules)
+        _replace_findings(change, findings)
 
 
 def stored_findings(books: Books) -> DataFrame:
@@ -37,48 +72,102 @@ def stored_findings(books: Books) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def refresh_findings(books: Books, rules: Rules = CLASSIC) -> None:
+    """Bring the findings up to date: from the filed history if the books keep one, else in full."""
+    with books.change() as change:
+        if _check_new_loads(change, rules) is None:
+            _check_everything(change, rules, books.has(LEDGER_HISTORY.rows))
+
+
 def load_and_update_findings(books: Books, rules: Rules = CLASSIC) -> DataFrame:
     """Load the feed and bring the findings up to date with it. Returns those that changed.
 
-    The books note which loads the findings don't cover yet. Only the stretch of each card from its
-    earliest row in those loads onward is checked again. If the ledger or the findings have changed
-    in any other way, or the rules differ, all history is. The load and the findings are published
-    together.
+    The books note which loads the findings don't cover yet. Their rows are checked against their
+    neighbours in the filed history, of which only the days that hold one are read, and only files
+    that lose a finding are rewritten. If there is no such history yet, the ledger or the findings
+    have changed in any other way, or the rules differ, the whole ledger is checked and filed
+    instead. The load and the findings are published together.
     """
     before = stored_findings(books)
     with books.change() as change:
         load_into(change, rules)
-        ledger = change.draft.read(LEDGER)
-        unchecked = change.draft.notes(LEDGER).get("unchecked_loads")
-        made_under = {books.notes(table).get("check_every_row") for table in _TABLES.values()}
-        if unchecked is None or made_under != {rules.check_every_row}:
-            findings = fraud.find_anomalies(ledger, rules)
-        else:
-            findings = _revised(before, ledger, scan_table(books.spark, LEDGER, *unchecked), rules)
-        _replace_findings(change, findings, rules)
-    return fraud.changed_findings(before, stored_findings(books))
-
-
-def _revised(before: DataFrame, ledger: DataFrame, arrivals: DataFrame, rules: Rules) -> DataFrame:
-    """The findings of `ledger`, from those that it had without its rows `arrivals`."""
-    starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
-    cardless = arrivals.where("card_id IS NULL").select("card_id", *fraud.CARD_ORDER)
-    tails = late_rows.tails_with_lead_in(ledger, starts, fraud.CARD_ORDER).unionByName(cardless)
-    tails = materialise(tails, "tails")
-    rechecked = fraud.find_anomalies(tails, rules)
-    rechecked = late_rows.with_tail_flag(rechecked, starts, sample_from=tails)
-    # The row that leads into a tail keeps the findings it had.
-    renewed = rechecked.where("in_tail OR card_id IS NULL")
-    kept = late_rows.with_tail_flag(before, starts).where("NOT in_tail")
-    return kept.unionByName(renewed.drop("difference"))
-
-
-def _replace_findings(change: Change, findings: DataFrame, rules: Rules) -> None:
+        if (revisions := _check_new_loads(change, rules)) is None:
+            _check_everything(change, rules, keep_history=True)
+    if revisions is None:
+        return fraud.changed_findings(before, stored_findings(books))
+    return fraud.revised_counts(before, revisions)
+
+
+def publish_block_list(books: Books) -> DataFrame:
+    """Replace `BLOCK_LIST`, the cards that terminals must refuse, so that cleared cards leave it."""
+    with books.change() as change:
+        listed = card_block_list(*books.read_all(LEDGER, FEED, CARD_REVIEWS))
+        return change.replace(BLOCK_LIST, listed)
+
+
+def _check_everything(change: Change, rules: Rules, keep_history: bool) -> None:
+    ledger = change.draft.read(LEDGER)
+    findings = fraud.find_anomalies(ledger, rules)
+    if not keep_history:
+        _replace_findings(change, findings)
+        return
+    side_by_side(
+        change.draft.spark,
+        lambda: _replace_findings(change, _by_date(materialise(findings, "findings"))),
+        lambda: LEDGER_HISTORY.restart(change, ledger),
+    )
+    _note_up_to_date(change, rules)
+
+
+def _check_new_loads(change: Change, rules: Rules) -> DataFrame | None:
+    """Revise the findings and return how, or `None` if more than loads sets them apart."""
+    books = change.draft
+    unchecked = books.notes(LEDGER).get("unchecked_loads")
+    made_under = {books.notes(table).get("check_every_row") for table in _TABLES.values()}
+    if unchecked is None or made_under != {rules.check_every_row}:
+        return None
+    arrivals = scan_table(books.spark, LEDGER, *unchecked).select(*LEDGER_HISTORY.columns)
+    neighbours = materialise(LEDGER_HISTORY.extend(change, arrivals), "neighbours")
+    revisions = change.replace(FINDING_REVISIONS, fraud.revisions(neighbours, arrivals, rules))
+    side_by_side(books.spark, *(partial(_revise, change, revisions, kind) for kind in _TABLES))
+    _note_up_to_date(change, rules)
+    return revisions
+
+
+def _revise(change: Change, revisions: DataFrame, finding: str) -> None:
+    """Add and withdraw the findings of one kind."""
+    table, own = _TABLES[finding], revisions.where(F.col("finding") == finding).drop("finding")
+    details, sold_at = F.struct(*fraud.DETAILS), F.col("transaction_date")
+    withdrawn = own.where("change < 0")
+    count, earliest = withdrawn.agg(F.count("*"), F.min(sold_at)).head()
+
+    def withdrawn_among(rows: DataFrame) -> DataFrame:
+        recent = rows.where(sold_at.isNull() | (sold_at >= moment(earliest)))
+        keys = withdrawn.select(details.alias("details"))
+        return lookup(recent.withColumn("details", details), keys, "details", "left_semi")
+
+    if count:
+        standing = change.withdraw_files(table, withdrawn_among)
+        own = own.union(standing.select(*fraud.DETAILS, F.lit(1)))
+    copies = own.groupBy(*fraud.DETAILS).agg(F.sum("change").alias("copies"))
+    change.append(table, repeated(_by_date(copies), "copies"))
+
+
+def _by_date(findings: DataFrame) -> DataFrame:
+    """Late rows mostly withdraw recent findings, so old ones are kept in files of their own."""
+    return findings.repartitionByRange("transaction_date")
+
+
+def _replace_findings(change: Change, findings: DataFrame) -> None:
     is_account = F.col("finding") == fraud.ACCOUNT
     rows = findings.select(*fraud.DETAILS, is_account.alias("is_account"))
     change.split(
         conform(rows, LEDGER, "is_account"), "is_account", ABNORMAL_ACCOUNTS, ABNORMAL_TRANSACTIONS
     )
+
+
+def _note_up_to_date(change: Change, rules: Rules) -> None:
+    """Note that history and findings cover the ledger. Any other write to them withdraws that."""
     change.note(LEDGER, unchecked_loads=[])
     for table in _TABLES.values():
         change.note(table, check_every_row=rules.check_every_row)

@@ -20,14 +20,14 @@ def fraud_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both checks without blind spots, and return each finding with the size of its break."""
     books = Books.open(spark, data_dir).fork()
     findings = materialise(fraud.find_anomalies(books.read(LEDGER), CORRECTED), "findings")
-    fraud_jobs.store_findings(books, findings, CORRECTED)
+    fraud_jobs.store_findings(books, findings)
     return findings
 
 
 def fraud_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that loading the feed adds or withdraws."""
     books = Books.open(spark, data_dir).fork()
-    fraud_jobs.fraud_report(books)
+    fraud_jobs.fraud_report(books, keep_history=True)
     return fraud_jobs.load_and_update_findings(books)
 
 
@@ -88,3 +88,8 @@ def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds that exceed what the card had spent at that merchant."""
     books = Books.open(spark, data_dir)
     return refunds.unbacked_refunds(*books.read_all(LEDGER, TERMINALS, MERCHANTS))
+
+
+def card_block_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards to refuse, with what each spent after it could first have been stopped."""
+    return fraud_jobs.publish_block_list(Books.open(spark, data_dir).fork())

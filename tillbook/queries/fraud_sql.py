@@ -132,3 +132,29 @@ SELECT * EXCLUDE (gap), (-transaction_amount - gap)::DECIMAL(18,2) AS backed,
        gap::DECIMAL(18,2) AS unbacked
 FROM short WHERE gap > 0
 """)
+
+CARD_BLOCK_LIST = with_tables("""
+, seen AS (
+    SELECT * FROM (FROM stored UNION ALL BY NAME FROM incoming) WHERE card_id IS NOT NULL
+), evidence AS (
+    SELECT DISTINCT card_id, terminal_id, download_date FROM seen
+    WHERE card_new_value != -1 AND card_new_value > card_old_value - transaction_amount
+), detected AS (
+    SELECT a.card_id, min(a.download_date) AS detected_at
+    FROM evidence a JOIN evidence b ON a.card_id = b.card_id
+    WHERE a.terminal_id != b.terminal_id AND a.download_date >= b.download_date
+    GROUP BY ALL
+), listed AS (
+    SELECT card_id, IF(is_fraud = 1, 'confirmed', 'suspected') AS reason,
+           least(detected_at, IF(is_fraud = 1, reviewed_on::TIMESTAMP, NULL)) AS listed_at
+    FROM detected FULL JOIN (FROM card_reviews WHERE card_id != '') USING (card_id)
+    WHERE is_fraud = 1 OR (detected_at IS NOT NULL AND is_fraud IS DISTINCT FROM 0)
+), sales AS (
+    SELECT card_id, transaction_date, min(transaction_amount) AS amount
+    FROM seen WHERE transaction_amount > 0
+    GROUP BY card_id, transaction_nr, terminal_id, transaction_date
+)
+SELECT l.*, count(amount) AS later_sales, coalesce(sum(amount), 0)::DECIMAL(18,2) AS later_total
+FROM listed l LEFT JOIN sales s ON l.card_id = s.card_id AND transaction_date > listed_at
+GROUP BY ALL
+""")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators import fraud, late_rows
+from tillbook.operators import fraud
 from tillbook.operators.ordered import with_previous
+from tillbook.plans.history import CardHistory
 from tillbook.schemas import BIGINT, MERCHANTS, MONEY, TERMINALS, TEXT, TIME, Table, fields
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
-from tillbook.sources.tables import scan_table
 from tillbook.streaming.feed import start_stream
 
 ARITHMETIC_ALERTS = Table(
@@ -24,25 +24,15 @@ ARITHMETIC_ALERTS = Table(
         merchant_name=TEXT,
     ),
 )
-CARD_MOVEMENTS = Table(
-    "card_movements",
-    fields(
-        card_id=TEXT,
-        transaction_date=TIME,
-        transaction_nr=BIGINT,
-        card_old_value=MONEY,
-        card_new_value=MONEY,
-    ),
+MOVEMENTS = CardHistory(
+    "card_movements", ["transaction_date", "transaction_nr", "card_old_value", "card_new_value"]
 )
-LAST_MOVEMENTS = Table("last_movements", CARD_MOVEMENTS.schema, key=("card_id",))
 BALANCE_ALERTS = Table(
     "balance_alerts",
-    fields(CARD_MOVEMENTS.schema, previous_value=MONEY),
-    key=tuple(CARD_MOVEMENTS.columns),
+    fields([MOVEMENTS.rows.schema[name] for name in MOVEMENTS.columns], previous_value=MONEY),
+    key=tuple(MOVEMENTS.columns),
 )
 
-_ORDER = CARD_MOVEMENTS.columns[1:]
-
 
 def stream_arithmetic_alerts(
     books: Books, feed: DataFrame, interval: str | None = None
@@ -58,9 +48,9 @@ def stream_balance_breaks(
     """Keep an alert for each row that does not follow on from its card's previous one.
 
     A late row takes its place in time, and withdraws or corrects the alert of the row after it.
-    Each card's last row is kept apart, so a batch without late rows reads no history.
+    History is filed by day. A late row reads at most three of those, and other rows read none.
     """
-    movements = feed.select(*CARD_MOVEMENTS.columns).dropna(
+    movements = feed.select(*MOVEMENTS.columns).dropna(
         subset=["card_id", "transaction_date", "transaction_nr"]
     )
     return start_stream(books, "balance_breaks", movements, _revise_alerts, interval)
@@ -72,32 +62,12 @@ def _append_alerts(change: Change, mismatches: DataFrame) -> None:
 
 
 def _revise_alerts(change: Change, movements: DataFrame) -> None:
-    books = change.draft
-    has_history, history = books.has(CARD_MOVEMENTS), books.read(CARD_MOVEMENTS)
-    arrivals = change.append(CARD_MOVEMENTS, movements)
-    if not has_history:
-        change.upsert(BALANCE_ALERTS, _breaks(arrivals))
-        change.upsert(LAST_MOVEMENTS, late_rows.last_rows(arrivals, _ORDER))
-        return
-    if not books.has(LAST_MOVEMENTS):
-        change.upsert(LAST_MOVEMENTS, late_rows.last_rows(history, _ORDER))
-
-    starts = materialise(late_rows.tail_starts(arrivals), "tail-starts")
-    lasts = books.read_matching(LAST_MOVEMENTS, starts.select("card_id")).join(starts, "card_id")
-    lasts = materialise(lasts, "last-movements")
-    is_late = F.col("tail_start") <= F.col("transaction_date")
-    late_starts = lasts.where(is_late).select(*starts.columns)
-    tails = arrivals.unionByName(lasts.where(~is_late).drop("tail_start"))
-    standing = scan_table(books.spark, BALANCE_ALERTS)
-    if not late_starts.isEmpty():
-        tails = tails.unionByName(late_rows.tails_with_lead_in(history, late_starts, _ORDER))
-        of_late_cards = books.read_matching(BALANCE_ALERTS, late_starts.select("card_id"))
-        standing = late_rows.with_tail_flag(of_late_cards, late_starts).where("in_tail")
-    tails = materialise(tails, "tails")
-    change.upsert(LAST_MOVEMENTS, late_rows.last_rows(tails, _ORDER))
+    arrivals = materialise(movements, "arrivals")
+    neighbours = materialise(MOVEMENTS.extend(change, arrivals), "neighbours")
     revisions = (
-        standing.withColumnRenamed("previous_value", "alerted_value")
-        .unionByName(_breaks(tails), allowMissingColumns=True)
+        _breaks(neighbours)
+        .withColumnRenamed("previous_value", "alerted_value")
+        .unionByName(_breaks(neighbours.union(arrivals)), allowMissingColumns=True)
         .groupBy(*BALANCE_ALERTS.key)
         .agg(*(F.max(name).alias(name) for name in ("previous_value", "alerted_value")))
         .where("NOT previous_value <=> alerted_value")
@@ -108,7 +78,7 @@ def _revise_alerts(change: Change, movements: DataFrame) -> None:
 
 def _breaks(movements: DataFrame) -> DataFrame:
     return (
-        with_previous(movements, ["card_id"], _ORDER, distinct=True)
+        with_previous(movements, ["card_id"], MOVEMENTS.order, distinct=True)
         .where(fraud.follows_known_balance() & (fraud.jump() != 0))
-        .selectExpr(*CARD_MOVEMENTS.columns, "previous_card_new_value AS previous_value")
+        .selectExpr(*MOVEMENTS.columns, "previous_card_new_value AS previous_value")
     )
