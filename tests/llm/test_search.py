@@ -4,6 +4,7 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import embeddings
 from tillbook.llm import multi_index
@@ -40,11 +41,11 @@ def with_a_hot_vector(count, width):
     return dict(enumerate(vectors.tolist()))
 
 
-def test_exact_search_equals_brute_force_across_tiles(spark):
+def test_exact_search_equals_brute_force_across_passes_and_blocks(spark):
     vectors = with_a_hot_vector(400, 21) | {500: [0.0] * 21, 510: [], 520: [-0.001, 7.0]}
     rows = quantise(embeddings(spark, [*vectors.items(), (5, vectors[5]), *UNUSABLE]), 256)
     asked = rows.where("vec_id % 10 = 0")
-    found = exact_top_k(asked, rows, 5, 4, tile_queries=20, tile_candidates=150)
+    found = exact_top_k(asked, rows, 5, 4, pass_queries=20, block_candidates=150)
     integers = {key: [int(256 * x // 1) for x in vector] for key, vector in vectors.items()}
     assert results(found) == brute_force(integers, [key for key in vectors if key % 10 == 0], 5)
 
@@ -56,10 +57,19 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     assert results(found) == brute_force(vectors, vectors, 3)
 
 
+def test_huge_vectors_fail_only_if_a_returned_score_does_not_fit(spark):
+    vectors = {0: [1.0, 0.0], 1: [0.0, 1e15], 2: [0.5, 1e30], 3: [-1e30, 0.0], 4: [-1.0, 1.0]}
+    rows = quantise(embeddings(spark, vectors.items()), 256)
+    found = exact_top_k(rows.where("vec_id = 0"), rows, 3, block_dimensions=1, block_candidates=2)
+    assert results(found) == [(0, 1, 2, 32_768), (0, 2, 1, 0), (0, 3, 4, -65_536)]
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        exact_top_k(rows.where("vec_id = 1"), rows, 1).collect()
+
+
 def test_bounds_rule_out_most_candidates_when_the_mass_comes_first():
     vectors = np.random.default_rng(6).normal(size=(2_000, 32))
     vectors = (vectors * 0.8 ** np.arange(32) * 999).astype(int)
-    alive, scores = VerticalStore(vectors, vectors, 8).contenders(vectors[0], np.array([0]), 5)
+    alive, scores = VerticalStore(vectors.T, 8).contenders(vectors[0], np.array([0]), 5)
     assert len(alive) < 20
     assert np.sort(scores)[-5:].tolist() == np.sort(vectors[1:] @ vectors[0])[-5:].tolist()
 
@@ -69,17 +79,26 @@ def test_the_heap_yields_every_cell_once_by_summed_distance():
     books = multi_index.Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 2)))
     query = random.normal(size=5)
     distances = -np.add.outer(books.first @ query[:3], books.second @ query[3:]).ravel()
-    assert list(books.traverse(query)) == np.argsort(distances).tolist()
+    assert [cell for [cell], _ in books.traverse(query, stride=1)] == np.argsort(distances).tolist()
+
+
+@pytest.mark.parametrize("depth", [1, 50, 3_000, 10**6])
+def test_the_radius_is_where_the_nearest_cells_hold_enough_entries(depth):
+    random = np.random.default_rng(7)
+    books = multi_index.Codebooks(random.normal(size=(100, 3)), random.normal(size=(70, 2)))
+    query, sizes = random.normal(size=5), random.integers(0, 3, 7_000)
+    per_entry = np.sort(np.repeat(np.add.outer(*books.half_distances(query)).ravel(), sizes))
+    assert books.radius(query, sizes, depth) == [*per_entry[depth - 1 : depth], inf][0]
 
 
 def test_a_search_of_all_cells_equals_brute_force(spark, as_if_huge):
     vectors = with_a_hot_vector(300, 9) | {520: [-0.001, 7.0]}
     ignored = [(5, vectors[5]), (500, [0.0]), (510, []), *UNUSABLE]
     rows = embeddings(spark, [*vectors.items(), *ignored])
-    index = multi_index.build_index(rows, sample_rows=100)
+    index = multi_index.build_index(rows, sample_rows=100, max_centroids=3)
     asked = rows.where("vec_id % 10 = 0")
-    found = multi_index.search(index, asked, 8, depth=301, shard_entries=60, tile_queries=12)
-    assert index.cell_sizes.sum() == len(vectors)
+    found = multi_index.search(index, asked, 8, depth=301, pass_queries=12)
+    assert (len(index.cell_sizes), index.cell_sizes.sum()) == (9, len(vectors))
     assert results(found) == brute_force(vectors, [key for key in vectors if key % 10 == 0], 8)
 
 

@@ -3,28 +3,37 @@
 The method is from de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (2002).
 """
 
-from math import ceil
+from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
+from pyspark.sql.types import FractionalType
 
-from tillbook.llm.groups import dealt
-from tillbook.llm.vectors import best_of, count_and_width, matches, matrix, ranked, usable_vectors
+from tillbook.llm.vectors import count_and_width, in_blocks, in_passes, matrix, usable_vectors
 from tillbook.sources.scratch import materialise
 
+# Doubles hold every integer below this exactly, and no fraction from here on.
+_EXACT_DOUBLES = 2.0**52
 # Bounds are computed in floating point, and widened by this share so that rounding prunes nothing.
 _SLACK = 1e-9
 # So many times k of the leading candidates are scored in full, to learn what can be reached.
 _LEADERS = 4
+_LONG = range(-(2**63), 2**63)
 
 
 def quantise(rows: DataFrame, scale: float) -> DataFrame:
-    """The usable vectors with each component x as the integer floor(scale * x)."""
-    floored = F.transform("embedding", lambda x: F.floor(x * scale))
-    return usable_vectors(rows, "double").withColumn("embedding", floored)
+    """The usable vectors with each component x as the whole number floor(scale * x).
+
+    The numbers stay doubles, so that none is too large.
+    """
+
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x * scale) < _EXACT_DOUBLES, F.floor(x * scale)).otherwise(x * scale)
+
+    return usable_vectors(rows, "double").withColumn("embedding", F.transform("embedding", floored))
 
 
 def exact_top_k(
@@ -32,94 +41,114 @@ def exact_top_k(
     candidates: DataFrame,
     k: int,
     block_dimensions: int = 16,
-    tile_queries: int = 512,
-    tile_candidates: int = 16_384,
+    pass_queries: int = 16_384,
+    block_candidates: int = 16_384,
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and an `embedding` of integers. They are dealt by hash into blocks,
-    and a task searches one block of candidates for one block of queries. Ties go to the smaller
-    id, and a query never finds its own id.
+    Both inputs have `vec_id` and an `embedding` of whole numbers. The candidates are stored once,
+    in vertical blocks, and never move again. About `pass_queries` queries at a time pass over them,
+    each carrying its k-th score from block to block. Ties go to the smaller id, and a query never
+    finds its own id.
 
     A row with a null id, vector or component takes no part, and a repeated id counts once.
     Shorter vectors are filled with zeros. Other columns are ignored, and without queries or
-    candidates there are no rows. Scores that could pass 63 bits are an error.
+    candidates there are no rows. Components may be of any size. It is an error only if one of the
+    scores to be returned does not fit 64 bits.
     """
-    queries = materialise(usable_vectors(queries, "long"), "queries")
-    candidates = materialise(usable_vectors(candidates, "long"), "candidates")
-    count, width = count_and_width(candidates)
-    rows = max(1, ceil(queries.count() / tile_queries))
-    columns = max(1, ceil(count / tile_candidates))
-
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        vectors, ids = matrix(asked["embedding"], width), offered["vec_id"].to_numpy()
-        store = VerticalStore(matrix(offered["embedding"], width), vectors, block_dimensions)
-        found = []
-        for query_id, vector in zip(asked["vec_id"].to_pylist(), vectors):
-            alive, scores = store.contenders(vector, np.flatnonzero(ids == query_id), k)
-            best = best_of(scores, ids[alive], k)
-            found.append((query_id, ids[alive[best]], scores[best]))
-        return matches(found, np.int64)
-
-    def in_tiles(vectors: DataFrame, tiles: str) -> GroupedData:
-        return dealt(vectors.withColumn("tile", F.explode(F.expr(tiles))), "tile", rows * columns)
-
-    row_start = f"pmod(hash(vec_id), {rows}) * {columns}"
-    asked = in_tiles(queries, f"sequence({row_start}, {row_start} + {columns - 1})")
-    column = f"pmod(hash(vec_id), {columns})"
-    offered = in_tiles(candidates, f"sequence({column}, {rows * columns - 1}, {columns})")
-    schema = "query_id long, vec_id long, score long"
-    return ranked(asked.cogroup(offered).applyInArrow(search_tile, schema), k)
+    queries, candidates = (materialise(_whole(rows), "vectors") for rows in (queries, candidates))
+    _, width = count_and_width(candidates)
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_candidates):
+            columns = block["vec_id"].to_numpy(), matrix(block["embedding"], width).T.ravel()
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns]
+            yield pa.record_batch(lists, ["ids", "dimensions"])
+
+    def search(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        query_ids, vectors = asked["vec_id"].to_pylist(), matrix(asked["embedding"], width)
+        best = [[] for _ in query_ids]
+        for ids, dimensions in (block for batch in batches for block in zip(*batch.columns)):
+            ids, dimensions = ids.values.to_numpy(), dimensions.values.to_numpy()
+            store = VerticalStore(dimensions.reshape(width, len(ids)), block_dimensions)
+            for query_id, vector, own in zip(query_ids, vectors, best):
+                floor = -own[-1][0] if len(own) == k else -np.inf
+                alive, scores = store.contenders(vector, np.flatnonzero(ids == query_id), k, floor)
+                top = np.argsort(ids[alive])
+                top = top[np.argsort(-scores[top], kind="stable")[:k]]
+                own[:] = sorted([*own, *zip((-scores[top]).tolist(), ids[alive[top]].tolist())])[:k]
+        found = [
+            (query_id, vec_id, -loss if -loss in _LONG else None, -loss >= _LONG.stop)
+            for query_id, own in zip(query_ids, best)
+            for loss, vec_id in own
+        ]
+        numbers = dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(numbers | {"is_huge": "bool"})))
+
+    vector_type = candidates.schema["embedding"].dataType.simpleString()
+    blocks = candidates.mapInArrow(lay_out, f"ids array<long>, dimensions {vector_type}")
+    blocks = materialise(blocks, "blocks")
+    schema = "query_id long, vec_id long, score long, is_huge boolean"
+    order = [F.desc("is_huge"), F.desc_nulls_last("score")]
+    found = in_passes(queries, blocks, search, schema, k, pass_queries, order)
+    fitting = F.coalesce("score", F.raise_error("an inner product to return does not fit 64 bits"))
+    return found.withColumn("score", fitting)
 
 
 class VerticalStore:
-    """Candidates stored one dimension after another, to be searched for the given `queries`."""
-
-    def __init__(self, vectors: np.ndarray, queries: np.ndarray, block_dimensions: int) -> None:
-        self._starts = range(0, vectors.shape[1], block_dimensions)
-        self._remaining = self._remaining_mass(vectors.T)
-        self._longest = _longest(vectors)
-        reach = self._longest * _longest(queries)
-        if reach >= 2**63:
-            raise OverflowError("inner products of these vectors may not fit 64 bits")
-        # Doubles are faster, and hold every integer up to 2 ** 53 exactly.
-        kind = np.float64 if reach < 2**52 else np.int64
-        self._dimensions = np.ascontiguousarray(vectors.T, kind)
+    """Candidates stored one dimension after another: `dimensions` has a column for each."""
+
+    def __init__(self, dimensions: np.ndarray, block_dimensions: int) -> None:
+        self._whole, self._dimensions = dimensions, np.ascontiguousarray(dimensions, np.float64)
+        self._starts = range(0, len(dimensions), block_dimensions)
+        self._remaining = self._remaining_mass(self._dimensions)
+        self._lengths = np.linalg.norm(self._dimensions, axis=0)
 
     def contenders(
-        self, query: np.ndarray, excluded: np.ndarray, k: int
+        self, query: np.ndarray, excluded: np.ndarray, k: int, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the candidates that no bound ruled out of the best `k`.
+        """The positions and exact scores of the candidates that no bound ruled out of the best `k`.
 
         After each block of dimensions, a candidate can still gain at most the product of its own
-        and the query's remaining mass. Those that cannot reach the k-th known score are dropped.
+        and the query's remaining mass. Those that cannot reach the k-th known score, which starts
+        as `floor`, are dropped.
         """
-        query, k = query.astype(self._dimensions.dtype), k + len(excluded)
-        query_mass = self._remaining_mass(query)
-        slack = _SLACK * self._longest * _longest(query[None])
+        asked, k, floor = query.astype(np.float64), k + len(excluded), min(floor, _LONG.stop)
+        query_mass = self._remaining_mass(asked)
         unread, alive = self._dimensions, np.arange(self._dimensions.shape[1])
-        scores, floor = np.zeros(len(alive), unread.dtype), -np.inf
+        scores, slack = np.zeros(len(alive)), _SLACK * np.linalg.norm(asked) * self._lengths
         for block, start in enumerate(self._starts):
             end = start + self._starts.step
-            scores += query[start:end] @ unread[: self._starts.step]
+            scores += asked[start:end] @ unread[: self._starts.step]
             unread = unread[self._starts.step :]
-            if len(alive) <= k:
-                continue
-            leaders = np.argpartition(scores, -min(_LEADERS * k, len(alive)))[-_LEADERS * k :]
-            floor = max(floor, np.sort(scores[leaders] + query[end:] @ unread[:, leaders])[-k])
-            ceilings = scores + query_mass[block] * self._remaining[block, alive]
-            survivors = np.flatnonzero(ceilings >= floor - slack)
+            if len(alive) > k:
+                leaders = np.argpartition(scores, -min(_LEADERS * k, len(alive)))[-_LEADERS * k :]
+                reached = scores[leaders] + asked[end:] @ unread[:, leaders] - slack[leaders]
+                floor = max(floor, -np.sort(-reached)[k - 1])
+            ceilings = scores + query_mass[block] * self._remaining[block, alive] + slack
+            kept = np.flatnonzero(~(ceilings < floor))
             # Compacting copies the unread dimensions, which pays only if most candidates go.
-            if 2 * len(survivors) < len(alive):
-                alive, scores, unread = alive[survivors], scores[survivors], unread[:, survivors]
+            if 2 * len(kept) < len(alive) or not len(unread):
+                alive, scores, slack = alive[kept], scores[kept], slack[kept]
+                unread = unread[:, kept]
         allowed = ~np.isin(alive, excluded)
-        return alive[allowed], scores[allowed]
+        return alive[allowed], self._exact_scores(query, alive[allowed], scores[allowed])
+
+    def _exact_scores(self, query: np.ndarray, alive: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The scores as integers. Those that doubles may have rounded are summed again."""
+        is_exact = self._lengths[alive] * np.linalg.norm(query.astype(np.float64)) < _EXACT_DOUBLES
+        scores = np.where(is_exact, scores, 0).astype(np.int64)
+        scores = scores if is_exact.all() else scores.astype(object)
+        for place in np.flatnonzero(~is_exact):
+            scores[place] = sum(map(mul, map(int, query), map(int, self._whole[:, alive[place]])))
+        return scores
 
     def _remaining_mass(self, dimensions: np.ndarray) -> np.ndarray:
         """For each block, the Euclidean norm of the dimensions after it."""
         after = (dimensions[start + self._starts.step :] for start in self._starts)
-        return np.array([np.linalg.norm(rest.astype(np.float64), axis=0) for rest in after])
+        return np.array([np.linalg.norm(rest, axis=0) for rest in after])
 
 
-def _longest(vectors: np.ndarray) -> float:
-    return float(np.linalg.norm(vectors.astype(np.float64), axis=1).max(initial=0))
+def _whole(rows: DataFrame) -> DataFrame:
+    is_fractional = isinstance(rows.schema["embedding"].dataType.elementType, FractionalType)
+    return usable_vectors(rows, "double" if is_fractional else "long")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 50
 _LLOYD_STEPS = 20
+_POINTS_AT_ONCE = 1_024
 # With these, chance does not leave even a tiny sample short.
 _SPARE_DRAWS = 64
 
@@ -87,7 +88,9 @@ def fit_logistic(
 
 def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """For each point, the number of the centroid at the least Euclidean distance."""
-    return np.argmax(points @ centroids.T - 0.5 * np.sum(centroids**2, axis=1), axis=1)
+    offsets = 0.5 * np.sum(centroids**2, axis=1)
+    parts = np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
+    return np.concatenate([np.argmax(part @ centroids.T - offsets, axis=1) for part in parts])
 
 
 def k_means(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
@@ -96,8 +99,8 @@ def k_means(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     centroids = points[np.random.default_rng(seed).permutation(distinct)[:count]]
     for _ in range(_LLOYD_STEPS):
         nearest = nearest_centroids(points, centroids)
-        members = (np.unique(nearest)[:, None] == nearest).astype(points.dtype)
-        before, centroids = centroids, members @ points / members.sum(axis=1, keepdims=True)
+        means = [points[nearest == number].mean(axis=0) for number in np.unique(nearest)]
+        before, centroids = centroids, np.array(means)
         if np.array_equal(before, centroids):
             break
     return centroids

@@ -4,31 +4,33 @@ The two halves of a vector are quantised separately, and the pair of centroids i
 query visits cells in order of the summed distance of its halves, here the negated inner product,
 until it has met enough entries, which are then reranked exactly. See Babenko and Lempitsky, "The
 Inverted Multi-Index" (2012).
+
+The distance at which the traversal stops, the query's *radius*, names all cells that it visited.
+Queries travel with that one number, and entries stay where they are stored.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from tillbook.llm.groups import task_count
 from tillbook.llm.learning import k_means, lowest_draws, nearest_centroids
-from tillbook.llm.texts import boundaries
-from tillbook.llm.vectors import best_of, count_and_width, matches, matrix, ranked, usable_vectors
-from tillbook.operators.joins import lookup
+from tillbook.llm.vectors import count_and_width, in_passes, matrix, usable_vectors
 from tillbook.sources.scratch import materialise
 
-_CELL_ENTRIES = 32
-# Bounds the table of cell sizes, which every task gets, to a million numbers.
-_MAX_CENTROIDS = 1_024
-_QUERIES_AT_ONCE = 256
-_MATCHES = "query_id long, vec_id long, score double"
+# The heap steps over squares of so many centroids a side.
+_STRIDE = 32
+_QUERIES_PER_TASK = 256
+_ENTRIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 8_192
+# Matrix products round differently from place to place, by far less than this share of their reach.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,27 +43,58 @@ class Codebooks:
     def vectors(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return matrix(embeddings, self.first.shape[1] + self.second.shape[1]).astype(np.float64)
 
+    def halves(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return np.split(vectors, [self.first.shape[1]], axis=-1)
+
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        first, second = np.hsplit(vectors, [self.first.shape[1]])
+        first, second = self.halves(vectors)
         rows, columns = nearest_centroids(first, self.first), nearest_centroids(second, self.second)
         return rows * len(self.second) + columns
 
     def half_distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, second = np.split(query, [self.first.shape[1]])
-        return -self.first @ first, -self.second @ second
-
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The heap holds the next cell of each row that was begun."""
-        halves = self.half_distances(query)
-        rows, columns = (sorted(zip(half.tolist(), range(len(half)))) for half in halves)
-        heap = [(rows[0][0] + columns[0][0], 0, 0)]
+        first, second = self.halves(query)
+        return -(self.first @ first), -(self.second @ second)
+
+    def traverse(
+        self, query: np.ndarray, stride: int = _STRIDE
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All cells with their distances, in squares of `stride` centroids a side.
+
+        A square starts with its nearest cell, and squares come in the order of those. The heap
+        holds the next square of each row that was begun.
+        """
+        first, second = self.half_distances(query)
+        rows, columns = np.argsort(first), np.argsort(second)
+        first, second = first[rows], second[columns]
+        heap = [(first[0] + second[0], 0, 0)]
         while heap:
             _, row, column = heappop(heap)
-            yield rows[row][1] * len(columns) + columns[column][1]
-            if column + 1 < len(columns):
-                heappush(heap, (rows[row][0] + columns[column + 1][0], row, column + 1))
-            if column == 0 and row + 1 < len(rows):
-                heappush(heap, (rows[row + 1][0] + columns[0][0], row + 1, 0))
+            down, across = slice(row, row + stride), slice(column, column + stride)
+            cells = np.add.outer(rows[down] * len(columns), columns[across])
+            yield cells.ravel(), np.add.outer(first[down], second[across]).ravel()
+            if across.stop < len(columns):
+                heappush(heap, (first[row] + second[across.stop], row, across.stop))
+            if column == 0 and down.stop < len(rows):
+                heappush(heap, (first[down.stop] + second[0], down.stop, 0))
+
+    def radius(self, query: np.ndarray, cell_sizes: np.ndarray, depth: int) -> float:
+        """The least distance within which the cells hold `depth` entries, if they have so many."""
+        seen, met, bound = [], 0, inf
+
+        def reached() -> float:
+            distances, sizes = map(np.concatenate, zip(*seen))
+            order = np.argsort(distances)
+            return distances[order[np.searchsorted(np.cumsum(sizes[order]), depth)]]
+
+        for cells, distances in self.traverse(query):
+            if distances[0] > bound:
+                break
+            filled = np.flatnonzero(sizes := cell_sizes[cells])
+            seen.append((distances[filled], sizes[filled]))
+            met += sizes.sum()
+            if bound == inf and met >= depth:
+                bound = reached()
+        return reached() if met >= depth else inf
 
 
 @dataclass(frozen=True)
@@ -73,24 +106,31 @@ class MultiIndex:
     entries: DataFrame
 
 
-def build_index(rows: DataFrame, sample_rows: int = 16_384) -> MultiIndex:
+def build_index(
+    rows: DataFrame, sample_rows: int = 16_384, max_centroids: int = 1_024
+) -> MultiIndex:
     """Index every `vec_id` and `embedding`, with centroids fitted on at most `sample_rows`.
 
+    Each half gets twice as many centroids as the square root of the rows, up to `max_centroids`.
+    That bounds the table of cell sizes, which tasks receive, to its square. Beyond it cells hold
+    more entries, but none is lost; raise it together with the sample.
+
     A row with a null id, or a vector that is null, zero or not wholly finite, takes no part. A
     repeated id counts once. Shorter vectors are filled with zeros. Other columns are ignored.
     """
-    vectors = _searchable(rows)
+    vectors = materialise(_searchable(rows), "vectors")
     count, width = count_and_width(vectors)
-    sample = matrix(_sample(vectors, count, sample_rows)["embedding"], width)
+    sample = matrix(_sample(vectors, count, sample_rows).toArrow()["embedding"], width)
     halves = np.array_split(sample if count else np.zeros((1, 2)), 2, axis=1)
-    centroids = min(ceil(sqrt((count + 1) / _CELL_ENTRIES)), _MAX_CENTROIDS)
+    centroids = min(ceil(2 * sqrt(count + 1)), max_centroids)
     books = Codebooks(*(k_means(half, centroids) for half in halves))
 
     @F.arrow_udf("long")
     def cell_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(books.cells(books.vectors(embeddings)))
 
-    entries = materialise(vectors.withColumn("cell", cell_of("embedding")), "entries")
+    placed = vectors.withColumn("cell", cell_of("embedding"))
+    entries = materialise(placed.sortWithinPartitions("cell", "embedding", "vec_id"), "entries")
     counted = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(books.first) * len(books.second), np.int64)
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -102,169 +142,138 @@ def depth_for_recall(
 ) -> int:
     """How many entries a query must meet to find the share `recall` of its true `k` nearest.
 
-    This is measured against brute force over all entries, for at most `sample_rows` queries.
+    This is measured against a search of all entries, for at most `sample_rows` queries.
     """
     books, sizes, queries = index.codebooks, index.cell_sizes, _searchable(queries)
-    sample = _sample(queries, queries.count(), sample_rows)
-    query_ids, vectors = sample["vec_id"].to_numpy(), books.vectors(sample["embedding"])
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offered = batch["vec_id"].to_numpy(), books.vectors(batch["embedding"])
-            found = _rerank(query_ids, vectors, ids, offered, vectors @ offered.T, k)
-            yield from matches(found, np.float64).to_batches()
+    sample = _sample(queries, queries.count(), sample_rows).withColumn("radius", F.lit(inf))
+    sample = materialise(sample, "sampled-queries")
 
     def depths_of(nearest: pa.Table) -> pa.Table:
-        [query] = vectors[query_ids == nearest["query_id"][0].as_py()]
-        distances = np.add.outer(*books.half_distances(query)).ravel()
-        cells = nearest["cell"].to_numpy()
-        met = np.array([sizes[distances <= distances[cell]].sum() for cell in cells])
-        return pa.table({"depth": met - sizes[cells] + 1})
+        distances = np.add.outer(*books.half_distances(books.vectors(nearest["embedding"])[0]))
+        filled, cells = np.flatnonzero(sizes), nearest["cell"].to_numpy()
+        is_nearer = distances.ravel()[filled] < distances.ravel()[cells, None]
+        return pa.table({"depth": np.array([sizes[filled[own]].sum() + 1 for own in is_nearer])})
 
-    truth = ranked(index.entries.drop("cell").mapInArrow(brute_force, _MATCHES), k)
     # At most `k` rows per sampled query are broadcast and collected.
-    wanted = index.entries.join(F.broadcast(truth), "vec_id").select("query_id", "cell")
+    asked = sample.selectExpr("vec_id AS query_id", "embedding")
+    truth = _search_within(index, sample, k, sample_rows).join(asked, "query_id")
+    wanted = index.entries.drop("embedding").join(F.broadcast(truth), "vec_id")
     depths = wanted.groupBy("query_id").applyInArrow(depths_of, "depth long").toArrow()["depth"]
     return int(np.quantile(depths.to_pylist() or [1], recall, method="higher"))
 
 
 def search(
-    index: MultiIndex,
-    queries: DataFrame,
-    k: int,
-    depth: int,
-    shard_entries: int = 8_192,
-    tile_queries: int = 2_048,
+    index: MultiIndex, queries: DataFrame, k: int, depth: int, pass_queries: int = 8_192
 ) -> DataFrame:
     """Each query's `k` best among the cells that hold its nearest `depth` entries or more.
 
     Returns `query_id`, `rank`, `vec_id` and `score`, the inner product in double precision. Ties
     go to the smaller id, and a query never finds its own id. A query gets `k` rows if there are
-    that many candidates. Queries are cleaned like the rows of `build_index`.
-
-    Cells are laid end to end and cut into shards of about `shard_entries`, so that a crowded cell
-    spans several. A shard is copied once for each `tile_queries` queries that visit it.
+    that many candidates. Queries are cleaned like the rows of `build_index`, and about
+    `pass_queries` of them pass over the entries at a time.
     """
-    books, sizes, starts = index.codebooks, index.cell_sizes, boundaries(index.cell_sizes)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = sizes.tolist()
-        for batch in (part for whole in batches for part in _sliced(whole, _QUERIES_AT_ONCE)):
-            visits = [
-                (place, shard, cells)
-                for place, vector in enumerate(books.vectors(batch["embedding"]))
-                for shard, cells in _by_shard(
-                    _nearest_cells(books, listed, vector, max(depth, k + 1)), starts, shard_entries
-                )
-            ]
-            if visits:
-                places, shards, cells = zip(*visits)
-                routed = batch.take(list(places)).append_column("shard", pa.array(shards))
-                yield routed.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+    books, sizes = index.codebooks, index.cell_sizes
 
-    @F.arrow_udf("long")
-    def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
-        cells = cells.to_numpy()
-        slots = starts[cells] + draws.to_numpy() % sizes[cells]
-        return pa.array(slots // shard_entries)
-
-    def search_tile(visits: pa.Table, entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by("cell")
-        ids, offered = entries["vec_id"].to_numpy(), books.vectors(entries["embedding"])
-        found = []
-        for batch in visits.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            asked = books.vectors(batch["embedding"])
-            scores = _visited_scores(asked, batch["cells"], offered, entries["cell"].to_numpy())
-            found += _rerank(batch["vec_id"].to_numpy(), asked, ids, offered, scores, k)
-        return matches(found, np.float64)
+    @F.arrow_udf("double")
+    def radius_of(embeddings: pa.Array) -> pa.Array:
+        asked = books.vectors(embeddings)
+        return pa.array([books.radius(own, sizes, max(depth, k + 1)) for own in asked], "float64")
 
     queries = materialise(_searchable(queries), "queries")
-    routers = task_count(queries.sparkSession, ceil(queries.count() / _QUERIES_AT_ONCE))
-    queries = queries.repartition(routers, "vec_id")
-    schema = "vec_id long, embedding array<double>, shard long, cells array<int>"
-    visits = materialise(queries.mapInArrow(route, schema), "visits")
-    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / tile_queries).alias("copies"))
-    demand = materialise(demand, "demand")
-    tiles = task_count(queries.sparkSession, demand.agg(F.sum("copies")).head()[0] or 0)
-
-    def in_tiles(rows: DataFrame, copy: str) -> GroupedData:
-        tiled = rows.withColumn("copy", F.expr(copy)).withColumn("tile", F.struct("shard", "copy"))
-        return tiled.drop("shard", "copy", "copies").repartition(tiles, "tile").groupBy("tile")
-
-    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-    asked = in_tiles(lookup(visits, demand, "shard", "inner"), "pmod(xxhash64(vec_id), copies)")
-    offered = in_tiles(entries.join(demand, "shard"), "explode(sequence(0, copies - 1))")
-    return ranked(asked.cogroup(offered).applyInArrow(search_tile, _MATCHES), k)
+    tasks = task_count(queries.sparkSession, ceil(queries.count() / _QUERIES_PER_TASK))
+    routed = queries.repartition(tasks, "vec_id").withColumn("radius", radius_of("embedding"))
+    return _search_within(index, materialise(routed, "routed-queries"), k, pass_queries)
+
+
+def _search_within(index: MultiIndex, queries: DataFrame, k: int, pass_queries: int) -> DataFrame:
+    """Each query's `k` best among the entries of the cells within its `radius`."""
+    books = index.codebooks
+
+    def rerank(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        leaders = _Leaders(asked["vec_id"].to_numpy(), books.vectors(asked["embedding"]), k)
+        first, second = books.halves(leaders.queries)
+        longest = sum(np.linalg.norm(half, axis=1).max() for half in (books.first, books.second))
+        radii = asked["radius"].to_numpy() + longest * leaders.slack
+        best_second = np.array([(books.second @ half).max() for half in second])
+        for row, columns, ids, offered in _runs(books, batches, k):
+            spare = radii + first @ books.first[row]
+            visitors = np.flatnonzero(spare + best_second >= 0)
+            distinct, own = np.unique(columns, return_inverse=True)
+            is_visited = second[visitors] @ books.second[distinct].T >= -spare[visitors, None]
+            has_come = is_visited.any(axis=1)
+            leaders.offer(visitors[has_come], ids, offered, is_visited[has_come][:, own])
+        return leaders.table()
+
+    schema = "query_id long, vec_id long, score double"
+    return in_passes(queries, index.entries, rerank, schema, k, pass_queries, [F.desc("score")])
+
+
+def _runs(books: Codebooks, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
+    """Short runs of entries with one first centroid: that, their second ones, ids and vectors.
+
+    Of a vector's copies, only the `k + 1` smallest ids can be anybody's nearest.
+    """
+    for batch in batches:
+        ids, offered = batch["vec_id"].to_numpy(), books.vectors(batch["embedding"])
+        follows_copy = (offered[1:] == offered[:-1]).all(axis=1) & (ids[1:] > ids[:-1])
+        rows, columns = np.divmod(batch["cell"].to_numpy(), len(books.second))
+        kept = np.flatnonzero(_places_in_runs(follows_copy)[: len(ids)] <= k)
+        is_start = _places_in_runs(np.diff(rows[kept]) == 0) % _ENTRIES_AT_ONCE == 0
+        for run in filter(len, np.split(kept, np.flatnonzero(is_start))):
+            yield rows[run[0]], columns[run], ids[run], offered[run]
+
+
+class _Leaders:
+    """The best `k` entries so far of each of some queries."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self.queries, self.slack = queries, _SLACK * np.linalg.norm(queries, axis=1)
+        self._query_ids, self._k, self._floors = query_ids, k, np.full(len(queries), -inf)
+        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self._waiting = 0
+
+    def offer(
+        self, visitors: np.ndarray, ids: np.ndarray, offered: np.ndarray, is_visited: np.ndarray
+    ) -> None:
+        """Consider the entries for those of the queries `visitors` that visit them.
+
+        Whatever is within rounding of a query's k-th score is summed again in the order of its
+        components, so that equal vectors really tie.
+        """
+        slack = self.slack[visitors] * np.linalg.norm(offered, axis=1).max()
+        is_close = self.queries[visitors] @ offered.T >= (self._floors[visitors] - slack)[:, None]
+        pairs = np.argwhere(is_visited & is_close & (self._query_ids[visitors, None] != ids))
+        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+            asking, entries = pairs[start : start + _PAIRS_AT_ONCE].T
+            scores = sum((self.queries[visitors[asking]] * offered[entries]).T)
+            self._found.append((visitors[asking], ids[entries], scores))
+        self._waiting += len(pairs)
+        if self._waiting > self._k * len(self.queries):
+            self._keep_best()
+
+    def table(self) -> pa.Table:
+        self._keep_best()
+        [(asking, ids, scores)] = self._found
+        return pa.table({"query_id": self._query_ids[asking], "vec_id": ids, "score": scores})
+
+    def _keep_best(self) -> None:
+        asking, ids, scores = map(np.concatenate, zip(*self._found))
+        order = np.lexsort((ids, -scores, asking))
+        ranks = _places_in_runs(np.diff(asking[order]) == 0)[: len(order)]
+        best, last = order[ranks < self._k], order[ranks == self._k - 1]
+        self._floors[asking[last]] = scores[last]
+        self._found, self._waiting = [(asking[best], ids[best], scores[best])], 0
+
+
+def _places_in_runs(goes_on: np.ndarray) -> np.ndarray:
+    """Each item's place in its run, given for all but the first whether it goes on with one."""
+    places = np.arange(len(goes_on) + 1)
+    return places - np.maximum.accumulate(np.where(np.append(False, goes_on), 0, places))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where(F.exists("embedding", lambda x: x != 0)), "double")
 
 
-def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
-    return lowest_draws(vectors, F.xxhash64("vec_id"), count, limit).toArrow()
-
-
-def _sliced(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
-
-
-def _nearest_cells(books: Codebooks, sizes: list[int], query: np.ndarray, depth: int) -> np.ndarray:
-    cells = []
-    for cell in books.traverse(query):
-        if sizes[cell]:
-            cells.append(cell)
-            if (depth := depth - sizes[cell]) <= 0:
-                break
-    return np.sort(np.array(cells, np.int32))
-
-
-def _by_shard(
-    cells: np.ndarray, starts: np.ndarray, shard_entries: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that holds a part of the sorted `cells`, with those that it has."""
-    first, last = starts[cells] // shard_entries, (starts[cells + 1] - 1) // shard_entries
-    spans = last - first + 1
-    shards = np.repeat(first - boundaries(spans)[:-1], spans) + np.arange(spans.sum())
-    distinct, cuts = np.unique(shards, return_index=True)
-    return zip(distinct.tolist(), np.split(np.repeat(cells, spans), cuts[1:]))
-
-
-def _visited_scores(
-    asked: np.ndarray, visited: pa.ListArray, offered: np.ndarray, cells: np.ndarray
-) -> np.ndarray:
-    """The products of each query with the entries of its cells, and minus infinity elsewhere."""
-    scores = np.full((len(asked), len(offered)), -np.inf)
-    wanted = visited.flatten().to_numpy()
-    order = np.argsort(wanted, kind="stable")
-    visitors = np.repeat(np.arange(len(asked)), visited.value_lengths().to_numpy())[order]
-    distinct, cuts = np.unique(wanted[order], return_index=True)
-    ranges = zip(np.searchsorted(cells, distinct), np.searchsorted(cells, distinct, "right"))
-    for rows, (start, end) in zip(np.split(visitors, cuts[1:]), ranges):
-        scores[rows, start:end] = asked[rows] @ offered[start:end].T
-    return scores
-
-
-def _rerank(
-    query_ids: np.ndarray,
-    asked: np.ndarray,
-    ids: np.ndarray,
-    offered: np.ndarray,
-    scores: np.ndarray,
-    k: int,
-) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Each query's best `k` by `scores`.
-
-    A matrix product rounds differently from place to place. Whatever is within rounding of the
-    k-th score is summed again in the order of its components, so that equal vectors really tie.
-    """
-    found, longest = [], np.linalg.norm(offered, axis=1).max(initial=0)
-    for query_id, query, row in zip(query_ids.tolist(), asked, scores):
-        close = np.flatnonzero((row > -np.inf) & (ids != query_id))
-        if len(close) > k:
-            floor = np.partition(row[close], -k)[-k] - 1e-9 * longest * np.linalg.norm(query)
-            close = close[row[close] >= floor]
-        exact = np.cumsum(offered[close] * query, axis=1)[:, -1]
-        best = best_of(exact, ids[close], k)
-        found.append((query_id, ids[close[best]], exact[best]))
-    return found
+def _sample(vectors: DataFrame, count: int, limit: int) -> DataFrame:
+    return lowest_draws(vectors, F.xxhash64("vec_id"), count, limit)

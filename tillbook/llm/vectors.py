@@ -1,10 +1,16 @@
-"""What the vector searches share: usable vectors, matrices and the merging of partial results."""
+"""What the vector searches share: usable vectors, matrices and passes of queries over a store."""
+
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
+from tillbook.sources.scratch import materialise, scratch_path
+
 
 def usable_vectors(rows: DataFrame, component_type: str) -> DataFrame:
     """`vec_id` and `embedding` of the rows that have both, with only finite components.
@@ -37,28 +43,48 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows[:, :width]
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the `k` highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of `rows`, and a last one of fewer."""
+    waiting = None
+    for table in map(pa.table, batches):
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        while len(waiting) >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting:
+        yield waiting
 
 
-def matches(found: list[tuple[int, np.ndarray, np.ndarray]], score_type: type) -> pa.Table:
-    """A table from each query's id with the ids and scores found for it."""
-    query_ids, ids, scores = zip((0, np.empty(0, np.int64), np.empty(0, score_type)), *found)
-    return pa.table(
-        {
-            "query_id": np.repeat(np.array(query_ids, np.int64), [len(own) for own in ids]),
-            "vec_id": np.concatenate(ids),
-            "score": np.concatenate([own.astype(score_type) for own in scores]),
-        }
-    )
+def in_passes(
+    queries: DataFrame,
+    store: DataFrame,
+    search: Callable[[pa.Table, Iterator[pa.RecordBatch]], pa.Table],
+    schema: str,
+    k: int,
+    pass_queries: int,
+    order: list[Column],
+) -> DataFrame:
+    """Each stored query's `k` best by `order`, then by id: `query_id`, `rank`, `vec_id`, `score`.
 
+    The queries are dealt by hash into blocks of about `pass_queries`, and one block at a time is
+    broadcast. `search` takes it and a task's share of the `store`, which is never shuffled, and
+    returns each query's best there. The tasks are no more than the shuffle partitions, so what is
+    shuffled grows with the queries alone.
+    """
+    spark, passes = queries.sparkSession, max(1, ceil(queries.count() / pass_queries))
+    queries = queries.withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.lit(passes)))
+    if passes > 1:
+        queries = materialise(queries.sort("turn"), "query-blocks")
+    store, folder = store.coalesce(shuffle_partitions(spark)), scratch_path(spark, "matches")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order, "vec_id"))
 
-def ranked(partial: DataFrame, k: int) -> DataFrame:
-    """The `k` best of each query's partial results. Spark applies the limit before the shuffle."""
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        partial.withColumn("rank", F.row_number().over(by_score))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    def run_pass(turn: int) -> None:
+        block = spark.sparkContext.broadcast(queries.where(F.col("turn") == turn).toArrow())
+        found = store.mapInArrow(lambda own: iter(search(block.value, own).to_batches()), schema)
+        best = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        best.where(F.col("rank") <= k).write.parquet(f"{folder}/turn={turn}")
+        block.destroy()
+
+    for turn in range(passes):
+        run_pass(turn)
+    return spark.read.parquet(folder).drop("turn")
