@@ -1,6 +1,8 @@
 """Quality, language and toxicity on held-out texts and on odd rows."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
-from tillbook.llm import language, quality, toxicity
+from tillbook.llm import dictionaries, language, quality, toxicity
 from tillbook.llm.learning import agreed_labels, lowest_draws, sample_per_label, sigmoid
 
 SYLLABLES = {
@@ -79,6 +81,20 @@ def test_quality_separates_held_out_junk_from_prose(spark, graded_rows):
     assert scores[1_000] == scores[1_001] and scores[None] == scores[1_004]
 
 
+def test_strengths_equal_a_plain_fit_on_every_pair(spark, graded_rows):
+    # With one bad document, the pairs are every good one against it, four times each.
+    pairs = [(0, 0), *((n, 1) for n in range(40) if n % 4)]
+    features = np.array(quality.text_features([text.encode() for _, text in graded_rows]), float)
+    spread = np.maximum(features[[n for n, _ in pairs]].std(axis=0), 0.01)
+    leads = (features[[n for n, _ in pairs[1:]]] - features[0]) / spread
+    weights = np.zeros(leads.shape[1])
+    for _ in range(20_000):
+        weights += 1e-3 * (4 * sigmoid(-leads @ weights) @ leads - weights)
+    scored = quality.quality_scores(documents(spark, graded_rows), labelled(spark, pairs))
+    strengths = [row.strength for row in scored.orderBy("doc_id").collect()]
+    assert strengths == pytest.approx(features / spread @ weights, abs=1e-2)
+
+
 def test_the_pass_mark_lies_at_the_quantile(spark, graded_rows):
     labels = labelled(spark, [(n, int(n % 4 > 0)) for n in range(160)])
     scored = quality.quality_scores(documents(spark, graded_rows), labels, drop_share=0.6)
@@ -88,7 +104,8 @@ def test_the_pass_mark_lies_at_the_quantile(spark, graded_rows):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_both_labels_every_text_gets_a_score(spark, rows):
     docs, labels = documents(spark, rows), labelled(spark, [(1_004, 0)])
-    assert set(scores_by_id(quality.quality_scores(docs, labels), rows).values()) <= {0.5}
+    assert set(scores_by_id(quality.quality_scores(docs, labels), rows).values()) <= {0}
+    assert set(scores_by_id(quality.quality_scores(docs, labels.limit(0)), rows).values()) <= {0.5}
     scored = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
     assert all(score < 0.5 for score in scores_by_id(scored, rows).values())
 
@@ -109,7 +126,53 @@ def test_toxicity_finds_held_out_insults_even_at_the_end_of_a_long_text(spark):
     model = toxicity.fit_toxicity(docs, labels, sample_rows=150)
     scores = scores_by_id(toxicity.toxicity_scores(docs, model), rows)
     assert {doc_id for doc_id in scores if scores[doc_id] >= 0.5} == {*range(0, 400, 5), 2_001}
-    assert set(model.toxic.decode().split()) == set(INSULTS)
+    assert set(model.dictionaries.toxic.decode().split()) == set(INSULTS)
+
+
+def test_a_phrase_is_toxic_although_all_its_words_are_ordinary(spark):
+    # The phrase is made up for the test.
+    phrase = ["crawl", "under", "stones"]
+
+    def text(seed):
+        chance, words = random.Random(seed), prose(seed, 40).split()
+        places = [chance.randrange(40)] * 3 if seed % 4 == 0 else chance.sample(range(0, 40, 2), 3)
+        for place, word in zip(places, phrase):
+            words[place] += f" {word}"
+        return " ".join(words)
+
+    docs = documents(spark, [(n, text(n)) for n in range(600)])
+    model = toxicity.fit_toxicity(docs, labelled(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    found = toxicity.toxicity_scores(docs.where("doc_id >= 400"), model).where("score >= 0.5")
+    assert sorted(bag(found, "doc_id")) == [(n,) for n in range(400, 600, 4)]
+
+
+def test_windows_find_what_compressing_every_run_of_words_finds():
+    toxic = b" grobnik  crawl under stones  zwazzle "
+    comparison = dictionaries.Comparison(dictionaries.Dictionaries(toxic, b"", window_words=8))
+    for seed in range(40):
+        words = dictionaries.plain_words(prose(seed, seed).encode())
+        words[seed // 2 : seed // 2] = b"crawl under stones grobnik".split()
+        words.append(b"zwazzle")
+        found = list(comparison.passages(words))
+        assert found == comparison._divided(words, 0, len(words))
+        assert b" ".join(passage for _, passage in found) == b"crawl under stones grobnik zwazzle"
+
+
+def test_dictionaries_keep_their_size_and_near_copies_cannot_fill_them():
+    toxic = [insulting(n, 30).encode() for n in range(60)]
+    ordinary = [prose(n, 100).encode() for n in range(100, 400)]
+    small = dictionaries.train_dictionaries(toxic, ordinary, 8, dictionary_bytes=20)
+    assert len(small.toxic.split()) == 2 and set(small.toxic.decode().split()) < set(INSULTS)
+    near_copies = [f"{prose(7, 200)} {n}".encode() for n in range(40)]
+    flooded = dictionaries.train_dictionaries(toxic + near_copies, ordinary, 8, 1 << 16)
+    assert len(flooded.toxic) - len(flooded.ordinary) < 250
+
+
+def test_the_toxicity_sample_is_bounded_in_rows_and_in_bytes(spark):
+    docs = documents(spark, [(n, "x" * [10, 100, 10, 999][n % 4]) for n in range(200)])
+    labels = labelled(spark, [(n, n % 2) for n in range(200)])
+    sample = toxicity._sample(docs, labels, {0: 100, 1: 100}, rows=30, size=550)
+    assert bag(sample, "label") == {(0,): 30, (1,): 5}
 
 
 def fit_on_repeats(spark, label):
@@ -151,8 +214,7 @@ def test_repeats_weigh_less_where_ordinary_texts_have_them(spark, repeat_model):
 
 @pytest.mark.parametrize("weight", [0.1, 0.5, 1.0])
 def test_the_best_stretch_is_the_best_of_all_runs_of_words(weight):
-    chance, grader = random.Random(0), toxicity._Grader(b"", b"")
-    grader.update({b"a": 0, b"b": 0, b"c": 1, b"d": 2, b"e": 2, b"f": 3})
+    chance, grader = random.Random(0), {b"a": 0, b"b": 0, b"c": 1, b"d": 2, b"e": 2, b"f": 3}
     evidence = np.array([-0.7, -1.5, 1.0, 3.0])
 
     def worth(run):
@@ -162,7 +224,8 @@ def test_the_best_stretch_is_the_best_of_all_runs_of_words(weight):
     for size in [*range(25)] * 4:
         words = chance.choices(list(grader), k=size)
         runs = (words[start:end] for end in range(size + 1) for start in range(end + 1))
-        found = toxicity._best_stretch(grader.grade(b" ".join(words)), evidence, weight)
+        hits = [(place, word, grader[word]) for place, word in enumerate(words) if grader[word]]
+        found = toxicity._best_stretch(toxicity._Graded.of(words, hits), evidence, weight)
         assert found == pytest.approx(max(map(worth, runs)))
 
 
@@ -213,3 +276,36 @@ def test_without_known_languages_all_is_undetermined(spark, rows):
     docs = documents(spark, rows, ", lang string")
     named = language.identify_languages(docs, language.fit_languages(docs))
     assert [row.lang_pred for row in named.collect()] == ["und"] * len(rows)
+
+
+def test_cosines_equal_those_of_plain_unhashed_vectors_and_ties_go_by_name(spark):
+    known = [("tane riso", "bb"), ("Tane, riso!", "aa"), ("да не ко", "cc")]
+    asked = ["ta ne tane", "не да", "riso да да"]
+
+    def grams(text):
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    def unit(text):
+        seen = Counter(gram for own, _ in known for gram in grams(own))
+        idf = {gram: 1 + np.log((1 + len(known)) / (1 + seen[gram])) for gram in grams(text)}
+        weights = {gram: (1 + np.log(count)) * idf[gram] for gram, count in grams(text).items()}
+        return {gram: weights[gram] / np.linalg.norm(list(weights.values())) for gram in weights}
+
+    def nearest(text):
+        cosines = {
+            name: sum(weight * unit(own).get(gram, 0) for gram, weight in unit(text).items())
+            for own, name in known
+        }
+        return max(sorted(cosines), key=cosines.get), pytest.approx(max(cosines.values()), abs=0.01)
+
+    model = language.fit_languages(documents(spark, [(0, *row) for row in known], ", lang string"))
+    named = language.identify_languages(documents(spark, list(enumerate(asked))), model)
+    assert [row[1:3] for row in sorted(named.collect())] == list(map(nearest, asked))
+
+
+def test_more_than_a_thousand_languages_are_learned(spark):
+    rows = [(n, chr(0x4E00 + 2 * n) + chr(0x4E01 + 2 * n), f"l{n}") for n in range(1_001)]
+    docs = documents(spark, rows, ", lang string")
+    named = language.identify_languages(docs, language.fit_languages(docs))
+    assert set(bag(named, "doc_id", "lang_pred")) == {(n, name) for n, _, name in rows}

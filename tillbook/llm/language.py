@@ -29,7 +29,6 @@ UNDETERMINED = "und"
 
 _HASH_BITS = 14
 _DIMENSIONS = 1 << _HASH_BITS
-_MAX_LANGUAGES = 1_000
 _MIN_BAND_DOCUMENTS = 3
 _VERDICT = "struct<lang_pred: string, score: double, rejected: boolean, letters: long>"
 
@@ -85,16 +84,14 @@ def fit_languages(
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     Document frequencies and usual cosines come from all of them. Centroids are clustered from at
-    most `sample_rows` distinct texts per language. More than 1,000 languages are an error.
+    most `sample_rows` distinct texts per language. There may be any number of languages; each
+    centroid adds 64 KB to the model.
     """
     known = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string").alias("label"), utf8(F.col("text")).alias("text")
     )
     draw = F.xxhash64("text")
-    distinct_texts = known.groupBy("label").agg(F.count_distinct(draw))
-    counts = dict(distinct_texts.limit(_MAX_LANGUAGES + 1).collect())
-    if len(counts) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    counts = dict(known.groupBy("label").agg(F.count_distinct(draw)).collect())
     idf = _inverse_document_frequencies(known)
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -127,7 +124,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     under `tolerance` times the usual cosine is rejected, but still shows its nearest language.
 
     A text that is null or has no letter is `und`, scores 0 and is rejected, as is every text if
-    nothing was learned. Every row gives one row. Other columns are ignored.
+    nothing was learned. Texts of any length are read whole. Every row gives one row, other columns
+    are ignored, and no rows give no rows.
     """
     judged = docs.select("doc_id", model.verdicts(F.col("text"), tolerance).alias("verdict"))
     return judged.select("doc_id", "verdict.lang_pred", "verdict.score", "verdict.rejected")

@@ -48,8 +48,8 @@ def quality_scores(
 
     A null text counts as empty, and is scored like any other. Every row gives one row, and equal
     texts get equal scores. Null or contradictory labels are not used, and a repeated id is learned
-    from once. Without both labels to learn from, every score is `pass_mark`. Other columns are
-    ignored, and no rows give no rows.
+    from once. With only one label to learn from, every score is that label, and with none it is
+    `pass_mark`. Other columns are ignored, and no rows give no rows.
     """
     described = _described(docs)
     known = agreed_labels(labels).join(described.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -58,7 +58,7 @@ def quality_scores(
     sample = _with_features(chosen, described).sort_by("draw")
     inputs, is_good = _inputs(sample), sample["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
-        return _all_alike(described, pass_mark)
+        return _all_alike(described, float(is_good[0]) if len(is_good) else pass_mark)
 
     coefficients = fit_bradley_terry(inputs, *preference_pairs(is_good, seed))
     rated = _rated(described, coefficients)
@@ -177,8 +177,8 @@ def _scored(rated: DataFrame, drop_share: float, pass_mark: float) -> DataFrame:
     return rated.withColumn("score", _logistic(margin + log(pass_mark / (1 - pass_mark))))
 
 
-def _all_alike(described: DataFrame, pass_mark: float) -> DataFrame:
-    return described.select("doc_id", F.lit(0.0).alias("strength"), F.lit(pass_mark).alias("score"))
+def _all_alike(described: DataFrame, score: float) -> DataFrame:
+    return described.select("doc_id", F.lit(0.0).alias("strength"), F.lit(score).alias("score"))
 
 
 def _bad_share(rated: DataFrame, strengths: np.ndarray, is_good: np.ndarray) -> float:

@@ -1,101 +1,106 @@
 """Toxicity from the compression distance to two zstandard dictionaries.
 
-Labels are per document, but most of a toxic document is ordinary text. The toxic dictionary is
-therefore trained on the windows that stand out in toxic documents, and the ordinary one on the
-ordinary windows most like those. A window is one word, so that an insult is not diluted by its
-neighbours. Each is compressed with both dictionaries, and the two lengths give it a *grade*.
-What a grade is worth is calibrated on documents that the dictionaries have not seen. A document
-scores by its most toxic stretch, so a short passage counts in a long text too. Every window
-counts where it stands. Ordinary texts repeat their look-alikes too, so a repeat within a stretch
-has a weight of its own, which is calibrated as well.
+A text is cut into overlapping windows of several words, and each is compressed with the toxic and
+with the ordinary dictionary. Where the toxic one does better, the two lengths give the passage a
+*grade*. What a grade is worth is calibrated on documents that the dictionaries have not seen. A
+document scores by its most toxic stretch, so a short passage counts in a long text too. Ordinary
+texts repeat their look-alikes, so a repeat within a stretch has a weight of its own, which is
+calibrated as well.
 """
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
-from math import log
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from tillbook.llm.learning import agreed_labels, fit_logistic, sample_per_label, sigmoid
-from tillbook.llm.texts import decoded, per_text, utf8
+from tillbook.llm.dictionaries import Comparison, Dictionaries, plain_words, train_dictionaries
+from tillbook.llm.groups import dealt
+from tillbook.llm.learning import agreed_labels, fit_logistic, lowest_draws, sigmoid
+from tillbook.llm.texts import per_text, utf8
 from tillbook.sources.scratch import materialise
 
 _FOLDS = 3
-_DICTIONARY_WINDOWS = 12_000
-# Inflected forms share their evidence through beginnings of these lengths in bytes.
-_STEM_BYTES = range(5, 9)
-_MIN_ODDS_RATIO = 30
-
-# A grade is the bytes saved by the toxic dictionary, up to a cap, and as much again if that
-# dictionary leaves almost nothing of the window.
-_MAX_GAIN = 5
+
+# A grade is the share of a passage's ordinary length that the toxic dictionary saves, in fifths,
+# and five more if that dictionary leaves almost nothing of the passage.
+_STEPS = 5
 _NEARLY_FREE_BYTES = 2
-_GRADES = 2 * _MAX_GAIN + 1
+_GRADES = 2 * _STEPS + 1
 # What a repeat may be worth, as a share of the first occurrence.
 _REPEAT_WEIGHTS = [tenths / 10 for tenths in range(1, 11)]
 
-# Zstandard stores very short input as it is. With this filler it always compresses.
-_FILLER = bytes(24)
-_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_TRIAL = (
+    "trial int, toxic binary, ordinary binary,"
+    " graded array<struct<label: int, grades: binary, earlier: binary, vocabulary: int>>"
+)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two dictionaries, the log odds of each grade, and what makes a score of those."""
 
-    toxic: bytes
-    ordinary: bytes
+    dictionaries: Dictionaries
     evidence: np.ndarray
     repeat_weight: float
     coefficients: np.ndarray
 
     def scores(self, texts: list[bytes]) -> list[float]:
-        graded = map(_Grader(self.toxic, self.ordinary).grade, texts)
+        graded = _graded(texts, self.dictionaries)
         inputs = (_document_inputs(own, self.evidence, self.repeat_weight) for own in graded)
         return [float(sigmoid(own @ self.coefficients)) for own in inputs]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> ToxicityModel:
-    """Learn from at most `sample_rows` documents of each `label`: 1 for toxic, 0 for ordinary.
-
-    Null or contradictory labels are not used, and an id with several texts gives the least of
-    them. With one label only, scores lean towards it; with none, they are near 0.
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 4_000,
+    sample_bytes: int = 12 << 20,
+    window_words: int = 8,
+    dictionary_bytes: int = 110 << 10,
+) -> ToxicityModel:
+    """Learn from whole documents of each `label`: 1 for toxic, 0 for ordinary.
+
+    Each label's sample has at most `sample_rows` documents and `sample_bytes` of text, and gives
+    the dictionaries at most `dictionary_bytes` of passages. Phrases of up to half of `window_words`
+    are judged as one. Null or contradictory labels are not used, and an id with several texts gives
+    the least of them. With one label only, scores lean towards it; with none, they are near 0.
     """
     labels = agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     labels = materialise(labels, "labels")
     counts = dict(labels.groupBy("label").count().collect())
-    chosen = sample_per_label(labels, F.xxhash64("doc_id"), counts, sample_rows)
-    sample = (
-        docs.select("doc_id", utf8(F.col("text")).alias("text"))
-        # At most twice `sample_rows` ids are broadcast.
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .select("label", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"))
-    )
-    # Each trial streams through one task. It learns from all folds but one, and then grades that
-    # one. The last trial leaves out none.
-    trials = (
-        sample.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
-        .withColumn("is_left_out", F.col("fold") == F.col("trial"))
-        .repartitionById(_FOLDS + 1, "trial")
-        .sortWithinPartitions("is_left_out")
-        .mapInArrow(_trial, _TRIAL)
-        .collect()
+    schema = to_arrow_schema(DataType.fromDDL(_TRIAL))
+
+    def trial(sample: pa.Table) -> pa.Table:
+        """Learn from all folds but one, and grade that one. The last trial leaves out none."""
+        number, texts, left_out = sample["trial"][0].as_py(), ([], []), ([], [])
+        for row in sample.to_pylist():
+            (left_out if row["fold"] == number else texts)[row["label"]].append(row["text"])
+        trained = train_dictionaries(texts[1], texts[0], window_words, dictionary_bytes)
+        graded = [(label, *own) for label in (0, 1) for own in _graded(left_out[label], trained)]
+        return pa.table([[number], [trained.toxic], [trained.ordinary], [graded]], schema=schema)
+
+    sample = _sample(docs, labels, counts, sample_rows, sample_bytes).select(
+        "label",
+        "text",
+        F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"),
+        F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))).alias("trial"),
     )
-    if not trials:
-        return ToxicityModel(b"", b"", np.zeros(_GRADES), 1.0, np.array([-10.0, 0.0]))
-    final = max(trials, key=lambda trial: trial.trial)
-    graded = sorted(tuple(row) for trial in trials for row in trial.graded)
-    return ToxicityModel(bytes(final.toxic), bytes(final.ordinary), *_calibrate(graded, counts))
+    if not (trials := dealt(sample, "trial", _FOLDS + 1).applyInArrow(trial, _TRIAL).collect()):
+        untrained = Dictionaries(b"", b"", window_words)
+        return ToxicityModel(untrained, np.zeros(_GRADES), 1.0, np.array([-10.0, 0.0]))
+    final = max(trials, key=lambda own: own.trial)
+    dictionaries = Dictionaries(bytes(final.toxic), bytes(final.ordinary), window_words)
+    graded = sorted(tuple(row) for own in trials for row in own.graded)
+    return ToxicityModel(dictionaries, *_calibrate(graded, counts))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,141 +112,69 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", per_text(model.scores, "double", F.col("text")).alias("score"))
 
 
-def windows(text: bytes) -> list[bytes]:
-    """All words in text order, repeats included, in lower case and without punctuation."""
-    return decoded(text).lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
-
-
-def train_dictionaries(toxic: Counter, ordinary: Counter) -> tuple[bytes, bytes]:
-    """Both dictionaries, from the numbers of toxic and ordinary documents with each window."""
-    telling = _telling_windows(toxic, ordinary)
-    toxic_dictionary = _dictionary({window: toxic[window] for window in telling})
-    size = _Compressor(toxic_dictionary).size
-    lookalikes = {
-        window: (len(window) - size(window)) * count**0.5
-        for window, count in ordinary.items()
-        if window not in telling
-    }
-    return toxic_dictionary, _dictionary(lookalikes)
-
-
-_TRIAL = (
-    "trial long, toxic binary, ordinary binary,"
-    " graded array<struct<label: int, grades: binary, earlier: binary, vocabulary: int>>"
-)
-
-
-def _trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, graded, row = (Counter(), Counter()), [], None
-    dictionaries = cache(lambda: train_dictionaries(toxic=counts[1], ordinary=counts[0]))
-    grader = cache(lambda: _Grader(*dictionaries()))
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["is_left_out"]:
-            graded.append((row["label"], *grader().grade(row["text"])))
-        else:
-            counts[row["label"]].update(set(windows(row["text"])))
-    if row:
-        parts = {"grades": pa.binary(), "earlier": pa.binary(), "vocabulary": pa.int32()}
-        graded_type = pa.list_(pa.struct({"label": pa.int32(), **parts}))
-        toxic, ordinary = dictionaries()
-        columns = [[row["trial"]], [toxic], [ordinary], pa.array([graded], graded_type)]
-        yield pa.record_batch(columns, ["trial", "toxic", "ordinary", "graded"])
-
-
-def _telling_windows(toxic: Counter, ordinary: Counter) -> set[bytes]:
-    """The windows that, whole or by their beginning, favour toxic documents beyond chance."""
-
-    def forms(window: bytes) -> set[bytes]:
-        return {(window + b" ")[:size] for size in (*_STEM_BYTES, None)}
-
-    seen, seen_elsewhere = Counter(), Counter()
-    for totals, counts in ((seen, toxic), (seen_elsewhere, ordinary)):
-        for window, count in counts.items():
-            for form in forms(window):
-                totals[form] += count
-    share = (toxic.total() + 1) / (toxic.total() + ordinary.total() + 2)
-
-    def is_lopsided(hits: int, misses: int) -> bool:
-        return hits * (1 - share) >= _MIN_ODDS_RATIO * misses * share
-
-    def stands_out(hits: int, misses: int) -> bool:
-        sides = ((hits, share), (misses, 1 - share))
-        ratio = sum(count * log(count / (hits + misses) / usual) for count, usual in sides if count)
-        return is_lopsided(hits, misses) and ratio >= log(len(toxic))
-
-    telling = {form for form, hits in seen.items() if stands_out(hits, seen_elsewhere[form])}
-    return {window for window in toxic if not telling.isdisjoint(forms(window))}
-
-
-def _dictionary(worth: dict[bytes, float]) -> bytes:
-    """A content dictionary of the worthiest windows, the best last, where matches cost least."""
-    best = sorted((value, window) for window, value in worth.items() if value > 0)
-    return b"".join(b" " + window for _, window in best[-_DICTIONARY_WINDOWS:])
-
-
-class _Compressor:
-    def __init__(self, dictionary: bytes) -> None:
-        settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY,
-            window_log=18,
-            hash_log=16,
-            chain_log=17,
-            search_log=5,
-            min_match=5,
-            write_content_size=False,
-        )
-        # Matches are not found at the very ends of a dictionary.
-        padded = b"\1" + dictionary + b" " + b"\1" * 8
-        content = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
-        content.precompute_compress(compression_params=settings)
-        compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
-        self._compress, self._overhead = compressor.compress, 0
-        self._overhead = self.size(b"")
-
-    def size(self, window: bytes) -> int:
-        """The bytes that a window adds to a compressed frame."""
-        return len(self._compress(b"\0 %b %b" % (window, _FILLER))) - self._overhead
+def _sample(docs: DataFrame, labels: DataFrame, counts: dict, rows: int, size: int) -> DataFrame:
+    """For each `label`, the `text` of the first documents by a hash, within both bounds."""
+    draw, label = F.xxhash64("doc_id"), F.col("label")
+    ordinary, toxic = (
+        lowest_draws(labels.where(label == own), draw, counts.get(own, 0), rows) for own in (0, 1)
+    )
+    sample = (
+        docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
+        .join(F.broadcast(ordinary.union(toxic)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
+        .where(F.length("text") <= size)
+    )
+    sample, room, last_draws = materialise(sample, "sample"), [size, size], [0, 0]
+    for drawn, own, length in sorted(sample.select(draw, label, F.length("text")).collect()):
+        room[own] -= length
+        if room[own] >= 0:
+            last_draws[own] = drawn
+    return sample.where(draw <= F.lit(last_draws)[label])
 
 
 class _Graded(NamedTuple):
-    """The grade of every window of a text, in order, and the number of different windows.
+    """For each word of a text, the grade of the passage that starts there, and the distinct words.
 
-    A *hit* has a grade above 0. `earlier` has, for each hit, where its window last stood, or -1.
+    A *hit* has a grade above 0. `earlier` has, for each hit, where its passage last stood, or -1.
     """
 
     grades: bytes
     earlier: bytes
     vocabulary: int
 
+    @classmethod
+    def of(cls, words: list[bytes], hits: Iterable[tuple[int, bytes, int]]) -> "_Graded":
+        """From the place, the passage and the grade of each hit, in order."""
+        grades, last_places, earlier = bytearray(len(words)), {}, []
+        for place, passage, grade in hits:
+            grades[place] = grade
+            earlier.append(last_places.get(passage, -1))
+            last_places[passage] = place
+        return cls(bytes(grades), np.array(earlier, np.int32).tobytes(), len(set(words)))
+
     def arrays(self) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(self.grades, np.uint8), np.frombuffer(self.earlier, np.int32)
 
     def tally(self) -> np.ndarray:
-        """The number of windows of each grade, without the repeats of hits."""
+        """The number of words of each grade, without the repeats of hits."""
         grades, earlier = self.arrays()
         repeats = grades[grades > 0][earlier >= 0]
         return np.bincount(grades, minlength=_GRADES) - np.bincount(repeats, minlength=_GRADES)
 
 
-class _Grader(dict):
-    """The grade of each window, compressed when it is first asked for."""
-
-    def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        self._toxic, self._ordinary = _Compressor(toxic), _Compressor(ordinary)
+def _graded(texts: list[bytes], dictionaries: Dictionaries) -> list[_Graded]:
+    comparison = Comparison(dictionaries)
 
-    def grade(self, text: bytes) -> _Graded:
-        words, last_places, earlier = windows(text), {}, []
-        grades = bytes(map(self.__getitem__, words))
-        for place in np.flatnonzero(np.frombuffer(grades, np.uint8)).tolist():
-            earlier.append(last_places.get(words[place], -1))
-            last_places[words[place]] = place
-        return _Graded(grades, np.array(earlier, np.int32).tobytes(), len(set(words)))
+    def grade(passage: bytes) -> int:
+        toxic, ordinary = comparison.sizes(passage)
+        saved = (ordinary - toxic) / max(ordinary, ordinary - toxic)
+        return ceil(_STEPS * saved) + _STEPS * (toxic <= _NEARLY_FREE_BYTES)
 
-    def __missing__(self, window: bytes) -> int:
-        size = self._toxic.size(window)
-        gain = min(self._ordinary.size(window) - size, _MAX_GAIN) if size < len(window) else 0
-        self[window] = gain + _MAX_GAIN * (size <= _NEARLY_FREE_BYTES) if gain > 0 else 0
-        return self[window]
+    return [
+        _Graded.of(words, ((*hit, grade(hit[1])) for hit in comparison.passages(words)))
+        for words in map(plain_words, texts)
+    ]
 
 
 def _calibrate(graded: list[tuple], counts: dict) -> tuple[np.ndarray, float, np.ndarray]:
@@ -272,13 +205,14 @@ def _calibrate(graded: list[tuple], counts: dict) -> tuple[np.ndarray, float, np
 def _document_inputs(text: _Graded, evidence: np.ndarray, repeat_weight: float) -> np.ndarray:
     """A constant, and the evidence of the most toxic stretch beyond what chance would give.
 
-    Among n different ordinary windows, the best stretch has log odds of about log n.
+    Among n different ordinary words, the best stretch has log odds of about log n.
     """
-    return np.array([1.0, _best_stretch(text, evidence, repeat_weight) - log(1 + text.vocabulary)])
+    by_chance = log(1 + text.vocabulary)
+    return np.array([1.0, max(_best_stretch(text, evidence, repeat_weight) - by_chance, 0.0)])
 
 
 def _best_stretch(text: _Graded, evidence: np.ndarray, repeat_weight: float) -> float:
-    """The most evidence in any run of windows, if a repeat within that run gains only its weight.
+    """The most evidence in any run of words, if a repeat within that run gains only its weight.
 
     Each hit leaves its gain as a credit. A cost falls on the runs that start at or before some
     place, so it uses up credits from there backwards. What is left is the best run ending here.
