@@ -6,16 +6,19 @@ outside it: a country code, a top-level domain, a key's prefix or a family name'
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import regex
 
 from tillbook.llm.names import (
+    FUNCTION_WORDS,
     GENDER_OF,
+    NEVER_AFTER_A_SUBJECT,
     PARTICLES,
     SCRIPTS,
     SELF_INTRODUCTIONS,
+    THINGS,
     TITLES,
     script_name,
 )
@@ -60,18 +63,33 @@ def _has_letter_or_digit(text: str) -> bool:
 
 
 class _Format(NamedTuple):
-    """The pattern's one group is the mention, and `value_of` makes its value."""
+    """The pattern's one group is the mention, and `value_of` makes its value.
+
+    `may_follow` is asked about the text just before it.
+    """
 
     kind: str
     pattern: str
     value_of: Callable[[str], str] = _bare
     is_valid: Callable[[str], bool] = bool
+    may_follow: Callable[[str], object] = lambda before: True
+
+
+def _unless_after(labels: str) -> Callable[[str], bool]:
+    label = re.compile(rf"(?i)\b(?:{labels})(?: id)?{_LABEL_END}$")
+    return lambda before: not label.search(before)
 
 
 _PASSWORD_IS = r"""(?i)passw(?:or)?d["']?"""
-_STREET_TYPES = "Avenue|Boulevard|Drive|Lane|Road|Street"
+_STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Ln|Place|Rd|Road|St|Street|Way"
+_PLACE = r"[A-ZÀ-Þ][a-zß-ÿ]++(?:[ -][A-ZÀ-Þ][a-zß-ÿ]++){0,2}"
+_CONTEXT_CHARACTERS = 48
 # Numbers without a form of their own are known by the words before them.
-_PHONE_LABELS = "fax|mobile|phone|t[eé]l|t[eé]l[eé]phone|tel[eé]fono?"
+_PHONE_LABELS = (
+    "(?:call|dial|ring)(?: (?:me|us))?(?: (?:at|on))?"
+    "|fax|mobile|phone|t[eé]l|t[eé]l[eé]phone|tel[eé]fono?"
+)
+_SECRET_LABEL = re.compile(r"(?i)auth\b|cookie|credential|key|passw|secret|session|token")
 _ID_LABELS = "driver['’]?s licen[cs]e|passport|social security|ssn|tax id"
 _LABEL_END = r"\.?(?: (?:no\.?|number))?(?: is)? ?[:#]? ?"
 
@@ -106,7 +124,13 @@ _FORMATS = [
         _has_letter_or_digit,
     ),
     _Format("secret", r"(?a)\bBearer (?=\S{0,64}\d)([\w.~+/-]{19,}[^\W_])", str),
-    _Format("secret", r"(?a)\b(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)([\da-fA-F]{32,}+)\b", str),
+    # On its own, a long hexadecimal number is far more often a checksum than a key.
+    _Format(
+        "secret",
+        r"(?a)\b(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)([\da-fA-F]{32,}+)\b",
+        str,
+        may_follow=_SECRET_LABEL.search,
+    ),
     _Format(
         "iban",
         r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?)\b",
@@ -114,14 +138,25 @@ _FORMATS = [
     ),
     _Format("phone", r"(?a)(?<![\w+])\+1[ .-]?(\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"),
     _Format("phone", r"(?a)(?<![\w-])((?:\(\d{3}\) ?\d{3}[ .-]|(?:\d{3}[.-]){2})\d{4})(?!-?\d)"),
-    _Format("card", r"(?a)(?<!\d\.)\b(\d{16}|\d{4}(?:-\d{4}){3})\b"),
+    # A mistyped card number still tells most of the real one, so only a label clears 16 digits.
     _Format(
         "card",
-        r"(?a)(?<!\d\.)\b([2-6]\d{12,18}|[2-6]\d{3}(?: \d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})\b",
+        r"(?a)(?<!\d\.)\b(\d{16}|\d{4}(?:-\d{4}){3})\b",
+        may_follow=_unless_after("booking|invoice|order|parcel|reference|serial|ticket|tracking"),
+    ),
+    _Format(
+        "card",
+        r"(?a)(?<!\d\.)\b([2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})\b",
         is_valid=lambda value: luhn_remainder(value) == 0,
     ),
     _Format("national_id", r"(?a)(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\d)"),
-    _Format("ipv4", r"(?a)(?<!\d\.)\b(\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", str, _is_ip_address),
+    _Format(
+        "ipv4",
+        r"(?a)(?<!\d\.)\b(\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)",
+        str,
+        _is_ip_address,
+        _unless_after("build|chapter|clause|firmware|release|section|v|ver|version"),
+    ),
     _Format(
         "ipv6",
         r"(?ai)(?<![\w:])([\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7})(?![\w:])",
@@ -134,6 +169,22 @@ _FORMATS = [
         rf"(?a)\b([1-9]\d{{0,4}}(?: [A-Z][a-z]++){{1,3}}) (?:{_STREET_TYPES})\b",
         str.lower,
     ),
+    _Format(
+        "street",
+        r"\b([A-ZÄÖÜ][a-zß-ÿ]+?(?:allee|gasse|platz|stra(?:ss|ß)e|str\.|weg) [1-9]\d{0,3})\b",
+        str.lower,
+    ),
+    _Format(
+        "street",
+        rf"\b([1-9]\d{{0,3}},? (?:avenue|boulevard|rue) (?:(?:de|des|du|la) ){{0,2}}{_PLACE})",
+        str.lower,
+    ),
+    _Format(
+        "street", rf"\b((?:Avenida|Calle) (?:de )?{_PLACE},? [1-9]\d{{0,3}})\b", str.lower
+    ),
+    _Format("town", rf"\b(?:{_STREET_TYPES})\.?, ({_PLACE},? [A-Z]{{2}} \d{{5}})\b", str.lower),
+    _Format("town", rf"[^\W_], (\d{{5}} {_PLACE})", str.lower),
+    _Format("phone", r"(?a)(?<![\w+.,-])(?<!\d )(0\d{2,4} \d{3,4} \d{3,4})(?! ?\d)"),
     _Format("phone", r"(?a)(?<![\w+])\+[2-9]\d?[ .-]?(\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)"),
     _Format(
         "phone",
@@ -154,113 +205,159 @@ _PRIVATE_KEY = re.compile(
 )
 
 _NAME_PART = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
-_NAME = rf"(?:\p{{L}}['’])?{_NAME_PART}(?:-{_NAME_PART}){{0,2}}"
+NAME = rf"(?:\p{{L}}['’])?{_NAME_PART}(?:-{_NAME_PART}){{0,2}}"
 _REST_OF_NAME = (
-    rf"(?:(?P<given>{_NAME}) ){{0,2}}(?:\p{{Lu}}\. ?){{0,3}}"
-    rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<family>{_NAME})\b"
+    rf"(?:(?P<given>{NAME}) ){{0,2}}(?:\p{{Lu}}\. ?){{0,3}}"
+    rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<family>{NAME})\b"
 )
 _CAPITALISED = regex.compile(r"\p{Lu}\p{L}++")
 _CUE = regex.compile(r"\p{Lu}\p{Ll}++(?=(?:-\p{L}++|\.)? (?:\p{Ll}{2,5} ){0,2}\p{Lu})")
 _AFTER_A_TITLE = regex.compile(rf"\.? {_REST_OF_NAME}")
-_AFTER_A_GIVEN_NAME = regex.compile(rf"(?:-(?P<given>{_NAME_PART}))? {_REST_OF_NAME}")
+_AFTER_GIVEN = regex.compile(rf"(?:-(?P<given>{_NAME_PART}))? {_REST_OF_NAME}")
 _FIRST_HALF = regex.compile(rf"(?r)\b({_NAME_PART})-")
 _SELF_INTRODUCED = regex.compile(rf"\b(?i:{'|'.join(SELF_INTRODUCTIONS)}) {_REST_OF_NAME}")
 _NAMED_MAILBOX = regex.compile(r"(\p{L}{2,})[._](\p{L}{2,})@(.+)")
+_NO_NAMES = FUNCTION_WORDS | THINGS | set(TITLES)
+_WORD_BEFORE = regex.compile(r"(?r)(\p{L}+)[,:]?\s{1,3}")
+_WORD_AFTER = regex.compile(r",? (\p{L}+)")
+_SENTENCE_START = regex.compile(r"""(?r)(?:^|[.!?:\n"“«])[\s'‘(\[*-]{0,8}""")
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """All mentions, in order and without overlaps.
+    """The mentions that a text proves on its own, in order and without overlaps.
 
-    These are people's names; street, e-mail, IP and MAC addresses; phone, card, bank account and
-    identity numbers; passwords, access tokens and private keys.
+    These are the names that it introduces; postal, e-mail, IP and MAC addresses; phone, card, bank
+    account and identity numbers; passwords, access tokens and private keys.
     """
-    mentions, covered = [], bytearray(len(text))
-    for mention in (*_private_keys(text), *_formatted(text), *_people(text)):
+    parts = [part for name in introduced_names(text) for part in name_parts(text, *name)]
+    names = [*(name_mention(text, *part) for part in parts), *recurrences(text, parts)]
+    return without_overlaps([*formatted_mentions(text), *names], len(text))
+
+
+def without_overlaps(mentions: Iterable[Mention], length: int) -> list[Mention]:
+    """In text order, those of the mentions that overlap none given before them."""
+    kept, covered = [], bytearray(length)
+    for mention in mentions:
         if not any(covered[mention.start : mention.end]):
             covered[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-            mentions += _named_mailbox(text, mention) or [mention]
-    return sorted(mentions)
+            kept.append(mention)
+    return sorted(kept)
 
 
-def _formatted(text: str) -> Iterator[Mention]:
-    end = 0
-    while clue := _CLUE.search(text, end):
-        start = text.rfind("\n", 0, clue.start()) + 1
-        end = text.find("\n", clue.start()) % (len(text) + 1)
-        for known, pattern in zip(_FORMATS, _PATTERNS):
-            for match in pattern.finditer(text, start, end):
-                if known.is_valid(value := known.value_of(match[1])):
-                    yield Mention(*match.span(1), known.kind, value)
+def formatted_mentions(text: str) -> list[Mention]:
+    """The mentions of everything but names."""
+    keys = (Mention(*key.span(1), "secret", key[1]) for key in _PRIVATE_KEY.finditer(text))
+    return without_overlaps([*keys, *_in_known_formats(text)], len(text))
 
 
-def _named_mailbox(text: str, mention: Mention) -> list[Mention]:
-    """The parts of an address like mary.quill@example, which corefer with its owner's names."""
+def mailbox_parts(text: str, mention: Mention) -> list[Mention]:
+    """The parts of an address like mary.quill@example, if those should be its owner's names."""
     parts = mention.kind == "email" and _NAMED_MAILBOX.fullmatch(text, mention.start, mention.end)
-    if not parts or not (gender := GENDER_OF.get(parts[1].lower())):
+    if not parts:
         return []
-    return [
-        _name(text, *parts.span(1), f"{gender}_name"),
-        _name(text, *parts.span(2), "family_name"),
-        Mention(*parts.span(3), "domain", parts[3].lower()),
-    ]
+    names = name_parts(text, None, [parts.span(1)], [parts.span(2)])
+    domain = Mention(*parts.span(3), "domain", parts[3].lower())
+    return [*(name_mention(text, *name) for name in names), domain]
 
 
-def _private_keys(text: str) -> Iterator[Mention]:
-    return (Mention(*key.span(1), "secret", key[1]) for key in _PRIVATE_KEY.finditer(text))
+def introduced_names(text: str) -> Iterator[tuple[str | None, _Spans, _Spans]]:
+    """Each name after a title, a known given name or a set phrase.
+
+    It comes as its gender, if that shows, and the places of its given and its family names.
+    """
+    for cue in _CUE.finditer(text):
+        word = cue[0].lower()
+        if word in TITLES and (rest := _rest_of_name(_AFTER_A_TITLE.match, text, cue.end())):
+            yield TITLES[word], *rest
+        elif word in GENDER_OF and (rest := _rest_of_name(_AFTER_GIVEN.match, text, cue.end())):
+            first_half = _FIRST_HALF.match(text, endpos=cue.start())
+            given = [*([first_half.span(1)] if first_half else []), cue.span(), *rest[0]]
+            yield GENDER_OF[word], given, rest[1]
+    lowered = text.lower()
+    if any(phrase in lowered for phrase in SELF_INTRODUCTIONS):
+        for phrase in _SELF_INTRODUCED.finditer(text):
+            if rest := _rest_of_name(_SELF_INTRODUCED.match, text, phrase.start()):
+                # Who gives one name only gives the first.
+                yield None, *(rest if rest[0] else reversed(rest))
+
+
+def name_parts(
+    text: str, gender: str | None, given: _Spans, family: _Spans
+) -> Iterator[tuple[int, int, str]]:
+    """The place and the kind of each word of a name."""
+    for start, end in given:
+        yield start, end, f"{GENDER_OF.get(text[start:end].lower(), gender) or 'given'}_name"
+    for start, end in family:
+        yield start, end, "family_name"
+
+
+def name_mention(text: str, start: int, end: int, kind: str) -> Mention:
+    """One word of a name, less a family name's ending of gender or case."""
+    name, script = text[start:end].lower(), SCRIPTS.get(script_name(text[start]))
+    if script and kind == "family_name":
+        endings = (ending for ending in script.family_endings if name[2:].endswith(ending))
+        end -= max(map(len, endings), default=0)
+    return Mention(start, end, kind, text[start:end].lower())
 
 
-def _people(text: str) -> Iterator[Mention]:
-    """Names that a title, a known given name or a phrase introduces, then their parts elsewhere.
+def recurrences(text: str, parts: list[tuple[int, int, str]]) -> Iterator[Mention]:
+    """Wherever one of the `name_parts` stands with a capital and is not plainly something else.
 
-    Each part of a compound is a mention of its own, so hyphens and apostrophes stay in place. A
-    family name is also recognised under another ending.
+    A family name is also recognised under another ending.
     """
     kinds, family_stems = {}, set()
-    for start, end, kind in _introductions(text):
-        yield (name := _name(text, start, end, kinds.setdefault(text[start:end].lower(), kind)))
+    for start, end, kind in parts:
+        name = name_mention(text, start, end, kinds.setdefault(text[start:end].lower(), kind))
         if name.end < end:
             family_stems.add(name.value)
     for word in _CAPITALISED.finditer(text) if kinds else ():
         kind = kinds.get(word[0].lower())
-        name = _name(text, *word.span(), kind or "family_name")
+        name = name_mention(text, *word.span(), kind or "family_name")
         if kind or (name.end < word.end() and name.value in family_stems):
-            yield name
+            follower = text.startswith(" ", word.end()) and word_after(text, word.end())
+            is_place = follower in THINGS and text[word.end() + 1].isupper()
+            is_word = follower in NEVER_AFTER_A_SUBJECT and opens_sentence(text, word.start())
+            if not (is_place or is_word):
+                yield name
 
 
-def _introductions(text: str) -> Iterator[tuple[int, int, str]]:
-    def parts(spans: _Spans) -> Iterator[regex.Match]:
-        found = (part for span in spans for part in _CAPITALISED.finditer(text, *span))
-        return (part for part in found if part[0].lower() not in TITLES)
+def words_within(text: str, spans: _Spans) -> _Spans:
+    """Each part of a compound on its own, so that hyphens and apostrophes stay in place."""
+    return [word.span() for span in spans for word in _CAPITALISED.finditer(text, *span)]
 
-    for gender, given, family in _full_names(text):
-        for part in parts(given):
-            yield *part.span(), f"{GENDER_OF.get(part[0].lower(), gender) or 'given'}_name"
-        for part in parts(family):
-            yield *part.span(), "family_name"
 
+def word_before(text: str, place: int) -> str | None:
+    word = _WORD_BEFORE.match(text, endpos=place)
+    return word and word[1].lower()
 
-def _full_names(text: str) -> Iterator[tuple[str | None, _Spans, _Spans]]:
-    """The gender, if it shows, and the places of the given and the family names."""
-    for cue in _CUE.finditer(text):
-        word = cue[0].lower()
-        if word in TITLES and (rest := _AFTER_A_TITLE.match(text, cue.end())):
-            yield TITLES[word], rest.spans("given"), rest.spans("family")
-        elif word in GENDER_OF and (rest := _AFTER_A_GIVEN_NAME.match(text, cue.end())):
-            given = [cue.span(), *rest.spans("given")]
-            if first_half := _FIRST_HALF.match(text, endpos=cue.start()):
-                given.append(first_half.span(1))
-            yield GENDER_OF[word], given, rest.spans("family")
-    lowered = text.lower()
-    if any(phrase in lowered for phrase in SELF_INTRODUCTIONS):
-        for name in _SELF_INTRODUCED.finditer(text):
-            given, family = name.spans("given"), name.spans("family")
-            # Who gives one name only gives the first.
-            yield (None, given, family) if given else (None, family, [])
 
+def word_after(text: str, place: int) -> str | None:
+    word = _WORD_AFTER.match(text, place)
+    return word and word[1].lower()
 
-def _name(text: str, start: int, end: int, kind: str) -> Mention:
-    name, script = text[start:end].lower(), SCRIPTS.get(script_name(text[start]))
-    if script and kind == "family_name":
-        endings = (ending for ending in script.family_endings if name[2:].endswith(ending))
-        end -= max(map(len, endings), default=0)
-    return Mention(start, end, kind, text[start:end].lower())
+
+def opens_sentence(text: str, place: int) -> bool:
+    return bool(_SENTENCE_START.match(text, endpos=place))
+
+
+def _in_known_formats(text: str) -> Iterator[Mention]:
+    end = 0
+    while clue := _CLUE.search(text, end):
+        start = text.rfind("\n", 0, clue.start()) + 1
+        end = text.find("\n", clue.start()) % (len(text) + 1)
+        for known, pattern in zip(_FORMATS, _PATTERNS):
+            for match in pattern.finditer(text, start, end):
+                before = text[max(start, match.start() - _CONTEXT_CHARACTERS) : match.start()]
+                if known.is_valid(value := known.value_of(match[1])) and known.may_follow(before):
+                    yield Mention(*match.span(1), known.kind, value)
+
+
+def _rest_of_name(match: Callable, text: str, start: int) -> tuple[_Spans, _Spans] | None:
+    """The given and the family names that `match` finds, up to a word that is no name."""
+    end = len(text)
+    while rest := match(text, start, end):
+        given, family = rest.spans("given"), rest.spans("family")
+        others = (at for at, stop in given + family if text[at:stop].lower() in _NO_NAMES)
+        if (end := next(others, None)) is None:
+            return words_within(text, given), words_within(text, family)
+    return None

@@ -67,7 +67,7 @@ GENDER_OF = {
 TITLES = {
     **dict.fromkeys("frau madame miss mme mrs ms señora sra госпожа κυρία".split(), FEMALE),
     **dict.fromkeys("herr monsieur mr señor sr господин κύριος".split(), MALE),
-    **dict.fromkeys("doctor dr prof professor".split()),
+    **dict.fromkeys("doctor dr governor judge mayor president prof professor senator".split()),
 }
 
 # Phrases, in lower case, after which people say who they are.
@@ -86,6 +86,38 @@ SELF_INTRODUCTIONS = [
 # Small words that may stand before a family name.
 PARTICLES = "al bin da de del della den der di dos du la le ten ter van von".split()
 
+# English words of closed classes, which are no names even with a capital. Those of the first set
+# also never follow a name that opens a sentence, as they do in "Will you" and "Long ago".
+NEVER_AFTER_A_SUBJECT = frozenset(
+    """a ago an he her him his i it its me my our she the their them these they this us we you
+    your""".split()
+)
+FUNCTION_WORDS = NEVER_AFTER_A_SUBJECT | frozenset(
+    """about after all also although and are as at because before but by did does during for from
+    had has have here how however if in into is later meanwhile no not now of on once or since so
+    that then there therefore those to today tomorrow was were what when where which while who why
+    with yes yesterday""".split()
+)
+
+# Words that make a capitalised phrase the name of a place, a body or a work.
+THINGS = frozenset(
+    """academy act airport association ave avenue award bank boulevard bridge center centre city
+    college company corp corporation council county day department east foundation group hospital
+    hotel inc institute island lake las library licence license los ltd mount museum new north press
+    rd republic river road saint san school society south square st states station street united
+    university valley version""".split()
+)
+
+# Words that stand just before or after people's names, and before those of other things.
+BEFORE_PEOPLE = frozenset(
+    """ask asked author by cc colleague contact daughter dear friend hello hi husband met name named
+    regards said signed sincerely son thank thanks told wife""".split()
+)
+AFTER_PEOPLE = frozenset(
+    "added aged asked born died explained replied said says told who whose writes wrote".split()
+)
+BEFORE_THINGS = frozenset("a an at in near the".split())
+
 
 def script_name(letter: str) -> str:
     return unicodedata.name(letter, "").partition(" ")[0]

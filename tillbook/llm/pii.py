@@ -1,11 +1,10 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
-An entity's surrogate follows from the key alone, so tasks need not share a mapping. Only the
-entities whose first surrogate collides, or whose gender other documents show, must draw again, and
-only those are joined to documents.
+The corpus's mentions are gathered first, and each distinct entity draws a surrogate from the key
+until it has one that is free. Each text is then joined to its list of edits, which holds places and
+surrogates but no real value. Only texts that have edits go back to Python.
 """
 
-import hmac
 from collections.abc import Callable
 from functools import partial
 
@@ -15,65 +14,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillbook.llm.entities import find_mentions
-from tillbook.llm.surrogates import styled_like, surrogate
-from tillbook.llm.texts import decoded, per_text
+from tillbook.llm.census import corpus_mentions, text_digest
+from tillbook.llm.entities import Mention, without_overlaps
+from tillbook.llm.surrogates import STRICT_ATTEMPTS, styled_like, surrogate
+from tillbook.llm.texts import decoded
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialise, scratch_path, scratch_scope
 
-_MAX_ATTEMPTS = 64
+_EDIT = ("start", "end", "kind", "surrogate")
 _REWRITTEN = "struct<text: binary, spans: array<struct<kind: string, start: long, end: long>>>"
 
 
 def replace_personal_data(
-    docs: DataFrame, key: bytes, spans_column: str | None = None
+    docs: DataFrame,
+    key: bytes,
+    spans_column: str | None = None,
+    strict_attempts: int = STRICT_ATTEMPTS,
+    max_attempts: int = 64,
 ) -> DataFrame:
-    """`docs` with a surrogate in the place of each mention that `find_mentions` finds.
+    """`docs` with a surrogate in the place of each mention that `corpus_mentions` finds.
 
-    An entity gets one surrogate everywhere, however it is spaced or capitalised. No two entities
-    ever share one, and none gets a value that the corpus really holds. If `spans_column` is
-    given, that column lists each surrogate's kind and its characters in the new `text`.
+    An entity gets one surrogate everywhere, however it is spaced or capitalised, and a full name
+    found in one text is replaced in all. No two entities ever share a surrogate, and none gets a
+    value that was found in the corpus. If `spans_column` is given, that column lists each
+    surrogate's kind and its characters in the new `text`.
 
-    Null texts stay null, and texts without a mention stay as they are. Every row gives one row,
-    with its other columns unchanged, and no rows give no rows.
+    A format has only so many values. An entity whose first `strict_attempts` draws all collide gets
+    a longer surrogate of its kind. If `max_attempts` do not suffice, the job fails rather than
+    leave a value or let two share one.
+
+    Null texts stay null, texts without a mention stay as they are, and texts of any length are read
+    whole. Every row gives one row, with its other columns unchanged, and no rows give no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    spark_type = DataType.fromDDL(_REWRITTEN)
-    arrow_type = to_arrow_type(spark_type)
+    spark, spark_type = docs.sparkSession, DataType.fromDDL(_REWRITTEN)
+    arrow_type, path = to_arrow_type(spark_type), scratch_path(spark, "edits")
+    # The tables of real values and their surrogates are removed again when this block ends.
+    with scratch_scope(spark):
+        mentions = materialise(corpus_mentions(docs), "mentions")
+        entities = materialise(mentions.select("kind", "value").distinct(), "entities")
+        settled = resolve_collisions(entities, key, strict_attempts, max_attempts)
+        settled = materialise(_with_known_genders(settled), "surrogates")
+        edit = F.struct("precedence", *_EDIT)
+        edits = lookup(mentions, settled, ["kind", "value"], "inner")
+        edits = edits.groupBy("digest").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+        edits.write.parquet(path)
 
     @F.arrow_udf(spark_type)
-    def rewrite(texts: pa.Array, retries: pa.Array) -> pa.Array:
-        rows = zip(texts, retries.to_pylist())
-        return pa.array([_rewritten(text.as_py(), own, key) for text, own in rows], arrow_type)
-
-    rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
-    retries = _retries_by_text(docs, key)
-    if retries.isEmpty():
-        rows = rows.withColumn("retries", F.lit(None).cast(retries.schema["retries"].dataType))
-    else:
-        rows = lookup(rows, retries, "digest")
-    rows = rows.select("row", rewrite(F.col("row.text").cast("binary"), "retries").alias("new"))
+    def rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        rows = zip(texts, edits.to_pylist())
+        return pa.array([_rewritten(text.as_py(), own) for text, own in rows], arrow_type)
+
+    rows = docs.select(F.struct("*").alias("row"), text_digest())
+    rows = lookup(rows, spark.read.schema(edits.schema).parquet(path), "digest")
+    to_edit = F.when(F.isnotnull("edits"), F.col("row.text").cast("binary"))
+    rows = rows.select("row", rewrite(to_edit, "edits").alias("new"))
     row = F.col("row").withField("text", F.coalesce(F.col("new.text").cast("string"), "row.text"))
     row = row.withField(spans_column, F.col("new.spans")) if spans_column else row
     return rows.select(row.alias("row")).select("row.*")
 
 
-def resolve_collisions(entities: DataFrame, key: bytes) -> DataFrame:
-    """For distinct `kind` and `value`: the first `attempt` whose `surrogate` is free.
+def resolve_collisions(
+    entities: DataFrame, key: bytes, strict_attempts: int = STRICT_ATTEMPTS, max_attempts: int = 64
+) -> DataFrame:
+    """For distinct `kind` and `value`: the first `surrogate` drawn that is free.
 
     Of the entities that draw the same free surrogate in one attempt, the least value gets it.
     All kinds compete, so that one person's given name never becomes another's family name.
     """
     taken = entities.select(F.col("value").alias("surrogate"))
     waiting, settled = entities, None
-    for attempt in range(_MAX_ATTEMPTS):
+    for attempt in range(max_attempts):
+        draw = partial(surrogate, key, attempt=attempt, strict_attempts=strict_attempts)
         winners = (
-            waiting.withColumn("surrogate", _per_entity(partial(surrogate, key, attempt=attempt)))
+            waiting.withColumn("surrogate", _per_entity(draw))
             .join(taken, "surrogate", "left_anti")
             .groupBy("surrogate")
             .agg(F.min(F.struct("value", "kind")).alias("entity"))
-            .select("entity.*", "surrogate", F.lit(attempt).alias("attempt"))
+            .select("entity.*", "surrogate")
         )
         winners = materialise(winners, "surrogates")
         settled = winners if settled is None else settled.union(winners)
@@ -81,49 +100,21 @@ def resolve_collisions(entities: DataFrame, key: bytes) -> DataFrame:
         waiting = materialise(waiting.join(winners, ["kind", "value"], "left_anti"), "entities")
         if waiting.isEmpty():
             return settled
-    raise ValueError("the corpus holds nearly every possible value of some kind")
+    raise ValueError(f"some entities found no free surrogate in {max_attempts} attempts")
 
 
-def _redrawn(settled: DataFrame) -> DataFrame:
-    """The entities that don't keep their first draw, with their `attempt` and kind `drawn_as`.
-
-    A given name of unknown gender follows the same name elsewhere, if that has just one gender.
-    """
+def _with_known_genders(settled: DataFrame) -> DataFrame:
+    """A given name of unknown gender follows the same name elsewhere, if that has one gender."""
     gendered = (
         settled.where("kind IN ('female_name', 'male_name')")
         .groupBy("value")
-        .agg(F.min(F.struct("kind", "attempt")).alias("known"), F.count("*").alias("genders"))
+        .agg(F.min("surrogate").alias("known"), F.count("*").alias("genders"))
         .where("genders = 1")
-        .selectExpr("'given_name' AS kind", "value", "known.attempt", "known.kind AS drawn_as")
+        .selectExpr("'given_name' AS kind", "value", "known")
+    )
+    return settled.join(gendered, ["kind", "value"], "left").select(
+        "kind", "value", F.coalesce("known", "surrogate").alias("surrogate")
     )
-    collided = settled.where("attempt > 0").join(gendered, ["kind", "value"], "left_anti")
-    return collided.selectExpr("kind", "value", "attempt", "kind AS drawn_as").union(gendered)
-
-
-def _retries_by_text(docs: DataFrame, key: bytes) -> DataFrame:
-    """The `digest` of each text that mentions redrawn entities, with their `retries`."""
-
-    def entities_in(texts: list[bytes]) -> list[list[tuple[str, str]]]:
-        found = (find_mentions(decoded(text)) for text in texts)
-        return [list({(mention.kind, mention.value) for mention in own}) for own in found]
-
-    found = per_text(entities_in, "array<struct<kind: string, value: string>>", F.col("text"))
-    mentions = docs.select(_digest().alias("digest"), found.alias("found"))
-    spark = docs.sparkSession
-    path = scratch_path(spark, "retries")
-    # The tables of real values and their surrogates are removed again when this block ends.
-    with scratch_scope(spark):
-        mentions = materialise(mentions.select("digest", F.inline("found")).distinct(), "mentions")
-        entities = materialise(mentions.select("kind", "value").distinct(), "entities")
-        redrawn = _redrawn(resolve_collisions(entities, key))
-        redrawn = redrawn.withColumn("tag", _per_entity(partial(_tag, key)))
-        retries = (
-            lookup(mentions, materialise(redrawn, "redrawn"), ["kind", "value"], "inner")
-            .groupBy("digest")
-            .agg(F.collect_list(F.struct("tag", "drawn_as", "attempt")).alias("retries"))
-        )
-        retries.write.parquet(path)
-    return spark.read.schema(retries.schema).parquet(path)
 
 
 def _per_entity(compute: Callable[[str, str], str]) -> Column:
@@ -133,25 +124,13 @@ def _per_entity(compute: Callable[[str, str], str]) -> Column:
     return F.arrow_udf(on_batch, "string").asNondeterministic()("kind", "value")
 
 
-def _tag(key: bytes, kind: str, value: str) -> str:
-    """A name for an entity that tells nothing without the key."""
-    return hmac.digest(key, f"{kind}\0{value}".encode(), "sha256")[:16].hex()
-
-
-def _rewritten(original: bytes | None, retries: list[dict] | None, key: bytes) -> tuple:
+def _rewritten(original: bytes | None, edits: list[dict] | None) -> tuple:
     """The new text, unless it is the same, and the spans of its surrogates."""
-    text = decoded(original or b"")
-    draws = {retry["tag"]: (retry["drawn_as"], retry["attempt"]) for retry in retries or ()}
-    parts, spans, done, length = [], [], 0, 0
-    for start, end, kind, value in find_mentions(text):
-        drawn_as, attempt = draws.get(_tag(key, kind, value), (kind, 0))
-        replacement = surrogate(key, drawn_as, value, attempt)
+    text, parts, spans, done, length = decoded(original or b""), [], [], 0, 0
+    wanted = (Mention(*map(edit.get, _EDIT)) for edit in edits or ())
+    for start, end, kind, replacement in without_overlaps(wanted, len(text)):
         parts += [text[done:start], styled_like(text[start:end], kind, replacement)]
         length += len(parts[-2]) + len(parts[-1])
         spans.append((kind, length - len(parts[-1]), length))
         done = end
     return "".join([*parts, text[done:]]).encode() if spans else None, spans
-
-
-def _digest() -> Column:
-    return F.xxhash64("text")

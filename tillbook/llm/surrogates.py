@@ -1,6 +1,7 @@
 """Making up a stand-in for one entity, from a secret key and nothing else."""
 
 import hmac
+import re
 from collections.abc import Sequence
 from hashlib import shake_256
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
@@ -13,6 +14,12 @@ STRICT_ATTEMPTS = 8
 # Given names come from the list of common ones at first, and are coined after that.
 _LISTED_ATTEMPTS = 3
 _SEPARATED_KINDS = {"card", "iban", "national_id", "phone"}
+# What an address keeps: the words that only say what kind of street it is.
+_ADDRESS_PART = re.compile(
+    r"(?P<kept>(?:allee|gasse|platz|stra(?:ss|ß)e|str|weg)\b"
+    r"|\b(?:avenida|avenue|boulevard|calle|de|des|du|la|rue)\b)"
+    r"|\d+|[^\W\d]+?(?=(?:allee|gasse|platz|stra(?:ss|ß)e|str|weg)?\b)"
+)
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
 
 
@@ -28,22 +35,25 @@ class _Draws:
         return choices[next(self._numbers) % len(choices)]
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
+def surrogate(
+    key: bytes, kind: str, value: str, attempt: int = 0, strict_attempts: int = STRICT_ATTEMPTS
+) -> str:
     """A value of the same kind, gender, script and format. Each `attempt` draws a new one."""
     draws = _Draws(key, kind, value, attempt)
     if kind.endswith("_name"):
         return _name(draws, kind.removesuffix("_name"), value, attempt)
     if kind == "ipv4":
-        is_strict = attempt < STRICT_ATTEMPTS
+        is_strict = attempt < strict_attempts
         octets = (_OCTETS[len(part)] if is_strict else range(1, 224) for part in value.split("."))
         return ".".join(str(draws.pick(choices)) for choices in octets)
 
-    shape = value + "0" * max(attempt + 1 - STRICT_ATTEMPTS, 0)
+    growth = max(attempt + 1 - strict_attempts, 0)
+    shape = value + "0" * growth
     if kind == "card":
         body = value[0] + _lookalike(draws, shape[1:-1])
         return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)
-    if kind == "street":
-        return _street(draws, value, attempt)
+    if kind in ("street", "town"):
+        return _address(draws, value, growth)
     if kind == "iban":
         country, body = value[:2], _lookalike(draws, shape[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{body}'):02}{body}"
@@ -75,13 +85,16 @@ def _name(draws: _Draws, role: str, value: str, attempt: int) -> str:
     return "".join(map(draws.pick, parts))
 
 
-def _street(draws: _Draws, value: str, attempt: int) -> str:
-    """A house number and words that can be spoken, each as long as before."""
-    number, *words = value.split()
-    figures = [digits[1:], *[digits] * (len(number) - 1 + attempt // STRICT_ATTEMPTS)]
+def _address(draws: _Draws, value: str, growth: int) -> str:
+    """Words that can be spoken, each as long as before, and a number `growth` digits longer."""
     sounds = SCRIPTS["LATIN"].consonants, SCRIPTS["LATIN"].vowels
-    shapes = [figures, *([sounds[at % 2] for at in range(len(word))] for word in words)]
-    return " ".join("".join(map(draws.pick, shape)) for shape in shapes)
+
+    def coined(part: re.Match) -> str:
+        figures = [digits[1:], *[digits] * (len(part[0]) - 1 + growth)]
+        shape = figures if part[0].isdigit() else [sounds[at % 2] for at in range(len(part[0]))]
+        return part["kept"] or "".join(map(draws.pick, shape))
+
+    return _ADDRESS_PART.sub(coined, value)
 
 
 def _lookalike(draws: _Draws, value: str) -> str:
