@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import AS_IF_HUGE, bag, session_settings
 from tillbook.llm import mixing
 from tillbook.llm.queries import mixing_plan
@@ -96,3 +96,11 @@ def test_the_seed_picks_the_documents_and_a_source_without_weight_gets_none(spar
 def test_a_corpus_without_words_takes_nothing(spark, rows):
     plan = mixing_plan(sized(spark, rows))
     assert bag(plan, "target", "taken") == Counter([(0.0, 0)] * len(rows))
+
+
+def test_words_are_counted_in_odd_and_very_long_texts(spark):
+    texts = [*ODD_TEXTS, " a", "a ", "\na  b\t \rc\x0b", "a\xa0b\x1c", "é \n" * 500_000]
+    rows = [(n, text, "web") for n, text in enumerate(texts)]
+    sizes = mixing.measure(documents(spark, rows, ", source string"))
+    expected = [(n, len((text or "").encode().split())) for n, text in enumerate(texts)]
+    assert sorted(bag(sizes, "doc_id", "size")) == expected

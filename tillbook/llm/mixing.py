@@ -17,8 +17,8 @@ from tillbook.sources.scratch import materialise
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Each document's `doc_id`, `source`, `digest` and `size`, by default its number of words.
 
-    This is the only pass over the texts. A null text or size counts 0, and other columns are
-    ignored.
+    This is the only pass over the texts, and those of any length are counted whole. A null text or
+    size counts 0, and other columns are ignored.
     """
     size = word_count(F.col("text")) if size is None else size
     sizes = docs.select(

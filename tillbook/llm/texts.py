@@ -15,6 +15,7 @@ from xxhash import xxh3_64_intdigest
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _CHUNK_BYTES = 4 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,8 +31,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of words. Null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """The number of words, from the spaces between them, so that none is built. Null has none."""
+    spaced = F.trim(F.regexp_replace(text, _UNUSUAL_SPACE, " "))
+    spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return F.coalesce(spaces + (spaced != "").cast("int"), F.lit(0)).cast("long")
 
 
 def per_text(compute: Callable[[list[bytes]], Iterable], returns: str, text: Column) -> Column:
