@@ -103,3 +103,9 @@ def test_one_row_of_each_class_stays(spark, as_if_huge, capsys):
 
 def test_no_documents_give_no_classes(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_unrelated_texts_under_one_id_both_stay(spark):
+    rows = [(1, prose(1, 50)), (1, prose(2, 50))]
+    kept = simhash.drop_near_duplicates(documents(spark, [*rows, (2, rows[0][1]), (3, rows[1][1])]))
+    assert bag(kept, "doc_id", "text") == Counter(rows)

@@ -49,8 +49,15 @@ def simhash_classes(
 
     A null text or one without words has the fingerprint 0, which links like any other. Every row
     gives one row, repeated ones too. A null id links others but names no component. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, texts of any length are read whole, and no rows give no rows.
     """
+    return _linked(docs, shingle_words, max_distance, bucket_limit).drop("root")
+
+
+def _linked(
+    docs: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int = 256
+) -> DataFrame:
+    """`simhash_classes` with each class's `root`, which differs even where two share an id."""
 
     def of_chunk(texts: list[bytes]) -> list[int]:
         return [fingerprint(text, shingle_words) for text in texts]
@@ -68,23 +75,24 @@ def simhash_classes(
     rooted = nodes.join(members, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = lookup(rooted, names, "root", "inner", sample_from=members)
-    named = named.selectExpr("node AS fingerprint", "component_id")
+    named = named.selectExpr("node AS fingerprint", "component_id", "root")
     return lookup(printed, named, "fingerprint", "inner").select(
-        "doc_id", "fingerprint", "component_id", "digest"
+        "doc_id", "fingerprint", "component_id", "digest", "root"
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row, with all its columns, for each `component_id` of `simhash_classes`: that id's.
+    """One row, with all its columns, for each class of `simhash_classes`: that of its smallest id.
 
-    Rows in a class that has no id at all are kept once per text.
+    Unrelated texts under one id both stay. Rows in a class that has no id at all are kept once per
+    text.
     """
-    classes = simhash_classes(docs, shingle_words, max_distance)
+    classes = _linked(docs, shingle_words, max_distance)
     keepers = (
         classes.where("doc_id <=> component_id")
-        .groupBy("doc_id", F.when(F.isnull("doc_id"), F.col("digest")))
+        .groupBy("root", "doc_id", F.when(F.isnull("doc_id"), F.col("digest")))
         .agg(F.min("digest").alias("digest"), F.lit(1).alias("copies"))
     )
     return repeat_rows(docs, _digest(), keepers)
