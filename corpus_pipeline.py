@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of their
-input, and every result is stored before the next stage reads it.
+input, whatever their names, and every result is stored before the next stage reads it. Every stage
+reads texts of any length whole, and gives no rows for no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
+import logging
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +18,52 @@ from tillbook.session import build_session
 from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import materialise, scratch_path, scratch_scope
 
+_log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or lie far from every language of the corpus."""
-    return language.drop_rejected(docs, queries.language_model(docs))
+    """Drop the texts that are null, have no letter or lie far from every language of the corpus.
+
+    Repeated rows are judged alike. If no text has a `lang` to learn from, none can be too far from
+    it, so all with a letter stay and a warning says so.
+    """
+    model = queries.language_model(docs)
+    if not model.languages:
+        _log.warning("no document has a lang to learn from, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.drop_rejected(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group, a repeated row stays once, and null ids come last.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, and bring `n_chars` up to date."""
+    """Put surrogates in the place of personal data, and bring `n_chars` up to date.
+
+    Every row gives one row, repeated rows get the same text, and a null text stays null.
+    """
     replaced = pii.replace_personal_data(docs, queries.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its weight. A repeat keeps its id."""
+    """Drop or repeat documents until each source has its weight. A repeat keeps its id.
+
+    Null is a source like any other, a null text has no words, and repeated rows count separately.
+    """
     return mixing.mixed_documents(docs, queries.mixing_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, repeats included: its place in a sequence, and its ids."""
+    """Every piece of every document, repeats included: its place in a sequence, and its ids.
+
+    A null text counts as empty, and so is one piece that holds just the end mark.
+    """
     vocabulary = tokens.tokenizer_file(queries.VOCABULARY)
     packed = packing.pack_documents(docs, vocabulary, queries.END_ID, queries.SEQUENCE_TOKENS)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
@@ -55,17 +79,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table in the folder `sf_dir`."""
+    """Apply all stages to the `documents` table in the folder `sf_dir`, as a trial.
+
+    The result lies in scratch space, and without a secret key its surrogates use a public one.
+    """
     target = scratch_path(spark, "packed-corpus")
-    write(spark, sf_dir, target)
+    _apply_stages(spark, sf_dir, target)
     return spark.read.parquet(target)
 
 
 def write(spark: SparkSession, sf_dir: str, target: str) -> dict[str, int]:
     """Store the result of `run` in the new folder `target`, and return each stage's row count.
 
-    The results of the earlier stages are removed at the end, even after a failure. Each is a copy
-    of the corpus, and the first two still hold its personal data.
+    A result that is kept needs the session's secret key for its surrogates.
+    """
+    if not spark.conf.get(queries.SURROGATE_KEY_SETTING, None):
+        raise ValueError(f"set {queries.SURROGATE_KEY_SETTING}, the secret key for surrogates")
+    return _apply_stages(spark, sf_dir, target)
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str, target: str) -> dict[str, int]:
+    """The results of the earlier stages are removed at the end, even after a failure.
+
+    Each is a copy of the corpus, and the first two still hold its personal data.
     """
     *preparations, (last_name, last_stage) = STAGES
     docs, rows = queries.read_table(spark, sf_dir, "documents"), {}
