@@ -73,7 +73,8 @@ def of_sizes(sizes):
 )
 def test_trees_of_any_shape_equal_the_plain_ones(spark, sizes, fan_out, tier_levels):
     rows = of_sizes(sizes)
-    manifest = build_manifest(documents(spark, rows, MORE), fan_out=fan_out, tier_levels=tier_levels)
+    docs = documents(spark, rows, MORE)
+    manifest = build_manifest(docs, fan_out=fan_out, tier_levels=tier_levels)
     assert stated(manifest) == plain_manifest(rows, fan_out)
 
 

@@ -35,3 +35,8 @@ def test_it_refuses_before_any_work(spark, tmp_path, capsys, settings, reason):
     with session_settings(spark, settings), pytest.raises(SystemExit):
         corpus_pipeline.main([str(tmp_path), str(tmp_path)])
     assert reason in capsys.readouterr().err
+
+
+def test_a_result_that_is_kept_needs_the_key(spark, tmp_path):
+    with pytest.raises(ValueError, match="secret key"):
+        corpus_pipeline.write(spark, str(tmp_path), str(tmp_path / "packed"))

@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on the sample tables."""
 
+import re
 from hashlib import sha256
 from zlib import crc32
 
@@ -7,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -15,6 +17,7 @@ from tests.llm.test_substrings import by_every_window
 from tests.support import bag
 from tillbook.llm import queries
 from tillbook.llm.reference_sql import EXACT_NEIGHBOURS, FILTER_INTERACTIONS
+from tillbook.llm.tokens import tokenizer_file
 from tillbook.llm.toxicity import fit_toxicity
 from tillbook.sources.scratch import materialise
 
@@ -100,6 +103,33 @@ def test_a_toxic_passage_counts_after_many_thousand_ordinary_words(spark, test_d
     assert alone < 0.5 and np.mean(np.array(with_tails) >= 0.5) >= 0.8
 
 
+def test_packed_pieces_carry_the_checksums_of_the_tokenizers_ids(spark, test_data):
+    data_dir = str(test_data / "sf0.001")
+    plain = Tokenizer.from_file(str(tokenizer_file(queries.VOCABULARY)))
+    ids = {
+        doc_id: np.array([*plain.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        for doc_id, text in column(data_dir, "documents", "text").items()
+    }
+    pieces = queries.packed_pieces(spark, data_dir).collect()
+    assert sum(row.length for row in pieces) == sum(map(len, ids.values()))
+    assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
+
+
+def test_surrogates_leave_no_address_or_card_and_few_other_texts_change(spark, data_dir):
+    texts, private = column(data_dir, "documents", "text"), re.compile(r"[\w.]+@[\w.]+|\d{16}")
+    rows = queries.surrogate_texts(spark, data_dir).collect()
+    before = set(private.findall(" ".join(texts.values())))
+    assert len(set(private.findall(" ".join(row.text for row in rows))) - before) == len(before) > 0
+    assert all((row.n_replaced > 0) == (row.text != texts[row.doc_id]) for row in rows)
+    assert np.mean([any("name" in span.kind for span in row.surrogates) for row in rows]) <= 0.005
+
+
+def test_without_a_language_to_learn_texts_stay_and_a_warning_is_logged(spark, caplog):
+    rows = [(n, text, None) for n, text in enumerate([*ODD_TEXTS[:4], prose(1, 50)])]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows, ", lang string"), "")
+    assert bag(kept, "doc_id") == {(4,): 1} and "no document has a lang" in caplog.text
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     rows = [(n, prose(n, 40 + n), "aa", "abc"[n % 3]) for n in range(60)]
     # The address is made up for the test.

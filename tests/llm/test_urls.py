@@ -81,7 +81,8 @@ def test_the_longest_rule_wins(spark, as_if_huge, inline_rules):
 
 
 def test_few_rules_cause_no_shuffle(spark, model):
-    judged = judge_urls(table(spark, examples(1, 5)), rule_table(spark, [("block", "a", "")]), model)
+    rules = rule_table(spark, [("block", "a", "")])
+    judged = judge_urls(table(spark, examples(1, 5)), rules, model)
     assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
@@ -105,7 +106,8 @@ def test_scores_equal_those_of_a_dense_regression_on_unhashed_grams(spark):
     inputs = np.array([[*(own.get(gram, 0) for gram in known), 1e3] for own in vectors])
     weights = fit_logistic(inputs, np.array([label for _, label in rows]), penalty=0.1)
     model = fit_urls(table(spark, rows), hash_bits=24)
-    scores = dict(judge_urls(table(spark, rows), rule_table(spark), model)["url", "score"].collect())
+    judged = judge_urls(table(spark, rows), rule_table(spark), model)
+    scores = dict(judged.select("url", "score").collect())
     assert [scores[url] for url, _ in rows] == pytest.approx(sigmoid(inputs @ weights), abs=0.01)
 
 

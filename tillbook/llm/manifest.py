@@ -175,7 +175,7 @@ class _Shape:
         return (level + 1, position // self.fan_out), position, digest
 
     def _top_level(self, nodes: pa.Table) -> int:
-        """A first block that is not full is its whole tree, which ends as soon as it is one node."""
+        """A first block that is not full is its whole tree, which ends once it is one node."""
         if nodes["block"][0].as_py():
             return self.levels
         return next(level for level in range(self.levels + 1) if self.fan_out**level >= len(nodes))
