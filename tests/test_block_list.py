@@ -17,7 +17,7 @@ def gains(card, *sightings, new=10):
     return sales("card old amount new till sent", *((card, 9, 0, new, *own) for own in sightings))
 
 
-TWO_TERMINALS = [("T1", jan(2, 8)), ("T1", jan(3, 8)), ("unregistered", jan(4, 8)), ("T3", jan(5, 8))]
+TWO_TERMINALS = [("T1", jan(2, 8)), ("T1", jan(3, 8)), ("T9", jan(4, 8)), ("T3", jan(5, 8))]
 
 
 def test_a_card_is_listed_from_its_second_terminal_or_its_verdict(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_any_history_is_filled_as_by_turns_even_across_slices(spark, as_if_huge,
         while len(steps) < size:
             steps.append(tuple(chance.choice([None, chance.randint(-2, 9)]) for _ in range(3)))
             blanks = chance.choice([0, 0, 1, 2, 3, size // 6])
-            steps += [(None, chance.randint(-3, 3), chance.choice([None, -1])) for _ in range(blanks)]
+            for _ in range(blanks):
+                steps.append((None, chance.randint(-3, 3), chance.choice([None, -1])))
         steps = steps[card % 2 :]
         expected += in_turns(steps, len(ledger))
         ledger += history(str(card), steps, len(ledger))

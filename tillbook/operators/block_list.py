@@ -37,8 +37,9 @@ def card_block_list(ledger: DataFrame, feed: DataFrame, reviews: DataFrame) -> D
     they are loaded yet. A sale that occurs several times counts once, at its lowest amount.
     """
     rows = ledger.select(*FEED.columns).unionByName(feed)
-    verdicts = reviews.where("card_id IS NOT NULL").groupBy("card_id").agg(
-        F.min(F.when(F.col("is_fraud") == 1, F.col("reviewed_on"))).cast(TIME).alias("confirmed_at"),
+    reviewed = reviews.where("card_id IS NOT NULL").groupBy("card_id")
+    verdicts = reviewed.agg(
+        F.expr("min(reviewed_on) FILTER (WHERE is_fraud = 1)").cast(TIME).alias("confirmed_at"),
         F.expr("count_if(is_fraud = 1) > 0 AS is_confirmed"),
         F.expr("count_if(is_fraud = 0) > 0 AS is_cleared"),
     )

@@ -32,7 +32,7 @@ from tillbook.sources.scratch import materialise
 from tillbook.sources.tables import conform, scan_table
 
 LEDGER_HISTORY = CardHistory("ledger_history", fraud.CARD_ORDER)
-# The findings that the latest update from that history added or, with a negative `change`, withdrew.
+# What the latest update from that history added or, with a negative `change`, withdrew.
 FINDING_REVISIONS = Table(
     "finding_revisions",
     fields([LEDGER.schema[name] for name in fraud.DETAILS], finding=TEXT, change=BIGINT),
@@ -99,7 +99,7 @@ def load_and_update_findings(books: Books, rules: Rules = CLASSIC) -> DataFrame:
 
 
 def publish_block_list(books: Books) -> DataFrame:
-    """Replace `BLOCK_LIST`, the cards that terminals must refuse, so that cleared cards leave it."""
+    """Replace `BLOCK_LIST`, the cards that terminals must refuse. Cleared cards leave it."""
     with books.change() as change:
         listed = card_block_list(*books.read_all(LEDGER, FEED, CARD_REVIEWS))
         return change.replace(BLOCK_LIST, listed)

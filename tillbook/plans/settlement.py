@@ -167,7 +167,8 @@ def _book_payouts(change: Change, payouts: DataFrame, width: int = SHORT_COUNTER
         lambda: materialise(payouts.observe(written, F.count("*").alias("rows")), "payouts"),
     )
     issued = written.get["rows"]
-    booked = change.append(SETTLEMENTS, settle.assign_lodge_refs(stored, last_counter, width, issued))
+    numbered = settle.assign_lodge_refs(stored, last_counter, width, issued)
+    booked = change.append(SETTLEMENTS, numbered)
     change.note(SETTLEMENTS, counter=last_counter + issued)
     return booked
 
