@@ -3,10 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
+from tillbook.llm.packets import Post
 from tillbook.llm.substrings import _folded, remove_repeats
 
 
@@ -48,6 +52,27 @@ def test_passages_at_every_alignment_among_odd_rows(spark):
     assert found(spark, rows, 20, shard_bytes=20_000) == by_every_window(rows, 20)
 
 
+def test_many_small_shards_give_the_same_by_way_of_relays(spark):
+    rows = [(n, f"{prose(n, 20)} {prose(n % 7, 25)} {prose(n // 2, 12)}") for n in range(90)]
+    assert found(spark, rows, 10, shard_bytes=600) == by_every_window(rows, 10)
+
+
+def test_relayed_packets_stay_large_and_keep_their_senders():
+    post, content, everyone = Post(stations=95, side=10), {"note": np.int64}, np.arange(95)
+
+    def by_receiver(tables):
+        packets = pa.concat_tables(tables)
+        assert len(packets) <= 10 * 100
+        receivers = sorted(set(packets["receiver"].to_pylist()))
+        return [packets.filter(pc.field("receiver") == receiver) for receiver in receivers]
+
+    sent = by_receiver(post.pack(own, everyone, note=100 * own + everyone) for own in range(95))
+    delivered = by_receiver(post._relay(packets, [content]) for packets in sent)
+    assert [sorted(zip(*post.unpack(packets, content))) for packets in delivered] == [
+        [(sender, 100 * sender + receiver) for sender in everyone] for receiver in everyone
+    ]
+
+
 def test_touching_repeats_make_one_span_and_are_judged_on_the_input(spark):
     rows = [(1, "a b c x d e f"), (2, "y a b c d e f z"), (3, "q b c d q a b")]
     kept = remove_repeats(documents(spark, rows), window_words=3).orderBy("doc_id").collect()

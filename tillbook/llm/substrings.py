@@ -7,12 +7,12 @@ digest and never pair by pair, so a passage in a million documents costs a milli
 Windows that start earlier elsewhere are finally merged into maximal repeats.
 
 Documents are dealt once into shards, and their texts never move again. Shards and index buckets
-exchange *packets*: one row of packed numbers for each shard and bucket, and each key only once.
+exchange packets of numbers, with each key only once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,17 @@ from pyspark.sql.group import GroupedData
 from xxhash import xxh3_128_digest
 
 from tillbook.llm.groups import dealt
+from tillbook.llm.packets import Post
 from tillbook.llm.texts import boundaries, rolling_hashes, utf8, word_hashes
+from tillbook.operators.ordered import repeated
 from tillbook.session import shuffle_partitions
 
 # A probe is 30 bits of a block's hash, and two flags. More bits choose its bucket. A chance hit
 # costs some digests but changes no result.
 _IS_ANCHOR, _IS_REPEATED, _FLAG_BITS, _KEY_BITS = 1, 2, 2, 30
 _LAST_ID = np.iinfo(np.int64).max
-_COPIES_AT_ONCE = 65_536
+# A packet for less of a shard's text than this would be mostly overhead, so it is relayed instead.
+_MIN_BYTES_PER_PACKET = 64
 
 _PROBES = {"probes": np.uint32}
 _HITS = {"keys": np.uint32}
@@ -56,23 +59,25 @@ def remove_repeats(
 
     A null text has no words. Every row gives one row. Null ids come last, and rows with one id
     follow each other in a fixed order, so a repeated row repeats the first. Other columns are
-    ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time.
-    Copies are spread over the shards by their ids. Wholly identical rows cannot be, so where they
-    would overfill a shard they are counted before the shuffle, and two stand for them all.
+    ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time, or more
+    if one text is longer, since no text is cut. Copies are spread over the shards by their ids.
+    Wholly identical rows cannot be, so where they would overfill a shard they are counted before
+    the shuffle, and two stand for them all.
     """
     block_words = (window_words + 1) // 2
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     texts, size = _folded(texts, shard_bytes)
     shards = max(ceil(size / shard_bytes), min(shuffle_partitions(docs.sparkSession), 8))
+    post = Post(shards, ceil(sqrt(shards)) if shard_bytes < _MIN_BYTES_PER_PACKET * shards else 1)
 
     def probe(rows: pa.Table) -> pa.Table:
-        return _Shard(rows, block_words, shards).probes()
+        return _Shard(rows, block_words, post).probes()
 
     def extend(rows: pa.Table, hits: pa.Table) -> pa.Table:
-        return _Shard(rows, block_words, shards).extensions(hits, window_words)
+        return _Shard(rows, block_words, post).extensions(hits, window_words)
 
     def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _without_repeats(_in_order(rows), repeats, window_words)
+        return _without_repeats(_in_order(rows), post.unpack(repeats, _REPEATS)[1], window_words)
 
     def sharded() -> GroupedData:
         # Spark shuffles the texts once and reads that shuffle three times. A range of draws per
@@ -81,16 +86,15 @@ def remove_repeats(
         shard = F.shiftright(F.col("draw") * shards, 32).cast("int")
         return dealt(drawn.withColumn("shard", shard), "shard", shards)
 
-    def answered(packets: DataFrame, answer: Callable, columns: dict) -> GroupedData:
-        replies = dealt(packets, "bucket", shards).applyInArrow(answer, _packet_schema(columns))
-        return dealt(replies, "shard", shards)
-
-    probes = sharded().applyInArrow(probe, _packet_schema(_PROBES))
-    with_hits = sharded().cogroup(answered(probes, _find_hits, _HITS))
-    extensions = with_hits.applyInArrow(extend, _packet_schema(_EXTENSIONS | _REPEATS))
-    with_repeats = sharded().cogroup(answered(extensions, _find_repeats, _REPEATS))
-    kept = with_repeats.applyInArrow(cut, _RESULT)
-    return _unfolded(kept).withColumn("text", F.col("text").cast("string"))
+    probes = post.deliver(sharded().applyInArrow(probe, post.schema(_PROBES)), _PROBES)
+    hits = probes.applyInArrow(lambda own: _find_hits(own, post), post.schema(_HITS))
+    with_hits = sharded().cogroup(post.deliver(hits, _HITS))
+    extensions = with_hits.applyInArrow(extend, post.schema(_EXTENSIONS, _REPEATS))
+    repeats = post.deliver(extensions, _EXTENSIONS, _REPEATS).applyInArrow(
+        lambda own: _find_repeats(own, post), post.schema(_REPEATS)
+    )
+    kept = sharded().cogroup(post.deliver(repeats, _REPEATS)).applyInArrow(cut, _RESULT)
+    return repeated(kept, "copies").withColumn("text", F.col("text").cast("string"))
 
 
 def _folded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
@@ -109,22 +113,13 @@ def _folded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     return counted.select("doc_id", "text", first_and_rest), needed_bytes
 
 
-def _unfolded(rows: DataFrame) -> DataFrame:
-    """Each row as often as its `copies` says, without ever holding them all."""
-    return (
-        rows.withColumn("copies", F.expr(f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE}))"))
-        .withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {_COPIES_AT_ONCE})))"))
-        .drop("copies")
-    )
-
-
 class _Shard:
     """Some documents in order. A word's *place* is the number of the shard's words before it."""
 
-    def __init__(self, rows: pa.Table, block_words: int, buckets: int) -> None:
+    def __init__(self, rows: pa.Table, block_words: int, post: Post) -> None:
         rows = _in_order(rows)
         self._number = rows["shard"][0].as_py()
-        self._block_words, self._buckets = block_words, buckets
+        self._block_words, self._post = block_words, post
         self._texts = rows["text"]
         self._doc_ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()
 
@@ -135,17 +130,18 @@ class _Shard:
         self._block_places = self._places_with_room(block_words)
         blocks = rolling_hashes(np.concatenate(hashes), block_words)[self._block_places]
         # The bucket in the high bits, and the key within it in the low ones.
-        self._keys = _scaled(blocks >> 32, buckets) << _KEY_BITS | blocks & (1 << _KEY_BITS) - 1
+        buckets = _scaled(blocks >> 32, post.stations)
+        self._keys = buckets << _KEY_BITS | blocks & (1 << _KEY_BITS) - 1
 
     def probes(self) -> pa.Table:
         """Each distinct run of a block's length: whether it is a block, and whether it recurs."""
         offsets = self._block_places - self._starts[self._owners[self._block_places]]
         merged = _merge_probes(self._keys << _FLAG_BITS | (offsets % self._block_words == 0))
-        return _packets(self._number, merged >> 32, probes=merged.astype(np.uint32))
+        return self._post.pack(self._number, merged >> 32, probes=merged.astype(np.uint32))
 
     def extensions(self, hits: pa.Table, window_words: int) -> pa.Table:
         """The digest and first place of each window around a hit. Later places are repeats."""
-        keys, senders = _unpacked(hits, "keys", np.uint32, "bucket")
+        senders, keys = self._post.unpack(hits, _HITS)
         hit_keys = senders.astype(np.uint64) << _KEY_BITS | keys
         is_hit = pc.is_in(self._keys, pa.array(hit_keys)).to_numpy(zero_copy_only=False)
         hit_places = np.append(self._block_places[is_hit], _LAST_ID)
@@ -158,16 +154,16 @@ class _Shard:
         is_first = _is_first([head, rest], [places])
         repeats = places[~is_first]
         head, rest, places = head[is_first], rest[is_first], places[is_first]
-        found = _packets(
+        found = self._post.pack(
             self._number,
-            _scaled(rest >> 32, self._buckets),
+            _scaled(rest >> 32, self._post.stations),
             head=head,
             tail=rest.astype(np.uint32),
             doc_ids=self._doc_ids[self._owners[places]],
             places=places.astype(np.uint32),
         )
         # What is known to repeat goes to the last pass by way of the shard's own bucket.
-        known = _packets(self._number, self._number, repeats=repeats.astype(np.uint32))
+        known = self._post.pack(self._number, self._number, repeats=repeats.astype(np.uint32))
         return pa.concat_tables([found, known], promote_options="default")
 
     def _places_with_room(self, words: int) -> np.ndarray:
@@ -185,31 +181,30 @@ class _Shard:
             yield b"".join(map(xxh3_128_digest, map(text.__getitem__, windows)))
 
 
-def _find_hits(packets: pa.Table) -> pa.Table:
+def _find_hits(packets: pa.Table, post: Post) -> pa.Table:
     """Tell each shard which of its keys are blocks that occur more than once."""
-    probes, senders = _unpacked(packets, "probes", np.uint32, "shard")
+    senders, probes = post.unpack(packets, _PROBES)
     merged = _merge_probes(probes)
     both = _IS_ANCHOR | _IS_REPEATED
     keys, hit_keys = probes >> _FLAG_BITS, merged[merged & both == both] >> _FLAG_BITS
     is_hit = pc.is_in(keys, pa.array(hit_keys)).to_numpy(zero_copy_only=False)
-    return _packets(senders[is_hit], packets["bucket"][0].as_py(), keys=keys[is_hit])
+    return post.pack(packets["receiver"][0].as_py(), senders[is_hit], keys=keys[is_hit])
 
 
-def _find_repeats(packets: pa.Table) -> pa.Table:
+def _find_repeats(packets: pa.Table, post: Post) -> pa.Table:
     """Tell each shard the places of its windows that start earlier somewhere."""
-    found = {name: _unpacked(packets, name, kind, "shard") for name, kind in _EXTENSIONS.items()}
-    places, senders = found["places"]
-    is_first = _is_first([found["head"][0], found["tail"][0]], [found["doc_ids"][0], senders])
-    known, known_by = _unpacked(packets, "repeats", np.uint32, "shard")
-    return _packets(
+    senders, head, tail, doc_ids, places = post.unpack(packets, _EXTENSIONS)
+    is_first = _is_first([head, tail], [doc_ids, senders])
+    known_by, known = post.unpack(packets, _REPEATS)
+    return post.pack(
+        packets["receiver"][0].as_py(),
         np.concatenate([senders[~is_first], known_by]),
-        packets["bucket"][0].as_py(),
         repeats=np.concatenate([places[~is_first], known]),
     )
 
 
-def _without_repeats(rows: pa.Table, repeats: pa.Table, window_words: int) -> pa.Table:
-    places = np.sort(_unpacked(repeats, "repeats", np.uint32, "bucket")[0]).astype(np.int64)
+def _without_repeats(rows: pa.Table, repeats: np.ndarray, window_words: int) -> pa.Table:
+    places = np.sort(repeats).astype(np.int64)
     results, start = [], 0
     for text in rows["text"]:
         words = text.as_py().split()
@@ -257,31 +252,3 @@ def _is_first(keys: list[np.ndarray], order: list[np.ndarray]) -> np.ndarray:
 def _scaled(draws: np.ndarray, count: int) -> np.ndarray:
     """Even 32-bit draws as even numbers below `count`."""
     return draws * np.uint64(count) >> 32
-
-
-def _packets(shard: np.ndarray | int, bucket: np.ndarray | int, **values: np.ndarray) -> pa.Table:
-    """One row for each shard and bucket, with the bytes of the `values` that belong to both."""
-    routes = np.asarray(shard, np.int64) << 32 | np.asarray(bucket, np.int64)
-    routes = np.broadcast_to(routes, next(iter(values.values())).shape)
-    order = np.argsort(routes, kind="stable")
-    firsts = np.flatnonzero(np.diff(routes[order], prepend=-1))
-    distinct = routes[order[firsts]]
-    columns = {"shard": (distinct >> 32).astype(np.int32), "bucket": distinct.astype(np.int32)}
-    for name, array in values.items():
-        offsets = (np.append(firsts, len(order)) * array.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array[order])]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.table(columns)
-
-
-def _unpacked(
-    packets: pa.Table, name: str, kind: type, sender: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """All the numbers in one column of the packets, and for each its packet's `sender`."""
-    parts = [np.frombuffer(part or b"", kind) for part in packets[name].to_pylist()]
-    senders = np.repeat(packets[sender].to_numpy(), np.fromiter(map(len, parts), np.int64))
-    return np.concatenate([np.empty(0, kind), *parts]), senders
-
-
-def _packet_schema(columns: dict) -> str:
-    return ", ".join(["shard int", "bucket int", *(f"{name} binary" for name in columns)])
