@@ -6,6 +6,7 @@ A term is *common* if the former are more. Everything after that is joins of tho
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tillbook.llm.bit_filter import BitFilter
 from tillbook.llm.people import CLAIMS, SIGHTINGS, Evidence, Reader, survey
 from tillbook.llm.texts import chunks, decoded, per_text, utf8
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialise
 
-_READINGS = f"digest long, claims {CLAIMS}, term long, lower_by long"
+_READINGS = f"digest long, claims {CLAIMS}, term long, lower long, capital long"
+# Texts are read in chunks that fit a processor's cache.
+_CHUNK_BYTES = 128 << 10
 
 
 def text_digest() -> Column:
     return F.xxhash64("text").alias("digest")
 
 
-def corpus_mentions(docs: DataFrame, filter_bits: int = 28) -> DataFrame:
+def corpus_mentions(docs: DataFrame, filter_bits: int = 1 << 28) -> DataFrame:
     """For each text's `digest`, its mentions: `precedence`, `start`, `end`, `kind` and `value`.
 
-    Mentions may overlap. Tasks learn which terms to report from a filter of `2 ** filter_bits`
-    bits. A crowded filter makes them report more, but changes no result.
+    Mentions may overlap. Tasks learn which terms to report from a filter of at most
+    `filter_bits`. A crowded filter makes them report more, but changes no result.
     """
     found = per_text(
         lambda texts: [survey(decoded(text)) for text in texts],
@@ -41,8 +45,9 @@ def corpus_mentions(docs: DataFrame, filter_bits: int = 28) -> DataFrame:
     surveyed = materialise(surveyed.where("size(claims) > 0"), "surveyed")
     names = materialise(_possible_names(surveyed.select(F.inline("sightings"))), "possible-names")
     claims = surveyed.select("digest", F.inline("claims"))
-    if len(sought := _filter_of(names, filter_bits)):
-        readings = _read_again(docs, sought, filter_bits)
+    sought = BitFilter.of(names.selectExpr("explode(array(name, given, family))"), filter_bits)
+    if sought.words.any():
+        readings = _read_again(docs, sought)
         claims = claims.union(readings.select("digest", F.inline("claims")))
         claims = _upheld(claims, materialise(_judged(names, readings), "judged-names"))
     else:
@@ -60,38 +65,25 @@ def _possible_names(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _filter_of(names: DataFrame, filter_bits: int) -> pa.Table:
-    """The non-zero 64-bit words of a filter that has a bit set for every term of the names."""
-    slots = names.selectExpr("explode(array(name, given, family)) AS term").selectExpr(
-        f"shiftright(term % {1 << filter_bits}, 6) AS word",
-        "shiftleft(1L, CAST(term % 64 AS INT)) AS bits",
-    )
-    return slots.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-
-
-def _read_again(docs: DataFrame, sought: pa.Table, filter_bits: int) -> DataFrame:
-    """Rows of a text's `claims`, and rows of how many more texts have a `term` in lower case."""
-    shared = docs.sparkSession.sparkContext.broadcast(sought)
+def _read_again(docs: DataFrame, sought: BitFilter) -> DataFrame:
+    """Rows of a text's `claims`, and rows of how many texts have a `term` in either case."""
+    shared = docs.sparkSession.sparkContext.broadcast(sought.words)
     schema = to_arrow_schema(DataType.fromDDL(_READINGS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(1 << filter_bits - 6, np.int64)
-        words[shared.value["word"].to_numpy()] = shared.value["bits"].to_numpy()
-
-        def is_sought(terms: np.ndarray) -> np.ndarray:
-            return words[(terms >> 6) % len(words)] >> terms % 64 & 1 > 0
-
+        reader = Reader(BitFilter(shared.value))
         for batch in batches:
-            digests = iter(batch["digest"].to_pylist())
-            for texts in chunks(batch["text"]):
-                reader = Reader(is_sought)
-                claims, uses = zip(*(reader.read(decoded(text)) for text in texts))
-                rows = [{"digest": key, "claims": own} for own, key in zip(claims, digests) if own]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                signed, counts = np.unique(np.concatenate(uses), return_counts=True)
-                absent = [pa.nulls(len(signed), kind) for kind in schema.types[:2]]
-                tallies = [signed ^ signed >> 63, np.where(signed < 0, counts, -counts)]
-                yield pa.record_batch(absent + tallies, schema)
+            digests, rows, uses = iter(batch["digest"].to_pylist()), [], []
+            for texts in chunks(batch["text"], _CHUNK_BYTES):
+                claims, used = reader.read(list(map(decoded, texts)))
+                keys = list(islice(digests, len(texts)))
+                rows += [{"digest": keys[number], "claims": own} for number, own in claims.items()]
+                uses.append(used)
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            signed, counts = np.unique(np.concatenate(uses), return_counts=True)
+            absent = [pa.nulls(len(signed), kind) for kind in schema.types[:2]]
+            tallies = [signed ^ signed >> 63, counts * (signed < 0), counts * (signed >= 0)]
+            yield pa.record_batch(absent + tallies, schema)
 
     texts = docs.select(text_digest(), utf8(F.col("text")).alias("text"))
     readings = materialise(texts.mapInArrow(read, _READINGS), "readings")
@@ -105,17 +97,18 @@ def _judged(names: DataFrame, readings: DataFrame) -> DataFrame:
     A name that no text introduces needs two of four signs: its given name is not common, its family
     name is not common, a context suits a person, and its given name is a certain person's too.
     """
-    common = readings.groupBy("term").agg(F.sum("lower_by").alias("lower_by")).where("lower_by > 0")
+    uses = readings.where("term IS NOT NULL").groupBy("term").sum("lower", "capital")
+    uses = materialise(uses.toDF("term", "lower", "capital"), "term-uses")
     attested = names.where(F.col("evidence") == Evidence.CERTAIN).select("given").distinct()
-    common, judged = materialise(common.select("term"), "common-terms"), names
-    for flag, key, terms in (
-        *((f"common_{key}", key, common) for key in ("name", "given", "family")),
-        ("is_attested", "given", attested),
-    ):
-        flagged = terms.toDF(key).withColumn(flag, F.lit(True))
-        judged = lookup(judged, flagged, key, sample_from=names).fillna(False, flag)
+    judged = lookup(names, attested.withColumn("is_attested", F.lit(True)), "given")
+    for key in ("name", "given", "family"):
+        own = uses.toDF(key, f"lower_{key}", f"capital_{key}")
+        judged = lookup(judged, own, key, sample_from=names).fillna(0, own.columns[1:])
+        # A name that is itself typed in lower case does not make its words common.
+        elsewhere = "lower_name" if key == "name" else f"lower_{key} - lower_name"
+        judged = judged.withColumn(f"common_{key}", F.expr(f"{elsewhere} > capital_{key}"))
     signs = f"""int(NOT common_given) + int(NOT common_family) + int(evidence = {Evidence.CONTEXT})
-        + int(is_attested AND evidence > {Evidence.ODD_FORM})"""
+        + int(is_attested IS TRUE AND evidence > {Evidence.ODD_FORM})"""
     is_person = f"""evidence = {Evidence.CERTAIN} OR {signs} >= 2
         AND NOT is_thing AND NOT common_name AND (within_sentence OR NOT common_given)"""
     return judged.withColumn("is_person", F.expr(is_person))

@@ -211,6 +211,12 @@ _REST_OF_NAME = (
     rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<family>{NAME})\b"
 )
 _CAPITALISED = regex.compile(r"\p{Lu}\p{L}++")
+# The standard library's patterns scan much faster, but know no Unicode classes.
+_CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(1 << 16))))}]"
+_NAME_START = re.compile(
+    rf"{_CAPITAL}(?<!{_CAPITAL}.)"
+    rf"(?=[\w'’-]{{1,64}}+[.,]? (?:\w{{2,5}} ){{0,2}}(?:\w['’])?{_CAPITAL})"
+)
 _CUE = regex.compile(r"\p{Lu}\p{Ll}++(?=(?:-\p{L}++|\.)? (?:\p{Ll}{2,5} ){0,2}\p{Lu})")
 _AFTER_A_TITLE = regex.compile(rf"\.? {_REST_OF_NAME}")
 _AFTER_GIVEN = regex.compile(rf"(?:-(?P<given>{_NAME_PART}))? {_REST_OF_NAME}")
@@ -229,7 +235,8 @@ def find_mentions(text: str) -> list[Mention]:
     These are the names that it introduces; postal, e-mail, IP and MAC addresses; phone, card, bank
     account and identity numbers; passwords, access tokens and private keys.
     """
-    parts = [part for name in introduced_names(text) for part in name_parts(text, *name)]
+    introduced = introduced_names(text, name_starts(text))
+    parts = [part for name in introduced for part in name_parts(text, *name)]
     names = [*(name_mention(text, *part) for part in parts), *recurrences(text, parts)]
     return without_overlaps([*formatted_mentions(text), *names], len(text))
 
@@ -260,12 +267,26 @@ def mailbox_parts(text: str, mention: Mention) -> list[Mention]:
     return [*(name_mention(text, *name) for name in names), domain]
 
 
-def introduced_names(text: str) -> Iterator[tuple[str | None, _Spans, _Spans]]:
+def name_starts(text: str) -> list[int]:
+    """Where a capitalised word has another close behind it. Other places need no closer look."""
+    return [capital.start() for capital in _NAME_START.finditer(text)]
+
+
+def matches_at(match: Callable, text: str, starts: list[int]) -> Iterator:
+    """What `match` finds at each of the `starts` that no earlier find covers."""
+    end = 0
+    for start in starts:
+        if start >= end and (found := match(text, start)):
+            end = found.end()
+            yield found
+
+
+def introduced_names(text: str, starts: list[int]) -> Iterator[tuple[str | None, _Spans, _Spans]]:
     """Each name after a title, a known given name or a set phrase.
 
     It comes as its gender, if that shows, and the places of its given and its family names.
     """
-    for cue in _CUE.finditer(text):
+    for cue in matches_at(_CUE.match, text, starts):
         word = cue[0].lower()
         if word in TITLES and (rest := _rest_of_name(_AFTER_A_TITLE.match, text, cue.end())):
             yield TITLES[word], *rest

@@ -6,14 +6,14 @@ with the evidence that its context gives. Words and full names are *terms*, know
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import regex
-from xxhash import xxh3_64_intdigest
 
 from tillbook.llm import entities
+from tillbook.llm.bit_filter import BitFilter
 from tillbook.llm.entities import Mention, name_mention
 from tillbook.llm.names import (
     AFTER_PEOPLE,
@@ -25,6 +25,7 @@ from tillbook.llm.names import (
     THINGS,
     TITLES,
 )
+from tillbook.llm.texts import all_characters, boundaries, code_points
 
 CLAIMS = (
     "array<struct<precedence: int, start: long, end: long, kind: string, value: string,"
@@ -36,11 +37,10 @@ SIGHTINGS = (
 )
 
 _TERM_MASK = (1 << 63) - 1
-_ODD_MULTIPLIER = 0x1E3779B97F4A7C15
+_BASE = 0x1E3779B97F4A7C15
 _MAX_NAME_WORDS = 3
 
 _PARTICLE = "|".join(PARTICLES)
-_WORD = re.compile(r"[^\W\d_]{2,}")
 _CAPITALISED_RUN = regex.compile(
     rf"(?<![\w'’-])(?P<word>{entities.NAME})"
     rf"(?: (?P<initial>\p{{Lu}}\. ?){{0,3}}(?:(?:van|von|bin) (?:de[nr] )?)?"
@@ -50,8 +50,10 @@ _SHOUTED_OR_TURNED = regex.compile(
     r"\b(?:(?P<given>\p{Lu}{3,}+) (?=(?P<family>\p{Lu}{2,}+)\b)"
     r"|(?P<family>\p{Lu}\p{L}++), (?=(?P<given>\p{Lu}\p{L}++)\b(?! \p{Lu}\p{L})))"
 )
-_WITHIN_A_NAME = regex.compile(rf"(?i)[._-]|\s+(?:(?:\p{{L}}\.|{_PARTICLE})\s+)*(?:\p{{L}}['’])?")
-_WITHIN_A_TURNED_NAME = re.compile(r",?\s+")
+_GAP = regex.compile(rf"(?i)[._-]|\s+(?:(?:\p{{L}}\.|{_PARTICLE})\s+)*(?:\p{{L}}['’])?")
+_TURNED_GAP = re.compile(r",?\s+")
+
+_Terms = int | np.ndarray
 
 
 class Evidence:
@@ -88,11 +90,15 @@ class Sighting(NamedTuple):
 
 
 def word_term(word: str) -> int:
-    return xxh3_64_intdigest(word.lower().encode()) & _TERM_MASK
+    """A polynomial hash of the letters in any case, as `Reader` computes it for whole texts."""
+    total = 0
+    for letter in reversed(word):
+        total = (total * _BASE + _folded(letter)) & _TERM_MASK
+    return _mixed(total)
 
 
-def name_term[T: (int, np.ndarray)](given: T, family: T) -> T:
-    return (given * _ODD_MULTIPLIER + family) & _TERM_MASK
+def name_term(given: _Terms, family: _Terms) -> _Terms:
+    return _mixed(given * _BASE + family)
 
 
 def survey(text: str) -> tuple[list[Claim], list[Sighting]]:
@@ -105,14 +111,15 @@ def survey(text: str) -> tuple[list[Claim], list[Sighting]]:
         sightings.add(Sighting(name_term(*terms), *terms, gender, evidence, opens))
         return name_term(*terms)
 
-    for gender, given, family in entities.introduced_names(text):
+    name_starts = entities.name_starts(text)
+    for gender, given, family in entities.introduced_names(text, name_starts):
         parts += [(*part, None) for part in entities.name_parts(text, gender, given, family)]
         # A name of one word is reported too, so that the corpus's uses of that word are counted.
         evidence = Evidence.CERTAIN if given and family else Evidence.THING
         sight(given or family, family or given, gender, evidence)
     formatted, introduced = entities.formatted_mentions(text), {start for start, *_ in parts}
     taken = {place for mention in formatted for place in range(mention.start, mention.end)}
-    for given, family, evidence in _possible_names(text):
+    for given, family, evidence in _possible_names(text, name_starts):
         starts = {start for start, _ in given + family}
         if not (starts <= introduced or starts & taken):
             name = sight(given, family, None, evidence)
@@ -129,54 +136,71 @@ def survey(text: str) -> tuple[list[Claim], list[Sighting]]:
 
 
 class Reader:
-    """Reads texts for the terms that `is_sought` passes, which may also pass others."""
+    """Reads texts for the terms that pass the filter `sought`."""
 
-    def __init__(self, is_sought: Callable[[np.ndarray], np.ndarray]) -> None:
-        self._is_sought, self._terms = is_sought, _SignedTerms()
+    def __init__(self, sought: BitFilter) -> None:
+        characters = all_characters()
+        self._sought, self._powers = sought, np.empty((2, 0), np.int64)
+        self._particles = list(map(word_term, PARTICLES))
+        self._letters = np.where(np.strings.isalpha(characters), characters.view(np.int32), 0)
+        cased = np.flatnonzero(np.strings.isupper(characters) | np.strings.islower(characters))
+        self._letters[cased] = list(map(_folded, characters[cased]))
 
-    def read(self, text: str) -> tuple[list[Claim], np.ndarray]:
-        """The claims of the sought full names, in any case and order, and the text's *uses*.
+    def read(self, texts: list[str]) -> tuple[dict[int, list[Claim]], np.ndarray]:
+        """By text number, the claims of sought full names in any case and order; and all *uses*.
 
-        Those are its distinct sought terms, complemented where they are in lower case. A word in
-        lower case does not count within a full name.
+        Those are each text's distinct sought terms, complemented where they are in lower case.
         """
-        signed = np.fromiter(map(self._terms.__getitem__, _WORD.findall(text)), np.int64)
-        places = np.flatnonzero(signed)
-        signed = signed[places]
-        terms, is_lower = signed ^ signed >> 63, signed < 0
-        is_used, uses, found = self._is_sought(terms), [], []
-        pairs = np.flatnonzero(is_used[:-1] & is_used[1:])
-        for given, family in ((pairs, pairs + 1), (pairs + 1, pairs)) if len(pairs) else ():
-            names = name_term(terms[given], terms[family])
-            found += np.column_stack([names, given, family])[self._is_sought(names)].tolist()
-        words, claims, parts = list(_WORD.finditer(text)) if found else [], [], []
-        for name, given, family in found:
-            first, second = (words[places[at]] for at in sorted([given, family]))
-            gap = _WITHIN_A_NAME if given < family else _WITHIN_A_TURNED_NAME
-            if not gap.fullmatch(text, first.end(), second.start()):
-                continue
-            spans = ([words[places[at]].span()] for at in (given, family))
-            own = list(entities.name_parts(text, None, *spans))
-            lowered = [at for at in (given, family) if is_lower[at]]
-            is_used[lowered] = False
-            uses.append(~name if lowered else name)
-            if lowered or first[0].isupper() and second[0].isupper():
-                doubt = int(terms[lowered[0]]) if len(lowered) == 1 else name
-                mentions = (name_mention(text, *part) for part in own)
-                claims += [Claim(Precedence.FULL_NAME, *part, name, doubt) for part in mentions]
-            else:
-                parts += [(*part, name) for part in own]
-        uses = np.unique(np.concatenate([signed[is_used], np.array(uses, np.int64)]))
-        return claims + _name_claims(text, parts), uses
-
-
-class _SignedTerms(dict):
-    """Each word's term, complemented if it is in lower case, and 0 for a name's particles."""
-
-    def __missing__(self, word: str) -> int:
-        term = word_term(word)
-        self[word] = 0 if word in PARTICLES else ~term if word[0].islower() else term
-        return self[word]
+        joined, edges = "\0".join(texts), boundaries([len(text) + 1 for text in texts])
+        spans, terms, is_lower = self._words(joined)
+        owners = np.searchsorted(edges, spans[:, 0], "right") - 1
+        used = np.flatnonzero(self._sought.passes(terms))
+        uses = [np.column_stack([owners[used], np.where(is_lower, ~terms, terms)[used]])]
+        pairs, claims, parts = used[:-1][np.diff(used) == 1], {}, {}
+        for gap, givens, families in ((_GAP, pairs, pairs + 1), (_TURNED_GAP, pairs + 1, pairs)):
+            names = name_term(terms[givens], terms[families])
+            found = np.column_stack([names, pairs, givens, families])[self._sought.passes(names)]
+            for name, first, *words in found.tolist():
+                if not gap.fullmatch(joined, spans[first, 1], spans[first + 1, 0]):
+                    continue
+                owner, lowered = int(owners[first]), terms[words][is_lower[words]].tolist()
+                text, (given, family) = texts[owner], (spans[words] - edges[owner]).tolist()
+                own = entities.name_parts(text, None, [given], [family])
+                listed = claims.setdefault(owner, [])
+                uses.append([[owner, ~name if lowered else name]])
+                if lowered:
+                    doubt = lowered[0] if len(lowered) == 1 else name
+                    mentions = (name_mention(text, *part) for part in own)
+                    listed += [Claim(Precedence.FULL_NAME, *part, name, doubt) for part in mentions]
+                else:
+                    parts.setdefault(owner, []).extend((*part, name) for part in own)
+        for owner, own in parts.items():
+            claims[owner] += _name_claims(texts[owner], own)
+        users, signed = np.concatenate(uses).T
+        return claims, signed[np.unique(signed + users * _BASE, return_index=True)[1]]
+
+    def _words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The span and term of each word, and if it is in lower case. Initials and particles go."""
+        points = code_points(text + " ")
+        letters = self._letters[points]
+        spans = np.flatnonzero(np.diff(letters > 0, prepend=False)).reshape(-1, 2)
+        if self._powers.shape[1] < len(points):
+            factors = np.array([[_BASE], [pow(_BASE, -1, _TERM_MASK + 1)]])
+            self._powers = np.cumprod(np.broadcast_to(factors, (2, len(points) * 5 // 4)), axis=1)
+        (rising, falling), starts = self._powers, spans[:, 0]
+        terms = _mixed(np.add.reduceat(letters * rising[: len(points)], starts) * falling[starts])
+        is_lower = letters[starts] == points[starts]
+        is_kept = (spans[:, 1] - starts > 1) & ~(is_lower & np.isin(terms, self._particles))
+        return spans[is_kept], terms[is_kept], is_lower[is_kept]
+
+
+def _folded(letter: str) -> int:
+    return ord(letter.casefold()[0])
+
+
+def _mixed(total: _Terms) -> _Terms:
+    spread = total * _BASE & _TERM_MASK
+    return spread ^ spread >> 31
 
 
 def _name_claims(text: str, parts: list[tuple[int, int, str, int | None]]) -> list[Claim]:
@@ -204,9 +228,9 @@ def _lone_claims(text: str, mention: Mention, kinds: dict[int | None, str]) -> l
     ]
 
 
-def _possible_names(text: str) -> Iterator[tuple[list, list, int]]:
+def _possible_names(text: str, starts: list[int]) -> Iterator[tuple[list, list, int]]:
     """The places of the given and the family names of whatever is written like a full name."""
-    for run in _CAPITALISED_RUN.finditer(text):
+    for run in entities.matches_at(_CAPITALISED_RUN.match, text, starts):
         spans = run.spans("word")
         words = [text[start:end].lower() for start, end in spans]
         is_opener = len(words) > 2 and entities.opens_sentence(text, run.start())
@@ -225,7 +249,7 @@ def _possible_names(text: str) -> Iterator[tuple[list, list, int]]:
         else:
             evidence = Evidence.CAPITALS
         yield *(entities.words_within(text, own) for own in (spans[:-1], spans[-1:])), evidence
-    for pair in _SHOUTED_OR_TURNED.finditer(text):
+    for pair in entities.matches_at(_SHOUTED_OR_TURNED.match, text, starts):
         family = pair["family"].lower()
         is_word = any(family in own for own in (FUNCTION_WORDS, BEFORE_PEOPLE, THINGS, GENDER_OF))
         if pair["given"].lower() in GENDER_OF and not is_word:

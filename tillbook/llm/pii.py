@@ -1,8 +1,9 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
 The corpus's mentions are gathered first, and each distinct entity draws a surrogate from the key
-until it has one that is free. Each text is then joined to its list of edits, which holds places and
-surrogates but no real value. Only texts that have edits go back to Python.
+until it has one that is free. That gives a list of edits for each text, which holds places and
+surrogates but no real value. A bounded filter picks out the texts that may have edits. Only those
+are joined and sent back to Python; the others stay where they are.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillbook.llm.bit_filter import BitFilter
 from tillbook.llm.census import corpus_mentions, text_digest
 from tillbook.llm.entities import Mention, without_overlaps
 from tillbook.llm.surrogates import STRICT_ATTEMPTS, styled_like, surrogate
@@ -66,10 +68,15 @@ def replace_personal_data(
         rows = zip(texts, edits.to_pylist())
         return pa.array([_rewritten(text.as_py(), own) for text, own in rows], arrow_type)
 
+    edits = spark.read.schema(edits.schema).parquet(path)
+    may_change = BitFilter.of(edits.select("digest")).condition(spark, F.col("digest"))
     rows = docs.select(F.struct("*").alias("row"), text_digest())
-    rows = lookup(rows, spark.read.schema(edits.schema).parquet(path), "digest")
-    to_edit = F.when(F.isnotnull("edits"), F.col("row.text").cast("binary"))
-    rows = rows.select("row", rewrite(to_edit, "edits").alias("new"))
+    no_change = F.struct(F.lit(None), F.array()).cast(spark_type)
+    rows = (
+        lookup(rows.where(may_change), edits, "digest")
+        .select("row", rewrite(F.col("row.text").cast("binary"), "edits").alias("new"))
+        .union(rows.where(~may_change).select("row", no_change))
+    )
     row = F.col("row").withField("text", F.coalesce(F.col("new.text").cast("string"), "row.text"))
     row = row.withField(spans_column, F.col("new.spans")) if spans_column else row
     return rows.select(row.alias("row")).select("row.*")
