@@ -32,8 +32,9 @@ from tillbook.session import shuffle_partitions
 # costs some digests but changes no result.
 _IS_ANCHOR, _IS_REPEATED, _FLAG_BITS, _KEY_BITS = 1, 2, 2, 30
 _LAST_ID = np.iinfo(np.int64).max
-# A packet for less of a shard's text than this would be mostly overhead, so it is relayed instead.
-_MIN_BYTES_PER_PACKET = 64
+# Relays send every number twice. That pays only when a direct packet would carry the numbers of
+# just a few words, so that the shuffle has nearly a row per word.
+_MIN_BYTES_PER_PACKET = 16
 
 _PROBES = {"probes": np.uint32}
 _HITS = {"keys": np.uint32}
