@@ -169,7 +169,7 @@ def test_pending_settlements_are_updated_and_only_the_first_takes_the_rows(books
     assert values(books.settled_ledger(), "lodge_ref") == ["053020180000006"] * 2
 
 
-CLOSE_STAGES = ["complete_run", "prepare_documents", "fraud_report"]
+CLOSE_STAGES = ["complete_run", "prepare_documents", "refresh_findings"]
 
 
 @pytest.fixture

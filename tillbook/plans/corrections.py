@@ -86,4 +86,6 @@ def reverse_day(books: Books, day: date) -> DataFrame:
             change.replace(SETTLEMENTS, settlements.where(~is_cancelled))
             affected = change.withdraw_files(LEDGER, released_among)
             change.append(LEDGER, reopened(affected).drop("released_ref"))
+            # The transactions are the same as before, so what was noted about them still holds.
+            change.note(LEDGER, **books.notes(LEDGER))
     return reopened(ledger)

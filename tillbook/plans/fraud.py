@@ -124,7 +124,8 @@ def _check_new_loads(change: Change, rules: Rules) -> DataFrame | None:
     books = change.draft
     unchecked = books.notes(LEDGER).get("unchecked_loads")
     made_under = {books.notes(table).get("check_every_row") for table in _TABLES.values()}
-    if unchecked is None or made_under != {rules.check_every_row}:
+    is_filed = unchecked is not None and books.has(LEDGER_HISTORY.rows)
+    if not is_filed or made_under != {rules.check_every_row}:
         return None
     arrivals = scan_table(books.spark, LEDGER, *unchecked).select(*LEDGER_HISTORY.columns)
     neighbours = materialise(LEDGER_HISTORY.extend(change, arrivals), "neighbours")
