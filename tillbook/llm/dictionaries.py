@@ -102,7 +102,7 @@ def train_dictionaries(
     strings, passages = _telling_passages(toxic, ordinary)
     telling, lookalikes = _content(passages, dictionary_bytes), Counter()
     trained = Dictionaries(telling, b"", window_words)
-    # Each round reads twice as many texts, and finds only what the rounds before have not covered.
+    # Each turn reads twice as many texts, and finds only what the turns before have not covered.
     for turn in range(len(ordinary).bit_length()):
         comparison = Comparison(trained)
         for text in ordinary[(1 << turn) - 1 : (2 << turn) - 1]:

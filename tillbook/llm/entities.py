@@ -83,6 +83,9 @@ def _unless_after(labels: str) -> Callable[[str], bool]:
 _PASSWORD_IS = r"""(?i)passw(?:or)?d["']?"""
 _STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Ln|Place|Rd|Road|St|Street|Way"
 _PLACE = r"[A-ZÀ-Þ][a-zß-ÿ]++(?:[ -][A-ZÀ-Þ][a-zß-ÿ]++){0,2}"
+_STREET_WORD = re.compile(
+    r"(?:allee|gasse|platz|stra(?:ss|ß)e|str\.|weg|\b(?:Avenida|avenue|boulevard|Calle|rue)) "
+)
 _CONTEXT_CHARACTERS = 48
 # Numbers without a form of their own are known by the words before them.
 _PHONE_LABELS = (
@@ -183,7 +186,7 @@ _FORMATS = [
         "street", rf"\b((?:Avenida|Calle) (?:de )?{_PLACE},? [1-9]\d{{0,3}})\b", str.lower
     ),
     _Format("town", rf"\b(?:{_STREET_TYPES})\.?, ({_PLACE},? [A-Z]{{2}} \d{{5}})\b", str.lower),
-    _Format("town", rf"[^\W_], (\d{{5}} {_PLACE})", str.lower),
+    _Format("town", rf"[^\W_], (\d{{5}} {_PLACE})", str.lower, may_follow=_STREET_WORD.search),
     _Format("phone", r"(?a)(?<![\w+.,-])(?<!\d )(0\d{2,4} \d{3,4} \d{3,4})(?! ?\d)"),
     _Format("phone", r"(?a)(?<![\w+])\+[2-9]\d?[ .-]?(\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)"),
     _Format(
