@@ -10,8 +10,10 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
+from tillbook.llm import substrings
+from tillbook.llm.extension import Stretches, Words, expanded
 from tillbook.llm.packets import Post
-from tillbook.llm.substrings import _folded, remove_repeats
+from tillbook.llm.substrings import _folded, remove_repeats, shard_size
 
 
 def by_every_window(rows, width):
@@ -107,3 +109,71 @@ def test_texts_are_shuffled_once(spark, test_data):
 
 def test_no_documents_give_no_rows(spark):
     assert found(spark, [], 20) == Counter()
+
+
+def pass_by_pass(texts, width, stations):
+    """What the passes of the job give in one process, and the stretches that each bucket got."""
+    post, block = Post(stations), (width + 1) // 2
+    ids = np.arange(len(texts))
+    encoded = pa.array([text.encode() for text in texts])
+    rows = pa.table([ids, ids, ids % stations, encoded], ["doc_id", "draw", "shard", "text"])
+    rows = rows.append_column("copies", pa.array(np.ones_like(ids)))
+    own_rows = [rows.filter(pc.field("shard") == number) for number in range(stations)]
+    shards = [substrings._Shard(own, block, post) for own in own_rows]
+
+    def delivered(tables):
+        packets = pa.concat_tables(tables, promote_options="default")
+        return [packets.filter(pc.field("receiver") == number) for number in range(stations)]
+
+    probes = delivered(shard.probes() for shard in shards)
+    hits = delivered(substrings._find_hits(own, post) for own in probes if own)
+    sent = delivered(shard.extend(own, width) for shard, own in zip(shards, hits))
+    repeats = delivered(substrings._find_repeats(own, post, block, width) for own in sent if own)
+    places = (expanded(*post.unpack(own, substrings._REPEATS)[1:]) for own in repeats)
+    kept = [substrings._without_repeats(*shard, width) for shard in zip(own_rows, places)]
+    loads = [len(post.unpack(own, substrings._STRETCHES)[0]) for own in sent]
+    results = bag(pa.concat_tables(kept), "doc_id", "n_words", "n_removed", "text").elements()
+    return Counter((*figures, text.decode()) for *figures, text in results), loads
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_any_width_alphabet_and_crowding_give_the_same(monkeypatch, seed):
+    chance = random.Random(seed)
+    monkeypatch.setattr(substrings, "_CROWD_IN_SHARD", chance.choice([1, 3, 64]))
+    monkeypatch.setattr(substrings, "_CROWD_OF_SHARDS", chance.choice([1, 2, 1_024]))
+    width, letters = chance.randint(1, 14), "abcde"[: chance.randint(1, 5)]
+    texts = [" ".join(chance.choices(letters, k=chance.randint(0, 60))) for _ in range(60)]
+    texts += [f"{chance.choice(texts)[8:]} {chance.choice(texts)}" for _ in range(30)]
+    kept, _ = pass_by_pass(texts, width, stations=chance.randint(1, 7))
+    assert kept == by_every_window(list(enumerate(texts)), width)
+
+
+def test_words_decide_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.ones(len(words.numbers), np.uint64))
+    texts = [f"{prose(n, 30)} {prose(100 + n % 4, 19 + n % 3)}" for n in range(40)]
+    assert pass_by_pass(texts, 20, stations=5)[0] == by_every_window(list(enumerate(texts)), 20)
+
+
+def test_a_line_that_every_text_holds_among_other_words_fills_no_bucket():
+    texts = [f"{prose(n, 10 + n % 10)} {prose(0, 10)} {prose(9_000 + n, 12)}" for n in range(4_000)]
+    kept, loads = pass_by_pass(texts, 20, stations=16)
+    assert kept == by_every_window(list(enumerate(texts)), 20)
+    assert max(loads) < 2 * np.mean(loads)
+
+
+def test_a_copy_travels_as_one_stretch_per_block_and_once_per_shard():
+    _, loads = pass_by_pass([prose(1, 1_000)] * 20, 20, stations=2)
+    assert sum(loads) <= 2 * 100
+
+
+def test_a_hit_may_repeat_one_text_to_its_left_and_another_to_its_right():
+    words = Words(pa.array([b"a b X Y p q", b" r\ts X Y \xff d\n", b"a b X Y \xff d"]))
+    stretches = Stretches(np.array([0, 6, 12]), np.array([3, 3, 3]), np.array([2, 8, 14]))
+    assert stretches.repeats(words, block_words=2, window_words=4).tolist() == [12, 14]
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**11, 10**12, 10**13, 10**14])
+def test_packets_stay_large_and_shards_bounded_for_any_corpus(corpus_bytes):
+    size = shard_size(corpus_bytes)
+    assert size <= 128 << 20
+    assert size / (corpus_bytes / size) > 128

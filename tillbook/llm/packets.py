@@ -8,6 +8,7 @@ twice, but a station sends only as many packets as the square has rows.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql.group import GroupedData
 
 from tillbook.llm.groups import dealt
 
-# The names and types of numbers that travel together, as many of each.
+# The names and types of values that travel together, as many of each. Beside numbers, these may be
+# `bytes` that hold no line break.
 Content = Mapping[str, type]
 
 
@@ -72,9 +74,7 @@ class Post:
         }
         routes = {"via": via.astype(np.uint16)} if self.side > 1 else {}
         for name, array in (routes | values).items():
-            offsets = (np.append(firsts, len(order)) * array.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array[order])]
-            columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+            columns[name] = _joined(array[order], np.append(firsts, len(order)))
         return pa.table(columns)
 
     def _opened(self, packets: pa.Table, content: Content) -> tuple[np.ndarray, np.ndarray, dict]:
@@ -83,9 +83,22 @@ class Post:
         own = packets.filter(packets[first].is_valid())
 
         def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(own[name].drop_null().to_pylist()), kind)
+            joined = b"".join(own[name].drop_null().to_pylist())
+            if kind is bytes:
+                return np.array(joined.split(b"\n")[:-1], object)
+            return np.frombuffer(joined, kind)
 
         counts = pc.binary_length(own[first]).to_numpy() // np.dtype(content[first]).itemsize
         values = {name: column(name, kind) for name, kind in content.items()}
         via = column("via", np.uint16).astype(np.int32)
         return np.repeat(own["sender"].to_numpy(), counts), via, values
+
+
+def _joined(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values from each edge to the next."""
+    if values.dtype == object:
+        lines = (b"\n".join(values[start:end]) + b"\n" for start, end in pairwise(edges))
+        return pa.array(lines, pa.binary())
+    offsets = (edges * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)

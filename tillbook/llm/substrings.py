@@ -1,18 +1,21 @@
 """Removing repeated passages, found from fixed-block anchors.
 
 Each document is cut into blocks of half a window, so that every window holds a whole block. The
-blocks are the index, and every rolling run of that length probes it. Hits are then extended with
-the words on both sides to the windows that they can be part of. Extensions are compared by
-digest and never pair by pair, so a passage in a million documents costs a million entries.
-Windows that start earlier elsewhere are finally merged into maximal repeats.
+blocks are the index, and every rolling run of that length probes it. Hits are then extended word by
+word to both sides, first within their shard and then among all shards, and what starts earlier
+elsewhere is merged into maximal repeats. Hashes only bring hits together; words decide.
 
-Documents are dealt once into shards, and their texts never move again. Shards and index buckets
-exchange packets of numbers, with each key only once.
+A window may hold several hits. It belongs to the one with the lowest hash, its *pivot*, so equal
+windows meet at one pivot, and neighbouring ones travel there as one stretch of words. A *crowded*
+block would overfill its bucket and is never a pivot: its windows take a rarer block, or, if they
+have none, are spread over the buckets one by one.
+
+Documents are dealt once into shards, and only stretches ever leave them. Shards and buckets
+exchange packets, with each key and each stretch only once.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil, sqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +23,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
-from xxhash import xxh3_128_digest
 
+from tillbook.llm.extension import Stretches, Words, expanded, runs_of
 from tillbook.llm.groups import dealt
 from tillbook.llm.packets import Post
-from tillbook.llm.texts import boundaries, rolling_hashes, utf8, word_hashes
+from tillbook.llm.texts import rolling_hashes, utf8
 from tillbook.operators.ordered import repeated
 from tillbook.session import shuffle_partitions
 
-# A probe is 30 bits of a block's hash, and two flags. More bits choose its bucket. A chance hit
-# costs some digests but changes no result.
-_IS_ANCHOR, _IS_REPEATED, _FLAG_BITS, _KEY_BITS = 1, 2, 2, 30
+# A probe is 29 bits of a block's hash, and three flags. More bits choose its bucket. A chance hit
+# costs one stretch but changes no result.
+_IS_ANCHOR, _IS_REPEATED, _IS_CROWDED, _FLAG_BITS, _KEY_BITS = 1, 2, 4, 3, 29
+# A block is crowded if it occurs more often than this in one shard, or in more shards than this.
+_CROWD_IN_SHARD, _CROWD_OF_SHARDS = 64, 1_024
 _LAST_ID = np.iinfo(np.int64).max
-# Relays send every number twice. That pays only when a direct packet would carry the numbers of
-# just a few words, so that the shuffle has nearly a row per word.
-_MIN_BYTES_PER_PACKET = 16
+
+# Bytes of text per shard, and per direct packet: what keeps the cost of a packet's row small, and
+# the least below which relays are better although they send everything twice.
+_SMALLEST_SHARD, _LARGEST_SHARD = 8 << 20, 128 << 20
+_BYTES_PER_PACKET, _MIN_BYTES_PER_PACKET = 512, 16
 
 _PROBES = {"probes": np.uint32}
-_HITS = {"keys": np.uint32}
-_EXTENSIONS = {"head": np.uint64, "tail": np.uint32, "doc_ids": np.int64, "places": np.uint32}
-_REPEATS = {"repeats": np.uint32}
+_STRETCHES = {"doc_ids": np.int64, "places": np.uint32, "pivots": np.uint32, "words": bytes}
+_REPEATS = {"starts": np.uint32, "windows": np.uint32}
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = (
@@ -49,36 +55,41 @@ _RESULT = (
 
 
 def remove_repeats(
-    docs: DataFrame, window_words: int = 20, shard_bytes: int = 8 << 20
+    docs: DataFrame, window_words: int = 20, shard_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word under a window of `window_words` whose words also start earlier.
 
     Earlier means in a smaller `doc_id`, or sooner in the same document; all windows are judged on
     the input. Returns `doc_id`, `n_words`, `n_removed`, the removed `spans` (word positions from
-    0, the end excluded) and `text`, the kept words joined by single spaces. Two windows count as
-    equal if they agree in 96 bits of a hash and in the further bits that choose their bucket.
+    0, the end excluded) and `text`, the kept words joined by single spaces. Windows are equal only
+    if their words are, byte for byte.
 
     A null text has no words. Every row gives one row. Null ids come last, and rows with one id
     follow each other in a fixed order, so a repeated row repeats the first. Other columns are
-    ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time, or more
-    if one text is longer, since no text is cut. Copies are spread over the shards by their ids.
-    Wholly identical rows cannot be, so where they would overfill a shard they are counted before
-    the shuffle, and two stand for them all.
+    ignored, and no rows give no rows. A task holds about `shard_bytes` of text at a time, by
+    default what `shard_size` gives, or more if one text is longer, since no text is cut. Copies are
+    spread over the shards by their ids. Wholly identical rows cannot be, so where they would
+    overfill a shard they are counted before the shuffle, and two stand for them all.
     """
     block_words = (window_words + 1) // 2
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
-    texts, size = _folded(texts, shard_bytes)
+    texts, size = _folded(texts, shard_bytes or _SMALLEST_SHARD)
+    shard_bytes = shard_bytes or shard_size(size)
     shards = max(ceil(size / shard_bytes), min(shuffle_partitions(docs.sparkSession), 8))
     post = Post(shards, ceil(sqrt(shards)) if shard_bytes < _MIN_BYTES_PER_PACKET * shards else 1)
 
     def probe(rows: pa.Table) -> pa.Table:
         return _Shard(rows, block_words, post).probes()
 
-    def extend(rows: pa.Table, hits: pa.Table) -> pa.Table:
-        return _Shard(rows, block_words, post).extensions(hits, window_words)
+    def extend_in_shard(rows: pa.Table, hits: pa.Table) -> pa.Table:
+        return _Shard(rows, block_words, post).extend(hits, window_words)
+
+    def extend_in_bucket(packets: pa.Table) -> pa.Table:
+        return _find_repeats(packets, post, block_words, window_words)
 
     def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _without_repeats(_in_order(rows), post.unpack(repeats, _REPEATS)[1], window_words)
+        places = expanded(*post.unpack(repeats, _REPEATS)[1:])
+        return _without_repeats(_in_order(rows), places, window_words)
 
     def sharded() -> GroupedData:
         # Spark shuffles the texts once and reads that shuffle three times. A range of draws per
@@ -88,16 +99,24 @@ def remove_repeats(
         return dealt(drawn.withColumn("shard", shard), "shard", shards)
 
     probes = post.deliver(sharded().applyInArrow(probe, post.schema(_PROBES)), _PROBES)
-    hits = probes.applyInArrow(lambda own: _find_hits(own, post), post.schema(_HITS))
-    with_hits = sharded().cogroup(post.deliver(hits, _HITS))
-    extensions = with_hits.applyInArrow(extend, post.schema(_EXTENSIONS, _REPEATS))
-    repeats = post.deliver(extensions, _EXTENSIONS, _REPEATS).applyInArrow(
-        lambda own: _find_repeats(own, post), post.schema(_REPEATS)
-    )
+    hits = probes.applyInArrow(lambda own: _find_hits(own, post), post.schema(_PROBES))
+    with_hits = sharded().cogroup(post.deliver(hits, _PROBES))
+    stretches = with_hits.applyInArrow(extend_in_shard, post.schema(_STRETCHES, _REPEATS))
+    in_buckets = post.deliver(stretches, _STRETCHES, _REPEATS)
+    repeats = in_buckets.applyInArrow(extend_in_bucket, post.schema(_REPEATS))
     kept = sharded().cogroup(post.deliver(repeats, _REPEATS)).applyInArrow(cut, _RESULT)
     return repeated(kept, "copies").withColumn("text", F.col("text").cast("string"))
 
 
+def shard_size(corpus_bytes: int) -> int:
+    """The bytes of text per shard: 8 MB up to 128 GB of corpus, and 128 MB from 32 TB on.
+
+    Every shard has a packet for every bucket, so between these it grows with the root of the
+    corpus, and packets keep their size.
+    """
+    return min(max(isqrt(corpus_bytes * _BYTES_PER_PACKET), _SMALLEST_SHARD), _LARGEST_SHARD)
+
+
 def _folded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """The rows to search, each with the number of `copies` it stands for, and their bytes.
 
@@ -115,97 +134,114 @@ def _folded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 
 
 class _Shard:
-    """Some documents in order. A word's *place* is the number of the shard's words before it."""
+    """Some documents in order, with the hash of the block that starts at each of their words."""
 
     def __init__(self, rows: pa.Table, block_words: int, post: Post) -> None:
         rows = _in_order(rows)
         self._number = rows["shard"][0].as_py()
         self._block_words, self._post = block_words, post
-        self._texts = rows["text"]
         self._doc_ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()
-
-        hashes = [word_hashes(text.as_py().split()) for text in self._texts]
-        lengths = np.array([len(words) for words in hashes])
-        self._starts = boundaries(lengths)
-        self._owners = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
-        self._block_places = self._places_with_room(block_words)
-        blocks = rolling_hashes(np.concatenate(hashes), block_words)[self._block_places]
+        self._words = Words(rows["text"].combine_chunks())
+        self._blocks = rolling_hashes(self._words.hashes(), block_words)
         # The bucket in the high bits, and the key within it in the low ones.
-        buckets = _scaled(blocks >> 32, post.stations)
-        self._keys = buckets << _KEY_BITS | blocks & (1 << _KEY_BITS) - 1
+        buckets = _scaled(self._blocks >> 32, post.stations)
+        self._keys = buckets << _KEY_BITS | self._blocks & (1 << _KEY_BITS) - 1
 
     def probes(self) -> pa.Table:
         """Each distinct run of a block's length: whether it is a block, and whether it recurs."""
-        offsets = self._block_places - self._starts[self._owners[self._block_places]]
-        merged = _merge_probes(self._keys << _FLAG_BITS | (offsets % self._block_words == 0))
+        places = self._words.places_with_room(self._block_words)
+        offsets = places - self._words.starts[self._words.owners[places]]
+        probes = self._keys[places] << _FLAG_BITS | (offsets % self._block_words == 0)
+        merged = _merge_probes(probes, _CROWD_IN_SHARD)
         return self._post.pack(self._number, merged >> 32, probes=merged.astype(np.uint32))
 
-    def extensions(self, hits: pa.Table, window_words: int) -> pa.Table:
-        """The digest and first place of each window around a hit. Later places are repeats."""
-        senders, keys = self._post.unpack(hits, _HITS)
-        hit_keys = senders.astype(np.uint64) << _KEY_BITS | keys
-        is_hit = pc.is_in(self._keys, pa.array(hit_keys)).to_numpy(zero_copy_only=False)
-        hit_places = np.append(self._block_places[is_hit], _LAST_ID)
-        places = self._places_with_room(window_words)
-        next_hits = hit_places[np.searchsorted(hit_places, places)]
-        places = places[next_hits - places < self._block_words]
-
-        digests = np.frombuffer(b"".join(self._digests(places, window_words)), np.uint64)
-        head, rest = digests[0::2], digests[1::2]
-        is_first = _is_first([head, rest], [places])
-        repeats = places[~is_first]
-        head, rest, places = head[is_first], rest[is_first], places[is_first]
-        found = self._post.pack(
+    def extend(self, hits: pa.Table, window_words: int) -> pa.Table:
+        """The repeats within the shard, and the stretches that may yet repeat another shard's."""
+        words = self._words
+        stretches, buckets = self._stretches(self._flags(hits), window_words)
+        repeats = stretches.repeats(words, self._block_words, window_words)
+        ends = np.searchsorted(repeats, [stretches.starts, stretches.starts + stretches.windows])
+        is_open = ends[1] - ends[0] < stretches.windows
+        starts, windows, pivots = (part[is_open] for part in stretches)
+        still_open = self._post.pack(
             self._number,
-            _scaled(rest >> 32, self._post.stations),
-            head=head,
-            tail=rest.astype(np.uint32),
-            doc_ids=self._doc_ids[self._owners[places]],
-            places=places.astype(np.uint32),
+            buckets[is_open],
+            doc_ids=self._doc_ids[words.owners[starts]],
+            places=starts.astype(np.uint32),
+            pivots=(pivots - starts).astype(np.uint32),
+            words=words.quotes(starts, windows + window_words - 1),
         )
         # What is known to repeat goes to the last pass by way of the shard's own bucket.
-        known = self._post.pack(self._number, self._number, repeats=repeats.astype(np.uint32))
-        return pa.concat_tables([found, known], promote_options="default")
-
-    def _places_with_room(self, words: int) -> np.ndarray:
-        """The places from which the document goes on for so many words."""
-        ahead = self._owners[words - 1 :]
-        return np.flatnonzero(self._owners[: len(ahead)] == ahead)
-
-    def _digests(self, places: np.ndarray, window_words: int) -> Iterator[bytes]:
-        owners, firsts = np.unique(self._owners[places], return_index=True)
-        for owner, own in zip(owners, np.split(places, firsts[1:])):
-            text = b" " + b" ".join(self._texts[owner].as_py().split()) + b" "
-            spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
-            offsets = own - self._starts[owner]
-            windows = map(slice, spaces[offsets].tolist(), spaces[offsets + window_words].tolist())
-            yield b"".join(map(xxh3_128_digest, map(text.__getitem__, windows)))
+        known = _pack_repeats(self._post, self._number, self._number << 32 | repeats)
+        return pa.concat_tables([still_open, known], promote_options="default")
+
+    def _flags(self, hits: pa.Table) -> np.ndarray:
+        """For each place, the flags of its block over all shards if that is a hit, else 0."""
+        buckets, probes = self._post.unpack(hits, _PROBES)
+        hit_keys = buckets.astype(np.uint64) << _KEY_BITS | probes >> _FLAG_BITS
+        flags = np.append(probes & (1 << _FLAG_BITS) - 1, 0).astype(np.uint8)
+        return flags[pc.index_in(self._keys, pa.array(hit_keys)).fill_null(-1).to_numpy()]
+
+    def _stretches(self, flags: np.ndarray, window_words: int) -> tuple[Stretches, np.ndarray]:
+        """The windows that hold a hit, gathered around their pivots, and the buckets of those."""
+        reach = window_words - self._block_words
+        hit_places = np.append(np.flatnonzero(flags), _LAST_ID)
+        places = self._words.places_with_room(window_words)
+        places = places[hit_places[np.searchsorted(hit_places, places)] - places <= reach]
+
+        # Hits come first, then other blocks, and crowded ones last.
+        is_crowded = flags & _IS_CROWDED > 0
+        ranks = np.where(is_crowded, 2, flags == 0).astype(np.uint64) << 62 | self._blocks >> 2
+        pivots = places
+        for offset in range(1, reach + 1):
+            pivots = np.where(ranks[places + offset] < ranks[pivots], places + offset, pivots)
+        is_alone = is_crowded[pivots]
+        pivots = np.where(is_alone, places, pivots)
+
+        is_new = (np.diff(places, prepend=-2) > 1) | (np.diff(pivots, prepend=-1) != 0)
+        firsts = np.flatnonzero(is_new)
+        stretches = Stretches(places[firsts], np.diff(firsts, append=len(places)), pivots[firsts])
+        # The first and the last block of a window together cover it.
+        ends = self._blocks[np.stack([pivots, pivots + reach * is_alone], axis=1)[firsts]]
+        return stretches, _scaled(rolling_hashes(ends.ravel(), 2)[::2] >> 32, self._post.stations)
 
 
 def _find_hits(packets: pa.Table, post: Post) -> pa.Table:
-    """Tell each shard which of its keys are blocks that occur more than once."""
+    """Tell each shard which of its keys are blocks that occur more than once, or are crowded."""
     senders, probes = post.unpack(packets, _PROBES)
-    merged = _merge_probes(probes)
+    merged = _merge_probes(probes, _CROWD_OF_SHARDS)
     both = _IS_ANCHOR | _IS_REPEATED
-    keys, hit_keys = probes >> _FLAG_BITS, merged[merged & both == both] >> _FLAG_BITS
-    is_hit = pc.is_in(keys, pa.array(hit_keys)).to_numpy(zero_copy_only=False)
-    return post.pack(packets["receiver"][0].as_py(), senders[is_hit], keys=keys[is_hit])
-
-
-def _find_repeats(packets: pa.Table, post: Post) -> pa.Table:
-    """Tell each shard the places of its windows that start earlier somewhere."""
-    senders, head, tail, doc_ids, places = post.unpack(packets, _EXTENSIONS)
-    is_first = _is_first([head, tail], [doc_ids, senders])
-    known_by, known = post.unpack(packets, _REPEATS)
-    return post.pack(
-        packets["receiver"][0].as_py(),
-        np.concatenate([senders[~is_first], known_by]),
-        repeats=np.concatenate([places[~is_first], known]),
-    )
+    hits = merged[(merged & both == both) | (merged & _IS_CROWDED > 0)]
+    found = pc.index_in(probes >> _FLAG_BITS, pa.array(hits >> _FLAG_BITS))
+    askers = senders[found.is_valid().to_numpy(zero_copy_only=False)]
+    answers = hits[found.drop_null().to_numpy()]
+    return post.pack(packets["receiver"][0].as_py(), askers, probes=answers)
+
+
+def _find_repeats(packets: pa.Table, post: Post, block_words: int, window_words: int) -> pa.Table:
+    """Tell each shard which of its windows start earlier somewhere."""
+    senders, doc_ids, places, pivots, quotes = post.unpack(packets, _STRETCHES)
+    addresses = senders.astype(np.int64) << 32 | places
+    order = np.lexsort([addresses, doc_ids])
+    words = Words(pa.array(quotes[order], pa.large_binary()))
+    starts, windows = words.starts[:-1], np.diff(words.starts) - window_words + 1
+    stretches = Stretches(starts, windows, starts + pivots[order])
+    repeats = stretches.repeats(words, block_words, window_words)
+    found = repeats + (addresses[order] - starts)[words.owners[repeats]]
+    known_by, known_starts, known_windows = post.unpack(packets, _REPEATS)
+    known = expanded(known_by.astype(np.int64) << 32 | known_starts, known_windows)
+    return _pack_repeats(post, packets["receiver"][0].as_py(), np.concatenate([found, known]))
+
+
+def _pack_repeats(post: Post, sender: int, addresses: np.ndarray) -> pa.Table:
+    """Runs of repeated windows. An address has the shard in its high half, and the place below."""
+    starts, windows = runs_of(np.sort(addresses))
+    runs = {"starts": starts.astype(np.uint32), "windows": windows.astype(np.uint32)}
+    return post.pack(sender, starts >> 32, **runs)
 
 
 def _without_repeats(rows: pa.Table, repeats: np.ndarray, window_words: int) -> pa.Table:
-    places = np.sort(repeats).astype(np.int64)
+    places = np.sort(repeats)
     results, start = [], 0
     for text in rows["text"]:
         words = text.as_py().split()
@@ -233,21 +269,15 @@ def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in ("doc_id", "draw", "text")])
 
 
-def _merge_probes(probes: np.ndarray) -> np.ndarray:
-    """One probe per key, in order, with the flags of all and a note of whether it recurs."""
+def _merge_probes(probes: np.ndarray, crowd: int) -> np.ndarray:
+    """One probe per key, in order, with the flags of all and a note of how often it occurs."""
     probes = np.sort(probes)
     keys = probes >> _FLAG_BITS
-    is_again = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
-    probes[is_again] |= _IS_REPEATED
-    return np.bitwise_or.reduceat(probes, np.flatnonzero(~is_again))
-
-
-def _is_first(keys: list[np.ndarray], order: list[np.ndarray]) -> np.ndarray:
-    """Whether each entry comes first by `order` among those with its `keys`."""
-    by_key = np.lexsort([*reversed(order), *reversed(keys)])
-    is_first = np.ones(len(by_key), bool)
-    is_first[by_key[1:]] = np.any([key[by_key[1:]] != key[by_key[:-1]] for key in keys], axis=0)
-    return is_first
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    merged, counts = np.bitwise_or.reduceat(probes, firsts), np.diff(firsts, append=len(keys))
+    merged[counts > 1] |= _IS_REPEATED
+    merged[counts > crowd] |= _IS_CROWDED
+    return merged
 
 
 def _scaled(draws: np.ndarray, count: int) -> np.ndarray:
