@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, with_clashes
 from tests.support import bag
+from tillbook.llm import urls
 from tillbook.llm.learning import fit_logistic, sigmoid
-from tillbook.llm.urls import fit_urls, host_of, judge_urls, path_of, with_rules
+from tillbook.llm.urls import fit_urls, host_of, judge_urls, path_of, plain_url, with_rules
 
 UNWANTED = ["casino", "poker", "pills", "warez"]
 
@@ -157,3 +158,27 @@ def test_the_sample_is_bounded_and_ignores_order(spark):
     rows = examples(0, 300)
     first, second = (fit_urls(table(spark, own), sample_size=20) for own in (rows, rows[::-1] * 2))
     assert len(first.buckets) < 20 * 3 * 45 and np.array_equal(first.weights, second.weights)
+
+
+def test_the_sample_is_bounded_in_bytes_and_no_long_address_fills_it(spark):
+    places = spark.range(900).selectExpr("rpad(id, IF(id % 3 = 0, 20000, 50), '/') AS place")
+    sample = urls._sample(places, max_rows=500, max_bytes=10_000)["place"].to_pylist()
+    assert Counter(map(len, sample)) == {50: 200}
+
+
+def test_disguised_addresses_meet_their_rule_once_they_are_plain(spark, model):
+    plain = {
+        "http://good.test@Bad.Test/ads/1": "http://bad.test/ads/1",
+        "http://bad.test.:8080/ads/?next=a://b": "http://bad.test/ads/",
+        "http://bad.test//%61ds/a+b%2Fc%23": "http://bad.test/ads/a+b%2Fc%23",
+        "http://[::1]:80#top": "http://[::1]/",
+        "http://bad.test/%61%": "http://bad.test/%61%",
+        "bad.test/ads/": "bad.test/ads/",
+        None: None,
+    }
+    given = table(spark, [(url, 0) for url in plain])
+    pages = given.select(F.col("url").alias("given"), plain_url(F.col("url")).alias("url"))
+    assert dict(pages.collect()) == plain
+    rules = rule_table(spark, [("block", "bad.test", "/ads/")])
+    assert bag(judge_urls(given, rules, model), "rule") == {(None,): 7}
+    assert bag(judge_urls(pages, rules, model), "rule") == {("bad.test/ads/",): 3, (None,): 4}

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +64,32 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def plain_url(url: Column) -> Column:
+    """An address without the spellings by which it could slip past a rule or the classifier.
+
+    User name, port, the host's final dots, query and fragment go. The path starts with a slash,
+    has no doubled ones, and its escapes are decoded, unless one is malformed. Those of `/`, `?` and
+    `#` stay, as do `.` and `..`. A null url, or one without `://`, is returned as it is.
+    """
+    host = F.regexp_replace(F.substring_index(host_of(url), "@", -1), r":[0-9]*+\z", "")
+    path = F.regexp_replace(F.concat(F.lit("/"), path_of(url)), "/+", "/")
+    guarded = F.regexp_replace(F.regexp_replace(path, "(?i)%(2f|3f|23)", "%25$1"), r"\+", "%2B")
+    parts = F.rtrim(host, F.lit(".")), F.coalesce(F.try_url_decode(guarded), path)
+    plain = F.concat(F.substring_index(url, "://", 1), F.lit("://"), *parts)
+    return F.when(url.contains("://"), plain).otherwise(url)
+
+
 def fit_urls(
-    labelled: DataFrame, sample_size: int = 50_000, hash_bits: int = 20, penalty: float = 0.1
+    labelled: DataFrame,
+    sample_size: int = 50_000,
+    hash_bits: int = 20,
+    penalty: float = 0.1,
+    sample_bytes: int = 4 << 20,
 ) -> UrlModel:
     """Learn from rows of `url` and `label`, which is 1 to block and 0 to allow.
 
-    A repeatable sample of at most `sample_size` distinct hosts and paths is used. Rows with a null
+    A repeatable sample of at most `sample_size` distinct hosts and paths is used. It holds at most
+    `sample_bytes`, and no address that would take more than a hundredth of them. Rows with a null
     url or another label are left out, repeats count once, and an address with both labels counts
     half for each. `penalty` is the weight of the ridge term against the summed logistic loss. With
     only one label every address gets that one, and with none every address is allowed.
@@ -79,7 +100,7 @@ def fit_urls(
         .groupBy(_place(host_of(url), path_of(url)).cast("binary").alias("place"))
         .agg(((F.min(label) + F.max(label)) / 2).alias("target"))
     )
-    sample = lowest_draws(examples, F.xxhash64("place"), examples.count(), sample_size).toArrow()
+    sample = _sample(examples, sample_size, sample_bytes)
     targets = sample["target"].to_numpy()
     if not 0 < targets.sum() < len(targets):
         certainty = np.inf if targets.any() else -np.inf
@@ -169,6 +190,16 @@ def _best_by_join(places: DataFrame, ranked: DataFrame) -> DataFrame:
     return materialise(best.withColumn("best", outcome), "best-rules")
 
 
+def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The examples with the lowest draws. Their sizes are fetched first, to see how many fit."""
+    draw, size = F.xxhash64("place"), F.octet_length("place")
+    examples = examples.where(size <= max_bytes // 100)
+    sized = examples.select(draw.alias("draw"), size.alias("size"))
+    sizes = lowest_draws(sized, F.col("draw"), count := sized.count(), max_rows).toArrow()["size"]
+    fitting = int(np.count_nonzero(np.cumsum(sizes.to_numpy()) <= max_bytes))
+    return lowest_draws(examples, draw, count, fitting).toArrow()
+
+
 def _outcome(rule: Column, verdict: Column) -> Column:
     return F.struct(rule.alias("rule"), verdict.alias("verdict"))
 
