@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag, nulls_last
-from tillbook.llm.manifest import build_manifest, folded_root, proof_digest, verify_documents
+from tillbook.llm.manifest import (
+    build_manifest,
+    changed_documents,
+    folded_root,
+    proof_digest,
+    verify_documents,
+)
 from tillbook.sources.scratch import materialise
 
 MORE = ", source string, lang string, n_chars long"
@@ -111,3 +117,25 @@ def test_only_unchanged_rows_with_sound_proofs_are_verified(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert build_manifest(documents(spark, [], MORE)).collect() == []
+
+
+def test_two_manifests_show_what_was_changed_moved_lost_or_doubled(spark, as_if_huge):
+    def row(doc_id, source, text="same"):
+        return doc_id, text, source, None, None
+
+    steady = [*of_sizes([50]), row(-1, "a"), row(-5, None)]
+    old = [*steady, row(-2, "a"), row(-3, "a"), row(-4, "gone")]
+    new = [*steady, row(-2, "a", "edited"), row(-3, "b"), row(-5, None), row(None, "b")]
+    before, after = (
+        materialise(build_manifest(documents(spark, rows, MORE)), "manifest") for rows in (old, new)
+    )
+    assert set(changed_documents(before, after).collect()) == {
+        (-2, 1, 1, "changed"),
+        (-3, 1, 1, "changed"),
+        (-4, 0, 1, "removed"),
+        (-5, 1, 0, "added"),
+        (None, 1, 0, "added"),
+    }
+    assert changed_documents(after, after).isEmpty()
+    all_lost = changed_documents(before, after.limit(0)).select("doc_id", "rows_removed")
+    assert dict(all_lost.collect()) == Counter(doc_id for doc_id, *_ in old)

@@ -122,6 +122,36 @@ def verify_documents(
     return lookup(leaves, proven, "leaf").selectExpr("doc_id", "verified IS TRUE AS verified")
 
 
+def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `doc_id` whose rows differ between two stored manifests, with the kind of `change`.
+
+    That is 'added', 'removed' or, if it has both `rows_added` and `rows_removed`, 'changed'. Unlike
+    a proof, this also shows what a copy has lost or holds twice. The leaves of a source whose
+    subroot is the same in both are never shuffled. Null ids count as one id, and either manifest
+    may be empty.
+    """
+    names = ["source", "subroot", "doc_id", "leaf"]
+    both = before.selectExpr(*names, "-1 AS side").union(after.selectExpr(*names, "1"))
+    trees = both.groupBy("source", "subroot").agg(F.expr("min(side) = max(side) AS differs"))
+    differing = materialise(trees.where("differs").select("subroot").distinct(), "changed-trees")
+    return (
+        lookup(both, differing, "subroot", "left_semi")
+        .groupBy("doc_id", "source", "leaf")
+        .agg(F.sum("side").alias("gain"))
+        .where("gain != 0")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(greatest(gain, 0)) AS rows_added"),
+            F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
+        )
+        .selectExpr(
+            "*",
+            "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed'"
+            " ELSE 'changed' END AS change",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class _Shape:
     """Both sweeps through one block. Within it, levels and positions count from 0."""
