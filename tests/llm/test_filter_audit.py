@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
-from tillbook.llm.filter_audit import CopyOfEarlier, audit_filters, text_filters
+from tillbook.llm.filter_audit import CopyOfEarlier, audit_filters, order_costs, text_filters
 
 
 def by_running_every_order(rows, good):
@@ -109,3 +109,13 @@ def test_no_documents_give_no_rows(spark):
 def test_the_number_of_orders_is_bounded(spark, count):
     with pytest.raises(ValueError, match="1 to 6 filters"):
         audit_filters(documents(spark, []), dict.fromkeys(range(count), F.lit(True)), F.lit(""))
+
+
+def test_an_order_costs_what_its_filters_pay_for_the_documents_that_reach_them(spark):
+    docs, doc_id = spark.range(100).toDF("doc_id"), F.col("doc_id")
+    filters = {"A": doc_id < 50, "B": doc_id % 10 > 0, "C": doc_id < 0}
+    audit = audit_filters(docs, filters, part=doc_id % 3)
+    assert order_costs(audit, {"A": 1, "B": 2.5}).collect() == [
+        *((order, 100 + 50 * 2.5) for order in ("ABC", "ACB", "CAB")),
+        *((order, 100 * 2.5 + 10) for order in ("BAC", "BCA", "CBA")),
+    ]

@@ -94,6 +94,18 @@ def audit_filters(
     )
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Each `filter_order` of an audit with its `cost` over all parts, cheapest first, ties by name.
+
+    All orders keep the same documents, but a filter pays its entry of `costs` only for those that
+    reach it. A filter without an entry is free.
+    """
+    price = F.create_map(*(F.lit(part) for pair in costs.items() for part in pair))
+    each = F.coalesce(price.cast("map<string, double>")[F.col("filter")], F.lit(0.0))
+    paid = F.sum((F.col("kept") + F.col("removed")) * each).alias("cost")
+    return audit.groupBy("filter_order").agg(paid).orderBy("cost", "filter_order")
+
+
 def mask_cells(
     docs: DataFrame,
     filters: Sequence[Column | CopyOfEarlier],
