@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import bag
+from tests.support import bag, session_settings
 from tillbook.llm import dictionaries, language, quality, toxicity
 from tillbook.llm.learning import agreed_labels, lowest_draws, sample_per_label, sigmoid
 
@@ -309,3 +309,10 @@ def test_more_than_a_thousand_languages_are_learned(spark):
     docs = documents(spark, rows, ", lang string")
     named = language.identify_languages(docs, language.fit_languages(docs))
     assert set(bag(named, "doc_id", "lang_pred")) == {(n, name) for n, _, name in rows}
+
+
+def test_centroids_are_the_same_in_whatever_batches_the_sample_arrives(spark):
+    docs = documents(spark, [(n, prose(n, 40), "ab"[n % 2]) for n in range(30)], ", lang string")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        piecemeal = language.fit_languages(docs)
+    assert np.array_equal(piecemeal.centroids, language.fit_languages(docs).centroids)

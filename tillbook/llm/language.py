@@ -84,8 +84,9 @@ def fit_languages(
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     Document frequencies and usual cosines come from all of them. Centroids are clustered from at
-    most `sample_rows` distinct texts per language. There may be any number of languages; each
-    centroid adds 64 KB to the model.
+    most `sample_rows` distinct texts per language, of which a task keeps only the n-gram counts,
+    however long they are. There may be any number of languages; each centroid adds 64 KB to the
+    model.
     """
     known = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string").alias("label"), utf8(F.col("text")).alias("text")
@@ -94,16 +95,19 @@ def fit_languages(
     counts = dict(known.groupBy("label").agg(F.count_distinct(draw)).collect())
     idf = _inverse_document_frequencies(known)
 
-    def cluster(sample: pa.Table) -> pa.Table:
-        is_letter = _letter_table()
-        texts = (_Terms.of(text.as_py(), is_letter) for text in sample.sort_by("draw")["text"])
-        texts = [terms for terms in texts if terms.letters]
+    def cluster(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_letter, by_draw = _letter_table(), {}
+        for batch in sample:
+            label = batch["label"][0]
+            for own_draw, text in zip(batch["draw"].to_pylist(), batch["text"]):
+                by_draw[own_draw] = _Terms.of(text.as_py(), is_letter)
+        texts = [terms for _, terms in sorted(by_draw.items()) if terms.letters]
         points = np.zeros((len(texts), _DIMENSIONS), np.float32)
         for point, terms in zip(points, texts):
             point[terms.dimensions] = terms.weights(idf)
         means = k_means(points, centroids_per_language) if texts else []
         units = pa.array([mean / np.linalg.norm(mean) for mean in means], pa.list_(pa.float32()))
-        return pa.table({"label": sample["label"][: len(units)], "centroid": units})
+        yield pa.record_batch({"label": pa.repeat(label, len(units)), "centroid": units})
 
     found = (
         sample_per_label(known, draw, counts, sample_rows)
