@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -10,10 +11,11 @@ from tests import may_2018
 from tests.support import Stopped, bag, frame, job_count, stop, values, write_tables
 from tillbook import Books
 from tillbook.errors import MasterDataError
+from tillbook.operators.corrections import merchant_true_up
 from tillbook.plans.corrections import ADJUSTMENTS, REVERSALS, audit_history, reverse_day, true_up
 from tillbook.plans.settlement import daily_settlement, settle_transactions
 from tillbook.queries.fraud import unbacked_refunds
-from tillbook.schemas import LEDGER, SETTLEMENTS
+from tillbook.schemas import FEED, LEDGER, MERCHANTS, SETTLEMENTS, TERMINALS
 from tillbook.sources.books import Change
 
 MAY_29, MAY_30, MAY_31 = (date(2018, 5, day) for day in (29, 30, 31))
@@ -152,3 +154,16 @@ def test_the_credit_of_a_hot_card_is_carried_across_slices(spark, as_if_huge, tm
     data_dir = write_tables(tmp_path, ledger=trade(rows), **may_2018.MASTER_DATA)
     found = unbacked_refunds(spark, data_dir)
     assert bag(found, "transaction_nr", "backed", "unbacked") == expected
+
+
+def test_first_copies_are_found_at_the_extremes_of_time_and_money(books_with):
+    most, just_after = Decimal("9999999999999999.99"), datetime.min.replace(microsecond=1)
+    books = books_with(
+        ledger=[
+            *(sale(1, datetime.min, "T1", most, "a"), sale(1, just_after, "T1", -most, "a")),
+            *(sale(2, datetime.max, "T3", -most, "b"), sale(2, datetime.max, "T3", None, "b")),
+            *(sale(3, datetime.max, "T4", None, "c"), sale(3, None, "T4", -1, "c")),
+        ]
+    )
+    owed = merchant_true_up(*books.read_all(LEDGER, FEED, SETTLEMENTS, TERMINALS, MERCHANTS))
+    assert dict(owed.select("merchant_id", "once_total").collect()) == {1: most, 2: -most, 3: 0}
