@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests import may_2018
-from tests.support import assert_matches_sql, bag, scanned, session_settings, values
+from tests.support import assert_matches_sql, bag, frame, scanned, session_settings, values
 from tests.test_streams import Site
 from tillbook import CLASSIC, CORRECTED
 from tillbook.operators.fraud import find_anomalies
@@ -18,6 +18,7 @@ from tillbook.plans import fraud
 from tillbook.plans.close import end_of_day_close
 from tillbook.plans.history import CardHistory
 from tillbook.plans.housekeeping import compact_table
+from tillbook.plans.replay import replay_settlement
 from tillbook.queries.streams_sql import STREAM_BALANCE_BREAKS
 from tillbook.schemas import ABNORMAL_ACCOUNTS, LEDGER
 from tillbook.streaming import alerts
@@ -165,3 +166,32 @@ def test_the_daily_close_uses_a_history_once_it_is_kept(spark, tmp_path, reads):
     end_of_day_close(job.site.books, datetime(2018, 5, 30, 18), str(tmp_path / "out"))
     assert reads == [{}]
     assert job.flagged() == [4, 5, 6, 6]
+
+
+@pytest.mark.parametrize("rules", [CLASSIC, CORRECTED], ids=["classic", "corrected"])
+def test_the_check_after_a_replay_covers_just_what_that_loaded(spark, tmp_path, reads, rules):
+    site = Site(spark, tmp_path, ledger=[sale("A", 1), sale("A", 3)], **may_2018.MASTER_DATA)
+    fraud.fraud_report(site.books, rules, keep_history=True)
+    downloads = [(n, NOON + timedelta(days=day), *sale("A", n)[2:]) for n, day in [(2, 6), (5, 8)]]
+    site.deliver([*downloads, unnumbered("B", 1)])
+    replay_settlement(site.books, NOON + timedelta(days=6), 3, rules, days_per_change=2)
+    fraud.refresh_findings(site.books, rules)
+    stored, ledger = fraud.stored_findings(site.books), site.books.read(LEDGER)
+    assert [read["numPartitions"] for read in reads] == [2]
+    assert bag(stored) == bag(find_anomalies(ledger, rules).drop("difference"))
+    assert values(stored.where("card_id = 'A'"), "transaction_nr") == [5]
+
+
+def test_a_few_cards_read_only_their_pages_of_the_directory(spark, tmp_path):
+    books, history = Site(spark, tmp_path).books, fraud.LEDGER_HISTORY
+    cards = spark.range(0, 120_000, 1, 1).selectExpr("format_string('%06d', id) AS card_id")
+    blank = (f"CAST(NULL AS {LEDGER.schema[n].dataType.simpleString()}) {n}" for n in history.order)
+    with books.change() as change, session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        history.restart(change, cards.selectExpr("card_id", *blank))
+    with books.change() as change:
+        history.extend(change, frame(spark, LEDGER, [sale("010000", 1)]))
+
+    few = history.entries(books, cards.where("card_id % 10000 = 0"))
+    assert bag(few.selectExpr("size(days)")) == {(1,): 11, (2,): 1}
+    assert scanned(few, history.directory.name)["numOutputRows"] < 30_000
+    assert history.entries(books, cards.where("card_id % 100 = 0")).count() == 1_200

@@ -14,6 +14,7 @@ TABLES = {
         *schemas.INPUT_TABLES,
         *schemas.OWNED_TABLES,
         schemas.LOAD_QUARANTINE,
+        loading.CAUGHT_UP,
         loading.CLEAN_FEED,
         loading.FEED_QUARANTINE,
         banking.REJECTED_PAYOUTS,

@@ -1,8 +1,11 @@
 """Keeping card histories in a table partitioned by day, for checks that follow the loads."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import history
@@ -12,6 +15,11 @@ from tillbook.session import side_by_side
 from tillbook.sources.books import Books, Change
 from tillbook.sources.scratch import materialise
 
+# Up to this many cards are looked up in the directory by name. More would touch most of its pages.
+_MAX_NAMED_CARDS = 500
+# Parquet compares a longer list with a page only by its lowest and highest entry.
+_CARDS_PER_LIST = 10
+
 
 class CardHistory:
     """The tables `rows` and `directory` of a history that sorts each card's rows by `order`."""
@@ -26,7 +34,10 @@ class CardHistory:
             sort_by=("card_id",),
         )
         self.directory = Table(
-            f"{name}_directory", history.directory_schema(order), key=("card_id",)
+            f"{name}_directory",
+            history.directory_schema(order),
+            key=("card_id",),
+            sort_by=("card_id",),
         )
 
     def restart(self, change: Change, rows: DataFrame) -> None:
@@ -48,9 +59,14 @@ class CardHistory:
         self._file(change, arrivals, cards)
         return neighbours
 
+    def entries(self, books: Books, cards: DataFrame) -> DataFrame:
+        """The directory rows of these distinct cards. For a few, only their pages are read."""
+        filed = books.read_matching(self.directory, cards)
+        return filed.where(_named_if_few(cards)) if filed.inputFiles() else filed
+
     def _cards(self, books: Books, arrivals: DataFrame) -> DataFrame:
         with_card = arrivals.where("card_id IS NOT NULL")
-        filed = books.read_matching(self.directory, with_card.select("card_id").distinct())
+        filed = self.entries(books, with_card.select("card_id").distinct())
         cards = history.new_days(with_card, self.order).join(filed, "card_id", "left")
         return materialise(cards, "arriving-cards")
 
@@ -72,3 +88,12 @@ class CardHistory:
             lambda: change.append(self.rows, rows),
             lambda: change.upsert(self.directory, history.extended_directory(cards)),
         )
+
+
+def _named_if_few(cards: DataFrame) -> Column:
+    """A filter that keeps at least these cards, and by which Parquet can skip if they are few."""
+    names = sorted(card for (card,) in cards.limit(_MAX_NAMED_CARDS + 1).collect())
+    if len(names) > _MAX_NAMED_CARDS:
+        return F.lit(True)
+    lists = (F.col("card_id").isin(*some) for some in batched(names, _CARDS_PER_LIST))
+    return reduce(or_, lists, F.lit(False))

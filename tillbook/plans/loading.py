@@ -22,6 +22,8 @@ from tillbook.schemas import (
 from tillbook.settings import CLASSIC, Rules
 from tillbook.sources.books import Books, Change
 
+# The rows that the latest catch-up loaded, set aside for the next incremental fraud check.
+CAUGHT_UP = Table("caught_up", LEDGER.schema)
 CLEAN_FEED = Table("clean_feed", FEED.schema)
 FEED_QUARANTINE = Table("feed_quarantine", fields(FEED.schema, broken_rules=ArrayType(TEXT)))
 
@@ -52,11 +54,16 @@ def load_arrivals(change: Change, arrivals: DataFrame, rules: Rules) -> DataFram
     unchecked = change.draft.notes(LEDGER).get("unchecked_loads")
     stored = change.append_unsettled(arrivals)
     if unchecked is not None:
-        folders = {file.rpartition("/")[0] for file in map(unquote, stored.inputFiles())}
-        change.note(LEDGER, unchecked_loads=[*unchecked, *folders])
+        note_unchecked(change, unchecked, stored)
     return stored
 
 
+def note_unchecked(change: Change, earlier: list[str], stored: DataFrame) -> None:
+    """Note that the next fraud check has to cover the `earlier` loads and these `stored` rows."""
+    folders = {file.rpartition("/")[0] for file in map(unquote, stored.inputFiles())}
+    change.note(LEDGER, unchecked_loads=[*earlier, *folders])
+
+
 def quarantine_surplus(change: Change, arrivals: DataFrame) -> DataFrame:
     """Return the first row of each number, and quarantine repeats and unnumbered rows.
 

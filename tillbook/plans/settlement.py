@@ -16,7 +16,7 @@ from tillbook.functions.banking import LONG_COUNTER, SHORT_COUNTER
 from tillbook.operators import settle
 from tillbook.operators.carry import PayDay, payouts_over_days, stamp_over_days
 from tillbook.plans.counters import last_issued
-from tillbook.plans.loading import load_feed
+from tillbook.plans.loading import CAUGHT_UP, load_feed, note_unchecked
 from tillbook.plans.runs import Run, begin_run, close_run
 from tillbook.schemas import LEDGER, MERCHANTS, PARAMETERS, SETTLEMENTS, TERMINALS
 from tillbook.session import side_by_side
@@ -120,9 +120,11 @@ def pay_due_merchants(
 def pay_over_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay]) -> None:
     """Load `arrivals`, each on its `payable_from` day, and settle on each of `pay_days` in turn.
 
-    Rows that the ledger already holds unsettled count from the first of those days.
+    Rows that the ledger already holds unsettled count from the first of those days. In books that
+    keep card history, the next fraud check has to look at just the arrivals.
     """
     books = change.draft
+    unchecked = books.notes(LEDGER).get("unchecked_loads")
     terminals, merchants = books.read_all(TERMINALS, MERCHANTS)
     days = [pay_day.day for pay_day in pay_days]
     unsettled = (
@@ -133,6 +135,8 @@ def pay_over_days(change: Change, arrivals: DataFrame, pay_days: Sequence[PayDay
     payouts = payouts_over_days(unsettled, terminals, merchants, pay_days)
     settlements = _book_payouts(change, payouts)
     change.replace_unsettled(stamp_over_days(unsettled, terminals, settlements, days))
+    if unchecked is not None:
+        note_unchecked(change, unchecked, change.replace(CAUGHT_UP, arrivals.drop("payable_from")))
 
 
 def finish_pending_settlements(books: Books, day: date) -> Paid:
