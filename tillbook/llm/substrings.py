@@ -112,7 +112,7 @@ def shard_size(corpus_bytes: int) -> int:
     """The bytes of text per shard: 8 MB up to 128 GB of corpus, and 128 MB from 32 TB on.
 
     Every shard has a packet for every bucket, so between these it grows with the root of the
-    corpus, and packets keep their size.
+    corpus, and packets keep their size. A task needs about 25 times its shard in Python memory.
     """
     return min(max(isqrt(corpus_bytes * _BYTES_PER_PACKET), _SMALLEST_SHARD), _LARGEST_SHARD)
 
