@@ -8,34 +8,30 @@ At a *break*, a row that does not follow on, the chain in use comes to rest and
 opening balance is taken up. A running count per card and balance tells whether there is one, and
 so decides every new chain and every switch at a break, in sliced windows. Only when a row follows
 on although another chain rests at its balance does it matter which is older. That depends on all
-earlier choices, so the breaks of just those cards are walked in order.
+earlier choices that involve those chains, and is left to `tangles`.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
-from itertools import batched, groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_previous, with_stock
+from tillbook.operators.tangles import chain_moves, switches_to_older_chains
 from tillbook.sources.scratch import materialise
 
-_ORDER = ["transaction_date", "transaction_nr", "opening", "closing"]
+STEP_ORDER = ["transaction_date", "transaction_nr", "opening", "closing"]
+
 
+def cloned_card_chains(ledger: DataFrame, max_walk: int = 1_000_000) -> DataFrame:
+    """The cards that switch between chains, with their numbers of rows, chains and switches.
 
-def cloned_card_chains(ledger: DataFrame) -> DataFrame:
-    """The cards that switch between chains, with their numbers of rows, chains and switches."""
+    A card whose chains meet is walked whole if it has up to `max_walk` junctions. A longer one is
+    first split into the choices that depend on each other. The result is the same.
+    """
     steps = materialise(balance_steps(ledger), "card-steps")
     choices = materialise(junctions(steps), "junctions")
-    contested = choices.where("opening = left_at").select("card_id").distinct()
-    contested = materialise(contested, "contested-cards")
-    walked = _switches_to_older_chains(lookup(choices, contested, "card_id", "left_semi"))
+    walked = switches_to_older_chains(chain_moves(choices, STEP_ORDER, max_walk))
     tallies = (
         steps.selectExpr("card_id", "1L AS row_count", "0L AS chains", "0L AS switches")
         .union(
@@ -62,9 +58,9 @@ def balance_steps(ledger: DataFrame) -> DataFrame:
         cents(F.col("card_old_value")).alias("opening"),
         cents(F.col("card_new_value")).alias("closing"),
     ).dropna()
-    return with_previous(rows, ["card_id"], _ORDER, distinct=True).selectExpr(
+    return with_previous(rows, ["card_id"], STEP_ORDER, distinct=True).selectExpr(
         "card_id",
-        *_ORDER,
+        *STEP_ORDER,
         "previous_closing AS left_at",
         "previous_opening = previous_closing AS follows_free_row",
     )
@@ -80,48 +76,11 @@ def junctions(steps: DataFrame) -> DataFrame:
     resting_places = breaks.select("card_id", "left_at").distinct()
     following = steps.where("opening = left_at AND NOT follows_free_row")
     passing = lookup(following, resting_places, ["card_id", "left_at"], "left_semi")
-    step = ["card_id", *_ORDER, "left_at"]
+    step = ["card_id", *STEP_ORDER, "left_at"]
     events = breaks.selectExpr(*step, "stack(2, left_at, 1, opening, -1) AS (balance, change)")
     events = materialise(events.union(passing.selectExpr(*step, "opening", "0")), "balance-events")
     return (
-        with_stock(events, ["card_id", "balance"], _ORDER, "change")
+        with_stock(events, ["card_id", "balance"], STEP_ORDER, "change")
         .where("change < 0 OR (change = 0 AND stock > 0)")
         .selectExpr(*step, "stock > 0 AS finds_chain")
     )
-
-
-def _switches_to_older_chains(choices: DataFrame) -> DataFrame:
-    """For each card, how often a row that follows on goes to an older chain at its balance.
-
-    The functions that run in tasks are nested, so that executors need not have this package.
-    """
-
-    def walk_card(steps: Iterable[tuple]) -> int:
-        # Chains are numbered as they start, so each heap yields its oldest chain first.
-        resting, current, chains, switches = defaultdict(list), 1, 1, 0
-        for _, left_at, opening in steps:
-            heappush(resting[left_at], current)
-            if resting.get(opening):
-                joined = heappop(resting[opening])
-                switches += opening == left_at and joined != current
-                current = joined
-            else:
-                current = chains = chains + 1
-        return switches
-
-    def walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (
-            step
-            for batch in batches
-            for step in zip(*(part.to_numpy(False).tolist() for part in batch.columns))
-        )
-        tallies = ((card, walk_card(own)) for card, own in groupby(steps, itemgetter(0)))
-        for rows in batched(tallies, 10_000):
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["card_id", "switches"])
-
-    return (
-        choices.repartition("card_id")
-        .sortWithinPartitions(F.xxhash64("card_id"), "card_id", *_ORDER)
-        .select("card_id", "left_at", "opening")
-        .mapInArrow(walk_partition, "card_id string, switches bigint")
-    )
