@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag, session_settings
 from tillbook.llm import dictionaries, language, quality, toxicity
+from tillbook.llm.bit_filter import BitFilter
 from tillbook.llm.learning import agreed_labels, lowest_draws, sample_per_label, sigmoid
 
 SYLLABLES = {
@@ -316,3 +317,31 @@ def test_centroids_are_the_same_in_whatever_batches_the_sample_arrives(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         piecemeal = language.fit_languages(docs)
     assert np.array_equal(piecemeal.centroids, language.fit_languages(docs).centroids)
+
+
+def test_a_corpus_judged_while_learning_equals_one_judged_afterwards(spark, monkeypatch):
+    names = [*SYLLABLES] * 30
+    rows = [(n, prose(n, 4 + n, SYLLABLES[name]), name) for n, name in enumerate(names)]
+    rows += [(100, "これは日本語の文章です" * 9, "ja"), (2, "wy qy ph gh " * 20, None), rows[0]]
+    rows += [(*row, None) for row in ODD_ROWS]
+    clashing = dict.fromkeys(["row", "is_suspect", "digest", "label", "score"], F.lit(1))
+    docs = documents(spark, rows, ", lang string").withColumns(clashing)
+    learn_from = F.col("doc_id") % 4 != 0
+    model = language.fit_languages(docs.where(learn_from))
+    judged = language.judge_corpus(docs, learn_from)
+    for tolerance in (0.5, 1.0):
+        named = language.identify_languages(docs, model, tolerance)
+        assert bag(judged.identified(tolerance)) == bag(named)
+
+    kept = bag(language.drop_rejected(docs, model))
+    assert bag(judged.kept()) == kept
+    assert bag(judged.kept().where("doc_id IN (0, 2, 100)"), "doc_id") == {(0,): 2, (2,): 1}
+    monkeypatch.setattr(BitFilter, "of", lambda _: BitFilter(np.array([-1])))
+    assert bag(judged.kept()) == kept
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "text", None), (2, None, "aa")]], ids=["empty", "nulls"])
+def test_a_corpus_with_nothing_to_learn_is_all_rejected(spark, rows):
+    judged = language.judge_corpus(documents(spark, rows, ", lang string"), F.lit(True))
+    assert bag(judged.identified()) == {(row[0], "und", 0.0, True): 1 for row in rows}
+    assert judged.kept().isEmpty()

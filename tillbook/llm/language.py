@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bit_filter import BitFilter
 from tillbook.llm.learning import k_means, sample_per_label
 from tillbook.llm.texts import (
     all_characters,
@@ -24,6 +25,7 @@ from tillbook.llm.texts import (
     utf8,
 )
 from tillbook.llm.vectors import matrix
+from tillbook.sources.scratch import materialise
 
 UNDETERMINED = "und"
 
@@ -61,14 +63,29 @@ class LanguageModel:
 
         return per_text(judge, _VERDICT, text)
 
+    def rejects(self, tolerance: float) -> Column:
+        """Whether `verdicts` would reject a text, from its `lang_pred`, `score` and `letters`."""
+
+        @F.arrow_udf("boolean")
+        def judge(languages: pa.Array, cosines: pa.Array, letters: pa.Array) -> pa.Array:
+            rows = zip(languages.to_pylist(), cosines.to_pylist(), letters.to_pylist())
+            return pa.array([self._is_far(*row, tolerance) for row in rows], pa.bool_())
+
+        return judge("lang_pred", "score", "letters")
+
     def _verdict(self, terms: "_Terms", tolerance: float) -> Verdict:
         if not terms.letters or not self.languages:
             return Verdict(UNDETERMINED, 0.0, True, terms.letters)
         cosines = terms.weights(self.idf) @ self.centroids[terms.dimensions]
         language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-        is_far = cosine < tolerance * self._usual_cosine(language, terms.letters)
+        is_far = self._is_far(language, cosine, terms.letters, tolerance)
         return Verdict(language, cosine, is_far, terms.letters)
 
+    def _is_far(self, language: str, cosine: float, letters: int, tolerance: float) -> bool:
+        if not letters or not self.languages:
+            return True
+        return cosine < tolerance * self._usual_cosine(language, letters)
+
     def _usual_cosine(self, language: str, letters: int) -> float:
         if language not in self.usual:
             return 0.0
@@ -78,6 +95,28 @@ class LanguageModel:
         return float(np.interp(np.log(letters), np.log(lengths), cosines) * shortfall)
 
 
+@dataclass(frozen=True)
+class JudgedCorpus:
+    """Documents, the model learned from some of them, and the stored nearest language of each."""
+
+    docs: DataFrame
+    model: LanguageModel
+    nearest: DataFrame
+
+    def identified(self, tolerance: float = 0.5) -> DataFrame:
+        """What `identify_languages` gives for the documents, without reading a text."""
+        rejected = self.model.rejects(tolerance).alias("rejected")
+        return self.nearest.select("doc_id", "lang_pred", "score", rejected)
+
+    def kept(self, tolerance: float = 0.5) -> DataFrame:
+        """What `drop_rejected` gives. Only texts that hash like a rejected one are judged again."""
+        rejected = BitFilter.of(self.nearest.where(self.model.rejects(tolerance)).select("digest"))
+        is_suspect = rejected.condition(self.docs.sparkSession, _digest())
+        rows = self.docs.select(F.struct("*").alias("row"), is_suspect.alias("is_suspect"))
+        again = self.model.verdicts(F.when(F.col("is_suspect"), F.col("row.text")), tolerance)
+        return rows.where(~(F.col("is_suspect") & again["rejected"])).select("row.*")
+
+
 def fit_languages(
     docs: DataFrame, centroids_per_language: int = 4, sample_rows: int = 1_000
 ) -> LanguageModel:
@@ -88,37 +127,23 @@ def fit_languages(
     however long they are. There may be any number of languages; each centroid adds 64 KB to the
     model.
     """
-    known = docs.where(F.isnotnull("lang")).select(
-        F.col("lang").cast("string").alias("label"), utf8(F.col("text")).alias("text")
-    )
-    draw = F.xxhash64("text")
-    counts = dict(known.groupBy("label").agg(F.count_distinct(draw)).collect())
-    idf = _inverse_document_frequencies(known)
+    model = _fit_centroids(docs, centroids_per_language, sample_rows)
+    nearest = _nearest(docs.where(F.isnotnull("lang")), model, F.col("lang"))
+    return replace(model, usual=_usual_cosines(nearest))
 
-    def cluster(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_letter, by_draw = _letter_table(), {}
-        for batch in sample:
-            label = batch["label"][0]
-            for own_draw, text in zip(batch["draw"].to_pylist(), batch["text"]):
-                by_draw[own_draw] = _Terms.of(text.as_py(), is_letter)
-        texts = [terms for _, terms in sorted(by_draw.items()) if terms.letters]
-        points = np.zeros((len(texts), _DIMENSIONS), np.float32)
-        for point, terms in zip(points, texts):
-            point[terms.dimensions] = terms.weights(idf)
-        means = k_means(points, centroids_per_language) if texts else []
-        units = pa.array([mean / np.linalg.norm(mean) for mean in means], pa.list_(pa.float32()))
-        yield pa.record_batch({"label": pa.repeat(label, len(units)), "centroid": units})
 
-    found = (
-        sample_per_label(known, draw, counts, sample_rows)
-        .groupBy("label")
-        .applyInArrow(cluster, "label string, centroid array<float>")
-        .toArrow()
-        .sort_by("label")
-    )
-    centroids = np.ascontiguousarray(matrix(found["centroid"], _DIMENSIONS).T)
-    model = LanguageModel(idf, found["label"].to_pylist(), centroids)
-    return replace(model, usual=_usual_cosines(known, model))
+def judge_corpus(
+    docs: DataFrame, learn_from: Column, centroids_per_language: int = 4, sample_rows: int = 1_000
+) -> JudgedCorpus:
+    """Learn as `fit_languages` does from the rows that meet `learn_from`, and judge all of `docs`.
+
+    The usual cosines are taken from those very verdicts, which spares a pass over the texts. A row
+    for which `learn_from` is null is not learned from.
+    """
+    model = _fit_centroids(docs.where(learn_from), centroids_per_language, sample_rows)
+    label = F.when(learn_from, F.col("lang"))
+    nearest = materialise(_nearest(docs, model, label, F.col("doc_id"), _digest()), "languages")
+    return JudgedCorpus(docs, replace(model, usual=_usual_cosines(nearest)), nearest)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
@@ -167,8 +192,48 @@ def _letter_table() -> np.ndarray:
     return np.strings.isalpha(all_characters())
 
 
-def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:
-    """The smoothed IDF of each dimension. One more dimension counts the documents themselves."""
+def _digest() -> Column:
+    return F.xxhash64(utf8(F.col("text"))).alias("digest")
+
+
+def _fit_centroids(docs: DataFrame, centroids_per_language: int, sample_rows: int) -> LanguageModel:
+    known = docs.where(F.isnotnull("lang")).select(
+        F.col("lang").cast("string").alias("label"), utf8(F.col("text")).alias("text")
+    )
+    counts, idf = _frequencies(known)
+
+    def cluster(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_letter, by_draw = _letter_table(), {}
+        for batch in sample:
+            label = batch["label"][0]
+            for own_draw, text in zip(batch["draw"].to_pylist(), batch["text"]):
+                by_draw[own_draw] = _Terms.of(text.as_py(), is_letter)
+        texts = [terms for _, terms in sorted(by_draw.items()) if terms.letters]
+        points = np.zeros((len(texts), _DIMENSIONS), np.float32)
+        for point, terms in zip(points, texts):
+            point[terms.dimensions] = terms.weights(idf)
+        means = k_means(points, centroids_per_language) if texts else []
+        units = pa.array([mean / np.linalg.norm(mean) for mean in means], pa.list_(pa.float32()))
+        yield pa.record_batch({"label": pa.repeat(label, len(units)), "centroid": units})
+
+    found = (
+        sample_per_label(known, _digest(), counts, sample_rows)
+        .groupBy("label")
+        .applyInArrow(cluster, "label string, centroid array<float>")
+        .toArrow()
+        .sort_by("label")
+    )
+    centroids = np.ascontiguousarray(matrix(found["centroid"], _DIMENSIONS).T)
+    return LanguageModel(idf, found["label"].to_pylist(), centroids)
+
+
+def _frequencies(known: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """From one read: each label's number of distinct texts, and each dimension's smoothed IDF.
+
+    A tally has either a label and a text's digest, or no label and a dimension. One more dimension
+    counts the documents themselves.
+    """
+    names = ["label", "key", "documents"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_letter, documents = _letter_table(), np.zeros(_DIMENSIONS + 1, np.int64)
@@ -177,22 +242,36 @@ def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:
                 if (terms := _Terms.of(text.as_py(), is_letter)).letters:
                     documents[terms.dimensions] += 1
                     documents[-1] += 1
+            labels = batch["label"].cast(pa.string())
+            yield pa.record_batch([labels, batch["digest"], np.ones(len(batch), np.int64)], names)
         seen = np.flatnonzero(documents)
-        yield pa.record_batch([seen, documents[seen]], ["dimension", "documents"])
+        yield pa.record_batch([pa.nulls(len(seen), pa.string()), seen, documents[seen]], names)
+
+    totals = (
+        known.select("label", _digest(), "text")
+        .mapInArrow(count, "label string, key long, documents long")
+        .groupBy("label", F.when(F.isnull("label"), F.col("key")))
+        .agg(F.sum("documents"), F.count_distinct("key"))
+    )
+    counts, documents = {}, np.zeros(_DIMENSIONS + 1)
+    for label, dimension, total, distinct in totals.collect():
+        if label is None:
+            documents[dimension] = total
+        else:
+            counts[label] = distinct
+    return counts, (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
+
 
-    partial = known.select("text").mapInArrow(count, "dimension long, documents long")
-    totals = partial.groupBy("dimension").agg(F.sum("documents").alias("documents")).toArrow()
-    documents = np.zeros(_DIMENSIONS + 1)
-    documents[totals["dimension"].to_numpy()] = totals["documents"].to_numpy()
-    return (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
+def _nearest(docs: DataFrame, model: LanguageModel, label: Column, *kept: Column) -> DataFrame:
+    verdict = model.verdicts(F.col("text")).alias("verdict")
+    judged = docs.select(*kept, label.cast("string").alias("label"), verdict)
+    return judged.select("*", "verdict.*").drop("verdict", "rejected")
 
 
-def _usual_cosines(known: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
+def _usual_cosines(nearest: DataFrame) -> dict[str, np.ndarray]:
     """Median length and cosine of the rightly named texts, for each doubling of length."""
     bands = (
-        known.select("label", model.verdicts(F.col("text")).alias("verdict"))
-        .select("label", "verdict.*")
-        .where("label = lang_pred AND letters > 0")
+        nearest.where("label = lang_pred AND letters > 0")
         .distinct()
         .groupBy("label", F.floor(F.log2("letters")))
         .agg(F.percentile_approx("letters", 0.5), F.percentile_approx("score", 0.5), F.count("*"))

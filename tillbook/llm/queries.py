@@ -53,9 +53,9 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(sizes, weights, BUDGET_SHARE, MAX_EPOCHS)
 
 
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """A model of the languages of `docs`, learned from all but a held-out third of them."""
-    return language.fit_languages(docs.where(~_is_held_out(fold=1, folds=3)))
+def judged_languages(docs: DataFrame) -> language.JudgedCorpus:
+    """The languages of `docs`, learned from all but a held-out third of them."""
+    return language.judge_corpus(docs, ~_is_held_out(fold=1, folds=3))
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -110,7 +110,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language, and whether it is too far from that to be trusted."""
     docs = read_table(spark, data_dir, "documents")
     held_out = _is_held_out(fold=1, folds=3).alias("held_out")
-    named = language.identify_languages(docs, language_model(docs))
+    named = judged_languages(docs).identified()
     return named.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
