@@ -13,7 +13,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import language, mixing, packing, pii, queries, simhash, tokens
+from tillbook.llm import mixing, packing, pii, queries, simhash, tokens
 from tillbook.session import build_session
 from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import materialise, scratch_path, scratch_scope
@@ -27,11 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Repeated rows are judged alike. If no text has a `lang` to learn from, none can be too far from
     it, so all with a letter stay and a warning says so.
     """
-    model = queries.language_model(docs)
-    if not model.languages:
+    judged = queries.judged_languages(docs)
+    if not judged.model.languages:
         _log.warning("no document has a lang to learn from, so none is dropped for its language")
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.drop_rejected(docs, model)
+    return judged.kept()
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
