@@ -1,7 +1,9 @@
 """Rules against a plain version, and the classifier on held-out data. All addresses are made up."""
 
 from collections import Counter
+from itertools import product
 from random import Random
+from urllib.parse import unquote, urljoin
 
 import numpy as np
 import pytest
@@ -182,3 +184,14 @@ def test_disguised_addresses_meet_their_rule_once_they_are_plain(spark, model):
     rules = rule_table(spark, [("block", "bad.test", "/ads/")])
     assert bag(judge_urls(given, rules, model), "rule") == {(None,): 7}
     assert bag(judge_urls(pages, rules, model), "rule") == {("bad.test/ads/",): 3, (None,): 4}
+
+
+def test_dots_in_a_path_are_followed_as_a_browser_follows_them(spark):
+    names = ["ads", ".git", "...", ".", "..", "%2e%2E"]
+    steps = (own for count in range(1, 5) for own in product(names, repeat=count))
+    paths = [f"/{'/'.join(own)}{end}" for own in steps for end in ("", "/")]
+    paths.append("/x" * 2_000 + "/.." * 2_000 + "/ads/1")
+    site = "http://bad.test"
+    given = table(spark, [(site + path, 0) for path in paths])
+    plain = dict(given.select("url", plain_url(F.col("url"))).collect())
+    assert plain == {site + path: urljoin(site, unquote(path)) for path in paths}

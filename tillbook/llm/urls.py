@@ -69,12 +69,13 @@ def plain_url(url: Column) -> Column:
 
     User name, port, the host's final dots, query and fragment go. The path starts with a slash,
     has no doubled ones, and its escapes are decoded, unless one is malformed. Those of `/`, `?` and
-    `#` stay, as do `.` and `..`. A null url, or one without `://`, is returned as it is.
+    `#` stay. The steps `.` and `..` are then followed, though never above the root. A null url, or
+    one without `://`, is returned as it is.
     """
     host = F.regexp_replace(F.substring_index(host_of(url), "@", -1), r":[0-9]*+\z", "")
     path = F.regexp_replace(F.concat(F.lit("/"), path_of(url)), "/+", "/")
     guarded = F.regexp_replace(F.regexp_replace(path, "(?i)%(2f|3f|23)", "%25$1"), r"\+", "%2B")
-    parts = F.rtrim(host, F.lit(".")), F.coalesce(F.try_url_decode(guarded), path)
+    parts = F.rtrim(host, F.lit(".")), _resolved(F.coalesce(F.try_url_decode(guarded), path))
     plain = F.concat(F.substring_index(url, "://", 1), F.lit("://"), *parts)
     return F.when(url.contains("://"), plain).otherwise(url)
 
@@ -190,6 +191,26 @@ def _best_by_join(places: DataFrame, ranked: DataFrame) -> DataFrame:
     return materialise(best.withColumn("best", outcome), "best-rules")
 
 
+def _resolved(path: Column) -> Column:
+    """A path without `.` and `..`. Read from its end, each `..` cancels the next name."""
+
+    def state(tail: Column, cancelled: Column) -> Column:
+        return F.struct(tail.alias("tail"), cancelled.alias("cancelled"))
+
+    def step_back(so_far: Column, name: Column) -> Column:
+        tail, cancelled = so_far["tail"], so_far["cancelled"]
+        return (
+            F.when(name == ".", so_far)
+            .when(name == "..", state(tail, cancelled + 1))
+            .when(cancelled > 0, state(tail, cancelled - 1))
+            .otherwise(state(F.concat(F.lit("/"), name, tail), cancelled))
+        )
+
+    names = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    followed = F.aggregate(F.reverse(names), state(F.lit(""), F.lit(0)), step_back)["tail"]
+    return F.when(path.contains("/."), followed).otherwise(path)
+
+
 def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The examples with the lowest draws. Their sizes are fetched first, to see how many fit."""
     draw, size = F.xxhash64("place"), F.octet_length("place")
