@@ -50,7 +50,7 @@ def test_updated_findings_equal_a_full_report(spark, as_if_huge, messy_dir, rule
     [
         (load_feed, True),
         (lambda books: daily_settlement(books, datetime(2018, 5, 30, 18)), True),
-        (lambda books: replay_settlement(books, datetime(2018, 5, 30), 1), False),
+        (lambda books: replay_settlement(books, datetime(2018, 5, 30), 1), True),
         (lambda books: stream_ingest(books, feed_stream(books)).awaitTermination(), False),
         (lambda books: fraud_report(books, CORRECTED), True),
     ],
