@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_of
 from tillbook.functions.money import money, total
 from tillbook.operators.attribution import per_terminal, sum_by_merchant
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.schemas import LEDGER, MONEY
 from tillbook.sources.scratch import materialise
 
@@ -60,6 +60,10 @@ def stamp_over_days(
     """Stamp each row with its merchant's first payout on or after its `payable_from` day.
 
     Rows that become payable on none of `days` stay unsettled.
+
+    Each terminal gets one row with its merchant's reference for every day. A chain's terminals
+    all repeat the same ones, which Parquet stores in almost no space, so whether they can be
+    broadcast is judged from the terminals and the number of days.
     """
     of_merchant = Window.partitionBy("merchant_id").orderBy("settle_date")
     paid_before = F.lag("settle_date").over(of_merchant)
@@ -71,8 +75,16 @@ def stamp_over_days(
     refs = settlements.withColumn("_paid_before", paid_before).select(
         "merchant_id", "lodge_ref", F.explode(covered).alias("payable_from")
     )
-    refs = per_terminal(refs, terminals)
-    stamped = lookup(unsettled.drop("lodge_ref"), refs, ["terminal_id", "payable_from"])
+    refs = refs.groupBy("merchant_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("payable_from", "lodge_ref"))).alias("_refs")
+    )
+    matched = lookup(
+        unsettled.drop("lodge_ref"),
+        per_terminal(refs, terminals),
+        "terminal_id",
+        may_broadcast=fits_broadcast(terminals, times=len(days)),
+    )
+    stamped = matched.withColumn("lodge_ref", F.try_element_at("_refs", "payable_from"))
     return stamped.select(*LEDGER.columns)
 
 
