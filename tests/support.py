@@ -108,6 +108,19 @@ def scanned(rows: DataFrame, folder: str = "") -> Counter:
     return totals
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute `rows`, and count the rows that all their shuffles write."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := rows.select("*")).collect()
+    total, nodes = 0, [fresh._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+    return total
+
+
 def job_count(spark: SparkSession, work: Callable[[], Any]) -> int:
     """The number of Spark jobs that `work` runs."""
     context, group = spark.sparkContext, uuid4().hex

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import bag, frame, values, write_tables
+from tests.support import bag, frame, shuffled_rows, values, write_tables
 from tillbook import CORRECTED, Books
-from tillbook.operators.ingest import new_transactions
+from tillbook.operators.ingest import first_per_number, new_transactions
 from tillbook.plans.loading import CLEAN_FEED, FEED_QUARANTINE, load_feed, validate_feed
 from tillbook.schemas import FEED, LEDGER, LOAD_QUARANTINE
 
@@ -52,6 +52,23 @@ def test_numbers_are_told_apart_at_the_ends_of_words_and_of_their_range(spark, r
         assert values(new_transactions(feed, ledger), "transaction_nr") == lacking
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_the_first_row_of_a_number_goes_by_the_order_with_nulls_last(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    firsts = [(1,), (2, "2024-01-02", "b"), (3, "2024-01-02", "a"), (4,), (None, None, "a")]
+    others = [(2, "2024-01-03", "a"), (2, None, "a"), (3, "2024-01-02"), (4,), (None,)]
+    chosen = first_per_number(frame(spark, FEED, [*others * 50, *firsts]), ["download_date"])
+    assert bag(chosen) == bag(frame(spark, FEED, firsts))
+
+
+def test_only_rows_of_repeated_numbers_are_shuffled_to_find_the_first(spark):
+    rows = spark.range(0, 1_010, 1, 4).selectExpr("id % 1000 AS transaction_nr", "id AS arrival")
+    firsts = first_per_number(rows, ["arrival"])
+    assert values(firsts, "arrival") == list(range(1_000))
+    assert shuffled_rows(firsts) == 20
+
+
 def test_validation_puts_every_row_in_one_table_also_when_rerun(spark, messy_dir):
     books = Books.open(spark, messy_dir).fork()
     validate_feed(books)

@@ -75,11 +75,21 @@ def with_disposition(new_rows: DataFrame) -> DataFrame:
 
 
 def first_per_number(rows: DataFrame, order: list[str]) -> DataFrame:
-    """The first row of each transaction number by `order`, then its other columns, nulls last."""
+    """The first row of each transaction number by `order`, then its other columns, nulls last.
+
+    A row that has its number to itself is not sorted. `rows` is read more than once, so it should
+    be a scan or a materialised frame.
+    """
+    repeated = repeated_numbers(rows).withColumn("_is_repeated", F.lit(True))
+    marked = lookup(rows, repeated, "transaction_nr")
+    is_unrivalled = F.expr("transaction_nr IS NOT NULL AND _is_repeated IS NULL")
+    unrivalled, rivals = marked.where(is_unrivalled), marked.where(~is_unrivalled)
+
     values = [*order, *(name for name in rows.columns if name not in {"transaction_nr", *order})]
     key = ", ".join(f"{name} IS NULL, {name}" for name in values)
-    firsts = rows.groupBy("transaction_nr").agg(F.expr(f"min(struct({key})) AS _first"))
-    return firsts.select("transaction_nr", "_first.*").select(*rows.columns)
+    firsts = rivals.groupBy("transaction_nr").agg(F.expr(f"min(struct({key})) AS _first"))
+    firsts = firsts.select("transaction_nr", "_first.*")
+    return unrivalled.select(*rows.columns).unionByName(firsts.select(*rows.columns))
 
 
 def with_broken_rules(feed: DataFrame, terminals: DataFrame) -> DataFrame:

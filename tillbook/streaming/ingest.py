@@ -26,11 +26,11 @@ def merge_into_ledger(change: Change, numbered: DataFrame, precedence: list[str]
     other way never change.
     """
     books = change.draft
-    contenders = new_transactions(numbered, books.fixed_ledger())
+    contenders = materialise(new_transactions(numbered, books.fixed_ledger()), "contenders")
     if books.has(STREAMED_LEDGER):
         challengers = materialise(first_per_number(contenders, precedence), "challengers")
         holders = books.read_matching(STREAMED_LEDGER, challengers.select("transaction_nr"))
-        contenders = challengers.unionByName(holders.drop("lodge_ref"))
+        contenders = challengers.unionByName(materialise(holders.drop("lodge_ref"), "holders"))
     change.upsert(STREAMED_LEDGER, first_per_number(contenders, precedence))
 
 
